@@ -1,0 +1,43 @@
+"""Size limits, read from the session so that a cluster can tune them with ``--conf``."""
+
+import math
+
+from pyspark.sql import SparkSession
+
+BLOCK_ROWS = "spark.edgeframe.blockRows"
+PIECE_ROWS = "spark.edgeframe.pieceRows"
+HOT_KEY_ROWS = "spark.edgeframe.hotKeyRows"
+
+DEFAULTS = {
+    # The most rows that a task merges in memory at once.
+    BLOCK_ROWS: 2_000_000,
+    # The most edges of a leftover piece of a graph that one task may finish alone.
+    PIECE_ROWS: 200_000,
+    # A key with more rows than this is spread over several tasks.
+    HOT_KEY_ROWS: 100_000,
+}
+
+
+def limit(spark: SparkSession, name: str) -> int:
+    """The session's value for one of the limits above."""
+    value = int(spark.conf.get(name, str(DEFAULTS[name])))
+    if value < 1:
+        raise ValueError(f"{name} must be positive, not {value}")
+    return value
+
+
+def max_tasks(spark: SparkSession) -> int:
+    """The widest shuffle that the session is set up for."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def tasks_for(spark: SparkSession, rows: int, *, at_least: int, at_most: int) -> int:
+    """How many tasks should share ``rows``.
+
+    Every core is used as long as each gets ``at_least`` rows. Beyond that, tasks are added to keep
+    them near ``at_most`` rows, up to the session's shuffle width.
+    """
+    to_fill_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / at_least))
+    to_stay_small = min(max_tasks(spark), math.ceil(rows / at_most))
+    return max(1, to_fill_cores, to_stay_small)
