@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 from edgeframe.errors import InvalidInputError
 from edgeframe.functions.lines import HEADER, VALID, format_line, line_status
 from edgeframe.operators.components import connected_components
+from edgeframe.plans.checkpoints import checkpoint
 from edgeframe.sources import filesystem
 from edgeframe.sources.edge_lines import pack_small_files, parse_lines, read_lines
 from edgeframe.sources.tables import literal_table, sql_name, sql_string
 from edgeframe.sources.versioned import CommitLog
 
 _INVALID = "invalid"
-_LEDGER = "file_name string, file_id long, n_header long, n_valid long, n_invalid long"
+_LEDGER = "file_id long, file_name string, n_header long, n_valid long, n_invalid long"
 _LINES = "value string, file_id long"
 # The last number in a file's name; a minus sign counts unless it follows a letter or digit.
 _FILE_ID = r"((?:(?<![A-Za-z0-9])-)?[0-9]+)[^0-9]*(?:\.bz2|\.lz4)?$"
@@ -49,17 +51,19 @@ class FileIngest:
         """Load the files that are not in the ledger yet, and return the whole ledger."""
         # One listing serves for both names and lines, so a file that lands now waits its turn.
         text = self._spark.read.text(folder)
-        names = [(path.rpartition("/")[2],) for path in text.inputFiles()]
-        unseen = literal_table(self._spark, names, "file_name string").join(
-            self.ledger(), "file_name", "left_anti"
+        delivered = _numbered_files(text.inputFiles())
+        new_files = checkpoint(
+            literal_table(self._spark, delivered.items(), "file_id long, file_name string")
+            .join(self.ledger(), "file_id", "left_anti"),
+            ids=F.collect_list("file_id"),
         )
-        new_names = [row.file_name for row in unseen.collect()]
-        if new_names:
-            lines = text.select("value", _file_id(F.col("_metadata.file_name")))
-            if len(new_names) < len(names):
-                lines = lines.where(f"file_id IN ({', '.join(map(str, _ids_of(new_names)))})")
-            _require_unique_ids([name for (name,) in names])
-            self._load(pack_small_files(lines, folder), new_names)
+        if new_files.rows:
+            lines = text.select("value", _file_id())
+            if new_files.rows < len(delivered):
+                # A filter on file names alone keeps Spark from opening the other files.
+                lines = lines.where(f"file_id IN ({', '.join(map(str, new_files.metrics['ids']))})")
+            self._load(pack_small_files(lines, folder), new_files.frame)
+        new_files.drop()
         self._attach_loads()
         return self.ledger()
 
@@ -71,7 +75,7 @@ class FileIngest:
         """``(value, file_id)`` of the invalid lines."""
         return self._from_every_load(f"lines/kind={_INVALID}", _LINES)
 
-    def _load(self, lines: DataFrame, names: Sequence[str]) -> None:
+    def _load(self, lines: DataFrame, files: DataFrame) -> None:
         status = F.col("status")
         sorted_out = (
             lines.where(F.col("value") != "")
@@ -79,7 +83,6 @@ class FileIngest:
             .withColumn("kind", F.when(status.isin(VALID, HEADER), status).otherwise(_INVALID))
             .drop("status")
         )
-        files = literal_table(self._spark, zip(names, _ids_of(names)), "file_name string, file_id long")
         with self._log.committing("load") as (commit, _):
             sorted_out.write.partitionBy("kind").parquet(f"{commit.folder}/lines")
             stored = self._spark.read.schema(sorted_out.schema).parquet(f"{commit.folder}/lines")
@@ -109,18 +112,18 @@ class FileIngest:
         return self._spark.read.schema(schema).parquet(*present)
 
 
-def _file_id(name: Column) -> Column:
-    return F.regexp_extract(name, _FILE_ID, 1).try_cast("long").alias("file_id")
+def _file_id() -> Column:
+    """The number in the name of the file that a line comes from. Spark URL-encodes that name."""
+    name = F.url_decode("_metadata.file_name")
+    return F.regexp_extract(name, _FILE_ID, 1).cast("long").alias("file_id")
 
 
-def _ids_of(names: Sequence[str]) -> list[int]:
-    matches = {name: re.search(_FILE_ID, name) for name in names}
-    unnumbered = [name for name, match in matches.items() if not match]
-    if unnumbered:
-        raise InvalidInputError(f"{len(unnumbered)} files have no number, such as {unnumbered[0]}")
-    return [int(matches[name][1]) for name in names]
-
-
-def _require_unique_ids(names: Sequence[str]) -> None:
-    if len(set(_ids_of(names))) < len(names):
-        raise InvalidInputError("several delivered files have the same number in their name")
+def _numbered_files(paths: Sequence[str]) -> dict[int, str]:
+    names = {}
+    for path in paths:
+        name = unquote(path.rpartition("/")[2])
+        number = re.search(_FILE_ID, name)
+        if not number or int(number[1]) in names:
+            raise InvalidInputError(f"the name of {path} holds no number of its own")
+        names[int(number[1])] = name
+    return names

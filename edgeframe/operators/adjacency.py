@@ -37,7 +37,7 @@ def ranked_neighbors(edges: DataFrame) -> DataFrame:
     """``(node, nbr, position)``: a vertex's neighbour entries numbered from 1 by ascending id.
 
     Ordinary vertices take one window. A hub's entries are counted per neighbour and numbered in
-    ranges, across the cluster; this needs numeric ids.
+    ranges, across the cluster.
     """
     entries = symmetrize_edges(edges)
     hubs = find_hubs(edges)

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +11,7 @@ from edgeframe.plans.skew import HotKeys, find_hot_keys, skew_sample
 _SLICE = "_slice"
 _SLICES_PER_TASK = 4
 _MAX_SLICES = 20_000
+_SAMPLES_PER_SLICE = 20
 _COPIES_PER_CHUNK = 10_000
 
 
@@ -24,9 +24,9 @@ def running_totals(
 ) -> DataFrame:
     """Add one column per weight: its sum over the *earlier* rows of the same group.
 
-    A hot group is cut into ranges of the first ``order`` column, which must be numeric. Each range
-    is summed by its own task and then shifted by the total of the ranges before it. With no
-    ``group`` the whole table is one group. ``rows`` is read several times, so pass a stored frame.
+    A hot group is cut into ranges of the first ``order`` column. Each range is summed by its own
+    task and then shifted by the total of the ranges before it. With no ``group`` the whole table
+    is one group. ``rows`` is read several times, so pass a stored frame.
     """
     if group is None:
         whole = rows.withColumn("_all", F.lit(0))
@@ -36,10 +36,12 @@ def running_totals(
     if not hot:
         return rows.withColumns(_sums_before(weights, [group], order))
 
-    sliced = _with_slices(rows, hot.contains(group), order[0])
+    is_hot = hot.contains(group)
+    slice_no = F.when(is_hot, _slice_number(rows.where(is_hot), order[0])).otherwise(0)
+    sliced = rows.withColumn(_SLICE, slice_no)
     shifts = {f"_shift_{name}": F.col(name) for name in weights}
     slice_shifts = (
-        sliced.where(hot.contains(group))
+        sliced.where(is_hot)
         .groupBy(group, _SLICE)
         .agg(*[F.sum(weight).alias(name) for name, weight in weights.items()])
         .withColumns(_sums_before(shifts, [group], [_SLICE]))
@@ -60,16 +62,21 @@ def _sums_before(
     return {name: F.sum(weight).over(so_far) - weight for name, weight in weights.items()}
 
 
-def _with_slices(rows: DataFrame, is_hot: Column, order: str) -> DataFrame:
-    """Number ranges of ``order`` that hold about equally many hot rows; other rows get 0."""
-    n_slices = min(_MAX_SLICES, _SLICES_PER_TASK * max_tasks(rows.sparkSession))
-    placed = rows.withColumn("_place", F.col(order).cast("double"))
-    shares = [step / n_slices for step in range(1, n_slices)]
-    cuts = skew_sample(placed).where(is_hot).approxQuantile("_place", shares, 0.25 / n_slices)
-    splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="_place", outputCol=_SLICE).transform(placed)
-    slice_no = F.when(is_hot, F.col(_SLICE).cast("int")).otherwise(0)
-    return bucketed.select(*rows.columns, slice_no.alias(_SLICE))
+def _slice_number(hot_rows: DataFrame, order: str) -> Column:
+    """Number ranges of ``order`` that hold about equally many hot rows, by binary search."""
+    n_slices = min(_MAX_SLICES, _SLICES_PER_TASK * max_tasks(hot_rows.sparkSession))
+    sample = skew_sample(hot_rows.select(order)).orderBy(F.xxhash64(order))
+    values = sorted(row[0] for row in sample.take(_SAMPLES_PER_SLICE * n_slices))
+    cuts = values[:: max(1, len(values) // n_slices)]
+    if not cuts:
+        return F.lit(0)
+    bounds, steps = F.lit(cuts), F.lit([2**bit for bit in range(len(cuts).bit_length())][::-1])
+
+    def advance(n_passed: Column, step: Column) -> Column:
+        passes = F.get(bounds, n_passed + step - 1) <= F.col(order)
+        return F.when(passes, n_passed + step).otherwise(n_passed)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
