@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -26,23 +27,28 @@ def encode(*columns: pa.ChunkedArray) -> tuple[list[np.ndarray], pa.Array]:
 
     Returns one array of codes per column, and the ids in code order.
     """
-    codes, ids = _rank(pa.concat_arrays([chunk for column in columns for chunk in column.chunks]))
-    return np.split(codes, len(columns)), ids
+    values = pa.concat_arrays([chunk for column in columns for chunk in column.chunks])
+    codes, n_codes = _ranks(values)
+    example = np.empty(n_codes, np.int64)
+    example[codes] = np.arange(len(codes))
+    return np.split(codes, len(columns)), values.take(example)
 
 
-def _rank(values: pa.Array) -> tuple[np.ndarray, pa.Array]:
+def _ranks(values: pa.Array) -> tuple[np.ndarray, int]:
     if pa.types.is_struct(values.type):
-        first, *others = values.flatten()
-        codes, distinct = _rank(first)
-        for field in others:
-            field_codes, field_values = _rank(field)
-            codes, distinct = _rank(pa.array(codes * len(field_values) + field_codes))
-        example = np.empty(len(distinct), np.int64)
-        example[codes] = np.arange(len(codes))
-        return codes, values.take(example)
+        # The ranks of the fields are the digits of one number, renumbered before it overflows.
+        codes, n_codes = np.zeros(len(values), np.int64), 1
+        for digits, base in map(_ranks, values.flatten()):
+            if n_codes * base > np.iinfo(np.int64).max:
+                codes, n_codes = _ranks(pa.array(codes))
+            codes, n_codes = codes * base + digits, n_codes * base
+        return _ranks(pa.array(codes))
+    if pa.types.is_integer(values.type):
+        codes, distinct = pd.factorize(values.to_numpy(), sort=True)
+        return codes, len(distinct)
     encoded = values.dictionary_encode()
     order = pc.sort_indices(encoded.dictionary).to_numpy()
-    return inverse(order)[encoded.indices.to_numpy()], encoded.dictionary.take(order)
+    return inverse(order)[encoded.indices.to_numpy()], len(order)
 
 
 def inverse(permutation: np.ndarray) -> np.ndarray:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from edgeframe.errors import InvalidInputError
 from edgeframe.functions.lines import HEADER, VALID, format_line, line_status
 from edgeframe.operators.components import connected_components
-from edgeframe.plans.checkpoints import checkpoint
+from edgeframe.plans.checkpoints import checkpoint, temporary_checkpoints
+from edgeframe.plans.settings import many_small_files
 from edgeframe.sources import filesystem
-from edgeframe.sources.edge_lines import pack_small_files, parse_lines, read_lines
+from edgeframe.sources.edge_lines import parse_lines, read_lines
 from edgeframe.sources.tables import literal_table, sql_name, sql_string
 from edgeframe.sources.versioned import CommitLog
 
@@ -28,9 +29,10 @@ def components_from_files(spark: SparkSession, folder: str, output: str) -> Data
 
     The output is valid input for this job. A rerun replaces it in one step, as a new version.
     """
-    mapping = connected_components(parse_lines(read_lines(spark, folder)))
-    with CommitLog(spark, output).committing() as (commit, _):
-        mapping.select(format_line("node", "component")).write.text(commit.folder)
+    with temporary_checkpoints(), many_small_files(spark):
+        mapping = connected_components(parse_lines(read_lines(spark, folder)))
+        with CommitLog(spark, output).committing() as (commit, _):
+            mapping.select(format_line("node", "component")).write.text(commit.folder)
     return parse_lines(read_lines(spark, output)).toDF("node", "component")
 
 
@@ -62,7 +64,7 @@ class FileIngest:
             if new_files.rows < len(delivered):
                 # A filter on file names alone keeps Spark from opening the other files.
                 lines = lines.where(f"file_id IN ({', '.join(map(str, new_files.metrics['ids']))})")
-            self._load(pack_small_files(lines, folder), new_files.frame)
+            self._load(lines, new_files.frame)
         new_files.drop()
         self._attach_loads()
         return self.ledger()
@@ -83,7 +85,7 @@ class FileIngest:
             .withColumn("kind", F.when(status.isin(VALID, HEADER), status).otherwise(_INVALID))
             .drop("status")
         )
-        with self._log.committing("load") as (commit, _):
+        with many_small_files(self._spark), self._log.committing("load") as (commit, _):
             sorted_out.write.partitionBy("kind").parquet(f"{commit.folder}/lines")
             stored = self._spark.read.schema(sorted_out.schema).parquet(f"{commit.folder}/lines")
             counts = stored.groupBy("file_id").agg(

@@ -10,11 +10,10 @@ from edgeframe.errors import InvalidInputError
 from edgeframe.functions.lines import VALID
 from edgeframe.operators.components import connected_components
 from edgeframe.operators.contraction import MAX_LEVELS
-from edgeframe.operators.diagnosis import graph_nature, nature_from_shares, symmetry_shares
-from edgeframe.operators.edges import direction_counts, to_undirected
-from edgeframe.plans.checkpoints import checkpoint, observed
+from edgeframe.operators.diagnosis import graph_nature
+from edgeframe.operators.edges import to_undirected
+from edgeframe.plans.checkpoints import checkpoint, temporary_checkpoints
 from edgeframe.sources.edge_lines import invalid_lines, parse_lines, scan_lines, status_counts
-from edgeframe.sources.tables import literal_table
 from edgeframe.sources.versioned import publish
 
 logger = logging.getLogger(__name__)
@@ -76,19 +75,15 @@ def components_from_lines(
 ) -> LabelledLines:
     """Parse the lines, diagnose their direction, and publish the mapping without its roots.
 
-    One aggregation both diagnoses the graph and makes it undirected. If the run does not converge,
-    ``NotConvergedError`` is raised and nothing is published.
+    The component run makes the edges undirected as it merges them, so it reads them in stored order,
+    where neighbours tend to lie together. If it does not converge, ``NotConvergedError`` is raised
+    and nothing is published.
     """
     lines = scan_lines(spark, table)
-    shares = direction_counts(parse_lines(lines)).select("src", "dst", *symmetry_shares())
-    undirected, observation = observed(
-        shares, n_edges=F.sum("n_edges"), n_missing=F.sum("n_missing_reverse")
-    )
-    mapping = publish(connected_components(undirected, max_iterations=max_iterations), output)
-
-    counts = [(observation.get["n_edges"], observation.get["n_missing"])]
-    totals = literal_table(spark, counts, "n_edges long, n_missing_reverse long")
-    diagnosis = nature_from_shares(totals).first()
+    edges = parse_lines(lines)
+    diagnosis = graph_nature(edges).first()
     n_skipped = lines.count() - diagnosis.n_edges
-    logger.info("%s: %d lines skipped; %d edges, %d without a reverse: %s", table, n_skipped, *diagnosis)
+    logger.info("%d lines skipped; %d edges, %d without a reverse: %s", n_skipped, *diagnosis)
+    with temporary_checkpoints():
+        mapping = publish(connected_components(edges, max_iterations=max_iterations), output)
     return LabelledLines(mapping, n_skipped, *diagnosis)

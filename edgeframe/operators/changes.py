@@ -67,7 +67,7 @@ def relabeled_vertices(labels: DataFrame, additions: DataFrame) -> DataFrame:
     The old edges are not needed: the component run covers only the additions and the ties of their
     ends to their old roots. ``old_component`` is null for a new vertex.
     """
-    touched = labels.join(vertices(additions), "node", "left_semi")
+    touched = labels.join(vertices(additions), "node")
     ties = materialize(as_edges(touched, "node", "component"))
     fused = label_vertices(additions.select("src", "dst").unionByName(ties))
 

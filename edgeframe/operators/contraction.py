@@ -32,7 +32,7 @@ from pyspark.sql.types import BooleanType, DataType, IntegralType, StructType
 from edgeframe.errors import NotConvergedError
 from edgeframe.functions.blocks import encode, equals_next, in_blocks, inverse, smallest_connected
 from edgeframe.plans.checkpoints import checkpoint, materialize
-from edgeframe.plans.sizing import BLOCK_ROWS, limit, tasks_for
+from edgeframe.plans.settings import BLOCK_ROWS, limit, tasks_for
 from edgeframe.plans.skew import find_hot_keys, lookup
 
 MAX_LEVELS = 200

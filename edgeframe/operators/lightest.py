@@ -40,10 +40,10 @@ def minimum_spanning_forest(edges: DataFrame, weight: str, edge_id: str) -> Data
         labelled = label_ends(undecided, label_vertices(lightest))
         between = as_edges(labelled, "src_component", "dst_component", "weight", "id")
         pieces = split_into_pieces(checkpoint(between.where(is_proper())))
-        kept.append(pieces.finish(pieces.small, _forest_of_bin, kept[0].schema))
-        if not pieces.n_large_rows:
+        kept.append(pieces.finish(pieces.small, _forest_of_bin, kept[0].schema).frame)
+        if pieces.large is None:
             break
-        undecided = pieces.large
+        undecided = pieces.large.frame
     kept_ids = reduce(DataFrame.union, kept).toDF(edge_id)
     return candidates.join(kept_ids, edge_id, "left_semi").select(*edges.columns)
 

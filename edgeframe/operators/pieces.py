@@ -16,54 +16,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from edgeframe.operators.components import label_vertices
-from edgeframe.plans.checkpoints import Checkpoint, checkpoint
-from edgeframe.plans.sizing import PIECE_ROWS, limit, max_tasks
+from edgeframe.plans.checkpoints import Checkpoint, checkpoint, materialize
+from edgeframe.plans.settings import PIECE_ROWS, limit, max_tasks
 from edgeframe.plans.skew import find_hot_keys, lookup
 
-_BINS_PER_PIECE_LIMIT = 4
+# Pieces are hashed into bins of about this share of the largest allowed piece.
+_BIN_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class Pieces:
-    """Edges with the ``bin`` of their piece, which is null if the piece is too large for a task."""
+    """The edges of the small pieces, each with a ``bin``, and those of the large ones, if any."""
 
-    edges: DataFrame
+    small: DataFrame
     n_bins: int
-    n_large_rows: int
-
-    @property
-    def small(self) -> DataFrame:
-        return self.edges.where(F.col("bin").isNotNull())
-
-    @property
-    def large(self) -> DataFrame:
-        return self.edges.where(F.col("bin").isNull()).drop("bin")
+    large: Checkpoint | None = None
 
     def finish(
         self, rows: DataFrame, solve: Callable[[pa.Table], pa.Table], schema: StructType
-    ) -> DataFrame:
+    ) -> Checkpoint:
         """Run ``solve`` on every bin of ``rows``: the small edges, with any columns added."""
         n_tasks = min(self.n_bins, max_tasks(rows.sparkSession))
-        return rows.repartition(n_tasks, "bin").groupBy("bin").applyInArrow(solve, schema)
+        return checkpoint(rows.repartition(n_tasks, "bin").groupBy("bin").applyInArrow(solve, schema))
+
+
+def fits_one_task(remainder: Checkpoint) -> bool:
+    return remainder.rows <= limit(remainder.frame.sparkSession, PIECE_ROWS)
 
 
 def split_into_pieces(remainder: Checkpoint) -> Pieces:
     """Sort the stored edges of a remainder into bins of small pieces, and large pieces."""
     edges = remainder.frame
-    piece_rows = limit(edges.sparkSession, PIECE_ROWS)
-    if remainder.rows <= piece_rows:
-        return Pieces(edges.withColumn("bin", F.lit(0)), n_bins=1, n_large_rows=0)
+    if fits_one_task(remainder):
+        return Pieces(edges.withColumn("bin", F.lit(0)), n_bins=1)
 
-    labels = label_vertices(edges).toDF("src", "piece")
-    owners = checkpoint(edges.groupBy("src").count().join(labels, "src"))
-    n_bins = math.ceil(_BINS_PER_PIECE_LIMIT * remainder.rows / piece_rows)
-    bin_no = F.when(F.sum("count") <= piece_rows, F.pmod(F.xxhash64("piece"), F.lit(n_bins)))
-    bins = owners.frame.groupBy("piece").agg(bin_no.alias("bin"))
-    giants = find_hot_keys(owners.frame, "piece", n_rows=owners.rows)
-    vertex_bins = lookup(owners.frame, bins, "piece", hot=giants).select("src", "bin")
+    piece_rows = limit(edges.sparkSession, PIECE_ROWS)
     hubs = find_hot_keys(edges, "src", n_rows=remainder.rows)
-    binned = checkpoint(
-        lookup(edges, vertex_bins, "src", hot=hubs), large=F.count_if(F.col("bin").isNull())
-    )
-    owners.drop()
-    return Pieces(binned.frame, n_bins, binned.metrics["large"])
+    small = materialize(lookup(edges, label_vertices(edges).toDF("src", "piece"), "src", hot=hubs))
+    oversized = checkpoint(small.groupBy("piece").count().where(F.col("count") > piece_rows))
+    large = None
+    if oversized.rows:
+        giants = find_hot_keys(small, "piece", n_rows=remainder.rows)
+        large = checkpoint(lookup(small, oversized.frame, "piece", "left_semi", giants).drop("piece"))
+        small = lookup(small, oversized.frame, "piece", "left_anti", giants)
+
+    n_bins = math.ceil(remainder.rows / (_BIN_SHARE * piece_rows))
+    binned = small.withColumn("bin", F.pmod(F.xxhash64("piece"), F.lit(n_bins))).drop("piece")
+    return Pieces(binned, n_bins, large)

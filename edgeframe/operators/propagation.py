@@ -10,7 +10,7 @@ Two strategies emit the same pairs:
 ``naive``
     Finds m by aggregation and joins it back. A repeated neighbour is counted each time.
 ``sorted``
-    Sorts each vertex's neighbours, so that m comes first and repeats are adjacent and skipped.
+    Sorts the neighbour entries and finds m in the same pass. Repeats are adjacent and skipped.
 
 The pairs can grow quadratically on long paths of ascending ids. When only the mapping is needed,
 ``connected_components`` is faster and has no such weakness.
@@ -28,7 +28,7 @@ from edgeframe.errors import NotConvergedError
 from edgeframe.operators.adjacency import active_vertices
 from edgeframe.operators.edges import symmetrize_edges
 from edgeframe.plans.checkpoints import Checkpoint, checkpoint
-from edgeframe.plans.sizing import max_tasks
+from edgeframe.plans.settings import max_tasks
 from edgeframe.plans.skew import SALT, HotKeys, find_hubs, lookup
 from edgeframe.sources.tables import literal_table
 
@@ -75,10 +75,9 @@ def propagate_labels(
     return PropagationRun(strategy, mapping, new_pairs, time.monotonic() - started)
 
 
-def propagate_once(edges: DataFrame, strategy: str, hubs: HotKeys | None = None) -> DataFrame:
+def propagate_once(edges: DataFrame, strategy: str) -> DataFrame:
     """One iteration: the distinct pairs, and in ``new_pairs`` how often each was emitted as new."""
-    emissions = _emissions(edges, strategy, find_hubs(edges) if hubs is None else hubs)
-    return emissions.groupBy("src", "dst").agg(F.count_if("is_new").alias("new_pairs"))
+    return _next_pairs(edges, strategy, find_hubs(edges), may_repeat=True)
 
 
 def new_pair_counts(edges: DataFrame) -> DataFrame:
@@ -127,58 +126,48 @@ def settled_vertices(edges: DataFrame, max_iterations: int = MAX_ITERATIONS) ->
 
 
 def _iterations(edges: DataFrame, strategy: str, max_iterations: int) -> Iterator[Checkpoint]:
-    n_rows = None
+    step = propagate_once(edges, strategy)
     for _ in range(max_iterations):
-        step = propagate_once(edges, strategy, find_hubs(edges, n_rows))
         pairs = checkpoint(step, new_pairs=F.zeroifnull(F.sum("new_pairs")))
         yield pairs
         if pairs.metrics["new_pairs"] == 0:
             return
-        edges, n_rows = pairs.frame, pairs.rows
+        # Hubs change as labels gather, and distinct descending pairs repeat no neighbour.
+        hubs = find_hubs(pairs.frame, pairs.rows)
+        step = _next_pairs(pairs.frame, strategy, hubs, may_repeat=False)
     raise NotConvergedError(f"labels are still spreading after {max_iterations} iterations")
 
 
-def _emissions(edges: DataFrame, strategy: str, hubs: HotKeys) -> DataFrame:
+def _next_pairs(edges: DataFrame, strategy: str, hubs: HotKeys, may_repeat: bool) -> DataFrame:
     """Each neighbour entry of an active vertex gives one pair; the minimum's entry gives (k, m)."""
-    if strategy not in STRATEGIES:
+    entries = symmetrize_edges(edges)
+    if strategy == "naive":
+        active = lookup(entries, active_vertices(edges), "node", hot=hubs)
+    elif strategy == "sorted":
+        active = _with_minima(entries, hubs, may_repeat).where(F.col("min_nbr") < F.col("node"))
+    else:
         raise ValueError(f"strategy must be one of {STRATEGIES}, not {strategy!r}")
-    entries = _joined_entries(edges, hubs) if strategy == "naive" else _sorted_entries(edges, hubs)
     is_new = F.col("nbr") != F.col("min_nbr")
-    return entries.select(
+    return active.groupBy(
         F.when(is_new, F.col("nbr")).otherwise(F.col("node")).alias("src"),
         F.col("min_nbr").alias("dst"),
-        is_new.alias("is_new"),
-    )
-
+    ).agg(F.count_if(is_new).alias("new_pairs"))
 
-def _joined_entries(edges: DataFrame, hubs: HotKeys) -> DataFrame:
-    """``(node, nbr, min_nbr)`` for every neighbour entry of an active vertex."""
-    return lookup(symmetrize_edges(edges), active_vertices(edges), "node", hot=hubs)
 
+def _with_minima(entries: DataFrame, hubs: HotKeys, may_repeat: bool) -> DataFrame:
+    """``(node, nbr, min_nbr)`` per distinct entry, by one shuffle and sort of the entries.
 
-def _sorted_entries(edges: DataFrame, hubs: HotKeys) -> DataFrame:
-    """``(node, nbr, min_nbr)`` for every distinct neighbour of an active vertex.
-
-    A hub's neighbours are sorted in several parts, so its minimum is worked out beforehand.
+    A hub's entries would all be sorted by one task, so its minimum is sent to them instead.
     """
-    entries, part, smallest = symmetrize_edges(edges), ["node"], F.col("first_nbr")
-    if hubs:
-        is_hub = hubs.contains("node")
-        # One row per hub, and the number of hubs is capped.
-        minima = F.broadcast(entries.where(is_hub).groupBy("node").agg(F.min("nbr").alias("hub_min")))
-        salt = F.pmod(F.xxhash64("nbr"), F.lit(4 * max_tasks(edges.sparkSession)))
-        entries = (
-            entries.join(minima, "node", "left")
-            .where(F.col("hub_min").isNull() | (F.col("hub_min") < F.col("node")))
-            .withColumn(SALT, F.when(F.col("hub_min").isNotNull(), salt).otherwise(0))
-        )
-        part, smallest = ["node", SALT], F.coalesce("hub_min", "first_nbr")
-    ascending = Window.partitionBy(*part).orderBy("nbr")
-    so_far = ascending.rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        entries.withColumns(
-            {"first_nbr": F.first("nbr").over(so_far), "previous": F.lag("nbr").over(ascending)}
-        )
-        .where(~F.col("nbr").eqNullSafe(F.col("previous")) & (smallest < F.col("node")))
-        .select("node", "nbr", smallest.alias("min_nbr"))
-    )
+    ordinary, of_hubs = (entries.where(hubs.contains("node") == is_hub) for is_hub in (False, True))
+    of_vertex = Window.partitionBy("node")
+    if may_repeat:
+        previous = F.lag("nbr").over(of_vertex.orderBy("nbr"))
+        ordinary = ordinary.withColumn("previous", previous).where("NOT nbr <=> previous")
+        of_hubs = of_hubs.distinct()
+    ordinary = ordinary.select("node", "nbr", F.min("nbr").over(of_vertex).alias("min_nbr"))
+    if not hubs:
+        return ordinary
+    # One row per hub, and the number of hubs is bounded.
+    minima = F.broadcast(of_hubs.groupBy("node").agg(F.min("nbr").alias("min_nbr")))
+    return ordinary.unionByName(of_hubs.join(minima, "node"))

@@ -1,8 +1,8 @@
 """Strongly connected components, in three steps that each suit what the one before leaves.
 
-1. Real graphs have one giant strong component around their best-linked vertex. It is what that
-   vertex both reaches and is reached from.
-2. Without it, the graph falls into pieces. The small ones are finished inside tasks.
+1. Real graphs have one giant strong component around their best-linked vertex, the *pivot*. What
+   the pivot quickly reaches and is reached from is contracted into it.
+2. The rest falls into pieces that meet only at the pivot. The small ones are finished in tasks.
 3. Large pieces are coloured by random ranks, which settles many components at once and cuts the
    rest into smaller pieces for step 2.
 
@@ -15,76 +15,101 @@ from functools import reduce
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeframe.functions.blocks import encode
 from edgeframe.functions.ends import is_proper
-from edgeframe.operators.edges import reverse_edges, vertices
+from edgeframe.operators.components import label_ends
+from edgeframe.operators.edges import as_edges, complete_edges, reverse_edges, vertices
 from edgeframe.operators.pieces import split_into_pieces
-from edgeframe.operators.traversal import breadth_first
+from edgeframe.operators.traversal import Search
 from edgeframe.plans.checkpoints import checkpoint, materialize
 from edgeframe.plans.skew import HotKeys, find_hot_keys, find_hubs, lookup, lookup_ends
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
     """``(node, strong_component, n_nodes)``; a component is named after its smallest vertex."""
-    arcs = edges.where(is_proper()).select("src", "dst")
-    hubs = find_hubs(arcs)
-    core = materialize(_component_of_pivot(arcs))
-    settled = [core]
-    remainder = lookup_ends(arcs, core.select("node"), "left_anti", hubs)
-    for seed in count():
-        pieces = split_into_pieces(checkpoint(remainder))
-        settled.append(pieces.finish(pieces.small, _components_in_bin, core.schema))
-        if not pieces.n_large_rows:
-            break
-        found, remainder = _color(pieces.large, seed, hubs)
-        settled.append(found)
-
-    groups = materialize(
-        vertices(edges)
-        .join(reduce(DataFrame.unionByName, settled), "node", "left")
-        .select("node", F.coalesce("leader", "node").alias("leader"))
+    is_arc = is_proper().cast("double")
+    ends = F.stack(F.lit(2), "src", is_arc, F.lit(0.0), "dst", F.lit(0.0), is_arc)
+    nodes = checkpoint(
+        complete_edges(edges)
+        .select(ends.alias("node", "outgoing", "incoming"))
+        .groupBy("node")
+        .agg((F.sum("outgoing") * F.sum("incoming")).alias("n_through")),
+        pivot=F.max_by("node", "n_through"),
     )
-    names = groups.groupBy("leader").agg(
+    groups = nodes.frame.select("node", F.col("node").alias("component"))
+    if nodes.rows:
+        found = _cyclic_groups(edges.where(is_proper()).select("src", "dst"), nodes.metrics["pivot"])
+        groups = materialize(
+            nodes.frame.join(found, "node", "left").select(
+                "node", F.coalesce("component", "node").alias("component")
+            )
+        )
+    names = groups.groupBy("component").agg(
         F.min("node").alias("strong_component"), F.count("*").alias("n_nodes")
     )
-    return lookup(groups, names, "leader").drop("leader")
+    giants = find_hot_keys(groups, "component", n_rows=nodes.rows)
+    return lookup(groups, names, "component", hot=giants).drop("component")
 
 
-def _component_of_pivot(arcs: DataFrame) -> DataFrame:
-    """``(node, leader)`` for the strong component of the vertex with the most through paths."""
-    n_through = F.sum("outgoing") * F.sum(1 - F.col("outgoing"))
-    pivot = materialize(
-        arcs.select(F.stack(F.lit(2), "src", F.lit(1.0), "dst", F.lit(0.0)).alias("node", "outgoing"))
-        .groupBy("node")
-        .agg(n_through.alias("n_through"))
-        .orderBy(F.desc("n_through"), "node")
-        .limit(1)
+def _cyclic_groups(arcs: DataFrame, pivot: int | str) -> DataFrame:
+    """``(node, component)``, named after any member. A vertex without a row names its own."""
+    hubs = find_hubs(arcs)
+    start = arcs.sparkSession.range(1).select(F.lit(pivot).cast(arcs.schema[0].dataType).alias("node"))
+    ahead, behind = (Search(start, hubs).spread(way) for way in (arcs, reverse_edges(arcs)))
+    core = materialize(
+        ahead.join(behind, "node", "left_semi").select("node", F.col("origin").alias("component"))
     )
-    ahead, behind = breadth_first(arcs, pivot), breadth_first(reverse_edges(arcs), pivot)
-    return ahead.join(behind, "node", "left_semi").select("node", F.col("origin").alias("leader"))
+    contracted = as_edges(label_ends(arcs, core, hubs), "src_component", "dst_component")
 
+    def solve(bin_arcs: pa.Table) -> pa.Table:
+        return _components_in_bin(bin_arcs, pivot)
 
-def _color(arcs: DataFrame, seed: int, hubs: HotKeys) -> tuple[DataFrame, DataFrame]:
-    """The ``(node, leader)`` rows that one colouring settles, and the arcs still undecided.
+    found, undecided = [core], contracted.where(is_proper()).distinct()
+    for seed in count():
+        pieces = split_into_pieces(checkpoint(_cut_at(undecided, pivot)))
+        found.append(pieces.finish(pieces.small, solve, core.schema).frame)
+        if pieces.large is None:
+            break
+        # The pivot ranks first, so that its component keeps its name.
+        rank = F.struct(F.col("best") != pivot, F.xxhash64(F.lit(seed), "best"), "best")
+        settled, undecided = _color(as_edges(pieces.large.frame, "tail", "head"), rank)
+        found.append(settled)
+    return reduce(DataFrame.unionByName, found).where(F.col("node") != pivot)
+
+
+def _cut_at(arcs: DataFrame, pivot: int | str) -> DataFrame:
+    """Keep the arcs as ``(tail, head)``, but let those at the pivot connect nothing as edges."""
+    src, dst = F.col("src"), F.col("dst")
+    return arcs.select(
+        F.when(src == pivot, dst).otherwise(src).alias("src"),
+        F.when(dst == pivot, src).otherwise(dst).alias("dst"),
+        src.alias("tail"),
+        dst.alias("head"),
+    )
+
+
+def _color(arcs: DataFrame, rank: Column) -> tuple[DataFrame, DataFrame]:
+    """The ``(node, component)`` rows that one colouring settles, and the arcs still undecided.
 
     A vertex's colour is its best-ranked ancestor and its best-ranked descendant. If they are one
     vertex, it is in that vertex's component. An arc between different colours is on no cycle.
     """
-    ancestors = _best_ancestors(arcs, seed, hubs).toDF("node", "above")
-    descendants = _best_ancestors(reverse_edges(arcs), seed, hubs).toDF("node", "below")
+    hubs = find_hubs(arcs)
+    ancestors = _best_ancestors(arcs, rank, hubs).toDF("node", "above")
+    descendants = _best_ancestors(reverse_edges(arcs), rank, hubs).toDF("node", "below")
     colors = materialize(ancestors.join(descendants, "node"))
     is_settled = F.col("above") == F.col("below")
-    open_colors = colors.where(~is_settled).select("node", F.struct("above", "below").alias("color"))
-    undecided = lookup_ends(arcs, open_colors, hubs=hubs).where("src_color = dst_color")
-    settled = colors.where(is_settled).select("node", F.col("above").alias("leader"))
+    unsettled = colors.where(~is_settled).select("node", F.struct("above", "below").alias("color"))
+    undecided = lookup_ends(arcs, unsettled, hubs=hubs).where("src_color = dst_color")
+    settled = colors.where(is_settled).select("node", F.col("above").alias("component"))
     return settled, undecided.select("src", "dst")
 
 
-def _best_ancestors(arcs: DataFrame, seed: int, hubs: HotKeys) -> DataFrame:
-    """``(node, best)``: of the vertices that reach each one, itself included, the lowest in hash.
+def _best_ancestors(arcs: DataFrame, rank: Column, hubs: HotKeys) -> DataFrame:
+    """``(node, best)``: of the vertices that reach each one, itself included, the first by rank.
 
     Besides asking its predecessors, a vertex asks its best ancestor so far, which lets labels
     leap along long paths.
@@ -95,22 +120,21 @@ def _best_ancestors(arcs: DataFrame, seed: int, hubs: HotKeys) -> DataFrame:
         passed = lookup(arcs, known.toDF("src", "best"), "src", hot=hubs).select("dst", "best")
         popular = find_hot_keys(known, "best", n_rows=state.rows)
         leapt = lookup(known, known.toDF("best", "farther"), "best", hot=popular).drop("best")
-        offers = passed.union(leapt).toDF("node", "best")
-        winner = F.min_by("best", F.struct(F.xxhash64(F.lit(seed), "best"), "best"))
-        previous, state = state, checkpoint(
+        improved = (
             known.withColumn("held", F.col("best"))
-            .unionByName(offers, allowMissingColumns=True)
+            .unionByName(passed.union(leapt).toDF("node", "best"), allowMissingColumns=True)
             .groupBy("node")
-            .agg(winner.alias("best"), F.max("held").alias("held")),
-            changed=F.count_if(F.col("best") != F.col("held")),
+            .agg(F.min_by("best", rank).alias("best"), F.max("held").alias("held"))
         )
+        changed = F.count_if(F.col("best") != F.col("held"))
+        previous, state = state, checkpoint(improved, changed=changed)
         previous.drop()
     return state.frame.select("node", "best")
 
 
-def _components_in_bin(arcs: pa.Table) -> pa.Table:
+def _components_in_bin(arcs: pa.Table, pivot: int | str) -> pa.Table:
     """Kosaraju's two searches: vertices in reverse finishing order claim all that reaches them."""
-    (src, dst), ids = encode(arcs["src"], arcs["dst"])
+    (src, dst), ids = encode(arcs["tail"], arcs["head"])
     successors, predecessors = defaultdict(list), defaultdict(list)
     for tail, head in zip(src.tolist(), dst.tolist()):
         successors[tail].append(head)
@@ -133,4 +157,6 @@ def _components_in_bin(arcs: pa.Table) -> pa.Table:
             if (node := waiting.pop()) not in leaders:
                 leaders[node] = leader
                 waiting.extend(predecessors[node])
-    return pa.table({"node": ids.take(list(leaders)), "leader": ids.take(list(leaders.values()))})
+    pivot_code = ids.index(pivot).as_py()
+    names = [pivot_code if leader == leaders.get(pivot_code) else leader for leader in leaders.values()]
+    return pa.table({"node": ids.take(list(leaders)), "component": ids.take(names)})

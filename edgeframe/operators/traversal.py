@@ -1,7 +1,6 @@
 """Shortest paths in hops, by breadth-first search from many sources at once."""
 
 from collections import defaultdict
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,15 +8,54 @@ from pyspark.sql import functions as F
 
 from edgeframe.functions.ends import both_directions, is_proper
 from edgeframe.operators.components import component_sizes
-from edgeframe.operators.pieces import Pieces, split_into_pieces
-from edgeframe.plans.checkpoints import checkpoint
+from edgeframe.operators.pieces import fits_one_task, split_into_pieces
+from edgeframe.plans.checkpoints import Checkpoint, checkpoint, read_together
 from edgeframe.plans.skew import HotKeys, find_hubs, lookup
 
-# The search first looks for small leftover pieces after this many hops, and then ever less often.
-_FIRST_PATIENCE = 3
-_MAX_PATIENCE = 24
-# It does not look while the frontier grows faster than this.
-_RAPID_GROWTH = 1.25
+# A search takes stock when its frontier is down to this share of its peak, or after so many hops.
+_EBB_SHARE = 0.25
+_MAX_HOPS_IN_A_ROW = 12
+
+
+class Search:
+    """A breadth-first search that stores one frontier of ``(node, hops, origin, parent)`` per hop."""
+
+    def __init__(self, sources: DataFrame, hubs: HotKeys):
+        no_parent = F.lit(None).cast(sources.schema["node"].dataType).alias("parent")
+        no_hops = F.lit(0).cast("long").alias("hops")
+        self.frontiers = [checkpoint(sources.select("node", no_hops, F.col("node").alias("origin"), no_parent))]
+        self._hubs = hubs
+
+    @property
+    def frontier(self) -> Checkpoint:
+        return self.frontiers[-1]
+
+    def spread(self, arcs: DataFrame) -> DataFrame:
+        """Follow ``arcs`` until the wave ebbs; return the frontiers from the one it started at.
+
+        No arc may lead to a vertex of an earlier frontier.
+        """
+        wave = [self.frontier]
+        while len(wave) <= _MAX_HOPS_IN_A_ROW:
+            if self.frontier.rows <= _EBB_SHARE * max(frontier.rows for frontier in wave):
+                break
+            reached = (
+                self.leaving_frontier(arcs, "inner")
+                .groupBy(F.col("dst").alias("node"))
+                .agg(
+                    (F.min("hops") + 1).alias("hops"),
+                    F.min("origin").alias("origin"),
+                    F.min("src").alias("parent"),
+                )
+            )
+            self.frontiers.append(checkpoint(reached.join(read_together(wave), "node", "left_anti")))
+            wave.append(self.frontier)
+        return read_together(wave)
+
+    def leaving_frontier(self, arcs: DataFrame, how: str) -> DataFrame:
+        """Join arcs to the ``hops`` and ``origin`` of the frontier vertex that they start at."""
+        starts = self.frontier.frame.select(F.col("node").alias("src"), "hops", "origin")
+        return lookup(arcs, starts, "src", how, self._hubs)
 
 
 def hops_from(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -53,61 +91,30 @@ def breadth_first(arcs: DataFrame, sources: DataFrame) -> DataFrame:
 
     ``arcs`` are complete and lead from src to dst. ``origin`` is the smallest of the nearest
     sources and ``parent`` the smallest predecessor one hop closer. Each hop scans the arcs, so
-    pass a stored frame. When the frontier stops growing, arcs into visited vertices are dropped
-    and the small pieces left over are finished in one step, however long their paths are.
+    pass a stored frame. After every wave, the arcs into visited vertices are dropped and the small
+    pieces left over are finished in one step, however long their paths are.
     """
-    id_type = arcs.schema["src"].dataType
-    start = sources.select(F.col("node").cast(id_type)).dropna().distinct()
-    frontier = checkpoint(
-        start.select(
-            "node",
-            F.lit(0).cast("long").alias("hops"),
-            F.col("node").alias("origin"),
-            F.lit(None).cast(id_type).alias("parent"),
-        )
-    )
-    hubs = find_hubs(arcs)
-    reached, unpruned, patience = [frontier.frame], [frontier.frame], _FIRST_PATIENCE
-    while frontier.rows:
-        n_before = frontier.rows
-        frontier = checkpoint(_next_hop(arcs, frontier.frame, _union(unpruned), hubs))
-        reached.append(frontier.frame)
-        unpruned.append(frontier.frame)
-        if len(unpruned) > patience and 0 < frontier.rows <= _RAPID_GROWTH * n_before:
-            visited = _union(unpruned).select(F.col("node").alias("dst"))
-            pieces = split_into_pieces(checkpoint(lookup(arcs, visited, "dst", "left_anti", hubs)))
-            reached.append(_finish_small(pieces, frontier.frame, hubs))
-            if not pieces.n_large_rows:
+    n_arcs = arcs.count()
+    hubs = find_hubs(arcs, n_arcs)
+    nodes = sources.select(F.col("node").cast(arcs.schema["src"].dataType))
+    search, finished = Search(nodes.dropna().distinct(), hubs), []
+    while search.frontier.rows:
+        n_hops_before = len(search.frontiers)
+        visited = search.spread(arcs).select(F.col("node").alias("dst"))
+        if not search.frontier.rows:
+            break
+        remainder = checkpoint(lookup(arcs, visited, "dst", "left_anti", hubs))
+        # A short wave that covered little was a false start; the bulk is still in one piece.
+        is_long = len(search.frontiers) - n_hops_before == _MAX_HOPS_IN_A_ROW
+        if is_long or fits_one_task(remainder) or remainder.rows <= n_arcs / 2:
+            pieces = split_into_pieces(remainder)
+            seeded = search.leaving_frontier(pieces.small, "left")
+            finished.append(pieces.finish(seeded, _search_bin, search.frontier.frame.schema))
+            if (remainder := pieces.large) is None:
                 break
-            arcs, unpruned = pieces.large, [frontier.frame]
-            patience = min(2 * patience, _MAX_PATIENCE)
-    return _union(reached)
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
-def _as_src(frontier: DataFrame) -> DataFrame:
-    return frontier.select(F.col("node").alias("src"), "hops", "origin")
-
-
-def _next_hop(arcs: DataFrame, frontier: DataFrame, visited: DataFrame, hubs: HotKeys) -> DataFrame:
-    return (
-        lookup(arcs, _as_src(frontier), "src", hot=hubs)
-        .groupBy(F.col("dst").alias("node"))
-        .agg(
-            (F.min("hops") + 1).alias("hops"),
-            F.min("origin").alias("origin"),
-            F.min("src").alias("parent"),
-        )
-        .join(visited, "node", "left_anti")
-    )
-
-
-def _finish_small(pieces: Pieces, frontier: DataFrame, hubs: HotKeys) -> DataFrame:
-    seeded = lookup(pieces.small, _as_src(frontier), "src", "left", hubs)
-    return pieces.finish(seeded, _search_bin, frontier.schema)
+            n_arcs = remainder.rows
+        arcs = remainder.frame
+    return read_together(search.frontiers + finished)
 
 
 def _search_bin(arcs: pa.Table) -> pa.Table:

@@ -7,7 +7,7 @@ row counts from the same pass that writes it, so a loop needs one action per ite
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from edgeframe.errors import EdgeframeError
+from edgeframe.plans.settings import hash_joins_where_they_fit
 from edgeframe.sources import filesystem
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -36,7 +37,7 @@ class Checkpoint:
 
     frame: DataFrame
     metrics: dict[str, Any]
-    _folder: str
+    folder: str
 
     @property
     def rows(self) -> int:
@@ -44,7 +45,7 @@ class Checkpoint:
 
     def drop(self) -> None:
         """Free the storage. Frames that still read this checkpoint stop working."""
-        filesystem.remove(self.frame.sparkSession, self._folder)
+        filesystem.remove(self.frame.sparkSession, self.folder)
 
 
 _temporary: ContextVar[list[Checkpoint] | None] = ContextVar("temporary checkpoints", default=None)
@@ -54,9 +55,8 @@ def checkpoint(frame: DataFrame, **metrics: Column) -> Checkpoint:
     """Compute ``frame`` once and store it, evaluating the aggregates ``metrics`` on the way."""
     spark = frame.sparkSession
     folder = scratch_folder(spark, "checkpoint")
-    watched, observation = observed(frame, **metrics)
-    watched.write.options(**_WRITE_OPTIONS).parquet(folder)
-    stored = Checkpoint(spark.read.schema(frame.schema).parquet(folder), observation.get, folder)
+    measured = write_measured(frame, folder, metrics, options=_WRITE_OPTIONS)
+    stored = Checkpoint(spark.read.schema(frame.schema).parquet(folder), measured, folder)
     if (temporary := _temporary.get()) is not None:
         temporary.append(stored)
     return stored
@@ -80,11 +80,26 @@ def materialize(frame: DataFrame) -> DataFrame:
     return checkpoint(frame).frame
 
 
-def observed(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
-    """Attach a row count, named ``rows``, and further aggregates to the next action on a frame."""
+def read_together(checkpoints: Sequence[Checkpoint]) -> DataFrame:
+    """Checkpoints of one schema as a single scan. A join on a union may be planned per branch."""
+    first = checkpoints[0].frame
+    return first.sparkSession.read.schema(first.schema).parquet(*[one.folder for one in checkpoints])
+
+
+def write_measured(
+    frame: DataFrame,
+    folder: str,
+    metrics: dict[str, Column],
+    partition_by: Sequence[str] = (),
+    options: dict[str, str] | None = None,
+) -> dict[str, Any]:
+    """Write Parquet to a new folder; return the row count, as ``rows``, and further aggregates."""
     observation = Observation()
     named = [column.alias(name) for name, column in metrics.items()]
-    return frame.observe(observation, F.count("*").alias("rows"), *named), observation
+    writer = frame.observe(observation, F.count("*").alias("rows"), *named).write
+    with hash_joins_where_they_fit(frame.sparkSession):
+        writer.options(**options or {}).partitionBy(*partition_by).parquet(folder)
+    return observation.get
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgeframe.plans.sizing import max_tasks
+from edgeframe.plans.settings import max_tasks
 from edgeframe.plans.skew import HotKeys, find_hot_keys, skew_sample
 
 _SLICE = "_slice"

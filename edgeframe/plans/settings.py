@@ -1,6 +1,8 @@
-"""Size limits, read from the session so that a cluster can tune them with ``--conf``."""
+"""Size limits and Spark settings. Whatever the session sets, as with ``--conf``, takes precedence."""
 
 import math
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,3 +43,33 @@ def tasks_for(spark: SparkSession, rows: int, *, at_least: int, at_most: int) ->
     to_fill_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / at_least))
     to_stay_small = min(max_tasks(spark), math.ceil(rows / at_most))
     return max(1, to_fill_cores, to_stay_small)
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
+    """For the length of the block, apply those of the settings that the session leaves unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, str(settings[name]))
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def hash_joins_where_they_fit(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let a join skip its sorts once Spark has measured that every partition of a side is small."""
+    names = ["advisoryPartitionSizeInBytes", "maxShuffledHashJoinLocalMapThreshold"]
+    return default_settings(spark, {f"spark.sql.adaptive.{name}": "24m" for name in names})
+
+
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """List and read thousands of small files with a few tasks each, not one per handful."""
+    return default_settings(
+        spark,
+        {
+            "spark.sql.files.openCostInBytes": "256k",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": max_tasks(spark),
+        },
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeframe.functions.ends import each_end
-from edgeframe.plans.sizing import HOT_KEY_ROWS, limit, max_tasks
+from edgeframe.plans.settings import HOT_KEY_ROWS, limit, max_tasks
 
 SALT = "_salt"
 

@@ -4,18 +4,13 @@ See :mod:`edgeframe.functions.lines` for what makes a line valid. In files, line
 or CR, and a leading byte-order mark is dropped.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeframe.functions.ends import is_complete
 from edgeframe.functions.lines import VALID, has_two_integers, line_status, parsed_ends
-from edgeframe.sources import filesystem
 from edgeframe.sources.versioned import CommitLog
 
-_TEXT_BYTES_PER_TASK = 64 * 1024 * 1024
-
 
 def scan_lines(spark: SparkSession, table: str) -> DataFrame:
     """The ``value`` column of a catalog table or view."""
@@ -25,15 +20,7 @@ def scan_lines(spark: SparkSession, table: str) -> DataFrame:
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all text files in a folder, or of its current version if a job published it."""
     published = CommitLog(spark, folder).commits()
-    current = published[-1].folder if published else folder
-    return pack_small_files(spark.read.text(current), current)
-
-
-def pack_small_files(lines: DataFrame, folder: str) -> DataFrame:
-    """Size the tasks that read a folder by its bytes rather than by its number of files."""
-    spark = lines.sparkSession
-    by_size = math.ceil(filesystem.total_bytes(spark, folder) / _TEXT_BYTES_PER_TASK)
-    return lines.coalesce(max(by_size, spark.sparkContext.defaultParallelism))
+    return spark.read.text(published[-1].folder if published else folder)
 
 
 def parse_lines(lines: DataFrame, *, strict: bool = False) -> DataFrame:

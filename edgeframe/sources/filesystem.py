@@ -13,12 +13,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def total_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of all files below a folder."""
-    system, location = _resolve(spark, folder)
-    return system.getContentSummary(location).getLength()
-
-
 def subfolders_with(spark: SparkSession, folder: str, file_name: str) -> list[str]:
     """The names of the subfolders that hold a file of the given name."""
     system, pattern = _resolve(spark, f"{folder}/*/{file_name}")

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from edgeframe.plans.checkpoints import observed
+from edgeframe.plans.checkpoints import write_measured
 from edgeframe.sources import filesystem
-from edgeframe.sources.tables import literal_table
+from edgeframe.sources.tables import literal_table, sql_name
 
 DELETED = "_deleted"
 
@@ -66,6 +66,11 @@ class CommitLog:
             found.append(Commit(int(version), kind, f"{self.folder}/{name}", self.spark))
         return sorted(commit for commit in found if before is None or commit.version < before)
 
+    def current(self) -> Commit:
+        if commits := self.commits():
+            return commits[-1]
+        raise FileNotFoundError(f"nothing has been published in {self.folder}")
+
     def next_version(self) -> int:
         return max((commit.version for commit in self.commits()), default=-1) + 1
 
@@ -98,10 +103,9 @@ class CommitLog:
         for commit in self.commits():
             if (commit.version, commit.kind) == (version, kind):
                 return commit
-        watched, observation = observed(frame, **(metrics or {}))
         with self.committing(kind, version) as (commit, notes):
-            watched.write.partitionBy(*partition_by).parquet(commit.folder)
-            notes.update(extra_notes, schema=frame.schema.jsonValue(), metrics=observation.get)
+            measured = write_measured(frame, commit.folder, metrics or {}, partition_by)
+            notes.update(extra_notes, schema=frame.schema.jsonValue(), metrics=measured)
         return commit
 
 
@@ -112,10 +116,13 @@ def publish(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """The current content of a table written by :func:`publish`."""
-    commits = CommitLog(spark, folder).commits()
-    if not commits:
-        raise FileNotFoundError(f"nothing has been published in {folder}")
-    return commits[-1].frame
+    return CommitLog(spark, folder).current().frame
+
+
+def name_in_catalog(spark: SparkSession, folder: str, name: str) -> None:
+    """Let SQL users read the current content of a published table under ``name``."""
+    location = CommitLog(spark, folder).current().folder.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW {sql_name(name)} AS SELECT * FROM parquet.`{location}`")
 
 
 class KeyedTable:
@@ -140,20 +147,24 @@ class KeyedTable:
         self._schema = schema
         self._fields = StructType.fromDDL(schema)
         self._key = list(key)
+        self._values = [name for name in self._fields.names if name not in key]
         self._partition_by = partition_by
         self._compact_after = compact_after
         self._own_commits: list[Commit] = []
 
-    def exists(self) -> bool:
-        return bool(self._log.commits())
-
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those from before a version. A new table is empty."""
-        return self._overlay(self._live_commits(before))
+        live = self._live_commits(before)
+        snapshot = self._latest(live[:1])
+        if len(live) <= 1:
+            return snapshot
+        changed_keys = self._history(live[1:]).select(self._key)
+        unchanged = snapshot.join(changed_keys, self._key, "left_anti")
+        return self._latest(live[1:]).unionByName(unchanged)
 
     def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows with the given keys, picked from each commit before any are compared."""
-        return self._overlay(self._live_commits(before), keys.select(*self._key))
+        """The rows with the given distinct keys. Few keys cost a scan but no shuffle of the table."""
+        return self._latest(self._live_commits(before), keys.select(self._key))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
@@ -180,9 +191,8 @@ class KeyedTable:
 
     def revise(self, stale: DataFrame, fresh: DataFrame, version: int | None = None) -> int:
         """Turn the stored rows ``stale`` into ``fresh``, writing only what differs."""
-        values = [name for name in self._fields.names if name not in self._key]
-        old = self._conform(stale).select(*self._key, F.struct(*values).alias("old"))
-        new = self._conform(fresh).select(*self._key, F.struct(*values).alias("new"))
+        old = self._conform(stale).select(*self._key, F.struct(*self._values).alias("old"))
+        new = self._conform(fresh).select(*self._key, F.struct(*self._values).alias("new"))
         differing = old.join(new, self._key, "full").where(~F.col("old").eqNullSafe(F.col("new")))
         changes = differing.select(*self._key, "new.*", F.isnull("new").alias(DELETED))
         return self.merge(changes, version)
@@ -201,24 +211,22 @@ class KeyedTable:
         snapshots = [index for index, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
         return commits[snapshots[-1] :] if snapshots else []
 
-    def _overlay(self, live: list[Commit], keys: DataFrame | None = None) -> DataFrame:
-        if not live:
-            return literal_table(self._log.spark, [], self._schema)
+    def _history(self, commits: Sequence[Commit]) -> DataFrame:
+        reader = self._log.spark.read.schema(f"{self._schema}, {DELETED} boolean")
+        parts = [reader.parquet(one.folder).withColumn("_version", F.lit(one.version)) for one in commits]
+        return reduce(DataFrame.unionByName, parts)
 
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else rows.join(keys, self._key, "left_semi")
-
-        snapshot = wanted(live[0].frame)
-        if len(live) == 1:
-            return self._conform(snapshot)
-        batches = [commit.frame.withColumn("_version", F.lit(commit.version)) for commit in live[1:]]
-        changes = wanted(reduce(DataFrame.unionByName, batches))
-        if len(batches) > 1:
-            values = [name for name in [*self._fields.names, DELETED] if name not in self._key]
-            latest = [F.max_by(name, "_version").alias(name) for name in values]
-            changes = changes.groupBy(*self._key).agg(*latest)
-        unchanged = self._conform(snapshot.join(changes, self._key, "left_anti"))
-        return unchanged.unionByName(self._conform(changes.where(~F.col(DELETED))))
+    def _latest(self, commits: Sequence[Commit], keys: DataFrame | None = None) -> DataFrame:
+        """The last row that the commits hold for each key, unless that deletes it."""
+        if not commits:
+            return literal_table(self._log.spark, [], self._schema)
+        rows = self._history(commits)
+        if keys is not None:
+            rows = rows.join(keys, self._key)
+        if len(commits) > 1:
+            latest = [F.max_by(name, "_version").alias(name) for name in [*self._values, DELETED]]
+            rows = rows.groupBy(self._key).agg(*latest)
+        return rows.where(~F.col(DELETED).eqNullSafe(True)).select(self._fields.names)
 
     def _conform(self, rows: DataFrame, *extra: Column) -> DataFrame:
         return rows.select(*[F.col(one.name).cast(one.dataType) for one in self._fields], *extra)

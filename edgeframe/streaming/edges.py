@@ -7,7 +7,7 @@ from edgeframe.functions.ends import is_proper, ordered_ends
 from edgeframe.operators.changes import added_links
 from edgeframe.operators.edges import orient_edges
 from edgeframe.plans.checkpoints import materialize
-from edgeframe.plans.sizing import max_tasks
+from edgeframe.plans.settings import many_small_files
 from edgeframe.sources.edge_lines import parse_lines
 from edgeframe.streaming.base import EDGE_SCHEMA, StreamJob
 
@@ -21,8 +21,12 @@ class UndirectedEdges(StreamJob):
         super().__init__(spark, folder)
         self._edges = self._table("edges", f"{EDGE_SCHEMA}, n_lines long", _PAIR)
 
+    def catch_up(self, stream: DataFrame) -> None:
+        with many_small_files(self.spark):
+            super().catch_up(stream)
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        edges = orient_edges(parse_lines(batch.coalesce(max_tasks(self.spark))))
+        edges = orient_edges(parse_lines(batch))
         counts = materialize(edges.groupBy(*_PAIR).agg(F.count("*").alias("n_lines")))
         self._edges.merge(self._edges.combined_with(counts, batch_id, n_lines=F.sum), batch_id)
 

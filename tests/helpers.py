@@ -6,7 +6,7 @@ from pathlib import Path
 
 import duckdb
 
-from edgeframe.plans.sizing import BLOCK_ROWS, HOT_KEY_ROWS, PIECE_ROWS
+from edgeframe.plans.settings import BLOCK_ROWS, HOT_KEY_ROWS, PIECE_ROWS
 from edgeframe.sources.tables import edges_from_pairs
 
 TINY_LIMITS = {

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from edgeframe.errors import NotConvergedError
 from edgeframe.operators.components import component_sizes, connected_components, label_vertices
 from edgeframe.operators.contraction import contract, vertex_counts, vertex_labels
-from edgeframe.plans.sizing import BLOCK_ROWS
+from edgeframe.plans.settings import BLOCK_ROWS
 from edgeframe.sources.tables import literal_table
 from tests import brute_force
 from tests.graphs import TOY, as_text, dirty_graph, path, random_edges

@@ -13,7 +13,7 @@ from edgeframe.plans.checkpoints import (
     temporary_checkpoints,
 )
 from edgeframe.plans.ranking import repeat_rows, running_totals
-from edgeframe.plans.sizing import HOT_KEY_ROWS
+from edgeframe.plans.settings import HOT_KEY_ROWS
 from edgeframe.plans.skew import find_hot_keys, lookup
 from edgeframe.sources.tables import literal_table
 from tests.graphs import LONG_MAX, LONG_MIN
