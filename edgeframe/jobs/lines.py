@@ -75,9 +75,9 @@ def components_from_lines(
 ) -> LabelledLines:
     """Parse the lines, diagnose their direction, and publish the mapping without its roots.
 
-    The component run makes the edges undirected as it merges them, so it reads them in stored order,
-    where neighbours tend to lie together. If it does not converge, ``NotConvergedError`` is raised
-    and nothing is published.
+    The component run makes the edges undirected as it merges them. It can thus read them in stored
+    order, where neighbours tend to lie together. If it does not converge, ``NotConvergedError`` is
+    raised and nothing is published.
     """
     lines = scan_lines(spark, table)
     edges = parse_lines(lines)

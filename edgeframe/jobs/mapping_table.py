@@ -1,7 +1,6 @@
 """A stored component mapping that follows its graph as links come and go."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from edgeframe.operators.changes import relabeled_vertices
 from edgeframe.operators.components import label_vertices
@@ -51,6 +50,6 @@ class MappingTable:
             stale = checkpoint(lookup(stored, touched, "component", "left_semi"))
             if stale.rows > _RELABEL_ALL_SHARE * stored.count():
                 return self._table.revise(stored, label_vertices(edges))
-            affected = stale.frame.select("node").union(ends).distinct()
-            their_edges = lookup(edges, affected.select(F.col("node").alias("src")), "src", "left_semi")
+            affected = stale.frame.select("node").union(ends).distinct().toDF("src")
+            their_edges = lookup(edges, affected, "src", "left_semi")
             return self._table.revise(stale.frame, label_vertices(their_edges))

@@ -40,7 +40,7 @@ def compare_strategies(edges: DataFrame, strategies: Sequence[str] = STRATEGIES)
 
 
 def require_same_mapping(mappings: Sequence[DataFrame]) -> None:
-    """Raise ``StrategyMismatchError`` unless every ``(node, component)`` row is in every mapping."""
+    """Raise ``StrategyMismatchError`` unless all mappings have the same rows."""
     votes = reduce(DataFrame.unionByName, mappings).groupBy("node", "component").count()
     n_disputed = votes.where(F.col("count") != len(mappings)).count()
     if n_disputed:

@@ -11,9 +11,9 @@ from edgeframe.operators.edges import complete_edges
 def learned_clusters(pairs: DataFrame, min_probability: float = 0.5) -> DataFrame:
     """``(match_id, held_out, match_probability, left_cluster, right_cluster)`` per complete pair.
 
-    ``pairs`` has ``match_id``, the keys ``src`` and ``dst``, a ``score`` from 0 to 100, ``evidence``
-    and a ``verdict`` that is null where nobody judged the pair. The verdicts of held-out pairs are
-    never seen by the model. A cluster is named after its smallest key.
+    ``pairs`` has ``match_id``, the keys ``src`` and ``dst``, a ``score`` from 0 to 100, its
+    ``evidence``, and a ``verdict`` that is null where nobody judged the pair. The verdicts of
+    held-out pairs are never seen by the model. A cluster is named after its smallest key.
     """
     pairs = complete_edges(pairs)
     held_out = is_held_out("match_id")

@@ -72,7 +72,8 @@ def relabeled_vertices(labels: DataFrame, additions: DataFrame) -> DataFrame:
     fused = label_vertices(additions.select("src", "dst").unionByName(ties))
 
     new_roots = without_roots(fused).withColumnRenamed("node", "old_component")
-    moved = lookup(labels.withColumnRenamed("component", "old_component"), new_roots, "old_component")
+    old_labels = labels.withColumnRenamed("component", "old_component")
+    moved = lookup(old_labels, new_roots, "old_component")
     arrived = fused.join(vertices(ties), "node", "left_anti")
     return moved.select("node", "old_component", "component").unionByName(
         arrived, allowMissingColumns=True

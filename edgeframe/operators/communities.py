@@ -20,7 +20,14 @@ from edgeframe.functions.ends import both_directions, each_end, is_proper, order
 from edgeframe.operators.components import label_ends, label_vertices, with_isolated, with_sizes
 from edgeframe.operators.edges import as_edges, simple_edges
 from edgeframe.plans.checkpoints import Checkpoint, checkpoint
-from edgeframe.plans.skew import HotKeys, find_hot_keys, find_hubs, lookup, lookup_ends
+from edgeframe.plans.skew import (
+    HotKeys,
+    RepeatedLookup,
+    find_hot_keys,
+    find_hubs,
+    lookup,
+    lookup_ends,
+)
 
 # One vertex in this many rests during a refinement, so that neighbours do not swap for ever.
 _RESTING_ONE_IN = 5
@@ -55,9 +62,14 @@ def communities(edges: DataFrame, *, min_gain: float = 0.02, refinements: int =
     graph, total_volume = _Quotient.of(links, degrees), 2 * links.rows
 
     members = checkpoint(_coarsen(graph, total_volume, min_gain))
-    for sweep in range(refinements):
-        previous, members = members, checkpoint(_move_vertices(graph, members, total_volume, sweep))
-        previous.drop()
+    # A weightless tie to itself keeps staying put among every vertex's options.
+    to_itself = graph.volumes.frame.select("node", "node", F.lit(0))
+    entries = links.frame.select(both_directions(), "weight").union(to_itself)
+    with RepeatedLookup(entries, "nbr", graph.hubs) as by_neighbor:
+        for sweep in range(refinements):
+            moved = _move_vertices(by_neighbor, members, graph.hubs, total_volume, sweep)
+            previous, members = members, checkpoint(moved)
+            previous.drop()
 
     placed = lookup_ends(links.frame, members.frame.select("node", "community"), hubs=graph.hubs)
     inside = placed.where(F.col("src_community") == F.col("dst_community"))
@@ -108,17 +120,16 @@ def _best_partners(graph: _Quotient, total_volume: int) -> DataFrame:
     )
 
 
-def _move_vertices(graph: _Quotient, members: Checkpoint, total_volume: int, sweep: int) -> DataFrame:
+def _move_vertices(
+    by_neighbor: RepeatedLookup, members: Checkpoint, hubs: HotKeys, total_volume: int, sweep: int
+) -> DataFrame:
     totals = members.frame.groupBy("community").agg(F.sum("volume").alias("community_volume"))
     large = find_hot_keys(members.frame, "community", n_rows=members.rows)
     offers = lookup(members.frame, totals, "community", hot=large).select(
         F.col("node").alias("nbr"), F.col("community").alias("option"), "community_volume"
     )
-    # A weightless tie to itself keeps staying put among every vertex's options.
-    to_itself = members.frame.select("node", F.col("node").alias("nbr"), F.lit(0).alias("weight"))
-    entries = graph.links.frame.select(both_directions(), "weight").unionByName(to_itself)
     options = (
-        lookup(entries, offers, "nbr", hot=graph.hubs)
+        by_neighbor.join(offers, members.rows)
         .groupBy("node", "option", "community_volume")
         .agg(F.sum("weight").alias("weight"))
     )
@@ -128,7 +139,7 @@ def _move_vertices(graph: _Quotient, members: Checkpoint, total_volume: int, swe
     gain = F.col("weight") - F.col("volume").cast("double") * others_volume / total_volume
     may_move = F.pmod(F.xxhash64(F.lit(sweep), "node"), F.lit(_RESTING_ONE_IN)) > 0
     return (
-        lookup(options, members.frame, "node", hot=graph.hubs)
+        lookup(options, members.frame, "node", hot=hubs)
         .where(is_own | may_move)
         .groupBy("node", "volume")
         .agg(_with_highest(gain, "option").alias("community"))

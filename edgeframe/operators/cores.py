@@ -1,39 +1,85 @@
 """The k-core: what is left after repeatedly stripping vertices with fewer than k neighbours."""
 
+from collections import defaultdict
+from itertools import count
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeframe.functions.ends import both_directions, each_end
 from edgeframe.operators.components import label_vertices
 from edgeframe.operators.edges import simple_edges
+from edgeframe.operators.pieces import split_into_pieces
 from edgeframe.plans.checkpoints import checkpoint
-from edgeframe.plans.skew import find_hubs, lookup, lookup_ends
+from edgeframe.plans.skew import HotKeys, RepeatedLookup, find_hubs, lookup_ends
+
+# Cascades that last longer than this are followed inside tasks.
+_LONG_CASCADE = 24
 
 
 def k_core_components(edges: DataFrame, k: int) -> DataFrame:
     """``(node, core_degree, component)`` for the vertices of the k-core.
 
-    The edges are stored once. Each iteration only updates the degrees around the vertices that it
-    strips, and there are as many iterations as the longest cascade has steps.
+    The edges are stored once. Each iteration strips the weak vertices and only updates the degrees
+    around them, which may weaken others in turn.
     """
     graph = checkpoint(simple_edges(edges))
     hubs = find_hubs(graph.frame, graph.rows)
-    entries = graph.frame.select(both_directions())
     is_weak = F.col("core_degree") < k
-
     counted = graph.frame.select(each_end()).groupBy("node").agg(F.count("*").alias("core_degree"))
     degrees = checkpoint(counted, weak=F.count_if(is_weak))
-    while degrees.metrics["weak"]:
-        stripped = degrees.frame.where(is_weak).select("node")
-        cut = lookup(entries, stripped, "node", "left_semi", hubs)
-        losses = cut.groupBy(F.col("nbr").alias("node")).count()
-        remaining = (
-            degrees.frame.where(~is_weak)
-            .join(losses, "node", "left")
-            .select("node", (F.col("core_degree") - F.zeroifnull("count")).alias("core_degree"))
-        )
-        previous, degrees = degrees, checkpoint(remaining, weak=F.count_if(is_weak))
-        previous.drop()
+
+    with RepeatedLookup(graph.frame.select(both_directions()), "node", hubs) as by_node:
+        for iteration in count(1):
+            n_stripped = degrees.metrics["weak"]
+            if not n_stripped:
+                break
+            stripped, kept = degrees.frame.where(is_weak), degrees.frame.where(~is_weak)
+            if iteration % _LONG_CASCADE == 0:
+                max_degree = k * 2 ** (iteration // _LONG_CASCADE)
+                stripped = _unravel(graph.frame, degrees.frame, k, max_degree, hubs)
+                kept = degrees.frame.join(stripped, "node", "left_anti")
+            cut = by_node.join(stripped.select("node"), n_stripped, "left_semi")
+            losses = cut.groupBy(F.col("nbr").alias("node")).count()
+            remaining = kept.join(losses, "node", "left").select(
+                "node", (F.col("core_degree") - F.zeroifnull("count")).alias("core_degree")
+            )
+            previous, degrees = degrees, checkpoint(remaining, weak=F.count_if(is_weak))
+            previous.drop()
 
     inside = lookup_ends(graph.frame, degrees.frame.select("node"), "left_semi", hubs)
     return degrees.frame.join(label_vertices(inside), "node")
+
+
+def _unravel(
+    edges: DataFrame, degrees: DataFrame, k: int, max_degree: int, hubs: HotKeys
+) -> DataFrame:
+    """The weak vertices, and all that they bring down among those of at most ``max_degree``.
+
+    A long cascade runs through vertices that are only just strong enough, and those form small
+    pieces. Assuming that all other vertices stay can only spare a vertex, never strip a wrong one.
+    """
+
+    def solve(bin_edges: pa.Table) -> pa.Table:
+        return _strip_bin(bin_edges, k)
+
+    fragile = degrees.where(F.col("core_degree") <= float(max_degree))
+    pieces = split_into_pieces(checkpoint(lookup_ends(edges, fragile, hubs=hubs)))
+    weak = degrees.where(F.col("core_degree") < k).select("node")
+    return pieces.finish(pieces.small, solve, weak.schema).frame.union(weak).distinct()
+
+
+def _strip_bin(edges: pa.Table, k: int) -> pa.Table:
+    neighbors, degrees = defaultdict(list), {}
+    for edge in edges.to_pylist():
+        for end, other in [("src", "dst"), ("dst", "src")]:
+            neighbors[edge[end]].append(edge[other])
+            degrees[edge[end]] = edge[f"{end}_core_degree"]
+    stripped = [node for node, degree in degrees.items() if degree < k]
+    for node in stripped:
+        for other in neighbors[node]:
+            degrees[other] -= 1
+            if degrees[other] == k - 1:
+                stripped.append(other)
+    return pa.table({"node": pa.array(stripped, edges["src"].type)})

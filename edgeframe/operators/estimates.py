@@ -52,9 +52,8 @@ def approx_heavy_vertices(edges: DataFrame, share: float = 0.001) -> DataFrame:
     below half of it is reported.
     """
     most_heavy = int(1 / share) + 1
-    top = F.call_function(
-        "approx_top_k", F.col("node"), F.lit(2 * most_heavy), F.lit(_TRACKED_PER_REPORTED * most_heavy)
-    )
+    n_returned, n_tracked = F.lit(2 * most_heavy), F.lit(_TRACKED_PER_REPORTED * most_heavy)
+    top = F.call_function("approx_top_k", F.col("node"), n_returned, n_tracked)
     return (
         complete_edges(edges)
         .select(each_end())
@@ -71,8 +70,8 @@ def component_outlook(edges: DataFrame) -> DataFrame:
     Counting groups during contraction is cheaper than exploring a sample of vertices, which takes
     a scan per hop, so these figures come without error.
     """
-    share = F.zeroifnull(F.max("n_nodes") / F.sum("n_nodes"))
-    return component_sizes(edges).agg(F.count("*").alias("n_components"), share.alias("giant_share"))
+    share = F.zeroifnull(F.max("n_nodes") / F.sum("n_nodes")).alias("giant_share")
+    return component_sizes(edges).agg(F.count("*").alias("n_components"), share)
 
 
 def approx_two_hop_reach(edges: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def giant_component_edges(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def answer_requests(requests: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add both ends' components and ``connected`` to ``(src, dst)`` requests; null ends give null."""
+    """Add the ends' components and ``connected`` to ``(src, dst)`` rows; a null end gives null."""
     connected = F.col("src_component") == F.col("dst_component")
     return label_ends(requests, labels).select(
         *requests.columns, "src_component", "dst_component", connected.alias("connected")

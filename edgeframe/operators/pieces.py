@@ -37,7 +37,8 @@ class Pieces:
     ) -> Checkpoint:
         """Run ``solve`` on every bin of ``rows``: the small edges, with any columns added."""
         n_tasks = min(self.n_bins, max_tasks(rows.sparkSession))
-        return checkpoint(rows.repartition(n_tasks, "bin").groupBy("bin").applyInArrow(solve, schema))
+        bins = rows.repartition(n_tasks, "bin").groupBy("bin")
+        return checkpoint(bins.applyInArrow(solve, schema))
 
 
 def fits_one_task(remainder: Checkpoint) -> bool:
@@ -52,13 +53,15 @@ def split_into_pieces(remainder: Checkpoint) -> Pieces:
 
     piece_rows = limit(edges.sparkSession, PIECE_ROWS)
     hubs = find_hot_keys(edges, "src", n_rows=remainder.rows)
-    small = materialize(lookup(edges, label_vertices(edges).toDF("src", "piece"), "src", hot=hubs))
-    oversized = checkpoint(small.groupBy("piece").count().where(F.col("count") > piece_rows))
-    large = None
+    pieces = label_vertices(edges).toDF("src", "piece")
+    labelled = materialize(lookup(edges, pieces, "src", hot=hubs))
+    oversized = checkpoint(labelled.groupBy("piece").count().where(F.col("count") > piece_rows))
+    small, large = labelled, None
     if oversized.rows:
-        giants = find_hot_keys(small, "piece", n_rows=remainder.rows)
-        large = checkpoint(lookup(small, oversized.frame, "piece", "left_semi", giants).drop("piece"))
-        small = lookup(small, oversized.frame, "piece", "left_anti", giants)
+        giants = find_hot_keys(labelled, "piece", n_rows=remainder.rows)
+        small = lookup(labelled, oversized.frame, "piece", "left_anti", giants)
+        of_large = lookup(labelled, oversized.frame, "piece", "left_semi", giants)
+        large = checkpoint(of_large.drop("piece"))
 
     n_bins = math.ceil(remainder.rows / (_BIN_SHARE * piece_rows))
     binned = small.withColumn("bin", F.pmod(F.xxhash64("piece"), F.lit(n_bins))).drop("piece")

@@ -23,7 +23,7 @@ from edgeframe.functions.ends import is_proper
 from edgeframe.operators.components import label_ends
 from edgeframe.operators.edges import as_edges, complete_edges, reverse_edges, vertices
 from edgeframe.operators.pieces import split_into_pieces
-from edgeframe.operators.traversal import Search
+from edgeframe.operators.traversal import first_wave
 from edgeframe.plans.checkpoints import checkpoint, materialize
 from edgeframe.plans.skew import HotKeys, find_hot_keys, find_hubs, lookup, lookup_ends
 
@@ -41,7 +41,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
     )
     groups = nodes.frame.select("node", F.col("node").alias("component"))
     if nodes.rows:
-        found = _cyclic_groups(edges.where(is_proper()).select("src", "dst"), nodes.metrics["pivot"])
+        arcs = edges.where(is_proper()).select("src", "dst")
+        found = _cyclic_groups(arcs, nodes.metrics["pivot"])
         groups = materialize(
             nodes.frame.join(found, "node", "left").select(
                 "node", F.coalesce("component", "node").alias("component")
@@ -57,8 +58,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
 def _cyclic_groups(arcs: DataFrame, pivot: int | str) -> DataFrame:
     """``(node, component)``, named after any member. A vertex without a row names its own."""
     hubs = find_hubs(arcs)
-    start = arcs.sparkSession.range(1).select(F.lit(pivot).cast(arcs.schema[0].dataType).alias("node"))
-    ahead, behind = (Search(start, hubs).spread(way) for way in (arcs, reverse_edges(arcs)))
+    start = arcs.sparkSession.range(1, numPartitions=1).select(F.lit(pivot).alias("node"))
+    ahead, behind = (first_wave(way, start, hubs) for way in (arcs, reverse_edges(arcs)))
     core = materialize(
         ahead.join(behind, "node", "left_semi").select("node", F.col("origin").alias("component"))
     )
@@ -158,5 +159,6 @@ def _components_in_bin(arcs: pa.Table, pivot: int | str) -> pa.Table:
                 leaders[node] = leader
                 waiting.extend(predecessors[node])
     pivot_code = ids.index(pivot).as_py()
-    names = [pivot_code if leader == leaders.get(pivot_code) else leader for leader in leaders.values()]
+    pivot_leader = leaders.get(pivot_code)
+    names = [pivot_code if leader == pivot_leader else leader for leader in leaders.values()]
     return pa.table({"node": ids.take(list(leaders)), "component": ids.take(names)})

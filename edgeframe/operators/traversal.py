@@ -10,52 +10,11 @@ from edgeframe.functions.ends import both_directions, is_proper
 from edgeframe.operators.components import component_sizes
 from edgeframe.operators.pieces import fits_one_task, split_into_pieces
 from edgeframe.plans.checkpoints import Checkpoint, checkpoint, read_together
-from edgeframe.plans.skew import HotKeys, find_hubs, lookup
+from edgeframe.plans.skew import HotKeys, RepeatedLookup, find_hubs, lookup
 
-# A search takes stock when its frontier is down to this share of its peak, or after so many hops.
+# A wave of the search ends when its frontier is down to this share of its peak, or grows too long.
 _EBB_SHARE = 0.25
-_MAX_HOPS_IN_A_ROW = 12
-
-
-class Search:
-    """A breadth-first search that stores one frontier of ``(node, hops, origin, parent)`` per hop."""
-
-    def __init__(self, sources: DataFrame, hubs: HotKeys):
-        no_parent = F.lit(None).cast(sources.schema["node"].dataType).alias("parent")
-        no_hops = F.lit(0).cast("long").alias("hops")
-        self.frontiers = [checkpoint(sources.select("node", no_hops, F.col("node").alias("origin"), no_parent))]
-        self._hubs = hubs
-
-    @property
-    def frontier(self) -> Checkpoint:
-        return self.frontiers[-1]
-
-    def spread(self, arcs: DataFrame) -> DataFrame:
-        """Follow ``arcs`` until the wave ebbs; return the frontiers from the one it started at.
-
-        No arc may lead to a vertex of an earlier frontier.
-        """
-        wave = [self.frontier]
-        while len(wave) <= _MAX_HOPS_IN_A_ROW:
-            if self.frontier.rows <= _EBB_SHARE * max(frontier.rows for frontier in wave):
-                break
-            reached = (
-                self.leaving_frontier(arcs, "inner")
-                .groupBy(F.col("dst").alias("node"))
-                .agg(
-                    (F.min("hops") + 1).alias("hops"),
-                    F.min("origin").alias("origin"),
-                    F.min("src").alias("parent"),
-                )
-            )
-            self.frontiers.append(checkpoint(reached.join(read_together(wave), "node", "left_anti")))
-            wave.append(self.frontier)
-        return read_together(wave)
-
-    def leaving_frontier(self, arcs: DataFrame, how: str) -> DataFrame:
-        """Join arcs to the ``hops`` and ``origin`` of the frontier vertex that they start at."""
-        starts = self.frontier.frame.select(F.col("node").alias("src"), "hops", "origin")
-        return lookup(arcs, starts, "src", how, self._hubs)
+_MAX_HOPS_PER_WAVE = 12
 
 
 def hops_from(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -96,25 +55,72 @@ def breadth_first(arcs: DataFrame, sources: DataFrame) -> DataFrame:
     """
     n_arcs = arcs.count()
     hubs = find_hubs(arcs, n_arcs)
-    nodes = sources.select(F.col("node").cast(arcs.schema["src"].dataType))
-    search, finished = Search(nodes.dropna().distinct(), hubs), []
-    while search.frontier.rows:
-        n_hops_before = len(search.frontiers)
-        visited = search.spread(arcs).select(F.col("node").alias("dst"))
-        if not search.frontier.rows:
-            break
-        remainder = checkpoint(lookup(arcs, visited, "dst", "left_anti", hubs))
-        # A short wave that covered little was a false start; the bulk is still in one piece.
-        is_long = len(search.frontiers) - n_hops_before == _MAX_HOPS_IN_A_ROW
-        if is_long or fits_one_task(remainder) or remainder.rows <= n_arcs / 2:
+    frontier = _first_frontier(arcs, sources)
+    reached = [frontier]
+    while frontier.rows:
+        with RepeatedLookup(arcs, "src", hubs) as by_src:
+            wave = _wave(by_src, frontier)
+            reached += wave[1:]
+            frontier = wave[-1]
+            if not frontier.rows:
+                break
+            remainder = checkpoint(_unused_arcs(by_src, wave, hubs))
+        # A short wave that covered little was a false start: the bulk is still in one piece.
+        is_false_start = len(wave) <= _MAX_HOPS_PER_WAVE and remainder.rows > n_arcs / 2
+        if fits_one_task(remainder) or not is_false_start:
             pieces = split_into_pieces(remainder)
-            seeded = search.leaving_frontier(pieces.small, "left")
-            finished.append(pieces.finish(seeded, _search_bin, search.frontier.frame.schema))
-            if (remainder := pieces.large) is None:
+            seeded = lookup(pieces.small, _as_starts(frontier.frame), "src", "left", hubs)
+            reached.append(pieces.finish(seeded, _search_bin, frontier.frame.schema))
+            if pieces.large is None:
                 break
-            n_arcs = remainder.rows
+            remainder, n_arcs = pieces.large, pieces.large.rows
         arcs = remainder.frame
-    return read_together(search.frontiers + finished)
+    return read_together(reached)
+
+
+def first_wave(arcs: DataFrame, sources: DataFrame, hubs: HotKeys) -> DataFrame:
+    """The start of :func:`breadth_first`: the bulk of what the sources reach, without the tails."""
+    with RepeatedLookup(arcs, "src", hubs) as by_src:
+        return read_together(_wave(by_src, _first_frontier(arcs, sources)))
+
+
+def _first_frontier(arcs: DataFrame, sources: DataFrame) -> Checkpoint:
+    id_type = arcs.schema["src"].dataType
+    nodes = sources.select(F.col("node").cast(id_type)).dropna().distinct()
+    hops, parent = F.lit(0).cast("long"), F.lit(None).cast(id_type)
+    return checkpoint(nodes.withColumns({"hops": hops, "origin": F.col("node"), "parent": parent}))
+
+
+def _wave(by_src: RepeatedLookup, frontier: Checkpoint) -> list[Checkpoint]:
+    """``frontier`` and those after it until they ebb. No arc may lead to an earlier frontier."""
+    wave, peak = [frontier], frontier.rows
+    while len(wave) <= _MAX_HOPS_PER_WAVE and frontier.rows > _EBB_SHARE * peak:
+        ahead = (
+            by_src.join(_as_starts(frontier.frame), frontier.rows)
+            .groupBy(F.col("dst").alias("node"))
+            .agg(
+                (F.min("hops") + 1).alias("hops"),
+                F.min("origin").alias("origin"),
+                F.min("src").alias("parent"),
+            )
+        )
+        frontier = checkpoint(ahead.join(read_together(wave), "node", "left_anti"))
+        wave.append(frontier)
+        peak = max(peak, frontier.rows)
+    return wave
+
+
+def _unused_arcs(by_src: RepeatedLookup, wave: list[Checkpoint], hubs: HotKeys) -> DataFrame:
+    """The arcs into unvisited vertices. Filtering by src first spares most arcs another shuffle."""
+    followed = wave[:-1]
+    starts = read_together(followed).select(F.col("node").alias("src"))
+    unfollowed = by_src.join(starts, sum(frontier.rows for frontier in followed), "left_anti")
+    visited = read_together(wave).select(F.col("node").alias("dst"))
+    return lookup(unfollowed, visited, "dst", "left_anti", hubs)
+
+
+def _as_starts(frontier: DataFrame) -> DataFrame:
+    return frontier.select(F.col("node").alias("src"), "hops", "origin")
 
 
 def _search_bin(arcs: pa.Table) -> pa.Table:

@@ -45,7 +45,7 @@ class Forest:
         """Replace ``column`` of a table with a row per vertex by its sum along the root path."""
         current = checkpoint(values)
         for jump, hot in self._jumps:
-            above = current.frame.select(F.col("node").alias("ancestor"), F.col(column).alias("above"))
+            above = current.frame.select("node", column).toDF("ancestor", "above")
             inherited = lookup(jump, above, "ancestor", hot=hot).drop("ancestor")
             summed = current.frame.join(inherited, "node", "left")
             summed = summed.withColumn(column, F.col(column) + F.zeroifnull("above")).drop("above")
@@ -65,5 +65,5 @@ class Forest:
             children, "parent", ["turn", "node"], {"skipped": F.col("size")}, self.busy_parents
         )
         steps = placed.select("node", (F.col("skipped") + 1).alias("first"), "size")
-        roots = sized.where(F.col("parent").isNull()).select("node", F.lit(0).alias("first"), "size")
+        roots = sized.where(F.isnull("parent")).select("node", F.lit(0).alias("first"), "size")
         return self.sum_from_root(steps.unionByName(roots), "first")

@@ -82,8 +82,8 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def read_together(checkpoints: Sequence[Checkpoint]) -> DataFrame:
     """Checkpoints of one schema as a single scan. A join on a union may be planned per branch."""
-    first = checkpoints[0].frame
-    return first.sparkSession.read.schema(first.schema).parquet(*[one.folder for one in checkpoints])
+    first, folders = checkpoints[0].frame, [stored.folder for stored in checkpoints]
+    return first.sparkSession.read.schema(first.schema).parquet(*folders)
 
 
 def write_measured(

@@ -1,4 +1,4 @@
-"""Size limits and Spark settings. Whatever the session sets, as with ``--conf``, takes precedence."""
+"""Size limits and Spark settings. What the session sets, as with ``--conf``, takes precedence."""
 
 import math
 from collections.abc import Iterator
@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 BLOCK_ROWS = "spark.edgeframe.blockRows"
 PIECE_ROWS = "spark.edgeframe.pieceRows"
 HOT_KEY_ROWS = "spark.edgeframe.hotKeyRows"
+BROADCAST_ROWS = "spark.edgeframe.broadcastRows"
 
 DEFAULTS = {
     # The most rows that a task merges in memory at once.
@@ -17,6 +18,8 @@ DEFAULTS = {
     PIECE_ROWS: 200_000,
     # A key with more rows than this is spread over several tasks.
     HOT_KEY_ROWS: 100_000,
+    # A loop expects Spark to shuffle, not broadcast, a table with more rows than this.
+    BROADCAST_ROWS: 750_000,
 }
 
 

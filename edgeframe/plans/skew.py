@@ -6,16 +6,16 @@ rows go; it never changes a result.
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeframe.functions.ends import each_end
-from edgeframe.plans.settings import HOT_KEY_ROWS, limit, max_tasks
-
-SALT = "_salt"
+from edgeframe.plans.settings import BROADCAST_ROWS, HOT_KEY_ROWS, limit, max_tasks
 
+_SALT = "_salt"
 # A key outside the heaviest thousand holds less than a thousandth of the rows.
 _MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
@@ -89,16 +89,7 @@ def lookup(
     key = [on] if isinstance(on, str) else list(on)
     if hot is None:
         hot = find_hot_keys(rows, *key)
-    if not hot:
-        return rows.join(table, key, how)
-
-    n_salts = _SALTS_PER_TASK * max_tasks(rows.sparkSession)
-    row_salt = F.when(hot.contains(*key), F.spark_partition_id() % n_salts).otherwise(0)
-    # Equal numbers of different widths hash differently.
-    table_key = [F.col(name).try_cast(rows.schema[name].dataType.simpleString()) for name in key]
-    last_salt = F.when(hot.contains(*table_key), n_salts - 1).otherwise(0)
-    replicated = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return rows.withColumn(SALT, row_salt).join(replicated, [*key, SALT], how).drop(SALT)
+    return _join_salted(_salted(rows, key, hot), table, key, how, hot)
 
 
 def lookup_ends(
@@ -111,3 +102,53 @@ def lookup_ends(
         names = [end if name == "node" else f"{end}_{name}" for name in vertices.columns]
         edges = lookup(edges, vertices.toDF(*names), end, how, hubs)
     return edges
+
+
+class RepeatedLookup(AbstractContextManager):
+    """Rows that a loop joins on the same key to one table after another.
+
+    While the tables are small the rows stay where they are, and Spark broadcasts the table. From
+    the first large table on, the rows are kept partitioned by key, so that they are shuffled once
+    instead of once per iteration. That copy is only a cache: lost parts are computed again.
+    """
+
+    def __init__(self, rows: DataFrame, on: str, hot: HotKeys):
+        self._rows, self._key, self._hot = rows, [on], hot
+        self._partitioned: DataFrame | None = None
+
+    def join(self, table: DataFrame, n_table_rows: int, how: str = "inner") -> DataFrame:
+        if self._partitioned is None:
+            spark = self._rows.sparkSession
+            if n_table_rows <= limit(spark, BROADCAST_ROWS):
+                return lookup(self._rows, table, self._key, how, self._hot)
+            salted = _salted(self._rows, self._key, self._hot)
+            columns = [*self._key, _SALT] if self._hot else self._key
+            self._partitioned = salted.repartition(max_tasks(spark), *columns).persist()
+        return _join_salted(self._partitioned, table, self._key, how, self._hot)
+
+    def __exit__(self, *error) -> None:
+        if self._partitioned is not None:
+            self._partitioned.unpersist()
+
+
+def _n_salts(rows: DataFrame) -> int:
+    return _SALTS_PER_TASK * max_tasks(rows.sparkSession)
+
+
+def _salted(rows: DataFrame, key: list[str], hot: HotKeys) -> DataFrame:
+    if not hot:
+        return rows
+    salt = F.when(hot.contains(*key), F.spark_partition_id() % _n_salts(rows)).otherwise(0)
+    return rows.withColumn(_SALT, salt)
+
+
+def _join_salted(
+    rows: DataFrame, table: DataFrame, key: list[str], how: str, hot: HotKeys
+) -> DataFrame:
+    if not hot:
+        return rows.join(table, key, how)
+    # Equal numbers of different widths hash differently.
+    table_key = [F.col(name).try_cast(rows.schema[name].dataType.simpleString()) for name in key]
+    last_salt = F.when(hot.contains(*table_key), _n_salts(rows) - 1).otherwise(0)
+    replicated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    return rows.join(replicated, [*key, _SALT], how).drop(_SALT)

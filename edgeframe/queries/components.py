@@ -84,7 +84,8 @@ def component_members(spark: SparkSession, source: str | Iterable[tuple[int, int
 
 
 COMPONENT_MEMBERS_SQL = f"""
-SELECT component, list_sort(list(node)) AS members FROM ({mapping_sql(FRIENDS)}) GROUP BY component"""
+SELECT component, list_sort(list(node)) AS members
+FROM ({mapping_sql(FRIENDS)}) GROUP BY component"""
 
 
 def component_member_chunks(spark: SparkSession, data_dir: str) -> DataFrame:

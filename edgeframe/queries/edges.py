@@ -52,7 +52,8 @@ def missing_reverse_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return edges.missing_reverse_edges(load_table(spark, data_dir, "web_links"))
 
 
-MISSING_REVERSE_EDGES_SQL = f"SELECT * FROM ({REVERSE_EDGES_SQL}) ANTI JOIN web_links USING (src, dst)"
+MISSING_REVERSE_EDGES_SQL = f"""
+SELECT * FROM ({REVERSE_EDGES_SQL}) ANTI JOIN web_links USING (src, dst)"""
 
 
 def graph_profile(spark: SparkSession, data_dir: str) -> DataFrame:

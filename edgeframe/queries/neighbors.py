@@ -38,7 +38,8 @@ def ranked_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RANKED_NEIGHBORS_SQL = f"""
-SELECT node, nbr, row_number() OVER (PARTITION BY node ORDER BY nbr) AS position FROM ({_ENTRIES})"""
+SELECT node, nbr, row_number() OVER (PARTITION BY node ORDER BY nbr) AS position
+FROM ({_ENTRIES})"""
 
 
 def neighbor_chunks(spark: SparkSession, data_dir: str) -> DataFrame:

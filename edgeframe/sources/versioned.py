@@ -48,7 +48,8 @@ class Commit:
 
     @cached_property
     def frame(self) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(self.notes["schema"])).parquet(self.folder)
+        schema = StructType.fromJson(self.notes["schema"])
+        return self.spark.read.schema(schema).parquet(self.folder)
 
 
 class CommitLog:
@@ -163,7 +164,7 @@ class KeyedTable:
         return self._latest(live[1:]).unionByName(unchanged)
 
     def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows with the given distinct keys. Few keys cost a scan but no shuffle of the table."""
+        """The rows with the given distinct keys. For few keys the table is not shuffled."""
         return self._latest(self._live_commits(before), keys.select(self._key))
 
     def replace(self, rows: DataFrame) -> None:
@@ -213,7 +214,10 @@ class KeyedTable:
 
     def _history(self, commits: Sequence[Commit]) -> DataFrame:
         reader = self._log.spark.read.schema(f"{self._schema}, {DELETED} boolean")
-        parts = [reader.parquet(one.folder).withColumn("_version", F.lit(one.version)) for one in commits]
+        parts = [
+            reader.parquet(commit.folder).withColumn("_version", F.lit(commit.version))
+            for commit in commits
+        ]
         return reduce(DataFrame.unionByName, parts)
 
     def _latest(self, commits: Sequence[Commit], keys: DataFrame | None = None) -> DataFrame:

@@ -47,7 +47,8 @@ class SymmetryMonitor(StreamJob):
     def _diagnosis(self, before: int | None = None) -> DataFrame:
         if published := self._diagnoses.commits(before):
             return published[-1].frame
-        return nature_from_shares(literal_table(self.spark, [], "n_edges long, n_missing_reverse long"))
+        no_edges = literal_table(self.spark, [], "n_edges long, n_missing_reverse long")
+        return nature_from_shares(no_edges)
 
 
 class NewEdgesPerHour(StreamJob):
@@ -103,7 +104,9 @@ class UnansweredLinks(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._cover = self._table("cover", f"{EDGE_SCHEMA}, hour long, until long, since long", self._SLOT)
+        self._cover = self._table(
+            "cover", f"{EDGE_SCHEMA}, hour long, until long, since long", self._SLOT
+        )
         self._unanswered = self._table(
             "unanswered", f"event_id long, {EDGE_SCHEMA}, event_time timestamp", ["event_id"]
         )
@@ -120,10 +123,11 @@ class UnansweredLinks(StreamJob):
         busy = find_hot_keys(arrived, *self._SLOT, n_rows=adds.rows)
         waiting = self._in_slots(self._unanswered.read(before=batch_id))
         instant = F.unix_micros("event_time")
-        is_answered = F.coalesce((instant <= F.col("until")) | (instant >= F.col("since")), F.lit(False))
+        is_answered = ((instant <= F.col("until")) | (instant >= F.col("since"))).eqNullSafe(True)
         opened = lookup(arrived, cover, self._SLOT, "left", busy).where(~is_answered)
         closed = lookup(waiting, new_cover, self._SLOT).where(is_answered)
-        self._unanswered.merge(opened.unionByName(closed).withColumn(DELETED, is_answered), batch_id)
+        changes = opened.unionByName(closed).withColumn(DELETED, is_answered)
+        self._unanswered.merge(changes, batch_id)
 
     def result(self) -> DataFrame:
         return self._unanswered.read()

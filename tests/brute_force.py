@@ -69,7 +69,9 @@ def propagate(edges, strategy):
     entries = [(node, nbr) for node, bag in neighbor_bags(edges).items() for nbr in bag]
     lowest = {node: min(bag) for node, bag in neighbor_bags(edges).items()}
     counted = set(entries) if strategy == "sorted" else entries
-    passed_on = Counter((nbr, lowest[node]) for node, nbr in counted if lowest[node] < min(node, nbr))
+    passed_on = Counter(
+        (nbr, lowest[node]) for node, nbr in counted if lowest[node] < min(node, nbr)
+    )
     return {(node, low): 0 for node, low in lowest.items() if low < node} | passed_on
 
 

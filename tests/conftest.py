@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from edgeframe.plans.checkpoints import CHECKPOINT_DIR
 from edgeframe.sources import filesystem
 from tests.helpers import TINY_LIMITS, session_settings
+from tests.tables import empty_tables, odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +19,10 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # The tests run thousands of tiny jobs, so these cut the fixed cost of each.
+        .config("spark.buffer.pageSize", "1m")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -35,6 +40,16 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_tables(spark, tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(spark, tmp_path_factory.mktemp("empty"), empty_tables())
+
+
 @pytest.fixture
 def tiny_limits(spark):
     """Many blocks, hot keys, large pieces and no broadcasts, on a few hundred rows."""

@@ -69,7 +69,8 @@ def link_events(n_events=240, seed=0, nodes=range(40)):
     start, nodes = datetime(1969, 12, 30, tzinfo=UTC), list(nodes)
     events = []
     for event_id in range(n_events):
-        ends = draw.sample(nodes[:2], 2) if draw.random() < 0.3 else draw.choices([*nodes, None], k=2)
+        is_busy = draw.random() < 0.3
+        ends = draw.sample(nodes[:2], 2) if is_busy else draw.choices([*nodes, None], k=2)
         kind = draw.choice(["add"] * 7 + ["remove"] * 3 + ["ADD", "", None])
         logged_at = start + timedelta(minutes=30 * event_id)
         delay = timedelta(minutes=30 * draw.choice([0, 0, 0, 1, 2, draw.randrange(150)]))

@@ -6,13 +6,14 @@ from pathlib import Path
 
 import duckdb
 
-from edgeframe.plans.settings import BLOCK_ROWS, HOT_KEY_ROWS, PIECE_ROWS
+from edgeframe.plans.settings import BLOCK_ROWS, BROADCAST_ROWS, HOT_KEY_ROWS, PIECE_ROWS
 from edgeframe.sources.tables import edges_from_pairs
 
 TINY_LIMITS = {
     BLOCK_ROWS: 64,
     PIECE_ROWS: 40,
     HOT_KEY_ROWS: 20,
+    BROADCAST_ROWS: 20,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 

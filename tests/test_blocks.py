@@ -41,6 +41,7 @@ def test_equals_next(ids):
 
 @given(st.lists(st.lists(CODES, max_size=9)), st.integers(1, 7))
 def test_blocks_are_bounded_and_lose_nothing(batches, rows):
-    blocks = list(in_blocks([pa.record_batch({"n": pa.array(b, pa.int64())}) for b in batches], rows))
+    arrow_batches = [pa.record_batch({"n": pa.array(batch, pa.int64())}) for batch in batches]
+    blocks = list(in_blocks(arrow_batches, rows))
     assert all(0 < len(block) <= rows for block in blocks)
     assert [n for block in blocks for n in block["n"].to_pylist()] == sum(batches, [])

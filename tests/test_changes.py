@@ -39,7 +39,8 @@ def test_link_events_may_come_in_any_order_and_again(spark, tmp_path):
 
 
 def test_added_edges_bring_the_mapping_to_that_of_a_full_run(spark, any_limits, tmp_path):
-    additions = [(5, 700), (902, 20), (-999, 450), (2_000, 2_000), (2_001, 2_002), (3, 4), (1, None)]
+    additions = [(5, 700), (902, 20), (-999, 450), (2_000, 2_000), (2_001, 2_002)]
+    additions += [(3, 4), (1, None)]
     old, new = brute_force.labels(PAIRS), brute_force.labels(PAIRS + additions)
     table = MappingTable(spark, str(tmp_path))
     table.load(edge_frame(spark, PAIRS))

@@ -42,9 +42,10 @@ def test_dirty_graph(spark, any_limits, pairs):
     block_rows=st.integers(2, 12),
 )
 def test_the_mapping_does_not_depend_on_how_edges_fall_into_blocks(spark, pairs, block_rows):
-    disguised = pairs + [(dst, src) for src, dst in pairs[::2]]
+    with_reverses = pairs + [(dst, src) for src, dst in pairs[::2]]
     with session_settings(spark, {BLOCK_ROWS: block_rows}):
-        assert bag(connected_components(edge_frame(spark, disguised))) == bag(brute_force.mapping(pairs))
+        mapping = connected_components(edge_frame(spark, with_reverses))
+    assert bag(mapping) == bag(brute_force.mapping(pairs))
 
 
 def test_a_mapping_is_its_own_mapping(spark, tiny_limits):
@@ -72,7 +73,7 @@ def test_separate_graphs_do_not_mix(spark, tiny_limits):
     graphs = {"a": random_edges(60, 50, 1), "b": random_edges(60, 70, 1)[50:], "": [(1, None)]}
     rows = [(name, *edge) for name, pairs in graphs.items() for edge in pairs]
     edges = literal_table(spark, rows, "owner string, src long, dst long")
-    expected = [(name, *row) for name, pairs in graphs.items() for row in brute_force.mapping(pairs)]
+    expected = [(name, *row) for name in graphs for row in brute_force.mapping(graphs[name])]
     assert bag(connected_components(edges, by=["owner"])) == bag(expected)
 
 

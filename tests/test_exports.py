@@ -11,7 +11,8 @@ def test_shards_are_balanced_whole_and_never_crossed(spark, any_limits, tmp_path
     pairs = dirty_graph()
     edges, labels = brute_force.complete(pairs), brute_force.labels(pairs)
     assignment = export_shards(edge_frame(spark, pairs), str(tmp_path), n_shards=16).collect()
-    assert {row.component: row.n_edges for row in assignment} == Counter(labels[a] for a, _ in edges)
+    n_edges = Counter(labels[src] for src, _ in edges)
+    assert {row.component: row.n_edges for row in assignment} == n_edges
 
     loads = defaultdict(list)
     for row in assignment:

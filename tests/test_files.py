@@ -42,7 +42,8 @@ def test_the_output_folder_is_valid_input_and_a_rerun_replaces_it(spark, tmp_pat
 def test_ingest_sorts_lines_into_table_and_quarantine(spark, tmp_path, table):
     ingest = FileIngest(spark, table, f"{tmp_path}/store")
     assert bag(ingest.run(deliver(tmp_path / "inbox", FILES)).drop("file_name")) == bag(LEDGER)
-    assert bag(spark.table(table).select("value")) == bag([("1\t2",), ("2\t3",), ("3\t3",), ("7\t8",)])
+    loaded = sorted(row.value for row in spark.table(table).collect())
+    assert loaded == ["1\t2", "2\t3", "3\t3", "7\t8"]
     assert bag(ingest.quarantine()) == bag([("broken", 1), (" ", 1), ("\ufeff8\t9", 2)])
 
 

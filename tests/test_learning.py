@@ -44,7 +44,8 @@ def test_clusters_follow_the_accepted_pairs_and_ignore_held_out_verdicts(spark):
     assert all(0 <= row.match_probability <= 1 for row in scored)
     roots = brute_force.labels(keys[row.match_id] for row in scored if row.match_probability >= 0.5)
     for row in scored:
-        assert [row.left_cluster, row.right_cluster] == [roots.get(k, k) for k in keys[row.match_id]]
+        expected = [roots.get(key, key) for key in keys[row.match_id]]
+        assert [row.left_cluster, row.right_cluster] == expected
 
     flipped = [(*row[:-1], not row[-1]) if row[0] % 5 == 0 else row for row in rows]
     assert bag(learned_clusters(literal_table(spark, flipped, PAIR_SCHEMA))) == bag(scored)

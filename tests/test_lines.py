@@ -58,7 +58,8 @@ def line_table(spark, values) -> str:
 
 def test_every_line_gets_its_status(spark):
     lines = spark.table(line_table(spark, [*VALID, *INVALID]))
-    assert dict(lines.select("value", line_status()).collect()) == dict.fromkeys(VALID, "valid") | INVALID
+    statuses = dict(lines.select("value", line_status()).collect())
+    assert statuses == dict.fromkeys(VALID, "valid") | INVALID
 
 
 def test_edges_and_quarantine_add_up_to_the_input(spark, tmp_path):
@@ -92,7 +93,7 @@ def test_spellings_of_a_number_are_one_vertex(spark, tmp_path):
     assert bag(read_published(spark, str(tmp_path))) == bag([(1, 7), (2, 2)])
 
 
-@pytest.mark.parametrize("pairs", [dirty_graph(), [(None, 1)], []], ids=["dirty", "invalid", "empty"])
+@pytest.mark.parametrize("pairs", [dirty_graph(), [(None, 1)], []])
 def test_the_main_job_publishes_and_reports(spark, tiny_limits, tmp_path, pairs):
     table = line_table(spark, [f"{src}\t{dst}" for src, dst in pairs])
     run = jobs.components_from_lines(spark, table, str(tmp_path))

@@ -83,7 +83,8 @@ def test_running_totals(spark, any_limits, group):
     places = [LONG_MIN, *range(-40, 40), LONG_MAX - 1, LONG_MAX]
     rows = [(place % 7 if place % 3 == 0 else -1, place, place % 5) for place in places]
     frame = literal_table(spark, rows, "team long, place long, weight long")
-    teams = [list(team) for _, team in groupby(sorted(rows), lambda row: row[0])] if group else [rows]
+    by_team = [list(team) for _, team in groupby(sorted(rows), lambda row: row[0])]
+    teams = by_team if group else [rows]
     expected = [
         (*row, sum(earlier[2] for earlier in team[:index]))
         for team in teams

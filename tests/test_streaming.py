@@ -5,7 +5,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from edgeframe.sources.tables import literal_table
-from edgeframe.streaming.base import EDGE_SCHEMA, EVENT_SCHEMA, edge_stream, event_stream, line_stream
+from edgeframe.streaming.base import (
+    EDGE_SCHEMA,
+    EVENT_SCHEMA,
+    edge_stream,
+    event_stream,
+    line_stream,
+)
 from edgeframe.streaming.components import DailyComponents, RunningComponents
 from edgeframe.streaming.edges import UndirectedEdges, VertexNeighbors
 from edgeframe.streaming.monitors import NewEdgesPerHour, SymmetryMonitor, UnansweredLinks
@@ -29,7 +35,8 @@ def daily_components(events):
     for day, edges in days.items():
         roots = brute_force.labels(edges)
         n_events = Counter(roots[src] for src, _ in edges)
-        yield from ((day, root, size, n_events[root]) for root, size in brute_force.sizes(edges).items())
+        for root, size in brute_force.sizes(edges).items():
+            yield day, root, size, n_events[root]
 
 
 def vertex_neighbors(events):
@@ -110,7 +117,8 @@ def test_the_symmetry_monitor_survives_stops(spark, replay):
     def diagnosis(edges):
         return [brute_force.nature(edges)]
 
-    replay(SymmetryMonitor, 2, edge_stream, as_parquet(spark, EDGE_SCHEMA), dirty_graph(), diagnosis)
+    deliver = as_parquet(spark, EDGE_SCHEMA)
+    replay(SymmetryMonitor, 2, edge_stream, deliver, dirty_graph(), diagnosis)
 
 
 def test_the_file_stream_survives_stops(replay, tmp_path):

@@ -1,8 +1,6 @@
 import random
 from collections import Counter
 
-import pytest
-
 from edgeframe.operators.communities import communities
 from edgeframe.operators.cores import k_core_components
 from edgeframe.operators.cuts import bridge_edges, cut_vertices
@@ -58,7 +56,7 @@ def test_diameter_bounds_hold(spark):
 
 def test_strong_components(spark, any_limits):
     # Besides the giant: a long cycle, and a long one-way chain of triangles.
-    triangles = [edge for first in range(1_000, 1_060, 3) for edge in cycle(range(first, first + 3))]
+    triangles = [edge for low in range(1_000, 1_060, 3) for edge in cycle(range(low, low + 3))]
     pairs = random_edges(60, 150, 5) + cycle(range(600, 650)) + triangles + ODD_ROWS
     pairs += path(range(1_000, 1_060, 3)) + [(649, 1_000)]
     labels = brute_force.strong_labels(pairs)
@@ -83,6 +81,11 @@ def test_k_core(spark, any_limits):
     assert bag(k_core_components(edge_frame(spark, pairs), 3)) == bag(brute_force.k_core(pairs, 3))
 
 
+def test_a_cascade_of_hundreds_of_steps(spark):
+    pairs = clique(range(5)) + path(range(3, 600)) + [(node, node + 2) for node in range(3, 598)]
+    assert bag(k_core_components(edge_frame(spark, pairs), 3)) == bag(brute_force.k_core(pairs, 3))
+
+
 def test_bridges_between_text_keys(spark, tiny_limits):
     pairs = as_text(KNOTTED)
     assert bag(bridge_edges(edge_frame(spark, pairs))) == bag(brute_force.bridges(pairs))
@@ -121,8 +124,9 @@ def test_communities_recover_planted_circles_despite_a_celebrity(spark, tiny_lim
     rows = communities(edge_frame(spark, pairs)).collect()
     community_of = {row.node: row.community for row in rows}
 
-    planted = {node: node // 8 if 0 <= node < 48 else root for node, root in brute_force.labels(pairs).items()}
-    assert brute_force.modularity(pairs, community_of) >= 0.95 * brute_force.modularity(pairs, planted)
+    planted = brute_force.labels(pairs) | {node: circle[0] for circle in circles for node in circle}
+    planted_modularity = brute_force.modularity(pairs, planted)
+    assert brute_force.modularity(pairs, community_of) >= 0.95 * planted_modularity
     inside = [(a, b) for a, b in brute_force.proper(pairs) if community_of[a] == community_of[b]]
     assert brute_force.labels(inside + [(node, node) for node in community_of]) == community_of
     assert community_of.keys() == brute_force.neighbor_bags(brute_force.proper(pairs)).keys()
