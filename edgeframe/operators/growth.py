@@ -27,6 +27,7 @@ def daily_growth(labels: DataFrame, additions: DataFrame) -> DataFrame:
     """
     timed = complete_edges(additions).dropna(subset="event_time")
     edges = timed.select("src", "dst", utc_day_number("event_time").alias("since"))
+    # One number per calendar day, however many links there are.
     days = [row.since for row in edges.select("since").distinct().collect()]
     growth = cumulative_growth(edges, days, labels)
     event_date = F.date_from_unix_date(F.col("cutoff").cast("int")).alias("event_date")

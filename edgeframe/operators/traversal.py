@@ -112,9 +112,8 @@ def _wave(by_src: RepeatedLookup, frontier: Checkpoint) -> list[Checkpoint]:
 
 def _unused_arcs(by_src: RepeatedLookup, wave: list[Checkpoint], hubs: HotKeys) -> DataFrame:
     """The arcs into unvisited vertices. Filtering by src first spares most arcs another shuffle."""
-    followed = wave[:-1]
-    starts = read_together(followed).select(F.col("node").alias("src"))
-    unfollowed = by_src.join(starts, sum(frontier.rows for frontier in followed), "left_anti")
+    followed = read_together(wave[:-1]).select(F.col("node").alias("src"))
+    unfollowed = by_src.last_join(followed, "left_anti")
     visited = read_together(wave).select(F.col("node").alias("dst"))
     return lookup(unfollowed, visited, "dst", "left_anti", hubs)
 

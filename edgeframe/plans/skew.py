@@ -16,7 +16,8 @@ from edgeframe.functions.ends import each_end
 from edgeframe.plans.settings import BROADCAST_ROWS, HOT_KEY_ROWS, limit, max_tasks
 
 _SALT = "_salt"
-# A key outside the heaviest thousand holds less than a thousandth of the rows.
+# A key outside the heaviest thousand holds less than a thousandth of the rows. Salting that many
+# adds at most a few thousand replicated rows per task.
 _MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _SALTS_PER_TASK = 4
@@ -117,13 +118,17 @@ class RepeatedLookup(AbstractContextManager):
         self._partitioned: DataFrame | None = None
 
     def join(self, table: DataFrame, n_table_rows: int, how: str = "inner") -> DataFrame:
-        if self._partitioned is None:
-            spark = self._rows.sparkSession
-            if n_table_rows <= limit(spark, BROADCAST_ROWS):
-                return lookup(self._rows, table, self._key, how, self._hot)
+        spark = self._rows.sparkSession
+        if self._partitioned is None and n_table_rows > limit(spark, BROADCAST_ROWS):
             salted = _salted(self._rows, self._key, self._hot)
             columns = [*self._key, _SALT] if self._hot else self._key
             self._partitioned = salted.repartition(max_tasks(spark), *columns).persist()
+        return self.last_join(table, how)
+
+    def last_join(self, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Use the partitioned copy if there is one, but do not make it for a single use."""
+        if self._partitioned is None:
+            return lookup(self._rows, table, self._key, how, self._hot)
         return _join_salted(self._partitioned, table, self._key, how, self._hot)
 
     def __exit__(self, *error) -> None:

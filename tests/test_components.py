@@ -36,6 +36,7 @@ def test_dirty_graph(spark, any_limits, pairs):
     assert bag(component_sizes(edges)) == bag(brute_force.sizes(pairs).items())
 
 
+@pytest.mark.slow
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(
     pairs=st.lists(st.tuples(st.integers(-20, 20), st.integers(-20, 20)), min_size=15, max_size=50),

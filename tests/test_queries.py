@@ -32,11 +32,13 @@ def test_on_the_sample_tables(spark, data_root, query, sql):
     assert_matches_sql(query(spark, data_dir), data_dir, sql)
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize(("query", "sql"), WITH_SQL)
 def test_on_odd_tables_as_if_they_were_huge(spark, odd_dir, tiny_limits, query, sql):
     assert_matches_sql(query(spark, odd_dir), odd_dir, sql)
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize(("query", "sql"), QUERIES)
 def test_on_empty_tables(spark, empty_dir, query, sql):
     if sql:

@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from edgeframe.operators.communities import communities
 from edgeframe.operators.cores import k_core_components
 from edgeframe.operators.cuts import bridge_edges, cut_vertices
@@ -54,6 +56,11 @@ def test_diameter_bounds_hold(spark):
         assert 1 <= low <= diameters[root] <= high <= min(2 * low, n_nodes - 1)
 
 
+@pytest.mark.parametrize(
+    "any_limits",
+    ["default_limits", pytest.param("tiny_limits", marks=pytest.mark.slow)],
+    indirect=True,
+)
 def test_strong_components(spark, any_limits):
     # Besides the giant: a long cycle, and a long one-way chain of triangles.
     triangles = [edge for low in range(1_000, 1_060, 3) for edge in cycle(range(low, low + 3))]
@@ -95,6 +102,7 @@ def test_cut_vertices(spark, tiny_limits):
     assert bag(cut_vertices(edge_frame(spark, KNOTTED))) == bag(brute_force.cut_vertices(KNOTTED))
 
 
+@pytest.mark.slow
 def test_cuts_in_a_deep_tree(spark):
     pairs = path(range(300)) + [(10, 140), (140, 150), (148, 290), (20, 400), (400, 401)]
     pairs += path(range(1_000, 1_300))
