@@ -7,18 +7,22 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Long text ids end a block before its rows are used up.
+_MAX_BLOCK_BYTES = 128 * 1024 * 1024
+
 
 def in_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     """Regroup a partition's batches into non-empty blocks of at most ``rows`` rows."""
-    held, n_held = [], 0
+    held, n_rows, n_bytes = [], 0, 0
     for batch in batches:
-        while n_held + len(batch) >= rows:
-            fitting = rows - n_held
-            yield pa.Table.from_batches([*held, batch[:fitting]])
-            held, n_held, batch = [], 0, batch[fitting:]
-        held.append(batch)
-        n_held += len(batch)
-    if n_held:
+        while len(batch):
+            fitting, batch = batch[: rows - n_rows], batch[rows - n_rows :]
+            held.append(fitting)
+            n_rows, n_bytes = n_rows + len(fitting), n_bytes + fitting.nbytes
+            if n_rows == rows or n_bytes >= _MAX_BLOCK_BYTES:
+                yield pa.Table.from_batches(held)
+                held, n_rows, n_bytes = [], 0, 0
+    if held:
         yield pa.Table.from_batches(held)
 
 

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeframe.functions.ends import both_directions, each_end, is_proper, ordered_ends
-from edgeframe.operators.components import label_ends, label_vertices, with_isolated, with_sizes
+from edgeframe.operators.components import label_ends, label_vertices, with_sizes
 from edgeframe.operators.edges import as_edges, simple_edges
-from edgeframe.plans.checkpoints import Checkpoint, checkpoint
+from edgeframe.plans.checkpoints import Checkpoint, checkpoint, keeps_only_result
 from edgeframe.plans.skew import (
     HotKeys,
     RepeatedLookup,
@@ -51,6 +51,7 @@ class _Quotient:
         return 1 - between - self.volumes.metrics["squares"] / total_volume**2
 
 
+@keeps_only_result
 def communities(edges: DataFrame, *, min_gain: float = 0.02, refinements: int = 4) -> DataFrame:
     """``(node, community, n_nodes)``; a community is named after its smallest vertex.
 
@@ -71,10 +72,7 @@ def communities(edges: DataFrame, *, min_gain: float = 0.02, refinements: int =
             previous, members = members, checkpoint(moved)
             previous.drop()
 
-    placed = lookup_ends(links.frame, members.frame.select("node", "community"), hubs=graph.hubs)
-    inside = placed.where(F.col("src_community") == F.col("dst_community"))
-    connected = label_vertices(with_isolated(inside, members.frame))
-    return with_sizes(connected).withColumnRenamed("component", "community")
+    return with_sizes(_connected_parts(graph, members)).withColumnRenamed("component", "community")
 
 
 def _store_links(links: DataFrame) -> Checkpoint:
@@ -146,6 +144,22 @@ def _move_vertices(
     )
 
 
+def _connected_parts(graph: _Quotient, members: Checkpoint) -> DataFrame:
+    """Label by the edges inside communities. A vertex left with none follows one neighbour."""
+    placed = members.frame.select("node", "community")
+    is_inside = (F.col("src_community") == F.col("dst_community")).alias("is_inside")
+    judged = materialize(
+        lookup_ends(graph.links.frame, placed, hubs=graph.hubs).select("src", "dst", is_inside)
+    )
+    stranded = (
+        judged.select(both_directions(("src", "dst")), "is_inside")
+        .groupBy("src")
+        .agg(F.min("dst").alias("dst"), F.bool_or("is_inside").alias("is_inside"))
+        .where(~F.col("is_inside"))
+    )
+    return label_vertices(judged.where("is_inside").unionByName(stranded))
+
+
 def _with_highest(gain: Column, choice: str) -> Column:
     """Ties go by hash: going by id would chain a whole path of ascending ids into one pick."""
     return F.max(F.struct(gain, F.xxhash64(choice), choice))[choice]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from edgeframe.functions.ends import is_proper
 from edgeframe.operators.contraction import MAX_LEVELS, contract, vertex_counts, vertex_labels
-from edgeframe.plans.checkpoints import materialize
+from edgeframe.plans.checkpoints import keeps_only_result, materialize
 from edgeframe.plans.skew import HotKeys, lookup, lookup_ends
 
 
@@ -48,6 +48,7 @@ def label_vertices(
     return labels
 
 
+@keeps_only_result
 def component_sizes(edges: DataFrame) -> DataFrame:
     """``(component, n_nodes)`` for the components of two or more vertices, roots counted.
 

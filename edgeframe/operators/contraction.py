@@ -32,7 +32,7 @@ from pyspark.sql.types import BooleanType, DataType, IntegralType, StructType
 from edgeframe.errors import NotConvergedError
 from edgeframe.functions.blocks import encode, equals_next, in_blocks, inverse, smallest_connected
 from edgeframe.plans.checkpoints import checkpoint, materialize
-from edgeframe.plans.settings import BLOCK_ROWS, limit, tasks_for
+from edgeframe.plans.settings import BLOCK_ROWS, fine_splits, limit, tasks_for
 from edgeframe.plans.skew import find_hot_keys, lookup
 
 MAX_LEVELS = 200
@@ -40,7 +40,7 @@ MAX_LEVELS = 200
 # A level that keeps more than this share of the open pairs has stalled.
 _STALLED_SHARE = 0.8
 # Fewer, fuller blocks merge more, so work is not spread thinner than this share of a block.
-_LEAST_BLOCK_SHARE = 0.25
+_LEAST_BLOCK_SHARE = 0.125
 
 
 class Level(Protocol):
@@ -71,7 +71,8 @@ def contract(
         if len(levels) >= max_levels:
             raise NotConvergedError(f"components are still merging after {len(levels)} levels")
         pending = _next_level(levels) if levels else _first_level(edges)
-        levels.append(store(pending, **level_metrics()))
+        with fine_splits(edges.sparkSession):
+            levels.append(store(pending, **level_metrics()))
     return levels
 
 

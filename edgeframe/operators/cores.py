@@ -11,13 +11,14 @@ from edgeframe.functions.ends import both_directions, each_end
 from edgeframe.operators.components import label_vertices
 from edgeframe.operators.edges import simple_edges
 from edgeframe.operators.pieces import split_into_pieces
-from edgeframe.plans.checkpoints import checkpoint
+from edgeframe.plans.checkpoints import checkpoint, keeps_only_result
 from edgeframe.plans.skew import HotKeys, RepeatedLookup, find_hubs, lookup_ends
 
 # Cascades that last longer than this are followed inside tasks.
 _LONG_CASCADE = 24
 
 
+@keeps_only_result
 def k_core_components(edges: DataFrame, k: int) -> DataFrame:
     """``(node, core_degree, component)`` for the vertices of the k-core.
 

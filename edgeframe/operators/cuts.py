@@ -16,7 +16,7 @@ from edgeframe.operators.components import label_vertices, with_isolated
 from edgeframe.operators.edges import as_edges, orient_edges, simple_edges
 from edgeframe.operators.traversal import spanning_forest
 from edgeframe.operators.trees import Forest
-from edgeframe.plans.checkpoints import checkpoint, materialize
+from edgeframe.plans.checkpoints import checkpoint, keeps_only_result, materialize
 from edgeframe.plans.skew import find_hot_keys, find_hubs, lookup
 
 
@@ -30,6 +30,7 @@ class _NumberedGraph:
     """``(node, lowest, highest)``: the extreme numbers that a subtree's chords lead to, if any."""
 
 
+@keeps_only_result
 def bridge_edges(edges: DataFrame) -> DataFrame:
     """``(src, dst, src_side, dst_side)`` for each edge on no cycle, smaller end first.
 
@@ -56,6 +57,7 @@ def bridge_edges(edges: DataFrame) -> DataFrame:
     )
 
 
+@keeps_only_result
 def cut_vertices(edges: DataFrame) -> DataFrame:
     """``(node, component, n_pieces)`` for each vertex whose removal splits its component.
 

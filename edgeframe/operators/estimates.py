@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from edgeframe.functions.ends import both_directions, each_end, is_proper
 from edgeframe.operators.components import component_sizes
 from edgeframe.operators.edges import complete_edges, orient_edges, to_undirected
-from edgeframe.plans.checkpoints import checkpoint, materialize
+from edgeframe.plans.checkpoints import checkpoint, keeps_only_result, materialize
 from edgeframe.plans.skew import find_hubs, lookup
 
 # A HyperLogLog sketch of 2^b buckets has a standard error of about 1.04 / sqrt(2^b).
@@ -74,6 +74,7 @@ def component_outlook(edges: DataFrame) -> DataFrame:
     return component_sizes(edges).agg(F.count("*").alias("n_components"), share)
 
 
+@keeps_only_result
 def approx_two_hop_reach(edges: DataFrame) -> DataFrame:
     """``(node, reach_1, approx_reach_2)``: the vertices within one and two hops, itself included.
 

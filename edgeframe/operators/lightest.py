@@ -12,9 +12,10 @@ from edgeframe.functions.ends import both_directions, is_proper
 from edgeframe.operators.components import label_ends, label_vertices
 from edgeframe.operators.edges import as_edges
 from edgeframe.operators.pieces import split_into_pieces
-from edgeframe.plans.checkpoints import checkpoint, materialize
+from edgeframe.plans.checkpoints import checkpoint, keeps_only_result, materialize
 
 
+@keeps_only_result
 def minimum_spanning_forest(edges: DataFrame, weight: str, edge_id: str) -> DataFrame:
     """The lightest rows of ``edges`` that connect all that they connect, ignoring direction.
 

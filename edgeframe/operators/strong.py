@@ -24,10 +24,11 @@ from edgeframe.operators.components import label_ends
 from edgeframe.operators.edges import as_edges, complete_edges, reverse_edges, vertices
 from edgeframe.operators.pieces import split_into_pieces
 from edgeframe.operators.traversal import first_wave
-from edgeframe.plans.checkpoints import checkpoint, materialize
+from edgeframe.plans.checkpoints import checkpoint, keeps_only_result, materialize
 from edgeframe.plans.skew import HotKeys, find_hot_keys, find_hubs, lookup, lookup_ends
 
 
+@keeps_only_result
 def strong_components(edges: DataFrame) -> DataFrame:
     """``(node, strong_component, n_nodes)``; a component is named after its smallest vertex."""
     is_arc = is_proper().cast("double")

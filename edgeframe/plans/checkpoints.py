@@ -7,10 +7,11 @@ row counts from the same pass that writes it, so a loop needs one action per ite
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -56,28 +57,38 @@ def checkpoint(frame: DataFrame, **metrics: Column) -> Checkpoint:
     spark = frame.sparkSession
     folder = scratch_folder(spark, "checkpoint")
     measured = write_measured(frame, folder, metrics, options=_WRITE_OPTIONS)
-    stored = Checkpoint(spark.read.schema(frame.schema).parquet(folder), measured, folder)
-    if (temporary := _temporary.get()) is not None:
-        temporary.append(stored)
-    return stored
+    return _track(Checkpoint(spark.read.schema(frame.schema).parquet(folder), measured, folder))
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """A stored copy of ``frame``, for results that are read more than once."""
+    return checkpoint(frame).frame
 
 
 @contextmanager
-def temporary_checkpoints() -> Iterator[None]:
+def temporary_checkpoints() -> Iterator[list[Checkpoint]]:
     """Drop all checkpoints made in the block at its end, so that long-lived jobs do not pile up."""
     made: list[Checkpoint] = []
     token = _temporary.set(made)
     try:
-        yield
+        yield made
     finally:
         _temporary.reset(token)
         for stored in made:
             stored.drop()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """A stored copy of ``frame``, for results that are read more than once."""
-    return checkpoint(frame).frame
+def keeps_only_result[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make an operator store its result and drop the checkpoints that led to it."""
+
+    @wraps(operator)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        with temporary_checkpoints() as made:
+            result = checkpoint(operator(*args, **kwargs))
+            made.remove(result)
+        return _track(result).frame
+
+    return run
 
 
 def read_together(checkpoints: Sequence[Checkpoint]) -> DataFrame:
@@ -112,6 +123,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{run_folder}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _track(stored: Checkpoint) -> Checkpoint:
+    if (temporary := _temporary.get()) is not None:
+        temporary.append(stored)
+    return stored
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()

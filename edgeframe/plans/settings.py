@@ -67,6 +67,11 @@ def hash_joins_where_they_fit(spark: SparkSession) -> AbstractContextManager[Non
     return default_settings(spark, {f"spark.sql.adaptive.{name}": "24m" for name in names})
 
 
+def fine_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Spread even small files over the cores; at 4 bytes an edge, they hold more than it seems."""
+    return default_settings(spark, {"spark.sql.files.openCostInBytes": "1m"})
+
+
 def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     """List and read thousands of small files with a few tasks each, not one per handful."""
     return default_settings(

@@ -58,14 +58,14 @@ class CommitLog:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._seen: dict[str, Commit] = {}
 
     def commits(self, before: int | None = None) -> list[Commit]:
         """The finished commits in order, optionally only those below a version."""
-        found = []
-        for name in filesystem.subfolders_with(self.spark, self.folder, _MARKER):
-            version, kind, _ = name.split("-")
-            found.append(Commit(int(version), kind, f"{self.folder}/{name}", self.spark))
-        return sorted(commit for commit in found if before is None or commit.version < before)
+        # Commits never change, so those seen before keep the notes that they have read.
+        names = filesystem.subfolders_with(self.spark, self.folder, _MARKER)
+        self._seen = {name: self._seen.get(name) or self._commit(name) for name in names}
+        return sorted(one for one in self._seen.values() if before is None or one.version < before)
 
     def current(self) -> Commit:
         if commits := self.commits():
@@ -81,11 +81,10 @@ class CommitLog:
     ) -> Iterator[tuple[Commit, dict[str, Any]]]:
         """Give a new folder and its notes to fill in; commit them if the block does not fail."""
         version = self.next_version() if version is None else version
-        folder = f"{self.folder}/{version:08d}-{kind}-{uuid.uuid4().hex}"
-        commit, notes = Commit(version, kind, folder, self.spark), {}
+        commit, notes = self._commit(f"{version:08d}-{kind}-{uuid.uuid4().hex}"), {}
         yield commit, notes
-        filesystem.create_file(self.spark, f"{folder}/{_NOTES}", json.dumps(notes))
-        filesystem.create_file(self.spark, f"{folder}/{_MARKER}")
+        filesystem.create_file(self.spark, f"{commit.folder}/{_NOTES}", json.dumps(notes))
+        filesystem.create_file(self.spark, f"{commit.folder}/{_MARKER}")
 
     def write(
         self,
@@ -109,6 +108,10 @@ class CommitLog:
             notes.update(extra_notes, schema=frame.schema.jsonValue(), metrics=measured)
         return commit
 
+    def _commit(self, name: str) -> Commit:
+        version, kind, _ = name.split("-")
+        return Commit(int(version), kind, f"{self.folder}/{name}", self.spark)
+
 
 def publish(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``frame`` the current content of the table in ``folder``, and return it as stored."""

@@ -9,6 +9,7 @@ from edgeframe.operators.propagation import (
     propagate_once,
     settled_vertices,
 )
+from edgeframe.sources.tables import load_table
 from tests import brute_force
 from tests.graphs import TOY, as_text, dirty_graph
 from tests.helpers import bag, edge_frame, physical_plan
@@ -60,6 +61,15 @@ def test_a_whole_run_with_hubs(spark, tiny_limits, strategy):
     assert bag(run.mapping) == bag(brute_force.mapping(dirty_graph()))
 
 
+def test_known_histories_of_a_graph_derived_from_purchases(spark, data_root):
+    purchases = load_table(spark, f"{data_root}/sf0.01", "lineitem").where("l_quantity <= 2")
+    edges = purchases.selectExpr("l_partkey src", "l_partkey - l_partkey % 10 + l_suppkey % 10 dst")
+    later = [1682, 972, 288, 8, 0]
+    assert bag(compare_strategies(edges).summary()) == bag(
+        [("naive", 6, [1868, *later], 258), ("sorted", 6, [1588, *later], 258)]
+    )
+
+
 @pytest.mark.parametrize("pairs", [dirty_graph(), brute_force.mapping(dirty_graph()), []])
 def test_new_pair_counts_agree_with_an_iteration(spark, pairs):
     expected = [(name, sum(brute_force.propagate(pairs, name).values())) for name in STRATEGIES]
