@@ -36,7 +36,7 @@ def spam_scores(edges: DataFrame, pages: DataFrame) -> DataFrame:
         pages.select("node_id", "is_spam")
         .join(structure, "node_id", "left")
         .fillna({"component_size": 1})
-        .fillna(0)
+        .fillna(0, subset=structure.drop("node_id").columns)
     )
     held_out = is_held_out("node_id")
     score = learn_probability(described, _features(), F.when(~held_out, F.col("is_spam")))

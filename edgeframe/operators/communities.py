@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from edgeframe.functions.ends import both_directions, each_end, is_proper, ordered_ends
 from edgeframe.operators.components import label_ends, label_vertices, with_sizes
 from edgeframe.operators.edges import as_edges, simple_edges
-from edgeframe.plans.checkpoints import Checkpoint, checkpoint, keeps_only_result
+from edgeframe.plans.checkpoints import Checkpoint, checkpoint, keeps_only_result, materialize
 from edgeframe.plans.skew import (
     HotKeys,
     RepeatedLookup,

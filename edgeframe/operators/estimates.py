@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches, to size and plan a run before paying for it."""
+"""Cheap figures, mostly from mergeable sketches, to size and plan a run before paying for it."""
 
 from collections.abc import Sequence
 
@@ -9,12 +9,13 @@ from edgeframe.functions.ends import both_directions, each_end, is_proper
 from edgeframe.operators.components import component_sizes
 from edgeframe.operators.edges import complete_edges, orient_edges, to_undirected
 from edgeframe.plans.checkpoints import checkpoint, keeps_only_result, materialize
+from edgeframe.plans.ranking import running_totals
 from edgeframe.plans.skew import find_hubs, lookup
 
 # A HyperLogLog sketch of 2^b buckets has a standard error of about 1.04 / sqrt(2^b).
 _GRAPH_SKETCH_BITS = 15
 _VERTEX_SKETCH_BITS = 10
-_QUANTILE_ACCURACY = 20_000
+_TASK_GROUPS = 512
 # A frequent-items sketch that tracks t items is off by less than 3.5 / t of all rows.
 _TRACKED_PER_REPORTED = 20
 # Exact bounds this close together already pin a reach down to 5%.
@@ -23,42 +24,56 @@ _TIGHT_BOUNDS = 1.1
 
 def approx_graph_size(edges: DataFrame) -> DataFrame:
     """One row: the exact ``n_edges``, ``approx_nodes`` and ``approx_undirected``, in one scan."""
-
-    def sketch(*columns: str) -> Column:
-        return F.hll_sketch_agg(F.xxhash64(*columns), _GRAPH_SKETCH_BITS)
-
-    return orient_edges(edges).agg(
-        F.count("*").alias("n_edges"),
-        F.hll_sketch_estimate(F.hll_union(sketch("src"), sketch("dst"))).alias("approx_nodes"),
-        F.hll_sketch_estimate(sketch("src", "dst")).alias("approx_undirected"),
+    sketches = [
+        F.hll_sketch_agg(F.xxhash64(*columns), _GRAPH_SKETCH_BITS).alias(name)
+        for name, columns in {"low": ["src"], "high": ["dst"], "pairs": ["src", "dst"]}.items()
+    ]
+    nodes = F.hll_union(F.hll_union_agg("low"), F.hll_union_agg("high"))
+    return _by_task_group(orient_edges(edges), F.count("*").alias("n_edges"), *sketches).agg(
+        F.zeroifnull(F.sum("n_edges")).alias("n_edges"),
+        F.hll_sketch_estimate(nodes).alias("approx_nodes"),
+        F.hll_sketch_estimate(F.hll_union_agg("pairs")).alias("approx_undirected"),
     )
 
 
-def approx_degree_quantiles(edges: DataFrame, per_milles: Sequence[int]) -> DataFrame:
-    """``(per_mille, degree)``, where a vertex's degree is the number of edge ends that it holds."""
-    shares = [per_mille / 1000 for per_mille in per_milles]
+def degree_quantiles(edges: DataFrame, per_milles: Sequence[int]) -> DataFrame:
+    """``(per_mille, degree)``, where a vertex's degree is the number of edge ends that it holds.
+
+    Degrees take so few values that their histogram is smaller than a quantile sketch, and exact.
+    """
     degrees = complete_edges(edges).select(each_end()).groupBy("node").count()
+    histogram = checkpoint(
+        degrees.groupBy(F.col("count").alias("degree")).agg(F.count("*").alias("n_nodes")),
+        total=F.zeroifnull(F.sum("n_nodes")),
+    )
+    n_up_to = F.col("n_below") + F.col("n_nodes")
     return (
-        degrees.agg(F.percentile_approx("count", shares, _QUANTILE_ACCURACY).alias("degrees"))
-        .select(F.posexplode("degrees").alias("index", "degree"))
-        .select(F.get(F.lit(list(per_milles)), "index").alias("per_mille"), "degree")
+        running_totals(histogram.frame, None, ["degree"], {"n_below": F.col("n_nodes")})
+        .withColumn("per_mille", F.explode(F.lit(list(per_milles))))
+        .where(1000 * n_up_to >= F.col("per_mille").cast("long") * histogram.metrics["total"])
+        .groupBy("per_mille")
+        .agg(F.min("degree").alias("degree"))
     )
 
 
 def approx_heavy_vertices(edges: DataFrame, share: float = 0.001) -> DataFrame:
     """``(node, approx_count)`` for the vertices that hold at least ``share`` of all edge ends.
 
-    Takes one scan and no shuffle. Counts are off by less than a fifth of that share, and no vertex
-    below half of it is reported.
+    Takes one scan and shuffles only sketches. Counts are off by less than a fifth of that share,
+    and no vertex below half of it is reported.
     """
     most_heavy = int(1 / share) + 1
     n_returned, n_tracked = F.lit(2 * most_heavy), F.lit(_TRACKED_PER_REPORTED * most_heavy)
-    top = F.call_function("approx_top_k", F.col("node"), n_returned, n_tracked)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("node"), n_tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), n_tracked)
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), n_returned)
+    ends = complete_edges(edges).select(each_end())
     return (
-        complete_edges(edges)
-        .select(each_end())
-        .agg(top.alias("top"), F.count("*").alias("n_ends"))
-        .select(F.inline("top").alias("node", "approx_count"), "n_ends")
+        _by_task_group(ends, sketch.alias("sketch"), F.count("*").alias("n_ends"))
+        # Grouping by a constant gives no row for no edges; an empty sketch could not be read.
+        .groupBy(F.lit(True))
+        .agg(merged.alias("sketch"), F.sum("n_ends").alias("n_ends"))
+        .select(F.inline(top).alias("node", "approx_count"), "n_ends")
         .where(F.col("approx_count") >= 0.75 * share * F.col("n_ends"))
         .drop("n_ends")
     )
@@ -121,3 +136,8 @@ def approx_two_hop_reach(edges: DataFrame) -> DataFrame:
     return bounds.join(merged, "node", "left").select(
         "node", "reach_1", F.least(F.greatest(estimate, "low"), "high").alias("approx_reach_2")
     )
+
+
+def _by_task_group(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """Merge the tasks' sketches in groups first, so that no task has to merge all of them."""
+    return rows.groupBy(F.spark_partition_id() % _TASK_GROUPS).agg(*aggregates)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeframe.plans.settings import max_tasks
-from edgeframe.plans.skew import HotKeys, find_hot_keys, skew_sample
+from edgeframe.plans.skew import HotKeys, find_hot_keys
 
 _SLICE = "_slice"
 _SLICES_PER_TASK = 4
@@ -29,27 +29,27 @@ def running_totals(
     is one group. ``rows`` is read several times, so pass a stored frame.
     """
     if group is None:
-        whole = rows.withColumn("_all", F.lit(0))
-        return running_totals(whole, "_all", order, weights).drop("_all")
-    if hot is None:
-        hot = find_hot_keys(rows, group)
-    if not hot:
-        return rows.withColumns(_sums_before(weights, [group], order))
-
-    is_hot = hot.contains(group)
+        keys, is_hot = [], F.lit(True)
+    else:
+        hot = find_hot_keys(rows, group) if hot is None else hot
+        if not hot:
+            return rows.withColumns(_sums_before(weights, [group], order))
+        keys, is_hot = [group], hot.contains(group)
+
     slice_no = F.when(is_hot, _slice_number(rows.where(is_hot), order[0])).otherwise(0)
     sliced = rows.withColumn(_SLICE, slice_no)
     shifts = {f"_shift_{name}": F.col(name) for name in weights}
+    # This window sees one row per slice, and the number of slices is bounded.
     slice_shifts = (
         sliced.where(is_hot)
-        .groupBy(group, _SLICE)
+        .groupBy(*keys, _SLICE)
         .agg(*[F.sum(weight).alias(name) for name, weight in weights.items()])
-        .withColumns(_sums_before(shifts, [group], [_SLICE]))
+        .withColumns(_sums_before(shifts, keys, [_SLICE]))
         .drop(*weights)
     )
     return (
-        sliced.withColumns(_sums_before(weights, [group, _SLICE], order))
-        .join(slice_shifts, [group, _SLICE], "left")
+        sliced.withColumns(_sums_before(weights, [*keys, _SLICE], order))
+        .join(slice_shifts, [*keys, _SLICE], "left")
         .withColumns({name: F.col(name) + F.zeroifnull(f"_shift_{name}") for name in weights})
         .select(*rows.columns, *weights)
     )
@@ -65,8 +65,8 @@ def _sums_before(
 def _slice_number(hot_rows: DataFrame, order: str) -> Column:
     """Number ranges of ``order`` that hold about equally many hot rows, by binary search."""
     n_slices = min(_MAX_SLICES, _SLICES_PER_TASK * max_tasks(hot_rows.sparkSession))
-    sample = skew_sample(hot_rows.select(order)).orderBy(F.xxhash64(order))
-    values = sorted(row[0] for row in sample.take(_SAMPLES_PER_SLICE * n_slices))
+    fraction = min(1.0, _SAMPLES_PER_SLICE * n_slices / max(1, hot_rows.count()))
+    values = sorted(row[0] for row in hot_rows.select(order).sample(fraction, seed=0).collect())
     cuts = values[:: max(1, len(values) // n_slices)]
     if not cuts:
         return F.lit(0)

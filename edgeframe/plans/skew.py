@@ -40,17 +40,17 @@ def find_hot_keys(rows: DataFrame, *key: str, n_rows: int | None = None) -> HotK
     """The hot values of ``key``. A known ``n_rows`` saves the search on small tables."""
     if _too_small_to_skew(rows, n_rows):
         return HotKeys()
-    return _frequent(skew_sample(rows), *key)
+    return _frequent(_sample(rows), *key)
 
 
 def find_hubs(edges: DataFrame, n_rows: int | None = None) -> HotKeys:
     """The vertices that are hot at either end of the edges."""
     if _too_small_to_skew(edges, n_rows):
         return HotKeys()
-    return _frequent(skew_sample(edges).select(each_end()), "node")
+    return _frequent(_sample(edges).select(each_end()), "node")
 
 
-def skew_sample(rows: DataFrame) -> DataFrame:
+def _sample(rows: DataFrame) -> DataFrame:
     """A sample just dense enough to show every hot key clearly."""
     fraction = _SAMPLED_ROWS_PER_HOT_KEY / limit(rows.sparkSession, HOT_KEY_ROWS)
     return rows.sample(min(1.0, fraction), seed=0)

@@ -1,6 +1,7 @@
 """Components of the crawl, the social graph and the road map, and reports on them."""
 
 from collections.abc import Iterable
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,7 +77,7 @@ FROM ({COMPONENT_SIZES_SQL}) GROUP BY n_nodes"""
 
 def component_members(spark: SparkSession, source: str | Iterable[tuple[int, int]]) -> DataFrame:
     """List every component's members, for the social graph in a folder or for literal id pairs."""
-    if isinstance(source, str):
+    if isinstance(source, str | PathLike):
         edges = load_table(spark, source, "friendships")
     else:
         edges = edges_from_pairs(spark, source)

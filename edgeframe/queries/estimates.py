@@ -16,7 +16,7 @@ def approx_graph_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_degree_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how long the crawl's neighbour lists get, from the median to the far tail."""
     links = load_table(spark, data_dir, "web_links")
-    return estimates.approx_degree_quantiles(links, per_milles=[500, 900, 990, 999])
+    return estimates.degree_quantiles(links, per_milles=[500, 900, 990, 999])
 
 
 def approx_heavy_vertices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def test_graph_size(edges):
 
 def test_degree_quantiles(edges):
     degrees = sorted(map(len, NEIGHBORS.values()))
-    rows = estimates.approx_degree_quantiles(edges, [500, 900, 990, 999]).collect()
+    rows = sorted(estimates.degree_quantiles(edges, [500, 900, 990, 999]).collect())
     assert [row.per_mille for row in rows] == [500, 900, 990, 999]
     for per_mille, degree in rows:
         target, slack = len(degrees) * per_mille / 1000, 0.0005 * len(degrees) + 1
@@ -54,6 +54,14 @@ def test_heavy_vertices(edges, share):
         assert abs(estimate - counts[node]) <= threshold / 2
 
 
+def test_heavy_vertices_among_more_vertices_than_the_sketch_tracks(spark):
+    # Vertex -1 holds exactly a thousandth of the ends, and -2 just under half of that.
+    dst = "CASE WHEN id % 500 = 0 THEN -1 WHEN id % 1002 = 1 THEN -2 ELSE id + 1 END AS dst"
+    edges = spark.range(0, 500_000, numPartitions=5).selectExpr("id AS src", dst)
+    ((node, estimate),) = estimates.approx_heavy_vertices(edges, 0.001).collect()
+    assert (node, estimate) == (-1, pytest.approx(1_000, abs=200))
+
+
 def test_component_outlook(edges):
     n_nodes, n_components, largest = brute_force.growth(PAIRS)
     outlook = estimates.component_outlook(edges).first()
