@@ -18,11 +18,6 @@ def utc_day_number(timestamp: str) -> Column:
     return period_number(timestamp, MICROS_PER_DAY).cast("int")
 
 
-def utc_date(timestamp: str) -> Column:
-    """The UTC date of an instant."""
-    return F.date_from_unix_date(utc_day_number(timestamp))
-
-
 def utc_hour_start(timestamp: str) -> Column:
     """The first instant of the UTC hour that an instant falls in."""
     return F.timestamp_micros(period_number(timestamp, MICROS_PER_HOUR) * MICROS_PER_HOUR)

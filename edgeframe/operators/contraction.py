@@ -8,7 +8,7 @@ Every level is a table of ``(member, anchor)`` pairs whose two ids are known to
 * Each further level shuffles the open pairs by member. Anchors that share a member are merged into
   a group. The member is *closed* with one pair that names the group's representative; only the
   merged anchors stay *open*, as the members of the next level. A component that is down to one
-  anchor drops out, and a level never has more open pairs than the one before it.
+  anchor drops out, and each open pair stems from a pair that was read, so levels do not grow.
 * Following the closed pairs from the last level back to the first labels every vertex.
 
 A group's representative is its smallest anchor. That stalls on long paths of ascending ids, so
@@ -33,7 +33,7 @@ from edgeframe.errors import NotConvergedError
 from edgeframe.functions.blocks import encode, equals_next, in_blocks, inverse, smallest_connected
 from edgeframe.plans.checkpoints import checkpoint, materialize
 from edgeframe.plans.settings import BLOCK_ROWS, fine_splits, limit, tasks_for
-from edgeframe.plans.skew import find_hot_keys, lookup
+from edgeframe.plans.skew import find_hot_keys, fits_broadcast, lookup
 
 MAX_LEVELS = 200
 
@@ -117,6 +117,10 @@ def _draws_by_hash(levels: Sequence[Level], depth: int) -> bool:
     return any(after > _STALLED_SHARE * before for before, after in zip(n_open, n_open[1:]))
 
 
+def _n_closed(level: Level) -> int:
+    return level.metrics["rows"] - level.metrics["open"]
+
+
 def _closed_pairs(levels: Sequence[Level], depth: int) -> DataFrame:
     pairs = levels[depth].frame
     return (pairs.where(~F.col("is_open")) if depth else pairs).select("member", "anchor")
@@ -128,9 +132,12 @@ def _labels_from(levels: Sequence[Level], depth: int) -> DataFrame:
         labels = pairs.toDF("node", "component")
     else:
         above = _labels_from(levels, depth + 1).withColumnRenamed("node", "anchor")
-        metrics = levels[depth].metrics
-        hot = find_hot_keys(pairs, "anchor", n_rows=metrics["rows"] - metrics["open"])
-        labels = lookup(pairs, above, "anchor", "left", hot).select(
+        if fits_broadcast(above, _n_closed(levels[depth + 1])):
+            followed = pairs.join(F.broadcast(above), "anchor", "left")
+        else:
+            hot = find_hot_keys(pairs, "anchor", n_rows=_n_closed(levels[depth]))
+            followed = lookup(pairs, above, "anchor", "left", hot)
+        labels = followed.select(
             F.col("member").alias("node"), F.coalesce("component", "anchor").alias("component")
         )
     if _draws_by_hash(levels, depth) and not _draws_by_hash(levels, depth - 1):

@@ -18,7 +18,7 @@ DEFAULTS = {
     PIECE_ROWS: 200_000,
     # A key with more rows than this is spread over several tasks.
     HOT_KEY_ROWS: 100_000,
-    # A loop expects Spark to shuffle, not broadcast, a table with more rows than this.
+    # The most rows of a counted table that is broadcast rather than shuffled.
     BROADCAST_ROWS: 750_000,
 }
 

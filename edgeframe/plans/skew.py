@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from edgeframe.functions.ends import each_end
 from edgeframe.plans.settings import BROADCAST_ROWS, HOT_KEY_ROWS, limit, max_tasks
@@ -72,6 +73,12 @@ def _frequent(sample: DataFrame, *key: str) -> HotKeys:
     return HotKeys(tuple(row.hash for row in heaviest))
 
 
+def fits_broadcast(table: DataFrame, n_rows: int) -> bool:
+    """Whether a counted table is provably small: few rows, and only columns of fixed width."""
+    is_narrow = all(isinstance(field.dataType, NumericType) for field in table.schema)
+    return is_narrow and n_rows <= limit(table.sparkSession, BROADCAST_ROWS)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -108,7 +115,7 @@ def lookup_ends(
 class RepeatedLookup(AbstractContextManager):
     """Rows that a loop joins on the same key to one table after another.
 
-    While the tables are small the rows stay where they are, and Spark broadcasts the table. From
+    While the tables are small the rows stay where they are, and the table is broadcast. From
     the first large table on, the rows are kept partitioned by key, so that they are shuffled once
     instead of once per iteration. That copy is only a cache: lost parts are computed again.
     """
@@ -119,6 +126,8 @@ class RepeatedLookup(AbstractContextManager):
 
     def join(self, table: DataFrame, n_table_rows: int, how: str = "inner") -> DataFrame:
         spark = self._rows.sparkSession
+        if fits_broadcast(table, n_table_rows):
+            return self._rows.join(F.broadcast(table), self._key, how)
         if self._partitioned is None and n_table_rows > limit(spark, BROADCAST_ROWS):
             salted = _salted(self._rows, self._key, self._hot)
             columns = [*self._key, _SALT] if self._hot else self._key

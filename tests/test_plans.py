@@ -9,15 +9,16 @@ from edgeframe.errors import EdgeframeError
 from edgeframe.plans.checkpoints import (
     CHECKPOINT_DIR,
     checkpoint,
+    keeps_only_result,
     scratch_folder,
     temporary_checkpoints,
 )
 from edgeframe.plans.ranking import repeat_rows, running_totals
-from edgeframe.plans.settings import HOT_KEY_ROWS
-from edgeframe.plans.skew import find_hot_keys, lookup
+from edgeframe.plans.settings import BROADCAST_ROWS, HOT_KEY_ROWS
+from edgeframe.plans.skew import RepeatedLookup, find_hot_keys, fits_broadcast, lookup
 from edgeframe.sources.tables import literal_table
 from tests.graphs import LONG_MAX, LONG_MIN
-from tests.helpers import bag, session_settings
+from tests.helpers import bag, physical_plan, session_settings
 
 AS_PLANNED = {
     HOT_KEY_ROWS: 2_000,
@@ -55,6 +56,19 @@ def test_only_checkpoints_made_in_a_temporary_block_are_dropped(spark):
     assert dropped and not any(map(os.path.exists, dropped))
 
 
+def test_an_operator_can_keep_only_its_result(spark):
+    steps = []
+
+    @keeps_only_result
+    def doubled(numbers):
+        step = checkpoint(numbers).frame
+        steps.extend(local_files(step))
+        return step.selectExpr("2 * id AS id")
+
+    assert bag(doubled(spark.range(2))) == bag([(0,), (2,)])
+    assert steps and not any(map(os.path.exists, steps))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -78,6 +92,24 @@ def test_a_lookup_spreads_a_hot_key(spark):
         assert largest_partition_share(lookup(rows, table, "key")) < 0.25
 
 
+def test_a_repeated_lookup_shuffles_its_rows_once(spark, capsys):
+    rows, table = half_on_one_key(spark), spark.range(64_000).toDF("key")
+    with session_settings(spark, AS_PLANNED | {BROADCAST_ROWS: 10}):
+        with RepeatedLookup(rows, "key", find_hot_keys(rows, "key")) as by_key:
+            assert "BroadcastHashJoin" in physical_plan(by_key.join(table.limit(5), 5), capsys)
+            joined = by_key.join(table, 64_000)
+            assert largest_partition_share(joined) < 0.25
+            above_the_cache, cache, _ = physical_plan(joined, capsys).partition("InMemoryTableScan")
+            assert cache and "Exchange" not in above_the_cache
+
+
+def test_only_tables_of_bounded_bytes_are_broadcast(spark):
+    numbers = spark.range(5)
+    assert fits_broadcast(numbers, 5)
+    assert not fits_broadcast(numbers, 10**9)
+    assert not fits_broadcast(numbers.selectExpr("string(id)"), 5)
+
+
 @pytest.mark.parametrize("group", ["team", None])
 def test_running_totals(spark, any_limits, group):
     places = [LONG_MIN, *range(-40, 40), LONG_MAX - 1, LONG_MAX]
