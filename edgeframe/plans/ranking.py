@@ -1,14 +1,17 @@
 """Running totals and row numbers over groups that may be too large for one task."""
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from edgeframe.plans.settings import max_tasks
 from edgeframe.plans.skew import HotKeys, find_hot_keys
 
 _SLICE = "_slice"
+_UNCUT = -1
 _SLICES_PER_TASK = 4
 _MAX_SLICES = 20_000
 _SAMPLES_PER_SLICE = 20
@@ -36,25 +39,45 @@ def running_totals(
             return rows.withColumns(_sums_before(weights, [group], order))
         keys, is_hot = [group], hot.contains(group)
 
-    slice_no = F.when(is_hot, _slice_number(rows.where(is_hot), order[0])).otherwise(0)
-    sliced = rows.withColumn(_SLICE, slice_no)
+    slice_no = F.when(is_hot, _slice_number(rows.where(is_hot), order[0]))
+    return totals_by_slice(rows, keys, slice_no, order, weights)
+
+
+def totals_by_slice(
+    rows: DataFrame,
+    group: Sequence[str],
+    slice_no: Column,
+    order: Sequence[str],
+    weights: dict[str, Column],
+) -> DataFrame:
+    """:func:`running_totals` for groups that the caller cuts into a bounded number of slices.
+
+    ``slice_no`` must not fall as ``order`` rises. It is null in a group that needs no cutting.
+    """
+    keys = [*group, _SLICE]
+    sliced = rows.withColumn(_SLICE, F.coalesce(slice_no, F.lit(_UNCUT)))
     shifts = {f"_shift_{name}": F.col(name) for name in weights}
     # This window sees one row per slice, and the number of slices is bounded.
     slice_shifts = (
-        sliced.where(is_hot)
-        .groupBy(*keys, _SLICE)
+        sliced.where(F.col(_SLICE) != _UNCUT)
+        .groupBy(*keys)
         .agg(*[F.sum(weight).alias(name) for name, weight in weights.items()])
-        .withColumns(_sums_before(shifts, keys, [_SLICE]))
+        .withColumns(_sums_before(shifts, group, [_SLICE]))
         .drop(*weights)
     )
     return (
-        sliced.withColumns(_sums_before(weights, [*keys, _SLICE], order))
-        .join(slice_shifts, [*keys, _SLICE], "left")
+        sliced.withColumns(_sums_before(weights, keys, order))
+        .join(slice_shifts, keys, "left")
         .withColumns({name: F.col(name) + F.zeroifnull(f"_shift_{name}") for name in weights})
         .select(*rows.columns, *weights)
     )
 
 
+def slice_count(spark: SparkSession) -> int:
+    """Into how many slices a hot group is cut."""
+    return min(_MAX_SLICES, _SLICES_PER_TASK * max_tasks(spark))
+
+
 def _sums_before(
     weights: dict[str, Column], group: Sequence[str], order: Sequence[str]
 ) -> dict[str, Column]:
@@ -64,13 +87,15 @@ def _sums_before(
 
 def _slice_number(hot_rows: DataFrame, order: str) -> Column:
     """Number ranges of ``order`` that hold about equally many hot rows, by binary search."""
-    n_slices = min(_MAX_SLICES, _SLICES_PER_TASK * max_tasks(hot_rows.sparkSession))
+    n_slices = slice_count(hot_rows.sparkSession)
     fraction = min(1.0, _SAMPLES_PER_SLICE * n_slices / max(1, hot_rows.count()))
     values = sorted(row[0] for row in hot_rows.select(order).sample(fraction, seed=0).collect())
     cuts = values[:: max(1, len(values) // n_slices)]
     if not cuts:
         return F.lit(0)
-    bounds, steps = F.lit(cuts), F.lit([2**bit for bit in range(len(cuts).bit_length())][::-1])
+    # One text that the optimiser folds into an array is far cheaper than thousands of literals.
+    bounds = F.from_json(F.lit(json.dumps(cuts)), ArrayType(hot_rows.schema[order].dataType))
+    steps = F.lit([2**bit for bit in range(len(cuts).bit_length())][::-1])
 
     def advance(n_passed: Column, step: Column) -> Column:
         passes = F.get(bounds, n_passed + step - 1) <= F.col(order)
