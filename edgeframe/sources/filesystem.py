@@ -13,6 +13,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with the scheme."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def subfolders_with(spark: SparkSession, folder: str, file_name: str) -> list[str]:
     """The names of the subfolders that hold a file of the given name."""
     system, pattern = _resolve(spark, f"{folder}/*/{file_name}")
@@ -43,7 +49,7 @@ def create_folder(spark: SparkSession, folder: str) -> str:
     """Make sure that a folder exists, and return its path in full, with the scheme."""
     system, location = _resolve(spark, folder)
     system.mkdirs(location)
-    return system.makeQualified(location).toString()
+    return qualified(spark, folder)
 
 
 def create_temporary(spark: SparkSession, folder: str) -> None:
