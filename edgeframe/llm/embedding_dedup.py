@@ -28,16 +28,20 @@ from edgeframe.llm.texts import cut_bytes, value_bytes
 from edgeframe.llm.vectors import as_lists, normalized, row_products, unit_rows, usable_vectors
 from edgeframe.operators.components import label_vertices
 from edgeframe.plans.checkpoints import checkpoint, keeps_only_result, materialize
-from edgeframe.plans.skew import find_hubs, lookup_ends
+from edgeframe.plans.skew import HotKeys, find_hubs, lookup, lookup_ends
 
 _BUNCH = (
     "node long, members array<long>, units array<double>, centre array<double>, radius double, "
     "code binary, buckets array<long>"
 )
 _LINKS = "vec_id long, n_links long, anchor long"
+_ENDS = ("src", "dst")
 _LEAST_BAND_BITS = 4
-_LEAST_BUNCH = 8
-_LEADERS_PER_CELL = 4
+# A cell is cut by this many more hyperplanes than a bucket.
+_EXTRA_CELL_BITS = 10
+# Tight bunches are tied first, then loose ones, which only pay off when larger: how far from its
+# leader a member may lie, as a share of the angle of a link, and the fewest members.
+_KINDS_OF_BUNCH = ((0.5, 8), (1.0, 24))
 # Added to the radius of a bunch, far above the rounding error of any angle.
 _ANGLE_SLACK = 1e-6
 
@@ -68,8 +72,9 @@ def embedding_duplicates(
     vectors = usable_vectors(embeddings)
     # On average a bucket is filled to a quarter, so that few need splitting.
     band_bits = max(_LEAST_BAND_BITS, (4 * vectors.rows // bucket_rows).bit_length())
-    search = _Search(Quantizer(vectors.metrics["dims"], seed), threshold, miss_rate / 2, band_bits)
-    bunches = materialize(_bunches(vectors.frame, search, bunch_rows))
+    quantizer = Quantizer(vectors.metrics["dims"], seed)
+    search = _Search(quantizer, threshold, miss_rate / 2, band_bits, bunch_rows)
+    bunches = materialize(_bunches(vectors.frame, search))
     entries = bunches.select("node", "radius", "code", F.explode("buckets").alias("bucket"))
     screen = partial(_screen, search=search)
     survivors = compare_in_buckets(entries, "node", screen, "src long, dst long", bucket_rows)
@@ -96,6 +101,7 @@ class _Search:
     threshold: float
     risk: float
     band_bits: int
+    bunch_rows: int
 
     @property
     def angle(self) -> float:
@@ -108,7 +114,7 @@ class _Search:
 
     def cells(self, units: np.ndarray) -> np.ndarray:
         """A region for each vector, so small that few share it other than near copies."""
-        return self._sides(units, 1, self.band_bits + 10)[:, 0]
+        return self._sides(units, 1, self.band_bits + _EXTRA_CELL_BITS)[:, 0]
 
     def _sides(self, units: np.ndarray, n_bands: int, n_bits: int) -> np.ndarray:
         random = np.random.default_rng([self.quantizer.seed, n_bits])
@@ -117,7 +123,7 @@ class _Search:
         return np.column_stack(sides) + (np.arange(n_bands) << n_bits)
 
 
-def _bunches(vectors: DataFrame, search: _Search, bunch_rows: int) -> DataFrame:
+def _bunches(vectors: DataFrame, search: _Search) -> DataFrame:
     dims = search.quantizer.dims
 
     def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,9 +132,9 @@ def _bunches(vectors: DataFrame, search: _Search, bunch_rows: int) -> DataFrame:
             yield batch.append_column("cell", pa.array(cells))
 
     def tie(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches, bunch_rows):
+        for block in in_blocks(batches, search.bunch_rows):
             units = unit_rows(block["embedding"], dims)
-            leader = _leaders(block["cell"].to_numpy(), units, math.cos(search.angle * 2 / 3))
+            leader = _leaders(block["cell"].to_numpy(), units, search.angle)
             yield _describe(block["vec_id"].to_numpy(), units, leader, search)
 
     # Ranges, unlike hashes, spread a crowded cell over as many tasks as it needs.
@@ -137,15 +143,23 @@ def _bunches(vectors: DataFrame, search: _Search, bunch_rows: int) -> DataFrame:
     return by_cell.mapInArrow(tie, _BUNCH)
 
 
-def _leaders(cells: np.ndarray, units: np.ndarray, least_cosine: float) -> np.ndarray:
-    """The row that each row is tied to. Any choice is right; a good one only saves work."""
-    leader, free = np.arange(len(cells)), np.arange(len(cells))
-    for _ in range(_LEADERS_PER_CELL):
-        first = free[np.searchsorted(cells[free], cells[free])]
-        is_near = row_products(units[free], units[first]) >= least_cosine
-        leader[free[is_near]] = first[is_near]
-        free = free[~is_near & (free != first)]
-    return np.where(np.bincount(leader)[leader] >= _LEAST_BUNCH, leader, np.arange(len(cells)))
+def _leaders(cells: np.ndarray, units: np.ndarray, angle: float) -> np.ndarray:
+    """The row that each row is tied to. Any choice is right; a good one only saves work.
+
+    A random free row of every cell tries to lead it, and then the cells are widened by a bit.
+    """
+    leader, is_tied = np.arange(len(cells)), np.zeros(len(cells), bool)
+    random = np.random.default_rng(0)
+    for reach, fewest in _KINDS_OF_BUNCH:
+        free = np.flatnonzero(~is_tied)
+        for dropped_bits in range(_EXTRA_CELL_BITS + _LEAST_BAND_BITS + 1):
+            _, starts, cell, sizes = np.unique_all(cells[free] >> dropped_bits)
+            first = free[(starts + random.integers(sizes))[cell]]
+            is_near = row_products(units[free], units[first]) >= math.cos(reach * angle)
+            joins = is_near & (np.bincount(first, is_near)[first] >= fewest)
+            leader[free[joins]], is_tied[free[joins]] = first[joins], True
+            free = free[~joins]
+    return leader
 
 
 def _describe(
@@ -224,10 +238,7 @@ def _verified_links(candidates: DataFrame, bunches: DataFrame, search: _Search)
     )
     some_may_link = (spread > 0) & ~all_link & (apart - spread <= search.angle)
 
-    units = F.when(F.size("units") > 0, F.col("units")).otherwise(F.col("centre"))
-    contents = bunches.select("node", "members", units.alias("units"))
-    undecided = lookup_ends(pairs.where(some_may_link).select("src", "dst"), contents, hubs=hubs)
-    compared = undecided.mapInArrow(partial(_compare_members, threshold=search.threshold), _LINKS)
+    compared = _links_of_some(pairs.where(some_may_link), bunches, search, hubs)
     return compared.union(_links_of_all(pairs.where(all_link), bunches))
 
 
@@ -245,13 +256,40 @@ def _links_of_all(pairs: DataFrame, bunches: DataFrame) -> DataFrame:
     return members.union(pairs.select("src", F.lit(0), "dst"))
 
 
+def _links_of_some(
+    pairs: DataFrame, bunches: DataFrame, search: _Search, hubs: HotKeys
+) -> DataFrame:
+    """The links between bunches whose members have to be compared.
+
+    The smaller bunch of a pair travels to the larger, which is copied only once for each load of
+    partners that fills a bunch. A crowd with many single vectors around it so stays cheap.
+    """
+    ends = [F.struct(F.col(f"{end}_size").alias("size"), F.col(end).alias("id")) for end in _ENDS]
+    larger, smaller = F.greatest(*ends), F.least(*ends)
+    oriented = pairs.select(larger["id"], smaller["id"], smaller["size"]).toDF(*_ENDS, "size")
+    n_loads = F.ceil(F.sum("size") / search.bunch_rows).alias("n_loads")
+    load = F.when(F.col("src") != F.col("dst"), F.pmod(F.xxhash64("dst"), "n_loads"))
+    units = F.when(F.size("units") > 0, F.col("units")).otherwise(F.col("centre"))
+    contents = bunches.select("node", F.struct("members", units.alias("units")))
+
+    counted = lookup(oriented, oriented.groupBy("src").agg(n_loads), "src", hot=hubs)
+    loads = (
+        lookup(counted, contents.toDF("dst", "partner"), "dst", hot=hubs)
+        .groupBy("src", load)
+        .agg(F.collect_list("partner").alias("partners"))
+    )
+    tiles = lookup(loads, contents.toDF("src", "own"), "src", hot=hubs).select(
+        "own.*", *[F.flatten(f"partners.{x}").alias(f"other_{x}") for x in ("members", "units")]
+    )
+    return tiles.mapInArrow(partial(_compare_members, threshold=search.threshold), _LINKS)
+
+
 def _compare_members(
     batches: Iterable[pa.RecordBatch], threshold: float
 ) -> Iterator[pa.RecordBatch]:
-    names = ["src_members", "dst_members", "src_units", "dst_units"]
     for batch in batches:
-        for pair in zip(*batch.select(names).columns):
-            left, right, left_units, right_units = (column.values.to_numpy() for column in pair)
+        for tile in zip(*batch.columns):
+            left, left_units, right, right_units = (column.values.to_numpy() for column in tile)
             cosines = left_units.reshape(len(left), -1) @ right_units.reshape(len(right), -1).T
             is_link = cosines >= threshold
             i, j = np.nonzero(np.triu(is_link, 1) if left[0] == right[0] else is_link)

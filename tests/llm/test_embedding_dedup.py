@@ -40,7 +40,7 @@ def test_estimates_are_unbiased_and_their_bounds_hold():
     assert margins.mean() < 0.15
 
 
-@pytest.mark.parametrize("sizes", [{}, {"bucket_rows": 16, "bunch_rows": 24}], ids=["whole", "split"])
+@pytest.mark.parametrize("sizes", [{}, {"bucket_rows": 16, "bunch_rows": 24}])
 def test_against_brute_force(spark, sizes):
     rng = np.random.default_rng(1)
     spread = normalized(rng.standard_normal((300, DIMS)))
@@ -62,10 +62,11 @@ def test_against_brute_force(spark, sizes):
     assert bag(found) == bag(brute_force(vectors, 0.9))
 
 
-def test_a_crowd_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("cosine_to_centre", [0.997, 0.96], ids=["tight", "loose"])
+def test_a_crowd_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch, cosine_to_centre):
     rng = np.random.default_rng(2)
-    spread = normalized(rng.standard_normal((4000, DIMS)))
-    vectors = np.vstack([spread, at_cosine(spread[[0] * 2000], 0.997, rng)])
+    spread = normalized(rng.standard_normal((3000, DIMS)))
+    vectors = np.vstack([spread, at_cosine(spread[[0] * 1500], cosine_to_centre, rng)])
     verify, n_candidates = embedding_dedup._verified_links, []
 
     def counting(candidates, *others):
@@ -74,8 +75,8 @@ def test_a_crowd_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
 
     monkeypatch.setattr(embedding_dedup, "_verified_links", counting)
     found = embedding_duplicates(vector_table(spark, enumerate(vectors)))
-    assert bag(found.select("n_links")) == {(2000,): 2001, (0,): 3999}
-    assert n_candidates[0] < 10 * 2000
+    assert bag(found) == bag(brute_force(vectors, 0.9))
+    assert n_candidates[0] < 10 * 1500
 
 
 def test_odd_rows(spark, tiny_limits):
