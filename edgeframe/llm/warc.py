@@ -74,7 +74,9 @@ def write_archives(
             yield pa.record_batch({"name": [name]})
 
     with temporary_checkpoints():
-        checkpoint(_with_originals(pages, min_revisit_bytes).mapInArrow(write, "name string"))
+        # In a fixed order, a task that runs again writes the very same files.
+        planned = _with_originals(pages, min_revisit_bytes).sortWithinPartitions("page", "digest")
+        checkpoint(planned.mapInArrow(write, "name string"))
 
 
 def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 1 << 29) -> DataFrame:
