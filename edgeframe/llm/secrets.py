@@ -106,18 +106,25 @@ def scan_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> Dat
 
 
 def redact_secrets(
-    docs: DataFrame, placeholder: str = "[REDACTED]", allow_list: Sequence[str] = ALLOW_LIST
+    docs: DataFrame,
+    placeholder: str = "[REDACTED]",
+    allow_list: Sequence[str] = ALLOW_LIST,
+    length_column: str | None = None,
 ) -> DataFrame:
     """The same rows and columns, with ``placeholder`` for each stretch of ``text`` that is secret.
 
-    Spans that overlap or touch are one stretch. Null and clean texts stay as they are.
+    Spans that overlap or touch are one stretch. Where a text changes, ``length_column`` gets its
+    new length. Rows with a null or clean text stay exactly as they are.
     """
-    text = F.col("text")
-
-    def redacted(spans: Column) -> Column:
-        return F.when(F.size(spans) > 0, _replaced(text, spans, placeholder)).otherwise(text)
-
-    return docs.withColumn("text", let(secret_spans(text, allow_list=allow_list), redacted))
+    text, spans, redacted = F.col("text"), F.col("spans"), F.col("redacted")
+    found = secret_spans(text, allow_list=allow_list).alias("spans")
+    replaced = F.when(F.size(spans) > 0, _replaced(text, spans, placeholder))
+    row = F.col("row").withField("text", F.coalesce(redacted, text))
+    if length_column is not None:
+        length = F.length(redacted).cast(docs.schema[length_column].dataType)
+        row = row.withField(length_column, F.coalesce(length, F.col("row")[length_column]))
+    scanned = docs.select(F.struct("*").alias("row"), text, found)
+    return scanned.withColumn("redacted", replaced).select(row.alias("row")).select("row.*")
 
 
 def peak_entropy(run: Column, characters: CharacterClass) -> Column:

@@ -71,10 +71,10 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark, template):
     assert bag(row[:5] for row in digests) == bag(expected_digests(rows))
 
 
-@pytest.mark.parametrize("markers", [("<a>", "[b]", "<c>"), ("<a", "<ab", "<c"), ("##", "#b", "#c")])
+@pytest.mark.parametrize("markers", ["<a> [b] <c>", "<a <ab <c", "## #b #c"])
 def test_markers_that_texts_could_forge_are_refused(markers):
     with pytest.raises(ValueError):
-        Template(*markers)
+        Template(*markers.split())
 
 
 def test_no_turns(spark):

@@ -16,7 +16,7 @@ def recall(found, vectors: np.ndarray, query_ids, k: int) -> float:
     for number, query_id in enumerate(query_ids):
         exact, own = cosines(vectors[[query_id]], vectors)[0], rows[number * k : (number + 1) * k]
         exact[query_id] = -2
-        assert [row.score for row in own] == pytest.approx(exact[[r.vec_id for r in own]], abs=1e-12)
+        assert all(abs(row.score - exact[row.vec_id]) < 1e-12 for row in own)
         assert own == sorted(own, key=lambda row: (-row.score, row.vec_id))
         hits += sum(row.score >= np.sort(exact)[-k] - 1e-12 for row in own)
     return hits / len(rows)

@@ -60,7 +60,8 @@ def test_exchanges_empty_bins_that_best_fit_leaves():
 
 def test_underfull_sequences_of_different_groups_are_merged(spark):
     lengths = np.random.default_rng(1).integers(1, 70, 1500).tolist()
-    pieces = literal_table(spark, [(n, None, "old") for n in lengths], "length int, a int, offset string")
+    rows = [(length, None, "replaced") for length in lengths]
+    pieces = literal_table(spark, rows, "length int, row_no int, offset string")
     packed = pack(pieces, 100, group_rows=60).collect()
     assert sorted(row.length for row in packed) == sorted(lengths)
     assert len(sequences_of(packed, 100)) <= math.ceil(sum(lengths) / 100) + 2

@@ -19,7 +19,8 @@ from tests.llm.corpus import (
 
 def write_tables(spark, folder, rows, labels) -> str:
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    literal_table(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    verdicts = literal_table(spark, labels, "doc_id long, quality int")
+    verdicts.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 
@@ -46,7 +47,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     def words(stage_rows) -> int:
         return sum(len(WORD.findall(row.text or "")) for row in stage_rows)
 
-    assert {*range(8, 49), 200, 201, 202} <= set(ids(good)) and not set(range(100, 120)) & set(ids(good))
+    assert {*range(8, 49), 200, 201, 202} <= set(ids(good))
+    assert not set(range(100, 120)) & set(ids(good))
     assert {200, 201, 20} <= set(ids(good) - ids(unique)) and set(range(8, 49)) <= set(ids(unique))
     assert ids(redacted) == ids(unique)
     (changed,) = [row for row in redacted if row.text not in {before.text for before in unique}]

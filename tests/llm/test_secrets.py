@@ -52,7 +52,7 @@ def leaky_rows() -> list[tuple]:
 
 def scanned(spark, texts, **options) -> list[list[tuple]]:
     found = sorted(scan_secrets(documents(spark, document_rows(texts)), **options).collect())
-    return [[(s.kind, text[s.start : s.end]) for s in row.secrets] for row, text in zip(found, texts)]
+    return [[(kind, texts[i][start:end]) for kind, start, end in spans] for i, spans in found]
 
 
 def test_rule_matches_against_plain_regular_expressions(spark, tmp_path):
@@ -64,7 +64,8 @@ def test_rule_matches_against_plain_regular_expressions(spark, tmp_path):
         counts = [sum(span.startswith(kind) for span in spans) for kind, *_ in BASE]
         return doc_id, *counts, sha256(",".join(spans).encode()).hexdigest(), spans
 
-    actual = bag((*row[:5], re.findall(r"\b(?:assign|access|hex):[\d:]+", row.spans)) for row in found)
+    of_rules = re.compile(r"\b(?:assign|access|hex):[\d:]+")
+    actual = bag((*row[:5], of_rules.findall(row.spans)) for row in found)
     assert actual == bag(expected(row[0], base_spans(row[1])) for row in rows)
     assert all(sum(row[column] > 0 for row in found) > 20 for column in (1, 2, 3))
 
@@ -86,7 +87,8 @@ def test_incremental_entropy_equals_counting_every_window(spark, characters):
 
 def test_random_keys_without_a_known_shape_are_found_even_in_padding(spark):
     rng = random.Random(2)
-    alphabets = ["0123456789ABCDEF", string.ascii_uppercase + "234567", CHARACTER_CLASSES[2].alphabet]
+    base32, base64 = string.ascii_uppercase + "234567", CHARACTER_CLASSES[2].alphabet
+    alphabets = ["0123456789ABCDEF", base32, base64]
     keys = [drawn(rng, alphabet, 40) for alphabet in alphabets for _ in range(60)]
     keys.append("z" * 300 + keys[-1] + "z" * 300)
     found = scanned(spark, [f"é \U0001f600 use {key}." for key in keys])

@@ -69,7 +69,8 @@ def test_near_copies_and_odd_rows_against_brute_force(spark, max_distance, bucke
 
 def test_exactly_one_row_of_each_group_stays(spark, tiny_limits):
     rows = odd_rows()
-    rows += [(500 + i, rows[30][1].upper().replace("É", "é").replace("Ä", "ä"), *rows[30][2:]) for i in range(30)]
+    shouted = rows[30][1].encode().upper().decode()
+    rows += [(500 + i, shouted, *rows[30][2:]) for i in range(30)]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
@@ -86,7 +87,8 @@ def test_a_hot_bucket_is_split_without_parting_any_pair(spark):
         gathered = block.group_by("bucket").aggregate([("id", "list")])
         return pa.record_batch({"ids": gathered["id_list"].combine_chunks()})
 
-    met = [row.ids for row in compare_in_buckets(rows, "id", members, "ids array<long>", 32).collect()]
+    buckets = compare_in_buckets(rows, "id", members, "ids array<long>", bucket_rows=32)
+    met = [row.ids for row in buckets.collect()]
     assert max(map(len, met)) < 64
     assert {pair for ids in met for pair in combinations(sorted(ids), 2)} == set(
         combinations(range(200), 2)
