@@ -6,7 +6,6 @@ input is stated with its operator in :mod:`edgeframe.llm`; further columns pass
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from edgeframe.llm import queries
 from edgeframe.llm.packing import pack
@@ -29,7 +28,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a placeholder, and bring ``n_chars`` up to date. No row goes."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return redact_secrets(docs, length_column="n_chars")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
