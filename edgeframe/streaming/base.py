@@ -37,7 +37,8 @@ def line_stream(spark: SparkSession, folder: str, max_files: int | None = None)
 
 
 def _reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
-    reader = spark.readStream
+    # By default Spark silently skips a file dated a week before the newest, as backfills are.
+    reader = spark.readStream.option("maxFileAge", "3650000d")
     return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
 
 
