@@ -1,6 +1,8 @@
 """Size limits and Spark settings. What the session sets, as with ``--conf``, takes precedence."""
 
 import math
+import threading
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 
@@ -10,6 +12,7 @@ BLOCK_ROWS = "spark.edgeframe.blockRows"
 PIECE_ROWS = "spark.edgeframe.pieceRows"
 HOT_KEY_ROWS = "spark.edgeframe.hotKeyRows"
 BROADCAST_ROWS = "spark.edgeframe.broadcastRows"
+BUCKET_ROWS = "spark.edgeframe.bucketRows"
 
 DEFAULTS = {
     # The most rows that a task merges in memory at once.
@@ -20,8 +23,14 @@ DEFAULTS = {
     HOT_KEY_ROWS: 100_000,
     # The most rows of a counted table that is broadcast rather than shuffled.
     BROADCAST_ROWS: 750_000,
+    # The rows per bucket of a keyed table, which is the least that a lookup in it reads.
+    BUCKET_ROWS: 1_000_000,
 }
 
+# How many running blocks rely on each (session, setting) that the library has filled in.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders_lock = threading.Lock()
+
 
 def limit(spark: SparkSession, name: str) -> int:
     """The session's value for one of the limits above."""
@@ -50,15 +59,25 @@ def tasks_for(spark: SparkSession, rows: int, *, at_least: int, at_most: int) ->
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
-    """For the length of the block, apply those of the settings that the session leaves unset."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, str(settings[name]))
+    """For the length of the block, apply those of the settings that the session leaves unset.
+
+    Jobs may run side by side in one session: a setting stays until the last of them is done.
+    """
+    with _holders_lock:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, str(settings[name]))
+        held = [name for name in settings if name in unset or _holders[spark, name]]
+        _holders.update((spark, name) for name in held)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _holders_lock:
+            for name in held:
+                _holders[spark, name] -= 1
+                if not _holders[spark, name]:
+                    del _holders[spark, name]
+                    spark.conf.unset(name)
 
 
 def hash_joins_where_they_fit(spark: SparkSession) -> AbstractContextManager[None]:

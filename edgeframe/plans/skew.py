@@ -17,9 +17,9 @@ from edgeframe.functions.ends import each_end
 from edgeframe.plans.settings import BROADCAST_ROWS, HOT_KEY_ROWS, limit, max_tasks
 
 _SALT = "_salt"
-# A key outside the heaviest thousand holds less than a thousandth of the rows. Salting that many
-# adds at most a few thousand replicated rows per task.
-_MAX_HOT_KEYS = 1_000
+# As many keys are salted as there are tasks, and this many at least. No other key can then hold
+# more than one task's share of the rows.
+_LEAST_HOT_KEY_LIMIT = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _SALTS_PER_TASK = 4
 
@@ -68,7 +68,7 @@ def _frequent(sample: DataFrame, *key: str) -> HotKeys:
         .count()
         .where(F.col("count") > threshold)
         .orderBy(F.desc("count"), "hash")
-        .take(_MAX_HOT_KEYS)
+        .take(max(_LEAST_HOT_KEY_LIMIT, max_tasks(sample.sparkSession)))
     )
     return HotKeys(tuple(row.hash for row in heaviest))
 

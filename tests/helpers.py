@@ -6,7 +6,13 @@ from pathlib import Path
 
 import duckdb
 
-from edgeframe.plans.settings import BLOCK_ROWS, BROADCAST_ROWS, HOT_KEY_ROWS, PIECE_ROWS
+from edgeframe.plans.settings import (
+    BLOCK_ROWS,
+    BROADCAST_ROWS,
+    BUCKET_ROWS,
+    HOT_KEY_ROWS,
+    PIECE_ROWS,
+)
 from edgeframe.sources.tables import edges_from_pairs
 
 TINY_LIMITS = {
@@ -14,6 +20,7 @@ TINY_LIMITS = {
     PIECE_ROWS: 40,
     HOT_KEY_ROWS: 20,
     BROADCAST_ROWS: 20,
+    BUCKET_ROWS: 50,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 
