@@ -12,8 +12,8 @@ from edgeframe.operators.propagation import propagate_labels
 from edgeframe.operators.reports import component_members
 from edgeframe.plans.checkpoints import temporary_checkpoints
 from edgeframe.sources.edge_lines import parse_lines, read_lines, scan_lines
+from edgeframe.sources.published import publish, read_published
 from edgeframe.sources.tables import edges_from_pairs
-from edgeframe.sources.versioned import publish, read_published
 
 __all__ = [
     "EdgeframeError",

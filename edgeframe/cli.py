@@ -8,20 +8,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from edgeframe.errors import EdgeframeError
-from edgeframe.jobs import files, lines
+from edgeframe.jobs import files, lines, stages
 from edgeframe.jobs.resume import resumable_components
 from edgeframe.jobs.strategies import compare_strategies
 from edgeframe.operators.edges import to_undirected
 from edgeframe.operators.propagation import STRATEGIES
 from edgeframe.plans.checkpoints import materialize
 from edgeframe.sources.edge_lines import parse_lines, scan_lines
-from edgeframe.sources.versioned import name_in_catalog
+from edgeframe.sources.published import name_in_catalog, publish, read_parquet
 
 _ARGUMENTS = {
     "folder": "folder of text files with one tab-separated edge per line",
     "table": "catalog table with one edge line per row, in the column value",
+    "input": "catalog table of edge lines, or with --parquet a folder with the columns src and dst",
     "edges": "Parquet table with the columns src and dst",
-    "output": "folder in which the result is published as a new version",
+    "output": "folder for the result, which replaces that of an earlier run",
     "store": "folder that keeps the loaded lines and the ledger of files",
     "progress": "folder that keeps the finished levels",
 }
@@ -46,8 +47,11 @@ def _components(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _label(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Diagnose and label the graph in a table of lines, and write the mapping as Parquet."""
-    lines.components_from_lines(spark, args.table, args.output)
+    """Label a graph, and write the mapping as Parquet. Lines are diagnosed on the way."""
+    if args.parquet:
+        stages.publish_mapping(read_parquet(spark, args.input), args.output)
+    else:
+        lines.components_from_lines(spark, args.input, args.output)
     if args.catalog_name:
         name_in_catalog(spark, args.output, args.catalog_name)
 
@@ -76,13 +80,16 @@ def _diagnose(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _undirected(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write each edge of a table of lines once, smaller id first."""
-    lines.load_undirected(spark, args.table, args.output)
+    """Write each edge once, smaller id first."""
+    if args.parquet:
+        stages.publish_undirected(read_parquet(spark, args.input), args.output)
+    else:
+        lines.load_undirected(spark, args.input, args.output)
 
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Label an edge table, going on from saved progress if there is any."""
-    edges = spark.read.parquet(args.edges)
+    edges = read_parquet(spark, args.edges)
     if resumable_components(edges, args.progress, args.output, args.stop_after) is None:
         print("stopped as asked; run again to go on")
 
@@ -91,7 +98,10 @@ def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run label propagation on a table of lines, and report how each strategy converges."""
     edges = parse_lines(scan_lines(spark, args.table))
     graph = materialize(edges if args.raw else to_undirected(edges))
-    compare_strategies(graph, args.strategy or STRATEGIES).summary().show(truncate=False)
+    comparison = compare_strategies(graph, args.strategy or STRATEGIES)
+    comparison.summary().show(truncate=False)
+    if args.output:
+        publish(comparison.runs[0].mapping, args.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -103,19 +113,22 @@ def _parser() -> argparse.ArgumentParser:
         job.set_defaults(run=run)
         for name in arguments:
             job.add_argument(name, help=_ARGUMENTS[name])
+        if "input" in arguments:
+            job.add_argument("--parquet", action="store_true", help="the input is stored edges")
         return job
 
     add(_components, "folder", "output")
-    label = add(_label, "table", "output")
+    label = add(_label, "input", "output")
     label.add_argument("--catalog-name", help="also make the mapping readable under this name")
     add(_ingest, "folder", "table", "store")
     parse = add(_parse, "table", "output")
     parse.add_argument("--quarantine", help="set invalid lines aside in this folder")
     add(_diagnose, "table")
-    add(_undirected, "table", "output")
+    add(_undirected, "input", "output")
     resume = add(_resume, "edges", "progress", "output")
     resume.add_argument("--stop-after", type=int, help="stop once this many levels are saved")
     compare = add(_compare, "table")
     compare.add_argument("--raw", action="store_true", help="keep repeated and two-way edges")
     compare.add_argument("--strategy", action="append", choices=STRATEGIES, help="default: both")
+    compare.add_argument("--output", help="also write the mapping to this folder")
     return parser

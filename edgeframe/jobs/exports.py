@@ -7,7 +7,7 @@ from edgeframe.operators.edges import distinct_edges
 from edgeframe.operators.labeling import assign_shards, giant_component_edges, label_edges
 from edgeframe.plans.checkpoints import materialize
 from edgeframe.plans.skew import lookup
-from edgeframe.sources.versioned import publish
+from edgeframe.sources.published import publish
 
 
 def export_giant_component(edges: DataFrame, output: str) -> DataFrame:

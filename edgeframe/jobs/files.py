@@ -1,20 +1,18 @@
 """Jobs that start from a folder of edge-list text files."""
 
-import re
-from collections.abc import Sequence
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeframe.errors import InvalidInputError
 from edgeframe.functions.lines import HEADER, VALID, format_line, line_status
 from edgeframe.operators.components import connected_components
-from edgeframe.plans.checkpoints import checkpoint, temporary_checkpoints
+from edgeframe.plans.checkpoints import Checkpoint, checkpoint, temporary_checkpoints
 from edgeframe.plans.settings import many_small_files
+from edgeframe.plans.skew import fits_broadcast, lookup
 from edgeframe.sources import filesystem
 from edgeframe.sources.edge_lines import parse_lines, read_lines
-from edgeframe.sources.tables import literal_table, sql_name, sql_string
+from edgeframe.sources.published import publish
+from edgeframe.sources.tables import sql_name, sql_string
 from edgeframe.sources.versioned import CommitLog
 
 _INVALID = "invalid"
@@ -27,13 +25,12 @@ _FILE_ID = r"((?:(?<![A-Za-z0-9])-)?[0-9]+)[^0-9]*(?:\.bz2|\.lz4)?$"
 def components_from_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Label the graph in a folder of files, and publish the mapping as tab-separated lines.
 
-    The output is valid input for this job. A rerun replaces it in one step, as a new version.
+    The output is valid input for this job, and a rerun replaces it.
     """
     with temporary_checkpoints(), many_small_files(spark):
         mapping = connected_components(parse_lines(read_lines(spark, folder)))
-        with CommitLog(spark, output).committing() as (commit, _):
-            mapping.select(format_line("node", "component")).write.text(commit.folder)
-    return parse_lines(read_lines(spark, output)).toDF("node", "component")
+        lines = mapping.select(format_line("node", "component"))
+        return parse_lines(publish(lines, output, file_format="text")).toDF("node", "component")
 
 
 class FileIngest:
@@ -53,19 +50,14 @@ class FileIngest:
         """Load the files that are not in the ledger yet, and return the whole ledger."""
         # One listing serves for both names and lines, so a file that lands now waits its turn.
         text = self._spark.read.text(folder)
-        delivered = _numbered_files(text.inputFiles())
-        new_files = checkpoint(
-            literal_table(self._spark, delivered.items(), "file_id long, file_name string")
-            .join(self.ledger(), "file_id", "left_anti"),
-            ids=F.collect_list("file_id"),
-        )
-        if new_files.rows:
-            lines = text.select("value", _file_id())
-            if new_files.rows < len(delivered):
-                # A filter on file names alone keeps Spark from opening the other files.
-                lines = lines.where(f"file_id IN ({', '.join(map(str, new_files.metrics['ids']))})")
-            self._load(lines, new_files.frame)
-        new_files.drop()
+        with temporary_checkpoints():
+            new_files = checkpoint(
+                _numbered_files(text).join(self.ledger(), "file_id", "left_anti"),
+                first=F.min("file_id"),
+                last=F.max("file_id"),
+            )
+            if new_files.rows:
+                self._load(_lines_of(text, new_files), new_files.frame)
         self._attach_loads()
         return self.ledger()
 
@@ -100,10 +92,13 @@ class FileIngest:
             f"CREATE TABLE IF NOT EXISTS {table} ({_LINES}, load_id long) USING parquet "
             f"PARTITIONED BY (load_id) LOCATION {sql_string(f'{self._log.folder}/table')}"
         )
+        load_id = F.substring_index("partition", "=", -1).cast("long")
+        (last_attached,) = self._spark.sql(f"SHOW PARTITIONS {table}").agg(F.max(load_id)).first()
         partitions = [
             f"PARTITION (load_id = {load.version}) "
             f"LOCATION {sql_string(f'{load.folder}/lines/kind={VALID}')}"
             for load in self._log.commits()
+            if last_attached is None or load.version > last_attached
         ]
         if partitions:
             self._spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
@@ -114,18 +109,35 @@ class FileIngest:
         return self._spark.read.schema(schema).parquet(*present)
 
 
-def _file_id() -> Column:
-    """The number in the name of the file that a line comes from. Spark URL-encodes that name."""
-    name = F.url_decode("_metadata.file_name")
-    return F.regexp_extract(name, _FILE_ID, 1).cast("long").alias("file_id")
+def _numbered_files(text: DataFrame) -> DataFrame:
+    """``(file_id, file_name)`` for all the files that ``text`` reads, empty ones included."""
+    name = _decoded(F.substring_index("path", "/", -1))
+    is_ambiguous = F.col("file_id").isNull() | (F.col("n_files") > 1)
+    files = checkpoint(
+        filesystem.input_paths(text)
+        .groupBy(_file_id(name))
+        .agg(F.min(name).alias("file_name"), F.count("*").alias("n_files")),
+        ambiguous=F.min(F.when(is_ambiguous, F.col("file_name"))),
+    )
+    if ambiguous := files.metrics["ambiguous"]:
+        raise InvalidInputError(f"the name of {ambiguous} holds no number of its own")
+    return files.frame.drop("n_files")
+
+
+def _lines_of(text: DataFrame, files: Checkpoint) -> DataFrame:
+    """``(value, file_id)`` from the given files. Those outside their range are not even opened."""
+    lines = text.select("value", _file_id(_decoded(F.col("_metadata.file_name"))))
+    in_range = lines.where(F.col("file_id").between(files.metrics["first"], files.metrics["last"]))
+    ids = files.frame.select("file_id")
+    if fits_broadcast(ids, files.rows):
+        return in_range.join(F.broadcast(ids), "file_id", "left_semi")
+    return lookup(in_range, ids, "file_id", "left_semi")
+
+
+def _decoded(name: Column) -> Column:
+    """A file name without the percent-encoding that Spark gives it; a plus sign is no space."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
-def _numbered_files(paths: Sequence[str]) -> dict[int, str]:
-    names = {}
-    for path in paths:
-        name = unquote(path.rpartition("/")[2])
-        number = re.search(_FILE_ID, name)
-        if not number or int(number[1]) in names:
-            raise InvalidInputError(f"the name of {path} holds no number of its own")
-        names[int(number[1])] = name
-    return names
+def _file_id(name: Column) -> Column:
+    return F.regexp_extract(name, _FILE_ID, 1).try_cast("long").alias("file_id")

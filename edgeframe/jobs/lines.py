@@ -3,18 +3,17 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from edgeframe.errors import InvalidInputError
 from edgeframe.functions.lines import VALID
-from edgeframe.operators.components import connected_components
+from edgeframe.jobs.stages import publish_mapping, publish_undirected
 from edgeframe.operators.contraction import MAX_LEVELS
 from edgeframe.operators.diagnosis import graph_nature
-from edgeframe.operators.edges import to_undirected
-from edgeframe.plans.checkpoints import checkpoint, temporary_checkpoints
-from edgeframe.sources.edge_lines import invalid_lines, parse_lines, scan_lines, status_counts
-from edgeframe.sources.versioned import publish
+from edgeframe.plans.checkpoints import checkpoint, materialize, temporary_checkpoints
+from edgeframe.sources.edge_lines import judge_lines, parse_lines, scan_lines, status_counts
+from edgeframe.sources.published import publish
 
 logger = logging.getLogger(__name__)
 
@@ -40,9 +39,10 @@ class LabelledLines:
 
 def load_edges(spark: SparkSession, table: str, output: str, quarantine: str) -> DataFrame:
     """Publish the valid lines as typed edges, and the others unchanged in ``quarantine``."""
-    lines = scan_lines(spark, table)
-    publish(invalid_lines(lines), quarantine)
-    return publish(parse_lines(lines), output)
+    with temporary_checkpoints():
+        judged = materialize(judge_lines(scan_lines(spark, table)))
+        publish(judged.where(F.col("status") != VALID).select("value", "status"), quarantine)
+        return publish(judged.where(F.col("status") == VALID).select("src", "dst"), output)
 
 
 def load_edges_strictly(spark: SparkSession, table: str, output: str) -> DataFrame:
@@ -67,7 +67,7 @@ def diagnose_lines(spark: SparkSession, table: str) -> DataFrame:
 
 def load_undirected(spark: SparkSession, table: str, output: str) -> DataFrame:
     """Publish the canonical undirected edges of the valid lines."""
-    return publish(to_undirected(parse_lines(scan_lines(spark, table))), output)
+    return publish_undirected(parse_lines(scan_lines(spark, table)), output)
 
 
 def components_from_lines(
@@ -79,11 +79,12 @@ def components_from_lines(
     order, where neighbours tend to lie together. If it does not converge, ``NotConvergedError`` is
     raised and nothing is published.
     """
-    lines = scan_lines(spark, table)
-    edges = parse_lines(lines)
-    diagnosis = graph_nature(edges).first()
-    n_skipped = lines.count() - diagnosis.n_edges
-    logger.info("%d lines skipped; %d edges, %d without a reverse: %s", n_skipped, *diagnosis)
+    scanned = Observation()
+    lines = scan_lines(spark, table).observe(scanned, F.count("*").alias("n_lines"))
     with temporary_checkpoints():
-        mapping = publish(connected_components(edges, max_iterations=max_iterations), output)
+        edges = checkpoint(parse_lines(lines))
+        n_skipped = scanned.get["n_lines"] - edges.rows
+        diagnosis = graph_nature(edges.frame).first()
+        logger.info("%d lines skipped; %d edges, %d without a reverse: %s", n_skipped, *diagnosis)
+        mapping = publish_mapping(edges.frame, output, max_iterations)
     return LabelledLines(mapping, n_skipped, *diagnosis)

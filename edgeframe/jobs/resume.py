@@ -7,7 +7,8 @@ from edgeframe.errors import ForeignProgressError
 from edgeframe.operators.components import without_roots
 from edgeframe.operators.contraction import contract, vertex_labels
 from edgeframe.operators.edges import complete_edges
-from edgeframe.sources.versioned import Commit, CommitLog, publish
+from edgeframe.sources.published import publish
+from edgeframe.sources.versioned import Commit, CommitLog
 
 
 class _Paused(Exception):

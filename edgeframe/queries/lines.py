@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgeframe.jobs import lines
+from edgeframe.jobs import lines, stages
 from edgeframe.plans.checkpoints import scratch_folder
 from edgeframe.queries.shared_sql import (
     LINE_EDGES,
     fields_sql,
+    labels_sql,
     mapping_sql,
     nature_sql,
     undirected_sql,
@@ -77,3 +78,23 @@ def components_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COMPONENTS_FROM_LINES_SQL = mapping_sql(LINE_EDGES)
+
+
+def components_in_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse, make undirected and label as three jobs; count each component's rows in their outputs.
+
+    Every job opens the output of the one before as an ordinary Parquet table.
+    """
+    table, folder = register_table(spark, data_dir, "link_lines"), scratch_folder(spark, "stages")
+    parsed, undirected, mapped = (f"{folder}/{name}" for name in ("parsed", "undirected", "mapped"))
+    lines.load_edges(spark, table, parsed, f"{folder}/quarantine")
+    stages.publish_undirected(spark.read.parquet(parsed), undirected)
+    stages.publish_mapping(spark.read.parquet(undirected), mapped)
+    return stages.reconcile(*map(spark.read.parquet, (parsed, undirected, mapped)))
+
+
+COMPONENTS_IN_STAGES_SQL = f"""
+SELECT component, count(*) AS n_parsed,
+       count(DISTINCT (least(src, dst), greatest(src, dst))) AS n_undirected,
+       n_nodes - 1 AS n_mapped
+FROM ({LINE_EDGES}) JOIN ({labels_sql(LINE_EDGES)}) ON node = src GROUP BY component, n_nodes"""

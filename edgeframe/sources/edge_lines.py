@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from edgeframe.functions.ends import is_complete
 from edgeframe.functions.lines import VALID, has_two_integers, line_status, parsed_ends
-from edgeframe.sources.versioned import CommitLog
+from edgeframe.sources.published import is_published, read_published
 
 
 def scan_lines(spark: SparkSession, table: str) -> DataFrame:
@@ -18,9 +18,8 @@ def scan_lines(spark: SparkSession, table: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all text files in a folder, or of its current version if a job published it."""
-    published = CommitLog(spark, folder).commits()
-    return spark.read.text(published[-1].folder if published else folder)
+    """The lines of all text files in a folder, or just of a job's own if a job published it."""
+    return read_published(spark, folder) if is_published(spark, folder) else spark.read.text(folder)
 
 
 def parse_lines(lines: DataFrame, *, strict: bool = False) -> DataFrame:
@@ -35,9 +34,13 @@ def parse_lines(lines: DataFrame, *, strict: bool = False) -> DataFrame:
     return lines.where(has_two_integers()).select(parsed_ends()).where(is_complete())
 
 
-def invalid_lines(lines: DataFrame) -> DataFrame:
-    """The rows that hold no edge, unchanged, with the reason in ``status``."""
-    return lines.withColumn("status", line_status()).where(F.col("status") != VALID)
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """``(src, dst, value, status)`` for every line: the edge if it is valid, otherwise the line."""
+    is_valid = F.col("status") == VALID
+    src, dst = (F.when(is_valid, end) for end in parsed_ends())
+    judged = lines.withColumn("status", line_status())
+    kept = judged.select(src, dst, F.when(~is_valid, F.col("value")), "status")
+    return kept.toDF("src", "dst", "value", "status")
 
 
 def status_counts(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -25,6 +25,39 @@ def subfolders_with(spark: SparkSession, folder: str, file_name: str) -> list[st
     return [found.getPath().getParent().getName() for found in system.globStatus(pattern) or []]
 
 
+def visible_files(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """What a reader of the folder sees: each file's subfolders, ending in a slash, and its name."""
+    system, location = _resolve(spark, folder)
+    found = []
+    for entry in system.listStatus(location):
+        if (name := entry.getPath().getName()).startswith(("_", ".")):
+            continue
+        if entry.isDirectory():
+            inside = visible_files(spark, f"{folder}/{name}")
+            found += [(f"{name}/{place}", file_name) for place, file_name in inside]
+        else:
+            found.append(("", name))
+    return found
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another path, which must be free, on the same file system."""
+    (system, source), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
+def input_paths(files: DataFrame) -> DataFrame:
+    """A ``path`` row for each file that a frame reads, empty ones too, from Spark's own listing."""
+    spark, jvm = files.sparkSession, files.sparkSession._jvm
+    # The names stay in the JVM instead of crossing over one by one.
+    sequences = getattr(jvm, "scala.collection.immutable.ArraySeq")
+    paths = sequences.unsafeWrapArray(files._jdf.inputFiles())
+    strings = getattr(jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark).toDF("path")
+
+
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small new file; fails if the path is taken."""
     system, location = _resolve(spark, path)

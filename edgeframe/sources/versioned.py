@@ -6,6 +6,7 @@ table has one writer at a time.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -18,15 +19,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from edgeframe.plans.checkpoints import write_measured
+from edgeframe.plans.settings import BUCKET_ROWS, limit
 from edgeframe.sources import filesystem
-from edgeframe.sources.tables import literal_table, sql_name
+from edgeframe.sources.tables import literal_table
 
 DELETED = "_deleted"
 
 _MARKER = "_COMMITTED"
 _NOTES = "_notes.json"
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
+# In this order, which is alphabetical, the kinds of commit follow each other within a version.
+_CHANGES, _ROLLUP, _SNAPSHOT = "changes", "rollup", "snapshot"
+_BUCKET = "_bucket"
+_MAX_BUCKETS = 1 << 16
+# A layer is rewritten only together with newer rows that amount to this share of it.
+_REWRITE_SHARE = 0.25
 
 
 @dataclass(frozen=True, order=True)
@@ -38,6 +44,10 @@ class Commit:
     folder: str
     spark: SparkSession = field(compare=False, repr=False)
 
+    @property
+    def name(self) -> str:
+        return self.folder.rpartition("/")[2]
+
     @cached_property
     def notes(self) -> dict[str, Any]:
         return json.loads(filesystem.read_file(self.spark, f"{self.folder}/{_NOTES}"))
@@ -113,28 +123,16 @@ class CommitLog:
         return Commit(int(version), kind, f"{self.folder}/{name}", self.spark)
 
 
-def publish(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make ``frame`` the current content of the table in ``folder``, and return it as stored."""
-    return CommitLog(frame.sparkSession, folder).write(frame, partition_by=partition_by).frame
-
-
-def read_published(spark: SparkSession, folder: str) -> DataFrame:
-    """The current content of a table written by :func:`publish`."""
-    return CommitLog(spark, folder).current().frame
-
-
-def name_in_catalog(spark: SparkSession, folder: str, name: str) -> None:
-    """Let SQL users read the current content of a published table under ``name``."""
-    location = CommitLog(spark, folder).current().folder.replace("`", "``")
-    spark.sql(f"CREATE OR REPLACE VIEW {sql_name(name)} AS SELECT * FROM parquet.`{location}`")
-
-
 class KeyedTable:
     """A table with one row per key that takes inserts, updates and deletes.
 
-    A merge writes only the changed rows, and reading lays them over the last snapshot. After
-    ``compact_after`` merges a new snapshot is written. A caller that numbers its writes, such as a
-    stream, gets exactly-once results: a version that is already there is not written again.
+    A merge writes only the changed rows, as a layer over the earlier ones. After ``compact_after``
+    layers, or once they hold many rows, the newest are combined, with older ones only if those are
+    not much larger. So a row is rewritten a logarithmic number of times. Large layers are hashed
+    into buckets by ``found_by``, a part of the key or all of it, and a lookup opens only its own.
+
+    A caller that numbers its writes, such as a stream, gets exactly-once results: a version that is
+    already there is not written again.
     """
 
     def __init__(
@@ -144,6 +142,7 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         *,
+        found_by: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         compact_after: int = 8,
     ):
@@ -151,10 +150,11 @@ class KeyedTable:
         self._schema = schema
         self._fields = StructType.fromDDL(schema)
         self._key = list(key)
+        self._found_by = list(found_by or key)
         self._values = [name for name in self._fields.names if name not in key]
         self._partition_by = partition_by
         self._compact_after = compact_after
-        self._own_commits: list[Commit] = []
+        self._own_commits: set[Commit] = set()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those from before a version. A new table is empty."""
@@ -167,32 +167,43 @@ class KeyedTable:
         return self._latest(live[1:]).unionByName(unchanged)
 
     def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows with the given distinct keys. For few keys the table is not shuffled."""
-        return self._latest(self._live_commits(before), keys.select(self._key))
+        """The rows with the given distinct values of ``found_by``."""
+        live = self._live_commits(before)
+        keys = keys.to(StructType([self._fields[name] for name in self._found_by]))
+        n_buckets = max((commit.notes.get("n_buckets", 1) for commit in live), default=1)
+        if n_buckets == 1:
+            return self._latest(live, keys)
+        (buckets,) = keys.agg(F.collect_set(self._bucket(n_buckets))).first()
+        return self._latest(live, keys, buckets)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._write(self._conform(rows), _SNAPSHOT, self._log.next_version())
+        version = self._log.next_version()
+        n_rows = self._write(self._conform(rows), _SNAPSHOT, version)
+        if self._bucket_count(n_rows) > 1:
+            self._write(self.read(), _SNAPSHOT, version + 1, n_rows)
 
     def merge(self, changes: DataFrame, version: int | None = None) -> int:
         """Upsert rows with distinct keys, and return the number written.
 
         A row whose optional column ``DELETED`` is true deletes its key.
         """
-        live = self._live_commits()
-        next_version = live[-1].version + 1 if live else 0
+        next_version = self._log.next_version()
         version = next_version if version is None else version
         if version < next_version:
             return 0
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
-        if not live:
-            return self._write(self._conform(changes.where(~deleted)), _SNAPSHOT, version)
         n_written = self._write(self._conform(changes, deleted.alias(DELETED)), _CHANGES, version)
-        if len(live) >= self._compact_after:
-            self._write(self.read(), _SNAPSHOT, version)
-            self._drop_own_commits(before=live[0])
+        self._compact()
         return n_written
 
+    def obsolete_folders(self) -> list[str]:
+        """The layers that neither the current rows nor a replay of the last version need.
+
+        A table frees those that it wrote itself. Those of earlier runs are left to their owner.
+        """
+        return [commit.folder for commit in self._obsolete_commits()]
+
     def revise(self, stale: DataFrame, fresh: DataFrame, version: int | None = None) -> int:
         """Turn the stored rows ``stale`` into ``fresh``, writing only what differs."""
         old = self._conform(stale).select(*self._key, F.struct(*self._values).alias("old"))
@@ -210,40 +221,94 @@ class KeyedTable:
         return both.groupBy(*self._key).agg(*combined)
 
     def _live_commits(self, before: int | None = None) -> list[Commit]:
-        """The last snapshot and the changes after it. A snapshot sorts last within its version."""
-        commits = self._log.commits(before)
-        snapshots = [index for index, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
-        return commits[snapshots[-1] :] if snapshots else []
-
-    def _history(self, commits: Sequence[Commit]) -> DataFrame:
-        reader = self._log.spark.read.schema(f"{self._schema}, {DELETED} boolean")
-        parts = [
-            reader.parquet(commit.folder).withColumn("_version", F.lit(commit.version))
-            for commit in commits
-        ]
-        return reduce(DataFrame.unionByName, parts)
-
-    def _latest(self, commits: Sequence[Commit], keys: DataFrame | None = None) -> DataFrame:
-        """The last row that the commits hold for each key, unless that deletes it."""
+        """The layers from the bottom up. A rollup stands for a range of versions."""
+        live, uncovered = [], math.inf
+        for commit in reversed(self._log.commits(before)):
+            if commit.version < uncovered:
+                live.insert(0, commit)
+                uncovered = 0 if commit.kind == _SNAPSHOT else _first_version(commit)
+        return live
+
+    def _obsolete_commits(self) -> list[Commit]:
+        needed = {*self._live_commits(), *self._live_commits(self._log.next_version() - 1)}
+        return [commit for commit in self._log.commits() if commit not in needed]
+
+    def _compact(self) -> None:
+        live = self._live_commits()
+        sizes = [commit.metrics["rows"] for commit in live]
+        first = sum(commit.kind != _CHANGES for commit in live)
+        if len(live) - first < self._compact_after and self._bucket_count(sum(sizes[first:])) == 1:
+            return
+        # What the compaction before superseded has outlived its readers by now.
+        for commit in self._own_commits.intersection(self._obsolete_commits()):
+            filesystem.remove(self._log.spark, commit.folder)
+            self._own_commits.remove(commit)
+
+        while first and sum(sizes[first:]) >= _REWRITE_SHARE * sizes[first - 1]:
+            first -= 1
+        version, n_rows = live[-1].version, sum(sizes[first:])
+        if first:
+            rows = self._last_entries(live[first:])
+            self._write(rows, _ROLLUP, version, n_rows, since=_first_version(live[first]))
+        else:
+            self._write(self.read(), _SNAPSHOT, version, n_rows)
+
+    def _history(self, commits: Sequence[Commit], buckets: list[int] | None = None) -> DataFrame:
+        """All entries of the commits, but of those with buckets only the ones in ``buckets``."""
+        reader, parts = self._log.spark.read.schema(f"{self._schema}, {DELETED} boolean"), []
+        for commit in commits:
+            folders = [commit.folder]
+            if buckets is not None and (n_buckets := commit.notes.get("n_buckets")):
+                wanted = {bucket % n_buckets for bucket in buckets} & {*commit.metrics["buckets"]}
+                folders = [f"{commit.folder}/{_BUCKET}={bucket}" for bucket in sorted(wanted)]
+            version = F.lit(commit.version).alias("_version")
+            parts.append(reader.parquet(*folders).select(*self._fields.names, DELETED, version))
+        return reduce(DataFrame.union, parts)
+
+    def _last_entries(
+        self,
+        commits: Sequence[Commit],
+        keys: DataFrame | None = None,
+        buckets: list[int] | None = None,
+    ) -> DataFrame:
+        """The last row or deletion that the commits hold for each key."""
+        rows = self._history(commits, buckets)
+        if keys is not None:
+            rows = rows.join(keys, self._found_by)
+        if len(commits) == 1:
+            return rows.drop("_version")
+        latest = [F.max_by(name, "_version").alias(name) for name in [*self._values, DELETED]]
+        return rows.groupBy(self._key).agg(*latest)
+
+    def _latest(self, commits: Sequence[Commit], *selection) -> DataFrame:
+        """:meth:`_last_entries` without the deletions."""
         if not commits:
             return literal_table(self._log.spark, [], self._schema)
-        rows = self._history(commits)
-        if keys is not None:
-            rows = rows.join(keys, self._key)
-        if len(commits) > 1:
-            latest = [F.max_by(name, "_version").alias(name) for name in [*self._values, DELETED]]
-            rows = rows.groupBy(self._key).agg(*latest)
-        return rows.where(~F.col(DELETED).eqNullSafe(True)).select(self._fields.names)
+        entries = self._last_entries(commits, *selection)
+        return entries.where(~F.col(DELETED).eqNullSafe(True)).select(self._fields.names)
 
     def _conform(self, rows: DataFrame, *extra: Column) -> DataFrame:
         return rows.select(*[F.col(one.name).cast(one.dataType) for one in self._fields], *extra)
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> int:
-        commit = self._log.write(rows, kind, version, partition_by=self._partition_by)
-        self._own_commits.append(commit)
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._found_by), F.lit(n_buckets))
+
+    def _bucket_count(self, n_rows: int) -> int:
+        """A power of two, so that a key's bucket among many tells its bucket among fewer."""
+        beyond_one = max(n_rows - 1, 0) // limit(self._log.spark, BUCKET_ROWS)
+        return 1 if self._partition_by else min(_MAX_BUCKETS, 1 << beyond_one.bit_length())
+
+    def _write(self, rows: DataFrame, kind: str, version: int, n_rows: int = 0, **notes) -> int:
+        """Commit a layer, in buckets if it is expected to have many rows."""
+        layout = {"partition_by": self._partition_by}
+        if (n_buckets := self._bucket_count(n_rows)) > 1:
+            rows = rows.withColumn(_BUCKET, self._bucket(n_buckets)).repartition(_BUCKET)
+            filled = {"buckets": F.collect_set(_BUCKET)}
+            layout = {"partition_by": [_BUCKET], "metrics": filled, "n_buckets": n_buckets}
+        commit = self._log.write(rows, kind, version, **layout, **notes)
+        self._own_commits.add(commit)
         return commit.metrics["rows"]
 
-    def _drop_own_commits(self, before: Commit) -> None:
-        """Free what this object wrote two snapshots ago; readers and replays need nothing older."""
-        while self._own_commits[0] < before:
-            filesystem.remove(self._log.spark, self._own_commits.pop(0).folder)
+
+def _first_version(layer: Commit) -> int:
+    return layer.notes.get("since", layer.version)

@@ -27,7 +27,8 @@ def test_from_ingest_to_a_mapping_in_the_catalog(spark, inbox, tmp_path, capsys)
     assert main(["undirected", "cli_lines", f"{tmp_path}/edges"]) == 0
     assert bag(read_published(spark, f"{tmp_path}/edges")) == bag([(1, 2), (1, 3)])
 
-    assert main(["compare", "cli_lines", "--strategy", "sorted"]) == 0
+    assert main(["compare", "cli_lines", "--strategy", "sorted", "--output", f"{tmp_path}/s"]) == 0
+    assert bag(spark.read.parquet(f"{tmp_path}/s")) == bag(MAPPING)
     printed = capsys.readouterr().out
     assert "sorted" in printed and "naive" not in printed
 
@@ -43,6 +44,16 @@ def test_invalid_lines_fail_the_job_unless_quarantined(spark, inbox, tmp_path, c
     assert read_published(spark, f"{tmp_path}/out").count() == 3
 
 
+def test_each_job_opens_the_output_of_the_one_before(spark, inbox, tmp_path):
+    parsed, edges, labelled, resumed = (f"{tmp_path}/{step}" for step in range(4))
+    read_lines(spark, inbox).createOrReplaceTempView("raw_lines")
+    assert main(["parse", "raw_lines", parsed, "--quarantine", f"{tmp_path}/bad"]) == 0
+    assert main(["undirected", "--parquet", parsed, edges]) == 0
+    assert main(["label", "--parquet", edges, labelled]) == 0
+    assert main(["resume", edges, f"{tmp_path}/progress", resumed]) == 0
+    assert bag(spark.read.parquet(labelled)) == bag(spark.read.parquet(resumed)) == bag(MAPPING)
+
+
 def test_resume(spark, tmp_path, capsys):
     edge_frame(spark, MAPPING).write.parquet(f"{tmp_path}/edges")
     command = ["resume", f"{tmp_path}/edges", f"{tmp_path}/progress", f"{tmp_path}/out"]

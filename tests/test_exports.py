@@ -1,7 +1,7 @@
 from collections import Counter, defaultdict
 
 from edgeframe.jobs.exports import export_giant_component, export_shards
-from edgeframe.sources.versioned import read_published
+from edgeframe.sources.published import read_published
 from tests import brute_force
 from tests.graphs import dirty_graph
 from tests.helpers import bag, edge_frame

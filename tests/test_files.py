@@ -36,6 +36,7 @@ def test_the_output_folder_is_valid_input_and_a_rerun_replaces_it(spark, tmp_pat
     (tmp_path / "inbox" / "more.txt.gz").write_bytes(gzip.compress(b"8\t3\n"))
     fused = [(2, 1), (3, 1), (7, 1), (8, 1)]
     assert bag(components_from_files(spark, inbox, output)) == bag(fused)
+    assert bag(spark.read.text(output)) == bag((f"{node}\t{root}",) for node, root in fused)
     assert bag(components_from_files(spark, output, f"{tmp_path}/again")) == bag(fused)
 
 
@@ -58,6 +59,11 @@ def test_ingest_loads_no_file_twice(spark, tmp_path, table):
     assert bag(ledger.drop("file_name")) == bag([*LEDGER, (5, 0, 1, 1)])
     assert spark.table(table).count() == 5
 
+    deliver(tmp_path / "inbox", {"late+0.txt": "5\t6", "crawl_9.txt": "6\t7"})
+    ledger = FileIngest(spark, table, store).run(inbox)
+    assert {"late+0.txt", "crawl 2.txt"} < {row.file_name for row in ledger.collect()}
+    assert spark.table(table).count() == 7
+
 
 def test_ingest_repeats_a_load_that_was_never_committed(spark, tmp_path, table, failing_commit):
     inbox, store = deliver(tmp_path / "inbox", FILES), f"{tmp_path}/store"

@@ -5,8 +5,8 @@ from edgeframe.errors import NotConvergedError
 from edgeframe.functions.lines import line_status
 from edgeframe.jobs import lines as jobs
 from edgeframe.sources.edge_lines import parse_lines
+from edgeframe.sources.published import read_published
 from edgeframe.sources.tables import literal_table
-from edgeframe.sources.versioned import read_published
 from tests import brute_force
 from tests.graphs import LONG_MAX, LONG_MIN, dirty_graph
 from tests.helpers import bag

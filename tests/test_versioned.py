@@ -1,10 +1,9 @@
 import random
 
-import pytest
-
+from edgeframe.plans.settings import BUCKET_ROWS
 from edgeframe.sources.tables import literal_table
-from edgeframe.sources.versioned import DELETED, KeyedTable, publish, read_published
-from tests.helpers import bag
+from edgeframe.sources.versioned import DELETED, KeyedTable
+from tests.helpers import bag, session_settings
 
 SCHEMA = "key long, value string"
 
@@ -13,21 +12,6 @@ def rows(spark, content):
     return literal_table(spark, content.items(), SCHEMA)
 
 
-def test_a_failed_publication_leaves_the_earlier_one(spark, tmp_path, failing_commit):
-    publish(rows(spark, {1: "old"}), str(tmp_path))
-    with failing_commit(1), pytest.raises(OSError, match="storage"):
-        publish(rows(spark, {1: "lost"}), str(tmp_path))
-    assert bag(read_published(spark, str(tmp_path))) == bag([(1, "old")])
-    publish(rows(spark, {2: "new"}), str(tmp_path))
-    assert bag(read_published(spark, str(tmp_path))) == bag([(2, "new")])
-
-
-def test_publishing_removes_nothing_from_the_folder(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("not ours")
-    publish(rows(spark, {1: "a"}), str(tmp_path))
-    assert (tmp_path / "notes.txt").read_text() == "not ours"
-
-
 def test_merges_behave_like_a_dictionary_across_compactions(spark, tmp_path):
     KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]).replace(rows(spark, {0: "first"}))
     (earlier_run,) = tmp_path.iterdir()
@@ -45,9 +29,29 @@ def test_merges_behave_like_a_dictionary_across_compactions(spark, tmp_path):
         assert bag(table.read()) == bag(expected.items())
         assert bag(table.read(before=version)) == bag(before.items())
     assert earlier_run.exists()
+    assert str(earlier_run) in table.obsolete_folders()
     assert len(list(tmp_path.iterdir())) < 10
 
 
+def test_small_batches_read_and_rewrite_a_small_share_of_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=2)
+    expected = dict.fromkeys(range(3_000), "old")
+    with session_settings(spark, {BUCKET_ROWS: 100}):
+        table.replace(rows(spark, expected))
+        large_layer = set(table.read().inputFiles())
+        for keys in ([5], [-1], range(6, 150), [8]):
+            changes = [(key, "new", key == 7) for key in keys]
+            table.merge(literal_table(spark, changes, f"{SCHEMA}, {DELETED} boolean"))
+            expected |= dict.fromkeys(keys, "new")
+    del expected[7]
+    assert bag(table.read()) == bag(expected.items())
+    assert large_layer < set(table.read().inputFiles())
+
+    found = table.rows_for(literal_table(spark, [(5,), (7,), (2_000,)], "key int"))
+    assert bag(found) == bag([(5, "new"), (2_000, "old")])
+    assert len(large_layer & set(found.inputFiles())) <= 3 < len(large_layer) / 10
+
+
 def test_a_version_is_written_only_once(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     assert table.read().collect() == []
