@@ -35,7 +35,8 @@ def encode(*columns: pa.ChunkedArray) -> tuple[list[np.ndarray], pa.Array]:
     codes, n_codes = _ranks(values)
     example = np.empty(n_codes, np.int64)
     example[codes] = np.arange(len(codes))
-    return np.split(codes, len(columns)), values.take(example)
+    ends = np.cumsum([len(column) for column in columns])
+    return np.split(codes, ends[:-1]), values.take(example)
 
 
 def _ranks(values: pa.Array) -> tuple[np.ndarray, int]:
@@ -69,6 +70,29 @@ def equals_next(values: pa.ChunkedArray) -> np.ndarray:
     return pc.equal(values[:-1], values[1:]).to_numpy().astype(bool, copy=False)
 
 
+class ArcsBySource:
+    """Finds the arcs that leave given vertices, among arcs whose ``src`` codes are known."""
+
+    def __init__(self, src: np.ndarray, n_codes: int):
+        self._order = np.argsort(src, kind="stable")
+        self._counts = np.bincount(src, minlength=n_codes)
+        self._ends = np.cumsum(self._counts)
+
+    def leaving(self, codes: np.ndarray) -> np.ndarray:
+        """The positions of all arcs from the vertices."""
+        counts = self._counts[codes]
+        shifts = (self._ends[codes] - counts.cumsum()).repeat(counts)
+        return self._order[shifts + np.arange(len(shifts))]
+
+
+def distinct(codes: np.ndarray) -> np.ndarray:
+    """The different codes. On the tiny arrays of a long chain, far faster than ``np.unique``."""
+    if len(codes) < 2:
+        return codes
+    codes = np.sort(codes)
+    return codes[np.concatenate(([True], codes[1:] != codes[:-1]))]
+
+
 def smallest_connected(left: np.ndarray, right: np.ndarray, n_codes: int) -> np.ndarray:
     """For every code, the smallest code that the pairs ``(left[i], right[i])`` connect it to."""
     root = np.arange(n_codes)

@@ -41,16 +41,15 @@ class Pieces:
         return checkpoint(bins.applyInArrow(solve, schema))
 
 
-def fits_one_task(remainder: Checkpoint) -> bool:
-    return remainder.rows <= limit(remainder.frame.sparkSession, PIECE_ROWS)
+def bin_count(edges: Checkpoint) -> int:
+    """Into how many bins the small pieces of stored edges are hashed."""
+    piece_rows = limit(edges.frame.sparkSession, PIECE_ROWS)
+    return max(1, math.ceil(edges.rows / (_BIN_SHARE * piece_rows)))
 
 
 def split_into_pieces(remainder: Checkpoint) -> Pieces:
     """Sort the stored edges of a remainder into bins of small pieces, and large pieces."""
     edges = remainder.frame
-    if fits_one_task(remainder):
-        return Pieces(edges.withColumn("bin", F.lit(0)), n_bins=1)
-
     piece_rows = limit(edges.sparkSession, PIECE_ROWS)
     hubs = find_hot_keys(edges, "src", n_rows=remainder.rows)
     pieces = label_vertices(edges).toDF("src", "piece")
@@ -63,6 +62,6 @@ def split_into_pieces(remainder: Checkpoint) -> Pieces:
         of_large = lookup(labelled, oversized.frame, "piece", "left_semi", giants)
         large = checkpoint(of_large.drop("piece"))
 
-    n_bins = math.ceil(remainder.rows / (_BIN_SHARE * piece_rows))
+    n_bins = bin_count(remainder)
     binned = small.withColumn("bin", F.pmod(F.xxhash64("piece"), F.lit(n_bins))).drop("piece")
     return Pieces(binned, n_bins, large)

@@ -1,18 +1,25 @@
-"""Shortest paths in hops, by breadth-first search from many sources at once."""
+"""Shortest paths in hops, by breadth-first search from many sources at once.
 
-from collections import defaultdict
+A search has two parts. The first hops, which in most graphs reach the bulk of the vertices, are one
+join each. What is left is cut into connected regions. Tasks search whole regions on arrays and
+only exchange the distances at their borders, so a deep graph takes far fewer steps than hops.
+"""
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgeframe.functions.blocks import ArcsBySource, distinct, encode
 from edgeframe.functions.ends import both_directions, is_proper
 from edgeframe.operators.components import component_sizes
-from edgeframe.operators.pieces import fits_one_task, split_into_pieces
-from edgeframe.plans.checkpoints import Checkpoint, checkpoint, read_together
-from edgeframe.plans.skew import HotKeys, RepeatedLookup, find_hubs, lookup
+from edgeframe.operators.pieces import bin_count
+from edgeframe.operators.regions import with_region_bins
+from edgeframe.plans.checkpoints import Checkpoint, checkpoint, materialize, read_together
+from edgeframe.plans.settings import max_tasks
+from edgeframe.plans.skew import HotKeys, RepeatedLookup, find_hubs, fits_broadcast, lookup
 
-# A wave of the search ends when its frontier is down to this share of its peak, or grows too long.
+# The joins end when the frontier is down to this share of its peak, or after this many hops.
 _EBB_SHARE = 0.25
 _MAX_HOPS_PER_WAVE = 12
 
@@ -49,33 +56,16 @@ def breadth_first(arcs: DataFrame, sources: DataFrame) -> DataFrame:
     """``(node, hops, origin, parent)`` for all that the ``node`` rows of ``sources`` reach.
 
     ``arcs`` are complete and lead from src to dst. ``origin`` is the smallest of the nearest
-    sources and ``parent`` the smallest predecessor one hop closer. Each hop scans the arcs, so
-    pass a stored frame. After every wave, the arcs into visited vertices are dropped and the small
-    pieces left over are finished in one step, however long their paths are.
+    sources and ``parent`` the smallest predecessor one hop closer. Each of the first hops scans
+    the arcs, so pass a stored frame.
     """
-    n_arcs = arcs.count()
-    hubs = find_hubs(arcs, n_arcs)
-    frontier = _first_frontier(arcs, sources)
-    reached = [frontier]
-    while frontier.rows:
-        with RepeatedLookup(arcs, "src", hubs) as by_src:
-            wave = _wave(by_src, frontier)
-            reached += wave[1:]
-            frontier = wave[-1]
-            if not frontier.rows:
-                break
-            remainder = checkpoint(_unused_arcs(by_src, wave, hubs))
-        # A short wave that covered little was a false start: the bulk is still in one piece.
-        is_false_start = len(wave) <= _MAX_HOPS_PER_WAVE and remainder.rows > n_arcs / 2
-        if fits_one_task(remainder) or not is_false_start:
-            pieces = split_into_pieces(remainder)
-            seeded = lookup(pieces.small, _as_starts(frontier.frame), "src", "left", hubs)
-            reached.append(pieces.finish(seeded, _search_bin, frontier.frame.schema))
-            if pieces.large is None:
-                break
-            remainder, n_arcs = pieces.large, pieces.large.rows
-        arcs = remainder.frame
-    return read_together(reached)
+    hubs = find_hubs(arcs)
+    with RepeatedLookup(arcs, "src", hubs) as by_src:
+        wave = _wave(by_src, _first_frontier(arcs, sources))
+        if not wave[-1].rows:
+            return read_together(wave)
+        remainder = checkpoint(_unused_arcs(by_src, wave, hubs).distinct())
+    return read_together([*wave, _search_regions(remainder, wave[-1].frame, hubs)])
 
 
 def first_wave(arcs: DataFrame, sources: DataFrame, hubs: HotKeys) -> DataFrame:
@@ -122,29 +112,74 @@ def _as_starts(frontier: DataFrame) -> DataFrame:
     return frontier.select(F.col("node").alias("src"), "hops", "origin")
 
 
-def _search_bin(arcs: pa.Table) -> pa.Table:
-    """Go on from the frontier, whose arcs carry its ``hops``. No arc leads to a visited vertex."""
-    successors, origins, hops = defaultdict(list), {}, 0
-    columns = (arcs[name].to_pylist() for name in ("src", "dst", "hops", "origin"))
-    for src, dst, src_hops, origin in zip(*columns):
-        successors[src].append(dst)
-        if src_hops is not None:
-            origins[src], hops = origin, src_hops
-
-    found = {}
-    while origins:
-        hops, step = hops + 1, {}
-        for parent in sorted(origins):
-            for node in successors[parent]:
-                if node in step:
-                    step[node] = min(step[node], origins[parent])
-                elif node not in found:
-                    step[node] = origins[parent]
-                    found[node] = {"node": node, "hops": hops, "parent": parent}
-        for node, origin in step.items():
-            found[node]["origin"] = origin
-        origins = step
-
-    ids = arcs["src"].type
-    schema = pa.schema({"node": ids, "hops": pa.int64(), "origin": ids, "parent": ids})
-    return pa.Table.from_pylist(list(found.values()), schema)
+def _search_regions(arcs: Checkpoint, frontier: DataFrame, hubs: HotKeys) -> Checkpoint:
+    """All that lies beyond the frontier. No arc may lead to a vertex that is already visited."""
+    spark, id_type = frontier.sparkSession, frontier.schema["node"].dataType.simpleString()
+    schema = f"node {id_type}, hops long, origin {id_type}, parent {id_type}, found_in long"
+    n_tasks = min(bin_count(arcs), max_tasks(spark))
+    binned = materialize(with_region_bins(arcs, hubs))
+    doors = materialize(binned.select(F.col("src").alias("node"), "bin").distinct())
+
+    entered, found = [checkpoint(lookup(doors, frontier.drop("parent"), "node", hot=hubs))], []
+    while not found or entered[-1].rows:
+        starts = entered[-1].frame
+        open_bins = starts.select("bin").distinct()
+        if fits_broadcast(open_bins, bin_count(arcs)):
+            open_bins = F.broadcast(open_bins)
+        in_bins, at_starts = (
+            rows.repartition(n_tasks, "bin").groupBy("bin")
+            for rows in (binned.join(open_bins, "bin", "left_semi"), starts)
+        )
+        found.append(checkpoint(in_bins.cogroup(at_starts).applyInArrow(_search_bin, schema)))
+        entered.append(checkpoint(_better_entries(found[-1].frame, doors, entered, hubs)))
+
+    nearest = [F.min("hops").alias("hops"), _of_nearest("origin"), _of_nearest("parent")]
+    return checkpoint(read_together(found).groupBy("node").agg(*nearest))
+
+
+def _better_entries(
+    found: DataFrame, doors: DataFrame, entered: list[Checkpoint], hubs: HotKeys
+) -> DataFrame:
+    """``(node, bin, hops, origin)``: the finds that enter another bin better than any before."""
+    label = F.struct("hops", "origin")
+    best = found.groupBy("node").agg(F.min(F.struct("hops", "origin", "found_in")).alias("find"))
+    offers = lookup(doors, best.select("node", "find.*"), "node", hot=hubs).where("bin <> found_in")
+    before = read_together(entered).groupBy("node", "bin").agg(F.min(label).alias("before"))
+    compared = offers.join(before, ["node", "bin"], "left")
+    is_better = F.col("before").isNull() | (label < F.col("before"))
+    return compared.where(is_better).select("node", "bin", "hops", "origin")
+
+
+def _of_nearest(name: str) -> Column:
+    return F.min(F.struct("hops", name))[name].alias(name)
+
+
+def _search_bin(arcs: pa.Table, starts: pa.Table) -> pa.Table:
+    """Relax a bin's arcs to a fixed point, from starts that may lie at different distances."""
+    (src, dst, frontier), ids = encode(arcs["src"], arcs["dst"], starts["node"])
+    (origin,), origins = encode(starts["origin"])
+    # One number orders labels by hops and then by origin.
+    per_hop, unreached = len(origins), np.iinfo(np.int64).max // 2
+    label = np.full(len(ids), unreached)
+    label[frontier] = starts["hops"].to_numpy() * per_hop + origin
+    by_src = ArcsBySource(src, len(ids))
+    while len(frontier):
+        followed = by_src.leaving(frontier)
+        ahead, offered = dst[followed], label[src[followed]] + per_hop
+        frontier = distinct(ahead[offered < label[ahead]])
+        np.minimum.at(label, ahead, offered)
+
+    hops, origin = np.divmod(label, per_hop)
+    is_shortest = hops[src] + 1 == hops[dst]
+    parent = np.full(len(ids), len(ids))
+    np.minimum.at(parent, dst[is_shortest], src[is_shortest])
+    reached = np.flatnonzero(parent < len(ids))
+    return pa.table(
+        {
+            "node": ids.take(reached),
+            "hops": hops[reached],
+            "origin": origins.take(origin[reached]),
+            "parent": ids.take(parent[reached]),
+            "found_in": pa.repeat(starts["bin"][0], len(reached)),
+        }
+    )

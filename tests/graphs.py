@@ -29,6 +29,12 @@ def cycle(ids):
     return path([*ids, ids[0]])
 
 
+def grid(n_rows, n_columns):
+    n_nodes = n_rows * n_columns
+    across = [(node - 1, node) for node in range(n_nodes) if node % n_columns]
+    return across + [(node - n_columns, node) for node in range(n_columns, n_nodes)]
+
+
 def clique(ids):
     return list(combinations(ids, 2))
 
