@@ -1,17 +1,14 @@
 """Streams that maintain connected components from link events. Removals are ignored."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeframe.functions.ends import is_proper
 from edgeframe.functions.times import utc_day_number
-from edgeframe.jobs.mapping_table import MappingTable
 from edgeframe.operators.changes import added_links
-from edgeframe.operators.components import label_vertices
-from edgeframe.sources.versioned import CommitLog
+from edgeframe.plans.checkpoints import materialize
 from edgeframe.streaming.base import StreamJob
+from edgeframe.streaming.forest import StoredForest
 
 
 class RunningComponents(StreamJob):
@@ -19,25 +16,25 @@ class RunningComponents(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._mapping = MappingTable(spark, f"{folder}/mapping")
+        self._forest = StoredForest(spark, f"{folder}/forest")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._mapping.add_edges(added_links(batch), batch_id)
+        self._forest.add_edges(added_links(batch), batch_id)
 
     def result(self) -> DataFrame:
-        return self._mapping.labels()
+        return self._forest.labels()
 
 
 class DailyComponents(StreamJob):
     """``(event_date, component, n_nodes, n_events)``, each UTC day's links being their own graph.
 
-    Every batch is logged with the days that it touches. Those days are then labelled again from
-    the batches that mention them, so a late link revises its own day and no other.
+    A link, however late, revises the components that it touches on its own day and nothing else.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._links = CommitLog(spark, f"{folder}/links")
+        self._seen = self._table("seen", "event_id long", ["event_id"])
+        self._forest = StoredForest(spark, f"{folder}/forest", by=["day"])
         self._days = self._table(
             "days",
             "event_date date, component long, n_nodes long, n_events long",
@@ -47,28 +44,13 @@ class DailyComponents(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         timed = added_links(batch).where(is_proper()).dropna(subset="event_time")
-        links = timed.select("event_id", "src", "dst", utc_day_number("event_time").alias("day"))
-        logged = self._links.write(links, "links", batch_id, metrics={"days": F.collect_set("day")})
-        days = set(logged.metrics["days"])
-        if not days:
-            return
-        commits = self._links.commits(before=batch_id + 1)
-        relevant = [commit.frame for commit in commits if days & set(commit.metrics["days"])]
-        fresh = _components_by_day(reduce(DataFrame.union, relevant).where(F.col("day").isin(days)))
-        stale = self._days.read(before=batch_id).where(F.unix_date("event_date").isin(days))
-        self._days.revise(stale, fresh, batch_id)
+        day = utc_day_number("event_time").cast("long").alias("day")
+        links = materialize(timed.select("event_id", "src", "dst", day).distinct())
+        new = materialize(links.join(self._seen.rows_for(links, batch_id), "event_id", "left_anti"))
+        self._seen.merge(new, batch_id)
+        changes = self._forest.add_edges(new, batch_id).withColumnRenamed("n_edges", "n_events")
+        event_date = F.date_from_unix_date(F.col("day").cast("int"))
+        self._days.merge(changes.withColumn("event_date", event_date), batch_id)
 
     def result(self) -> DataFrame:
         return self._days.read()
-
-
-def _components_by_day(links: DataFrame) -> DataFrame:
-    events = links.groupBy("day", F.col("src").alias("node")).agg(
-        F.count_distinct("event_id").alias("n_events")
-    )
-    return (
-        label_vertices(links, by=["day"])
-        .join(events, ["day", "node"], "left")
-        .groupBy(F.date_from_unix_date("day").alias("event_date"), "component")
-        .agg(F.count("*").alias("n_nodes"), F.sum("n_events").alias("n_events"))
-    )

@@ -7,7 +7,7 @@ from edgeframe.functions.ends import is_proper, ordered_ends, swapped_ends
 from edgeframe.functions.times import MICROS_PER_HOUR, period_number, utc_hour_start
 from edgeframe.operators.changes import added_links
 from edgeframe.operators.diagnosis import nature_from_shares, symmetry_shares
-from edgeframe.operators.edges import direction_counts, orient_edges
+from edgeframe.operators.edges import direction_counts, to_undirected
 from edgeframe.plans.checkpoints import checkpoint, materialize
 from edgeframe.plans.skew import find_hot_keys, lookup
 from edgeframe.sources.tables import literal_table
@@ -54,13 +54,14 @@ class SymmetryMonitor(StreamJob):
 class NewEdgesPerHour(StreamJob):
     """From link events: ``(hour_start, n_new_edges)`` for unordered pairs that ``graph`` lacks.
 
-    A pair counts once, in the UTC hour of its earliest add. A late add moves it to that hour.
+    A pair counts once, in the UTC hour of its earliest add. A late add moves it to that hour. The
+    first batch stores the pairs of ``graph`` for lookup, and no later one reads it again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, graph: DataFrame):
         super().__init__(spark, folder)
-        self._graph = orient_edges(graph)
-        self._much_repeated = find_hot_keys(self._graph, *_PAIR)
+        self._graph = graph
+        self._stored = self._table("graph", EDGE_SCHEMA, _PAIR)
         self._first_seen = self._table("pairs", f"{EDGE_SCHEMA}, hour_start timestamp", _PAIR)
         self._hours = self._table("hours", "hour_start timestamp, n_new_edges long", ["hour_start"])
 
@@ -68,8 +69,8 @@ class NewEdgesPerHour(StreamJob):
         timed = added_links(batch).dropna(subset="event_time")
         earliest = F.min(utc_hour_start("event_time")).alias("hour_start")
         pairs = materialize(timed.groupBy(*ordered_ends()).agg(earliest))
-        # Filtering the graph by the batch first lets a small batch be broadcast to it.
-        stored = lookup(self._graph, pairs, _PAIR, "left_semi", self._much_repeated).distinct()
+        self._stored.merge(to_undirected(self._graph), version=0)
+        stored = self._stored.rows_for(pairs)
         counted = self._first_seen.rows_for(pairs, batch_id).withColumnRenamed("hour_start", "was")
         moved = materialize(
             pairs.join(stored, _PAIR, "left_anti")
@@ -108,7 +109,10 @@ class UnansweredLinks(StreamJob):
             "cover", f"{EDGE_SCHEMA}, hour long, until long, since long", self._SLOT
         )
         self._unanswered = self._table(
-            "unanswered", f"event_id long, {EDGE_SCHEMA}, event_time timestamp", ["event_id"]
+            "unanswered",
+            f"event_id long, {EDGE_SCHEMA}, event_time timestamp, hour long",
+            [*self._SLOT, "event_id"],
+            found_by=self._SLOT,
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -121,16 +125,17 @@ class UnansweredLinks(StreamJob):
         arrived = self._in_slots(adds.frame)
         cover = self._cover.rows_for(arrived.select(self._SLOT).distinct(), batch_id + 1)
         busy = find_hot_keys(arrived, *self._SLOT, n_rows=adds.rows)
-        waiting = self._in_slots(self._unanswered.read(before=batch_id))
+        waiting = checkpoint(self._unanswered.rows_for(new_cover, batch_id))
+        crowded = find_hot_keys(waiting.frame, *self._SLOT, n_rows=waiting.rows)
         instant = F.unix_micros("event_time")
         is_answered = ((instant <= F.col("until")) | (instant >= F.col("since"))).eqNullSafe(True)
         opened = lookup(arrived, cover, self._SLOT, "left", busy).where(~is_answered)
-        closed = lookup(waiting, new_cover, self._SLOT).where(is_answered)
+        closed = lookup(waiting.frame, new_cover, self._SLOT, hot=crowded).where(is_answered)
         changes = opened.unionByName(closed).withColumn(DELETED, is_answered)
         self._unanswered.merge(changes, batch_id)
 
     def result(self) -> DataFrame:
-        return self._unanswered.read()
+        return self._unanswered.read().drop("hour")
 
     @staticmethod
     def _in_slots(adds: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
+import os
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from edgeframe.sources.tables import literal_table
+from edgeframe.sources.versioned import CommitLog
 from edgeframe.streaming.base import (
     EDGE_SCHEMA,
     EVENT_SCHEMA,
@@ -14,11 +17,13 @@ from edgeframe.streaming.base import (
 )
 from edgeframe.streaming.components import DailyComponents, RunningComponents
 from edgeframe.streaming.edges import UndirectedEdges, VertexNeighbors
+from edgeframe.streaming.forest import StoredForest
 from edgeframe.streaming.monitors import NewEdgesPerHour, SymmetryMonitor, UnansweredLinks
 from tests import brute_force
-from tests.graphs import dirty_graph, link_events
+from tests.graphs import dirty_graph, link_events, path
 from tests.helpers import bag, edge_frame, session_settings
 
+A_MONTH_AGO = (datetime.now() - timedelta(days=30)).timestamp()
 EVENTS = link_events()
 STORED = [(src, dst) for src in range(2, 40) for dst in range(0, src, 5)] + [(3, None)]
 
@@ -70,14 +75,19 @@ def stored_result(job):
 def replay(spark, tmp_path, failing_commit):
     """Deliver rows in three parts to a restarted job, and check its result after each.
 
-    The second batch first dies at its last commit, when its other tables are already written.
+    The second batch first dies at its last commit, when its other tables are already written. The
+    third is a backfill, whose files are dated a month before the others.
     """
 
     def run(make_job, n_commits, open_stream, deliver, rows, expected):
         inbox, folder, third = f"{tmp_path}/inbox", f"{tmp_path}/job", len(rows) // 3 + 1
         with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
             for start in range(0, len(rows), third):
+                earlier = set(Path(inbox).glob("*"))
                 deliver(rows[start : start + third], inbox)
+                if start == 2 * third:
+                    for file in set(Path(inbox).glob("*")) - earlier:
+                        os.utime(file, (A_MONTH_AGO, A_MONTH_AGO))
                 if start == third:
                     with failing_commit(n_commits), pytest.raises(StreamingQueryException):
                         make_job(spark, folder).catch_up(open_stream(spark, inbox))
@@ -103,7 +113,7 @@ def count_against_stored(spark, folder):
     ("make_job", "n_commits", "expected"),
     [
         (RunningComponents, 1, running_components),
-        (DailyComponents, 2, daily_components),
+        (DailyComponents, 3, daily_components),
         (VertexNeighbors, 2, vertex_neighbors),
         (count_against_stored, 2, new_edges_per_hour),
         (UnansweredLinks, 2, unanswered_links),
@@ -143,3 +153,15 @@ def test_one_run_takes_several_batches_in_any_order(spark, tiny_limits, tmp_path
     job.catch_up(event_stream(spark, inbox, max_files=1))
     assert len(list((tmp_path / "job/position/commits").glob("[0-9]*"))) == 3
     assert stored_result(job) == bag(unanswered_links(EVENTS))
+
+
+def test_fusing_large_components_rewrites_only_a_few_vertices(spark, tmp_path):
+    forest, log = StoredForest(spark, str(tmp_path)), CommitLog(spark, str(tmp_path))
+    paths = [edge for first in range(0, 400, 100) for edge in path(range(first, first + 100))]
+    forest.add_edges(edge_frame(spark, paths), 0)
+    batches = [[(50, 150), (250, 350)], [(60, 260)], [(70, -1)]]
+    for version, batch in enumerate(batches, 1):
+        changes = forest.add_edges(edge_frame(spark, batch), version)
+        assert log.current().metrics["rows"] <= 6
+    assert bag(changes) == bag([(-1, 401, 400, False), (0, 401, 400, True)])
+    assert bag(forest.labels()) == bag((node, -1) for node in range(-1, 400))
