@@ -1,12 +1,13 @@
 """The k-core: what is left after repeatedly stripping vertices with fewer than k neighbours."""
 
-from collections import defaultdict
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeframe.functions.blocks import ArcsBySource, distinct, encode
 from edgeframe.functions.ends import both_directions, each_end
 from edgeframe.operators.components import label_vertices
 from edgeframe.operators.edges import simple_edges
@@ -39,7 +40,8 @@ def k_core_components(edges: DataFrame, k: int) -> DataFrame:
             stripped, kept = degrees.frame.where(is_weak), degrees.frame.where(~is_weak)
             if iteration % _LONG_CASCADE == 0:
                 max_degree = k * 2 ** (iteration // _LONG_CASCADE)
-                stripped = _unravel(graph.frame, degrees.frame, k, max_degree, hubs)
+                cascade = checkpoint(_unravel(graph.frame, degrees.frame, k, max_degree, hubs))
+                stripped, n_stripped = cascade.frame, cascade.rows
                 kept = degrees.frame.join(stripped, "node", "left_anti")
             cut = by_node.join(stripped.select("node"), n_stripped, "left_semi")
             losses = cut.groupBy(F.col("nbr").alias("node")).count()
@@ -72,15 +74,14 @@ def _unravel(
 
 
 def _strip_bin(edges: pa.Table, k: int) -> pa.Table:
-    neighbors, degrees = defaultdict(list), {}
-    for edge in edges.to_pylist():
-        for end, other in [("src", "dst"), ("dst", "src")]:
-            neighbors[edge[end]].append(edge[other])
-            degrees[edge[end]] = edge[f"{end}_core_degree"]
-    stripped = [node for node, degree in degrees.items() if degree < k]
-    for node in stripped:
-        for other in neighbors[node]:
-            degrees[other] -= 1
-            if degrees[other] == k - 1:
-                stripped.append(other)
-    return pa.table({"node": pa.array(stripped, edges["src"].type)})
+    (src, dst), ids = encode(edges["src"], edges["dst"])
+    degree = np.empty(len(ids), np.int64)
+    degree[src], degree[dst] = (edges[f"{end}_core_degree"].to_numpy() for end in ("src", "dst"))
+    by_end, other_end = ArcsBySource(np.append(src, dst), len(ids)), np.append(dst, src)
+    weak = np.flatnonzero(degree < k)
+    while len(weak):
+        neighbors = other_end[by_end.leaving(weak)]
+        standing = neighbors[degree[neighbors] >= k]
+        np.subtract.at(degree, standing, 1)
+        weak = distinct(standing[degree[standing] < k])
+    return pa.table({"node": ids.filter(degree < k)})

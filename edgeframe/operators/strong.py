@@ -1,7 +1,8 @@
 """Strongly connected components, in three steps that each suit what the one before leaves.
 
 1. Real graphs have one giant strong component around their best-linked vertex, the *pivot*. What
-   the pivot quickly reaches and is reached from is contracted into it.
+   the pivot quickly reaches and is reached from is contracted into it. Vertices that no arc enters
+   or none leaves are on no cycle, and are trimmed.
 2. The rest falls into pieces that meet only at the pivot. The small ones are finished in tasks.
 3. Large pieces are coloured by random ranks, which settles many components at once and cuts the
    rest into smaller pieces for step 2.
@@ -10,17 +11,16 @@ This follows Slota et al., "BFS and Coloring-based Parallel Algorithms for Stron
 Components and Related Problems", 2014.
 """
 
-from collections import defaultdict
 from functools import reduce
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeframe.functions.blocks import encode
+from edgeframe.functions.blocks import distinct, encode
 from edgeframe.functions.ends import is_proper
-from edgeframe.operators.components import label_ends
 from edgeframe.operators.edges import as_edges, complete_edges, reverse_edges, vertices
 from edgeframe.operators.pieces import split_into_pieces
 from edgeframe.operators.traversal import first_wave
@@ -43,7 +43,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
     groups = nodes.frame.select("node", F.col("node").alias("component"))
     if nodes.rows:
         arcs = edges.where(is_proper()).select("src", "dst")
-        found = _cyclic_groups(arcs, nodes.metrics["pivot"])
+        passable = nodes.frame.where(F.col("n_through") > 0).select("node")
+        found = _cyclic_groups(arcs, passable, nodes.metrics["pivot"])
         groups = materialize(
             nodes.frame.join(found, "node", "left").select(
                 "node", F.coalesce("component", "node").alias("component")
@@ -56,7 +57,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     return lookup(groups, names, "component", hot=giants).drop("component")
 
 
-def _cyclic_groups(arcs: DataFrame, pivot: int | str) -> DataFrame:
+def _cyclic_groups(arcs: DataFrame, passable: DataFrame, pivot: int | str) -> DataFrame:
     """``(node, component)``, named after any member. A vertex without a row names its own."""
     hubs = find_hubs(arcs)
     start = arcs.sparkSession.range(1, numPartitions=1).select(F.lit(pivot).alias("node"))
@@ -64,7 +65,9 @@ def _cyclic_groups(arcs: DataFrame, pivot: int | str) -> DataFrame:
     core = materialize(
         ahead.join(behind, "node", "left_semi").select("node", F.col("origin").alias("component"))
     )
-    contracted = as_edges(label_ends(arcs, core, hubs), "src_component", "dst_component")
+    name = F.coalesce("component", "node").alias("component")
+    names = materialize(passable.join(core, "node", "left").select("node", name))
+    contracted = as_edges(lookup_ends(arcs, names, hubs=hubs), "src_component", "dst_component")
 
     def solve(bin_arcs: pa.Table) -> pa.Table:
         return _components_in_bin(bin_arcs, pivot)
@@ -135,31 +138,29 @@ def _best_ancestors(arcs: DataFrame, rank: Column, hubs: HotKeys) -> DataFrame:
 
 
 def _components_in_bin(arcs: pa.Table, pivot: int | str) -> pa.Table:
-    """Kosaraju's two searches: vertices in reverse finishing order claim all that reaches them."""
+    """The same colouring on arrays, repeated with new ranks until no arc is undecided."""
     (src, dst), ids = encode(arcs["tail"], arcs["head"])
-    successors, predecessors = defaultdict(list), defaultdict(list)
-    for tail, head in zip(src.tolist(), dst.tolist()):
-        successors[tail].append(head)
-        predecessors[head].append(tail)
-
-    # A virtual vertex that leads to all others turns the first search into a single descent.
-    successors[-1] = list(range(len(ids)))
-    path, entered, finished = [-1], set(), []
-    while path:
-        if not successors[path[-1]]:
-            finished.append(path.pop())
-        elif (head := successors[path[-1]].pop()) not in entered:
-            entered.add(head)
-            path.append(head)
-
-    leaders = {}
-    for leader in reversed(finished[:-1]):
-        waiting = [leader]
-        while waiting:
-            if (node := waiting.pop()) not in leaders:
-                leaders[node] = leader
-                waiting.extend(predecessors[node])
-    pivot_code = ids.index(pivot).as_py()
-    pivot_leader = leaders.get(pivot_code)
-    names = [pivot_code if leader == pivot_leader else leader for leader in leaders.values()]
-    return pa.table({"node": ids.take(list(leaders)), "component": ids.take(names)})
+    component, random = np.arange(len(ids)), np.random.default_rng(0)
+    while len(src):
+        by_rank = random.permutation(distinct(np.append(src, dst)))
+        rank = np.empty(len(ids), np.int64)
+        rank[by_rank] = np.arange(len(by_rank))
+        tail, head = rank[src], rank[dst]
+        above = _lowest_reaching(tail, head, len(by_rank))
+        below = _lowest_reaching(head, tail, len(by_rank))
+        is_settled = above == below
+        component[by_rank[is_settled]] = by_rank[above[is_settled]]
+        is_open = ~is_settled[tail] & (above[tail] == above[head]) & (below[tail] == below[head])
+        src, dst = src[is_open], dst[is_open]
+    if (pivot_code := ids.index(pivot).as_py()) >= 0:
+        component[component == component[pivot_code]] = pivot_code
+    return pa.table({"node": ids, "component": ids.take(component)})
+
+
+def _lowest_reaching(tail: np.ndarray, head: np.ndarray, n_codes: int) -> np.ndarray:
+    """:func:`_best_ancestors` for codes that are their own ranks."""
+    best = np.arange(n_codes)
+    while (is_behind := best[tail] < best[head]).any():
+        np.minimum.at(best, head[is_behind], best[tail[is_behind]])
+        best = best[best]
+    return best
