@@ -5,13 +5,16 @@ edges were placed at random. A community's *volume* is the sum of its vertices'
 
 1. Coarsen. Every community picks the neighbour whose merger gains the most, the picks are
    contracted, and this repeats on the smaller graph while modularity rises.
-2. Refine. Single vertices move to the neighbouring community that suits them best.
+2. Refine. Single vertices move to the neighbouring community that suits them best, again for as
+   long as modularity rises.
 3. Split communities that the moves have disconnected.
 
 Choices that could be random are made by hashes, so the same graph gives the same communities.
 """
 
+import math
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,11 +55,11 @@ class _Quotient:
 
 
 @keeps_only_result
-def communities(edges: DataFrame, *, min_gain: float = 0.02, refinements: int = 4) -> DataFrame:
+def communities(edges: DataFrame, *, min_gain: float = 0.001) -> DataFrame:
     """``(node, community, n_nodes)``; a community is named after its smallest vertex.
 
-    Direction, repeats and self-loops are ignored. Coarsening ends with the first step that adds
-    less than ``min_gain`` to the modularity.
+    Direction, repeats and self-loops are ignored. Coarsening and refining each end with the first
+    step that is measured to add no more than ``min_gain`` to the modularity.
     """
     links = _store_links(simple_edges(edges).withColumn("weight", F.lit(1)))
     degrees = links.frame.select(each_end()).groupBy("node").agg(F.count("*").alias("volume"))
@@ -67,10 +70,7 @@ def communities(edges: DataFrame, *, min_gain: float = 0.02, refinements: int =
     to_itself = graph.volumes.frame.select("node", "node", F.lit(0))
     entries = links.frame.select(both_directions(), "weight").union(to_itself)
     with RepeatedLookup(entries, "nbr", graph.hubs) as by_neighbor:
-        for sweep in range(refinements):
-            moved = _move_vertices(by_neighbor, members, graph.hubs, total_volume, sweep)
-            previous, members = members, checkpoint(moved)
-            previous.drop()
+        members = _refine(by_neighbor, members, graph.hubs, total_volume, min_gain)
 
     return with_sizes(_connected_parts(graph, members)).withColumnRenamed("component", "community")
 
@@ -98,7 +98,7 @@ def _coarsen(graph: _Quotient, total_volume: int, min_gain: float) -> DataFrame:
     gain = coarser.modularity(total_volume) - graph.modularity(total_volume)
     if gain <= 0:
         return alone
-    if gain < min_gain:
+    if gain <= min_gain:
         return grouped
 
     above = _coarsen(coarser, total_volume, min_gain).select("node", "community")
@@ -118,9 +118,32 @@ def _best_partners(graph: _Quotient, total_volume: int) -> DataFrame:
     )
 
 
+def _refine(
+    by_neighbor: RepeatedLookup,
+    members: Checkpoint,
+    hubs: HotKeys,
+    total_volume: int,
+    min_gain: float,
+) -> Checkpoint:
+    """The best partition that sweeps reach. Each sweep also measures the one it starts from."""
+    before, modularity_before = None, -math.inf
+    for sweep in count():
+        moved = checkpoint(
+            _move_vertices(by_neighbor, members, hubs, total_volume, sweep),
+            held=F.zeroifnull(F.sum("held")),
+        )
+        modularity = moved.metrics["held"] / max(total_volume, 1)
+        if modularity - modularity_before <= min_gain:
+            return members if modularity >= modularity_before else before
+        if before is not None:
+            before.drop()
+        before, members, modularity_before = members, moved, modularity
+
+
 def _move_vertices(
     by_neighbor: RepeatedLookup, members: Checkpoint, hubs: HotKeys, total_volume: int, sweep: int
 ) -> DataFrame:
+    """Every vertex's next ``community``, and the gain that it ``held`` in its present one."""
     totals = members.frame.groupBy("community").agg(F.sum("volume").alias("community_volume"))
     large = find_hot_keys(members.frame, "community", n_rows=members.rows)
     offers = lookup(members.frame, totals, "community", hot=large).select(
@@ -140,7 +163,10 @@ def _move_vertices(
         lookup(options, members.frame, "node", hot=hubs)
         .where(is_own | may_move)
         .groupBy("node", "volume")
-        .agg(_with_highest(gain, "option").alias("community"))
+        .agg(
+            _with_highest(gain, "option").alias("community"),
+            F.max(F.when(is_own, gain)).alias("held"),
+        )
     )
 
 
