@@ -1,9 +1,9 @@
 """Each vertex's neighbours, as lists or as numbered rows.
 
 Every edge row makes its ends neighbours of each other, so a self-loop counts twice. The three list
-operators return one array per vertex, which has to fit in one Spark row (2 GB). For graphs with
-larger hubs, :func:`ranked_neighbors` and :func:`neighbor_chunks` hold the same information and
-never gather a vertex in one task.
+operators sort a hub's neighbours across the cluster, but return one array per vertex, which has to
+fit in one Spark row (2 GB). For graphs with larger hubs, :func:`ranked_neighbors` and
+:func:`neighbor_chunks` hold the same information and never gather a vertex in one task.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,25 +12,25 @@ from pyspark.sql import functions as F
 from edgeframe.functions.ends import is_proper
 from edgeframe.operators.edges import symmetrize_edges
 from edgeframe.plans.checkpoints import materialize
-from edgeframe.plans.ranking import in_chunks, repeat_rows, running_totals
+from edgeframe.plans.ranking import in_chunks, repeat_rows, running_totals, sorted_lists
 from edgeframe.plans.skew import find_hubs
 
 
 def adjacency_lists(edges: DataFrame) -> DataFrame:
-    """``(node, neighbors, n_entries)``: the neighbours in no particular order, repeats kept."""
-    lists = symmetrize_edges(edges).groupBy("node").agg(F.collect_list("nbr").alias("neighbors"))
-    return lists.withColumn("n_entries", F.size("neighbors").cast("long"))
+    """``(node, neighbors, n_entries)``: the neighbours in no promised order, repeats kept."""
+    return sorted_neighbor_lists(edges).withColumn("n_entries", F.size("neighbors").cast("long"))
 
 
 def sorted_neighbor_lists(edges: DataFrame) -> DataFrame:
     """``(node, neighbors)``: the neighbours in ascending order, repeats kept."""
-    return adjacency_lists(edges).select("node", F.sort_array("neighbors").alias("neighbors"))
+    lists = sorted_lists(symmetrize_edges(edges), "node", "nbr", find_hubs(edges))
+    return lists.toDF("node", "neighbors")
 
 
 def sorted_neighbor_sets(edges: DataFrame) -> DataFrame:
     """``(node, neighbors)``: the distinct neighbours in ascending order."""
-    neighbors = F.sort_array(F.collect_set("nbr")).alias("neighbors")
-    return symmetrize_edges(edges).groupBy("node").agg(neighbors)
+    lists = sorted_lists(symmetrize_edges(edges), "node", "nbr", find_hubs(edges), distinct=True)
+    return lists.toDF("node", "neighbors")
 
 
 def ranked_neighbors(edges: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from edgeframe.functions.ends import each_end
 from edgeframe.operators.components import without_roots
 from edgeframe.operators.edges import simple_edges
 from edgeframe.plans.checkpoints import checkpoint
-from edgeframe.plans.ranking import in_chunks, running_totals
+from edgeframe.plans.ranking import in_chunks, running_totals, sorted_lists
+from edgeframe.plans.skew import find_hot_keys
 
 
 def component_count(sizes: DataFrame) -> DataFrame:
@@ -34,8 +35,9 @@ def component_members(labels: DataFrame) -> DataFrame:
 
     A list has to fit in one Spark row (2 GB). Export larger components with :func:`member_chunks`.
     """
-    members = F.sort_array(F.collect_list("node")).alias("members")
-    return without_roots(labels).groupBy("component").agg(members)
+    giants = find_hot_keys(labels, "component")
+    lists = sorted_lists(without_roots(labels), "component", "node", giants, distinct=True)
+    return lists.toDF("component", "members")
 
 
 def member_chunks(labels: DataFrame, chunk_size: int = 1_000) -> DataFrame:

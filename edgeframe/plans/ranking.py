@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from edgeframe.plans.checkpoints import materialize
 from edgeframe.plans.settings import max_tasks
 from edgeframe.plans.skew import HotKeys, find_hot_keys
 
@@ -104,6 +105,32 @@ def _slice_number(hot_rows: DataFrame, order: str) -> Column:
     return F.aggregate(steps, F.lit(0), advance)
 
 
+def sorted_lists(
+    rows: DataFrame, group: str, value: str, hot: HotKeys, *, distinct: bool = False
+) -> DataFrame:
+    """``(group, values)``: one ascending array per group, with repeats unless ``distinct``.
+
+    A hot group's values are counted, and sorted in ranges, across the cluster. The task that
+    ends up with its array only puts the finished ranges one after the other.
+    """
+    collect = F.collect_set if distinct else F.collect_list
+    ordinary = rows.where(~hot.contains(group)).groupBy(group)
+    lists = ordinary.agg(F.sort_array(collect(value)).alias("values"))
+    if not hot:
+        return lists
+
+    def copies(run: Column) -> Column:
+        return F.array_repeat(run[value], run["count"].cast("int"))
+
+    counted = materialize(rows.where(hot.contains(group)).groupBy(group, value).count())
+    runs = F.sort_array(F.collect_list(F.struct(value, "count")))
+    in_range = runs[value] if distinct else F.flatten(F.transform(runs, copies))
+    ranges = counted.withColumn(_SLICE, _slice_number(counted, value)).groupBy(group, _SLICE)
+    in_order = F.sort_array(F.collect_list(F.struct(_SLICE, "values")))["values"]
+    of_hot = ranges.agg(in_range.alias("values")).groupBy(group).agg(F.flatten(in_order))
+    return lists.union(of_hot)
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Emit each row as often as its column ``times`` says, numbered from 1 in ``copy_no``.
 

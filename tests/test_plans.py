@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgeframe.errors import EdgeframeError
+from edgeframe.plans import ranking
 from edgeframe.plans.checkpoints import (
     CHECKPOINT_DIR,
     checkpoint,
@@ -13,8 +14,8 @@ from edgeframe.plans.checkpoints import (
     scratch_folder,
     temporary_checkpoints,
 )
-from edgeframe.plans.ranking import repeat_rows, running_totals
-from edgeframe.plans.settings import BROADCAST_ROWS, HOT_KEY_ROWS
+from edgeframe.plans.ranking import repeat_rows, running_totals, sorted_lists
+from edgeframe.plans.settings import BROADCAST_ROWS, HOT_KEY_ROWS, default_settings
 from edgeframe.plans.skew import RepeatedLookup, find_hot_keys, fits_broadcast, lookup
 from edgeframe.sources.tables import literal_table
 from tests.graphs import LONG_MAX, LONG_MIN
@@ -132,6 +133,34 @@ def test_running_totals_spread_a_hot_group(spark):
         assert numbered.where("key = 0 AND index * 2 <> id").count() == 0
 
 
+@pytest.mark.parametrize("distinct", [False, True])
+def test_no_task_sorts_the_whole_list_of_a_hot_key(spark, monkeypatch, distinct):
+    slice_number, range_sizes = ranking._slice_number, []
+
+    def measured(rows, order):
+        number = slice_number(rows, order)
+        range_sizes.extend(row["count"] for row in rows.groupBy(number).count().collect())
+        return number
+
+    monkeypatch.setattr(ranking, "_slice_number", measured)
+    rows = half_on_one_key(spark).withColumn("id", F.least("id", F.lit(40_000)))
+    with session_settings(spark, AS_PLANNED):
+        lists = sorted_lists(rows, "key", "id", find_hot_keys(rows, "key"), distinct=distinct)
+        found = dict(lists.where("key < 2").collect())
+    assert found == {0: [*range(0, 40_000, 2), *[40_000] * (1 if distinct else 12_000)], 1: [1]}
+    assert max(range_sizes) < 0.1 * sum(range_sizes)
+
+
+def test_overlapping_jobs_do_not_unset_each_others_settings(spark):
+    name = "spark.sql.files.minPartitionNum"
+    first, second = (default_settings(spark, {name: 3}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name) == "3"
+    assert spark.conf.get(name, None) is None
+
+
 def test_repeat_rows_numbers_every_copy(spark):
     rows = literal_table(spark, [("a", 0), ("b", 2), ("c", 25_001)], "name string, times long")
     copies = repeat_rows(rows, "times").groupBy("name")
