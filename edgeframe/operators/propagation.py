@@ -12,8 +12,8 @@ Two strategies emit the same pairs:
 ``sorted``
     Sorts the neighbour entries and finds m in the same pass. Repeats are adjacent and skipped.
 
-The pairs can grow quadratically on long paths of ascending ids. When only the mapping is needed,
-``connected_components`` is faster and has no such weakness.
+The pairs can grow quadratically on long paths of ascending ids. Where the history does not matter,
+:func:`propagated_components` avoids that by comparing the ids in hashed order.
 """
 
 import time
@@ -21,12 +21,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType
 
 from edgeframe.errors import NotConvergedError
 from edgeframe.operators.adjacency import active_vertices
-from edgeframe.operators.edges import symmetrize_edges
+from edgeframe.operators.edges import complete_edges, symmetrize_edges
 from edgeframe.plans.checkpoints import Checkpoint, checkpoint
 from edgeframe.plans.skew import HotKeys, find_hubs, lookup
 from edgeframe.sources.tables import literal_table
@@ -74,6 +75,21 @@ def propagate_labels(
     return PropagationRun(strategy, mapping, new_pairs, time.monotonic() - started)
 
 
+def propagated_components(edges: DataFrame, strategy: str = "sorted") -> DataFrame:
+    """The mapping of :func:`propagate_labels`, with few pairs however the ids are arranged."""
+    id_type = edges.select(F.coalesce("src", "dst")).schema[0].dataType
+    ends = [_scrambled(F.col(end).cast(id_type), id_type).alias(end) for end in ("src", "dst")]
+    found = propagate_labels(complete_edges(edges).select(ends), strategy).mapping
+    mapping = found.select([_restored(F.col(name), id_type).alias(name) for name in found.columns])
+
+    # The smallest member becomes the root, and leaves its row to the root by hashed order.
+    node, root, smallest = F.col("node"), F.col("component"), F.col("smallest")
+    names = mapping.groupBy("component").agg(F.least(F.min(node), root).alias("smallest"))
+    return lookup(mapping, names, "component").select(
+        F.when(node == smallest, root).otherwise(node).alias("node"), smallest.alias("component")
+    )
+
+
 def propagate_once(edges: DataFrame, strategy: str) -> DataFrame:
     """One iteration: the distinct pairs, and in ``new_pairs`` how often each was emitted as new."""
     return _next_pairs(edges, strategy, find_hubs(edges), may_repeat=True)
@@ -124,6 +140,27 @@ def settled_vertices(edges: DataFrame, max_iterations: int = MAX_ITERATIONS) ->
     )
 
 
+def _scrambled(node: Column, id_type: DataType) -> Column:
+    """An id that sorts at random. An integer stays one, each half mixed with the other's hash."""
+    if isinstance(id_type, IntegralType):
+        return _mix_high_half(_mix_low_half(node.cast("long")))
+    return F.struct(F.xxhash64(node).alias("hash"), node.alias("id"))
+
+
+def _restored(node: Column, id_type: DataType) -> Column:
+    if isinstance(id_type, IntegralType):
+        return _mix_low_half(_mix_high_half(node)).cast(id_type)
+    return node["id"]
+
+
+def _mix_low_half(number: Column) -> Column:
+    return number.bitwiseXOR(F.shiftrightunsigned(F.xxhash64(F.shiftright(number, 32)), 32))
+
+
+def _mix_high_half(number: Column) -> Column:
+    return number.bitwiseXOR(F.shiftleft(F.xxhash64(F.shiftleft(number, 32)), 32))
+
+
 def _iterations(edges: DataFrame, strategy: str, max_iterations: int) -> Iterator[Checkpoint]:
     step = propagate_once(edges, strategy)
     for _ in range(max_iterations):
@@ -163,10 +200,11 @@ def _with_minima(entries: DataFrame, hubs: HotKeys, may_repeat: bool) -> DataFra
     if may_repeat:
         previous = F.lag("nbr").over(of_vertex.orderBy("nbr"))
         ordinary = ordinary.withColumn("previous", previous).where("NOT nbr <=> previous")
-        of_hubs = of_hubs.distinct()
     ordinary = ordinary.select("node", "nbr", F.min("nbr").over(of_vertex).alias("min_nbr"))
     if not hubs:
         return ordinary
-    # One row per hub, and the number of hubs is bounded.
-    minima = F.broadcast(of_hubs.groupBy("node").agg(F.min("nbr").alias("min_nbr")))
-    return ordinary.unionByName(of_hubs.join(minima, "node"))
+    # One row per hub, and the number of hubs is bounded. Most hubs are roots, which emit nothing,
+    # and if all are, Spark sees the empty table and does not read their entries again.
+    minima = of_hubs.where(F.col("nbr") < F.col("node")).groupBy("node").agg(F.min("nbr"))
+    active = of_hubs.join(F.broadcast(minima), "node")
+    return ordinary.union(active.distinct() if may_repeat else active)

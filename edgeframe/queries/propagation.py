@@ -87,12 +87,12 @@ UNION ALL SELECT 'sorted', coalesce(sum(new_pairs), 0)::BIGINT FROM ({PROPAGATE_
 
 def components_naive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the crawl by running the naive strategy to its end."""
-    return propagation.propagate_labels(load_table(spark, data_dir, "web_links"), "naive").mapping
+    return propagation.propagated_components(load_table(spark, data_dir, "web_links"), "naive")
 
 
 def components_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the crawl by running the sorted strategy to its end."""
-    return propagation.propagate_labels(load_table(spark, data_dir, "web_links"), "sorted").mapping
+    return propagation.propagated_components(load_table(spark, data_dir, "web_links"), "sorted")
 
 
 COMPONENTS_NAIVE_SQL = COMPONENTS_SORTED_SQL = mapping_sql(LINKS)

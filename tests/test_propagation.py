@@ -2,16 +2,18 @@ import pytest
 
 from edgeframe.errors import NotConvergedError, StrategyMismatchError
 from edgeframe.jobs.strategies import compare_strategies, require_same_mapping
+from edgeframe.operators import propagation
 from edgeframe.operators.propagation import (
     STRATEGIES,
     new_pair_counts,
     propagate_labels,
     propagate_once,
+    propagated_components,
     settled_vertices,
 )
 from edgeframe.sources.tables import load_table
 from tests import brute_force
-from tests.graphs import TOY, as_text, dirty_graph
+from tests.graphs import ODD_ROWS, TOY, as_text, dirty_graph, path
 from tests.helpers import bag, edge_frame, physical_plan
 
 
@@ -102,3 +104,23 @@ def test_different_mappings_are_noticed(spark):
 def test_an_iteration_uses_no_python_and_builds_no_lists(spark, tiny_limits, capsys, strategy):
     plan = physical_plan(propagate_once(edge_frame(spark, dirty_graph()), strategy), capsys)
     assert not any(word in plan for word in ("Python", "Arrow", "collect_", "Cartesian"))
+
+
+def test_hashed_order_keeps_the_pairs_of_an_ascending_path_few(spark, monkeypatch):
+    iterations, sizes = propagation._iterations, []
+
+    def measured(*arguments):
+        for pairs in iterations(*arguments):
+            sizes.append(pairs.rows)
+            yield pairs
+
+    monkeypatch.setattr(propagation, "_iterations", measured)
+    pairs = path(range(4_000)) + ODD_ROWS
+    assert bag(propagated_components(edge_frame(spark, pairs))) == bag(brute_force.mapping(pairs))
+    assert max(sizes) < 3 * len(pairs)
+
+
+def test_hashed_order_with_text_ids(spark):
+    pairs = as_text(TOY + ODD_ROWS)
+    mapping = propagated_components(edge_frame(spark, pairs), "naive")
+    assert bag(mapping) == bag(brute_force.mapping(pairs))
