@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeframe.functions.ends import both_directions, each_end, is_proper
-from edgeframe.operators.components import component_sizes
 from edgeframe.operators.edges import complete_edges, orient_edges, to_undirected
 from edgeframe.plans.checkpoints import checkpoint, keeps_only_result, materialize
 from edgeframe.plans.ranking import running_totals
@@ -79,16 +78,6 @@ def approx_heavy_vertices(edges: DataFrame, share: float = 0.001) -> DataFrame:
     )
 
 
-def component_outlook(edges: DataFrame) -> DataFrame:
-    """One row: ``n_components`` and the ``giant_share`` of their vertices, without labelling any.
-
-    Counting groups during contraction is cheaper than exploring a sample of vertices, which takes
-    a scan per hop, so these figures come without error.
-    """
-    share = F.zeroifnull(F.max("n_nodes") / F.sum("n_nodes")).alias("giant_share")
-    return component_sizes(edges).agg(F.count("*").alias("n_components"), share)
-
-
 @keeps_only_result
 def approx_two_hop_reach(edges: DataFrame) -> DataFrame:
     """``(node, reach_1, approx_reach_2)``: the vertices within one and two hops, itself included.

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from edgeframe.operators import estimates
+from edgeframe.operators.outlook import component_outlook
 from edgeframe.operators.traversal import diameter_bounds
 from edgeframe.sources.edge_lines import parse_lines
 from edgeframe.sources.tables import load_table
@@ -25,8 +26,8 @@ def approx_heavy_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_component_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gauge the crawl's number of components and its giant's share, without labelling pages."""
-    outlook = estimates.component_outlook(load_table(spark, data_dir, "web_links"))
+    """Gauge the crawl's number of components and its giant's share, from a sample of pages."""
+    outlook = component_outlook(load_table(spark, data_dir, "web_links"))
     return outlook.toDF("approx_components", "approx_giant_share")
 
 

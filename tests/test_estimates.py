@@ -4,8 +4,9 @@ from collections import Counter
 import pytest
 
 from edgeframe.operators import estimates
+from edgeframe.operators.outlook import component_outlook
 from tests import brute_force
-from tests.graphs import ODD_ROWS
+from tests.graphs import ODD_ROWS, path
 from tests.helpers import edge_frame
 
 
@@ -64,11 +65,35 @@ def test_heavy_vertices_among_more_vertices_than_the_sketch_tracks(spark):
 
 def test_component_outlook(edges):
     n_nodes, n_components, largest = brute_force.growth(PAIRS)
-    outlook = estimates.component_outlook(edges).first()
+    outlook = component_outlook(edges).first()
     assert outlook.n_components == n_components
     assert outlook.giant_share == pytest.approx(largest / n_nodes)
 
 
+def clusters(n_in_giant: int):
+    """Chains of two to nine vertices, beside a tree in which early vertices become hubs."""
+    draw = random.Random(1)
+    giant = [(node, int(node * draw.random() ** 4)) for node in range(1, n_in_giant)]
+    firsts = range(-100_000, 0, 10)
+    return giant + [edge for at in firsts for edge in path(range(at, at + draw.randint(2, 9)))]
+
+
+@pytest.mark.parametrize("n_in_giant", [0, 100_000])
+def test_the_outlook_on_a_large_graph_needs_no_component_run(spark, monkeypatch, n_in_giant):
+    monkeypatch.delattr("edgeframe.operators.outlook.component_sizes")
+    pairs = clusters(n_in_giant)
+    n_nodes, n_components, largest = brute_force.growth(pairs)
+    outlook = component_outlook(edge_frame(spark, pairs)).first()
+    assert abs(outlook.n_components - n_components) <= 0.1 * n_components + 0.001 * n_nodes
+    assert outlook.giant_share == pytest.approx(largest / n_nodes, abs=0.03)
+
+
+def test_an_outlook_that_the_sample_cannot_settle_is_exact(spark, monkeypatch):
+    monkeypatch.setattr("edgeframe.operators.outlook._MAX_SCANS", 3)
+    two_paths = path(range(1_500)) + path(range(2_000, 3_500))
+    assert component_outlook(edge_frame(spark, two_paths), n_starts=50).first() == (2, 0.5)
+
+
 def test_two_hop_reach(edges, any_limits):
     circles = {node: {node, *neighbors} for node, neighbors in NEIGHBORS.items()}
     rows = estimates.approx_two_hop_reach(edges).collect()
