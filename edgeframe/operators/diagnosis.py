@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeframe.functions.ends import is_complete, is_proper
+from edgeframe.functions.ends import is_complete, is_proper, ordered_ends
 from edgeframe.operators.edges import direction_counts, vertices
+from edgeframe.plans.checkpoints import checkpoint
 
 
 def graph_nature(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -48,24 +49,24 @@ def nature_from_shares(shares: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def graph_profile(edges: DataFrame) -> DataFrame:
     """One row of exact counts: rows, incomplete rows, self-loops, repeats, vertices and pairs."""
-    n_rows = F.col("n_forward") + F.col("n_backward")
-    is_mutual = F.least("n_forward", "n_backward") > 0
-    of_rows = edges.agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(~is_complete()).alias("n_incomplete"),
-        F.count_if(~is_proper()).alias("n_self_loops"),
-    )
-    of_vertices = vertices(edges).agg(F.count("*").alias("n_nodes"))
-    of_pairs = direction_counts(edges).agg(
-        F.sum(n_rows - F.when(is_mutual, 2).otherwise(1)).alias("n_repeats"),
-        F.count("*").alias("n_undirected"),
-        F.count_if(is_mutual).alias("n_mutual"),
-    )
-    return (
-        of_rows.unionByName(of_vertices, allowMissingColumns=True)
-        .unionByName(of_pairs, allowMissingColumns=True)
-        .agg(*_totals(*of_rows.columns, "n_repeats", "n_nodes", "n_undirected", "n_mutual"))
+    # One scan serves all counts: the incomplete rows pass as a pair with null ends.
+    low, high = (F.when(is_complete(), end) for end in ordered_ends())
+    pairs = edges.groupBy(low.alias("src"), high.alias("dst")).agg(
+        F.count("*").alias("n_rows"), F.count_if(F.col("src") > F.col("dst")).alias("n_backward")
     )
+    n_rows = F.col("n_rows")
+    is_mutual = F.col("n_backward").between(1, n_rows - 1)
+    of_pair = {
+        "n_rows": n_rows,
+        "n_incomplete": F.when(~is_complete(), n_rows),
+        "n_self_loops": F.when(~is_proper(), n_rows),
+        "n_repeats": F.when(is_complete(), n_rows - F.when(is_mutual, 2).otherwise(1)),
+        "n_undirected": is_complete().cast("int"),
+        "n_mutual": is_mutual.cast("int"),
+    }
+    stored = checkpoint(pairs, **{name: F.sum(share) for name, share in of_pair.items()})
+    totals = [F.lit(stored.metrics[name] or 0).cast("long").alias(name) for name in of_pair]
+    return vertices(stored.frame).agg(*totals[:4], F.count("*").alias("n_nodes"), *totals[4:])
 
 
 def vertex_degrees(edges: DataFrame) -> DataFrame:
