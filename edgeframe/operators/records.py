@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeframe.functions.ends import each_end, is_proper
+from edgeframe.functions.ends import each_end, is_proper, ordered_ends
 from edgeframe.operators.components import label_vertices, with_isolated, with_sizes
 from edgeframe.operators.edges import simple_edges
 from edgeframe.operators.growth import cumulative_growth
-from edgeframe.plans.checkpoints import checkpoint, materialize
-from edgeframe.plans.skew import find_hubs, lookup_ends
+from edgeframe.plans.checkpoints import checkpoint, keeps_only_result, materialize
+from edgeframe.plans.skew import find_hubs, lookup, lookup_ends
 
 
 def record_clusters(pairs: DataFrame, accepted: Column) -> DataFrame:
@@ -42,6 +42,54 @@ def clusters_without_hubs(pairs: DataFrame, max_neighbors: int) -> DataFrame:
     )
 
 
+@keeps_only_result
+def split_oversized(pairs: DataFrame, least_score: int, max_records: int) -> DataFrame:
+    """``(record_key, threshold, cluster_key, n_records)`` with no cluster above ``max_records``.
+
+    A key's ``threshold`` is the smallest whole number from ``least_score`` up at which the pairs of
+    at least that score leave it in a small enough cluster. All keys search for theirs at once, bit
+    by bit, so the number of component runs is logarithmic in the range of the scores.
+    """
+    strong = pairs.where(is_proper() & (F.col("score") >= least_score))
+    edges = checkpoint(
+        strong.groupBy(*ordered_ends()).agg(F.max(F.floor("score")).alias("score")),
+        span=F.zeroifnull(F.max("score") - (least_score - 1)),
+    )
+    hubs, known = find_hubs(edges.frame, edges.rows), F.col("threshold")
+    keys = pairs.select(each_end()).dropna().distinct()
+    keys = materialize(keys.withColumn("threshold", F.lit(least_score).cast("long")))
+    for bit in reversed(range(edges.metrics["span"].bit_length())):
+        src, dst = F.col("src_threshold"), F.col("dst_threshold")
+        tried = lookup_ends(edges.frame, keys, hubs=hubs).where(
+            F.col("score") >= F.least(src, dst) + (2**bit - 1)
+        )
+        raised = _still_oversized(materialize(tried), max_records).withColumn("step", F.lit(2**bit))
+        threshold = (known + F.zeroifnull("step")).alias("threshold")
+        keys = materialize(keys.join(raised, "node", "left").select("node", threshold))
+
+    kept = lookup(edges.frame, keys.toDF("src", "threshold"), "src", hot=hubs)
+    clusters = with_sizes(label_vertices(with_isolated(kept.where(F.col("score") >= known), keys)))
+    return keys.join(clusters, "node").toDF("record_key", "threshold", "cluster_key", "n_records")
+
+
+def _still_oversized(tried: DataFrame, max_records: int) -> DataFrame:
+    """The keys that the pairs leave in too large a cluster.
+
+    A key whose threshold is higher already is known to be in one, and so is all that joins it.
+    """
+    src, dst = F.col("src_threshold"), F.col("dst_threshold")
+    lower_end = F.when(src < dst, F.col("src")).otherwise(F.col("dst")).alias("node")
+    attached = tried.where(src != dst).select(lower_end).distinct()
+    labels = label_vertices(with_isolated(tried.where(src == dst), attached))
+    oversized = (
+        labels.join(attached.withColumn("is_attached", F.lit(True)), "node", "left")
+        .groupBy("component")
+        .agg((F.bool_or("is_attached") | (F.count("*") > max_records)).alias("is_oversized"))
+        .where("is_oversized")
+    )
+    return lookup(labels, oversized, "component", "left_semi").select("node")
+
+
 def threshold_sweep(pairs: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     """``(threshold, n_records, n_clusters, largest_size)`` for each least accepted score."""
     # Lowering the threshold only adds edges, so this is a graph that grows as -score rises.

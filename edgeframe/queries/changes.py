@@ -6,6 +6,7 @@ from edgeframe.jobs.edge_tables import LinkTable, SymmetricEdgeTable
 from edgeframe.jobs.mapping_table import MappingTable
 from edgeframe.operators import changes
 from edgeframe.operators.components import without_roots
+from edgeframe.operators.connections import connection_times
 from edgeframe.operators.growth import daily_growth
 from edgeframe.plans.checkpoints import materialize, scratch_folder
 from edgeframe.queries.components import components_with_roots
@@ -119,3 +120,9 @@ GROUP BY was.component, now.component"""
 def daily_component_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track day by day how new links grow the crawl and fuse its components."""
     return daily_growth(components_with_roots(spark, data_dir), _load_additions(spark, data_dir))
+
+
+def pair_connection_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every requested pair of pages which added link, if any, first connected it."""
+    labels, additions = components_with_roots(spark, data_dir), _load_additions(spark, data_dir)
+    return connection_times(labels, additions, load_table(spark, data_dir, "pair_requests"))

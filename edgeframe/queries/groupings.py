@@ -140,3 +140,8 @@ SELECT {threshold} AS threshold, count(*) AS n_records, count(DISTINCT component
 FROM ({labels_sql(f"{_RECORD_PAIRS} AND score >= {threshold}")})"""
     for threshold in THRESHOLDS
 )
+
+
+def split_oversized_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop the weakest matches of each record cluster until no part has over 20 records."""
+    return records.split_oversized(load_record_pairs(spark, data_dir), THRESHOLDS[0], 20)

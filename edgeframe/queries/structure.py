@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeframe.operators import cores, cuts, lightest, strong, traversal
+from edgeframe.operators import bow_tie, cores, cuts, lightest, strong, traversal
 from edgeframe.operators.communities import communities
 from edgeframe.operators.components import label_vertices
 from edgeframe.operators.labeling import giant_component_edges
@@ -52,6 +52,11 @@ def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return strong.strong_components(load_table(spark, data_dir, "web_links"))
 
 
+def bow_tie_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place every page relative to the crawl's strongly connected core."""
+    return bow_tie.bow_tie_regions(load_table(spark, data_dir, "web_links"))
+
+
 def minimum_spanning_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the road map to the shortest segments that keep every network connected."""
     segments = load_table(spark, data_dir, "road_segments")

@@ -3,6 +3,8 @@ from collections import Counter
 
 import pytest
 
+from edgeframe.operators import traversal
+from edgeframe.operators.bow_tie import bow_tie_regions
 from edgeframe.operators.communities import communities
 from edgeframe.operators.cores import k_core_components
 from edgeframe.operators.cuts import bridge_edges, cut_vertices
@@ -10,10 +12,12 @@ from edgeframe.operators.derived import bipartite_components
 from edgeframe.operators.lightest import minimum_spanning_forest
 from edgeframe.operators.strong import strong_components
 from edgeframe.operators.traversal import diameter_bounds, hops_from, spanning_forest
+from edgeframe.plans.settings import BLOCK_ROWS, PIECE_ROWS
+from edgeframe.plans.skew import RepeatedLookup
 from edgeframe.sources.tables import literal_table
 from tests import brute_force
-from tests.graphs import ODD_ROWS, as_text, clique, cycle, dirty_graph, path, random_edges
-from tests.helpers import bag, edge_frame
+from tests.graphs import ODD_ROWS, as_text, clique, cycle, dirty_graph, grid, path, random_edges
+from tests.helpers import bag, edge_frame, session_settings
 
 # Cycles that share vertices and edges, with trees hanging off them.
 KNOTTED = (
@@ -45,6 +49,26 @@ def test_a_path_of_thousands_of_hops(spark):
     assert bag(forest) == bag((node, 0, node, node - 1 if node else None) for node in range(4_000))
 
 
+@pytest.mark.parametrize("pairs", [path(range(3_000)), grid(8, 300)], ids=["path", "grid"])
+def test_a_deep_graph_of_many_regions_takes_far_fewer_steps_than_hops(spark, monkeypatch, pairs):
+    exchange, steps = traversal._better_entries, []
+
+    def counted(*arguments):
+        steps.append(arguments)
+        return exchange(*arguments)
+
+    monkeypatch.setattr(traversal, "_better_entries", counted)
+    with session_settings(spark, {PIECE_ROWS: 4_000, BLOCK_ROWS: 2_500}):
+        forest = spanning_forest(edge_frame(spark, pairs))
+    neighbors = brute_force.neighbor_bags(pairs)
+    hops = brute_force.distances(neighbors, 0)
+    assert bag(forest) == bag(
+        (node, 0, far, min((other for other in neighbors[node] if hops[other] < far), default=None))
+        for node, far in hops.items()
+    )
+    assert 1 < len(steps) <= 15
+
+
 def test_diameter_bounds_hold(spark):
     neighbors = brute_force.neighbor_bags(brute_force.proper(KNOTTED))
     diameters = Counter()
@@ -56,11 +80,6 @@ def test_diameter_bounds_hold(spark):
         assert 1 <= low <= diameters[root] <= high <= min(2 * low, n_nodes - 1)
 
 
-@pytest.mark.parametrize(
-    "any_limits",
-    ["default_limits", pytest.param("tiny_limits", marks=pytest.mark.slow)],
-    indirect=True,
-)
 def test_strong_components(spark, any_limits):
     # Besides the giant: a long cycle, and a long one-way chain of triangles.
     triangles = [edge for low in range(1_000, 1_060, 3) for edge in cycle(range(low, low + 3))]
@@ -72,6 +91,22 @@ def test_strong_components(spark, any_limits):
     assert bag(strong_components(edge_frame(spark, pairs))) == bag(expected)
 
 
+def test_bow_tie_regions(spark):
+    pairs = cycle([1, 2, 3]) + cycle([60, 61, 62]) + path([10, 11, 1]) + path([3, 20, 21])
+    pairs += path([10, 30, 31, 21]) + [(11, 40), (41, 20), (50, 40), (63, 63), (None, 64)]
+    regions = {
+        "core": [1, 2, 3],
+        "in": [10, 11],
+        "out": [20, 21],
+        "tube": [30, 31],
+        "tendril": [40, 41],
+        "attached": [50],
+        "disconnected": [60, 61, 62, 63],
+    }
+    expected = [(node, region) for region, nodes in regions.items() for node in nodes]
+    assert bag(bow_tie_regions(edge_frame(spark, pairs))) == bag(expected)
+
+
 def test_minimum_spanning_forest(spark, any_limits):
     draw = random.Random(1)
     pairs = dirty_graph() + random_edges(100, 200, 7)
@@ -88,7 +123,14 @@ def test_k_core(spark, any_limits):
     assert bag(k_core_components(edge_frame(spark, pairs), 3)) == bag(brute_force.k_core(pairs, 3))
 
 
-def test_a_cascade_of_hundreds_of_steps(spark):
+def test_a_cascade_of_hundreds_of_steps_is_joined_under_its_true_size(spark, monkeypatch):
+    join = RepeatedLookup.join
+
+    def checked(self, table, n_table_rows, how):
+        assert table.count() == n_table_rows
+        return join(self, table, n_table_rows, how)
+
+    monkeypatch.setattr(RepeatedLookup, "join", checked)
     pairs = clique(range(5)) + path(range(3, 600)) + [(node, node + 2) for node in range(3, 598)]
     assert bag(k_core_components(edge_frame(spark, pairs), 3)) == bag(brute_force.k_core(pairs, 3))
 
