@@ -79,7 +79,7 @@ class WordEncoder:
         self._tokenizer.no_padding()
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._known: list[pa.RecordBatch] = []
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
         """One binary value per text: its ids, then ``end_id``."""
@@ -110,27 +110,26 @@ class WordEncoder:
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words: remembered ones are looked up, the others encoded."""
-        places, lists = [], []
-        if self._known:
-            known = pa.chunked_array([batch["word"] for batch in self._known])
-            found, first = pc.index_in(known, words).combine_chunks(), 0
-            places.append(found.drop_null().to_numpy())
-            for batch in self._known:
-                lists.append(batch["ids"].filter(found.slice(first, len(batch)).is_valid()))
-                first += len(batch)
-        is_new = np.ones(len(words), bool)
-        is_new[places] = False
+        found = pc.index_in(self._words, words)
+        known, is_new = found.drop_null().to_numpy(), np.ones(len(words), bool)
+        is_new[known] = False
         new = np.flatnonzero(is_new)
         is_plain = np.asarray(pc.match_substring_regex(words.take(new), r"^ \pL+$"))
-        for chosen, encode in ((is_plain, self._encode_joined), (~is_plain, self._encode_each)):
-            unseen = words.take(new[chosen])
-            calls = range(0, len(unseen), _WORDS_PER_CALL)
-            parts = [encode(unseen.slice(first, _WORDS_PER_CALL).to_pylist()) for first in calls]
-            places.append(new[chosen])
-            lists.append(pa.chunked_array(parts, _ID_LISTS).combine_chunks())
-            if parts and sum(batch.nbytes for batch in self._known) < _MAX_REMEMBERED_BYTES:
-                self._known.append(pa.record_batch({"word": unseen, "ids": lists[-1]}))
-        return pa.concat_arrays(lists).take(np.argsort(np.concatenate(places)))
+        plain, others, encoded = new[is_plain], new[~is_plain], []
+        for places, encode in ((plain, self._encode_joined), (others, self._encode_each)):
+            for first in range(0, len(places), _WORDS_PER_CALL):
+                some = words.take(places[first : first + _WORDS_PER_CALL])
+                encoded.append(encode(some.to_pylist()))
+        gathered = pa.concat_arrays([self._ids.filter(found.is_valid()), *encoded])
+        ids = gathered.take(np.argsort(np.concatenate([known, plain, others])))
+
+        # A full memory starts afresh from the present words, so that it follows the corpus.
+        if self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
+            self._words, self._ids = words, ids
+        else:
+            self._words = pa.concat_arrays([self._words, words.take(plain), words.take(others)])
+            self._ids = pa.concat_arrays([self._ids, *encoded])
+        return ids
 
     def _encode_each(self, texts: list[str]) -> pa.ListArray:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
