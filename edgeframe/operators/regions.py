@@ -8,7 +8,7 @@ too heavy is undone. Tasks repeat that among the vertices they hold, and one suc
 makes a level. Any outcome is a valid cut; a good one only saves steps.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -21,8 +21,8 @@ from edgeframe.operators.components import label_ends, label_vertices
 from edgeframe.operators.edges import as_edges
 from edgeframe.operators.pieces import bin_count
 from edgeframe.plans.checkpoints import Checkpoint, checkpoint, materialize
-from edgeframe.plans.settings import BLOCK_ROWS, PIECE_ROWS, limit, tasks_for
-from edgeframe.plans.skew import HotKeys, find_hot_keys, lookup
+from edgeframe.plans.settings import BLOCK_ROWS, PIECE_ROWS, limit, max_tasks, tasks_for
+from edgeframe.plans.skew import HotKeys, find_hot_keys, fits_broadcast, lookup
 
 # Regions stop looking for partners at this share of the limit, since mergers overshoot.
 _LIGHT_SHARE = 1 / 8
@@ -30,19 +30,42 @@ _LIGHT_SHARE = 1 / 8
 _STALLED_SHARE = 0.9
 
 
-def with_region_bins(arcs: Checkpoint, hubs: HotKeys) -> DataFrame:
-    """Add a ``bin`` to stored ``(src, dst)`` arcs; the arcs that leave one region share theirs.
+class Regions:
+    """Stored ``(src, dst)`` arcs in bins, the arcs that leave one region sharing theirs.
 
-    A hub belongs to no region. Its arcs go with the vertices that they lead to.
+    A hub belongs to no region: its arcs go with the vertices that they lead to. ``doors`` has a
+    ``(node, bin)`` row for every bin in which arcs leave a vertex.
     """
-    src, dst = F.col("src"), F.col("dst")
-    owner = F.when(hubs.contains("src"), dst).otherwise(src)
-    partner = F.when(hubs.contains("dst"), owner).otherwise(dst)
-    links = arcs.frame.select(owner.alias("src"), partner.alias("dst"), F.lit(1).alias("weight"))
-    regions = _regions(links, arcs.rows).toDF("owner", "region")
-    placed = lookup(arcs.frame.withColumn("owner", owner), regions, "owner", "left", hubs)
-    draw = F.xxhash64(F.coalesce("region", "owner"))
-    return placed.select("src", "dst", F.pmod(draw, F.lit(bin_count(arcs))).alias("bin"))
+
+    def __init__(self, arcs: Checkpoint, hubs: HotKeys):
+        src, dst = F.col("src"), F.col("dst")
+        owner = F.when(hubs.contains("src"), dst).otherwise(src)
+        partner = F.when(hubs.contains("dst"), owner).otherwise(dst)
+        links = arcs.frame.select(owner, partner, F.lit(1)).toDF("src", "dst", "weight")
+        regions = _regions(links, arcs.rows).toDF("owner", "region")
+        placed = lookup(arcs.frame.withColumn("owner", owner), regions, "owner", "left", hubs)
+        self._n_bins = bin_count(arcs)
+        bin_no = F.pmod(F.xxhash64(F.coalesce("region", "owner")), F.lit(self._n_bins))
+        self._arcs = materialize(placed.select("src", "dst", bin_no.alias("bin")))
+        self.doors = materialize(self._arcs.select(src.alias("node"), "bin").distinct())
+
+    def run(
+        self,
+        solve: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: str,
+        starts: DataFrame,
+        due: DataFrame,
+    ) -> DataFrame:
+        """``solve(arcs, starts)`` for each bin in ``due``. Both frames are rows of ``doors``."""
+        n_tasks = min(self._n_bins, max_tasks(starts.sparkSession))
+        bins = due.select("bin").distinct()
+        if fits_broadcast(bins, self._n_bins):
+            bins = F.broadcast(bins)
+        of_arcs, of_starts = (
+            rows.join(bins, "bin", "left_semi").repartition(n_tasks, "bin").groupBy("bin")
+            for rows in (self._arcs, starts)
+        )
+        return of_arcs.cogroup(of_starts).applyInArrow(solve, schema)
 
 
 def _regions(links: DataFrame, n_links: int, n_light_before: float = np.inf) -> DataFrame:

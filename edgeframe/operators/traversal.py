@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 from edgeframe.functions.blocks import ArcsBySource, distinct, encode
 from edgeframe.functions.ends import both_directions, is_proper
 from edgeframe.operators.components import component_sizes
-from edgeframe.operators.pieces import bin_count
-from edgeframe.operators.regions import with_region_bins
-from edgeframe.plans.checkpoints import Checkpoint, checkpoint, materialize, read_together
-from edgeframe.plans.settings import max_tasks
-from edgeframe.plans.skew import HotKeys, RepeatedLookup, find_hubs, fits_broadcast, lookup
+from edgeframe.operators.regions import Regions
+from edgeframe.plans.checkpoints import Checkpoint, checkpoint, read_together
+from edgeframe.plans.skew import HotKeys, RepeatedLookup, find_hubs, lookup
 
 # The joins end when the frontier is down to this share of its peak, or after this many hops.
 _EBB_SHARE = 0.25
@@ -114,24 +112,14 @@ def _as_starts(frontier: DataFrame) -> DataFrame:
 
 def _search_regions(arcs: Checkpoint, frontier: DataFrame, hubs: HotKeys) -> Checkpoint:
     """All that lies beyond the frontier. No arc may lead to a vertex that is already visited."""
-    spark, id_type = frontier.sparkSession, frontier.schema["node"].dataType.simpleString()
+    id_type = frontier.schema["node"].dataType.simpleString()
     schema = f"node {id_type}, hops long, origin {id_type}, parent {id_type}, found_in long"
-    n_tasks = min(bin_count(arcs), max_tasks(spark))
-    binned = materialize(with_region_bins(arcs, hubs))
-    doors = materialize(binned.select(F.col("src").alias("node"), "bin").distinct())
-
-    entered, found = [checkpoint(lookup(doors, frontier.drop("parent"), "node", hot=hubs))], []
+    regions, found = Regions(arcs, hubs), []
+    entered = [checkpoint(lookup(regions.doors, frontier.drop("parent"), "node", hot=hubs))]
     while not found or entered[-1].rows:
         starts = entered[-1].frame
-        open_bins = starts.select("bin").distinct()
-        if fits_broadcast(open_bins, bin_count(arcs)):
-            open_bins = F.broadcast(open_bins)
-        in_bins, at_starts = (
-            rows.repartition(n_tasks, "bin").groupBy("bin")
-            for rows in (binned.join(open_bins, "bin", "left_semi"), starts)
-        )
-        found.append(checkpoint(in_bins.cogroup(at_starts).applyInArrow(_search_bin, schema)))
-        entered.append(checkpoint(_better_entries(found[-1].frame, doors, entered, hubs)))
+        found.append(checkpoint(regions.run(_search_bin, schema, starts, due=starts)))
+        entered.append(checkpoint(_better_entries(found[-1].frame, regions.doors, entered, hubs)))
 
     nearest = [F.min("hops").alias("hops"), _of_nearest("origin"), _of_nearest("parent")]
     return checkpoint(read_together(found).groupBy("node").agg(*nearest))

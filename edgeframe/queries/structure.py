@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeframe.operators import bow_tie, cores, cuts, lightest, strong, traversal
+from edgeframe.operators import bow_tie, cores, cuts, layers, lightest, strong, traversal
 from edgeframe.operators.communities import communities
 from edgeframe.operators.components import label_vertices
 from edgeframe.operators.labeling import giant_component_edges
@@ -57,6 +57,11 @@ def bow_tie_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return bow_tie.bow_tie_regions(load_table(spark, data_dir, "web_links"))
 
 
+def dependency_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order each tenant's directed graph for processing, treating every cycle as one step."""
+    return layers.dependency_layers(load_table(spark, data_dir, "tenant_edges"), by=["tenant_id"])
+
+
 def minimum_spanning_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the road map to the shortest segments that keep every network connected."""
     segments = load_table(spark, data_dir, "road_segments")

@@ -9,6 +9,7 @@ from edgeframe.operators.communities import communities
 from edgeframe.operators.cores import k_core_components
 from edgeframe.operators.cuts import bridge_edges, cut_vertices
 from edgeframe.operators.derived import bipartite_components
+from edgeframe.operators.layers import dependency_layers, longest_paths
 from edgeframe.operators.lightest import minimum_spanning_forest
 from edgeframe.operators.strong import strong_components
 from edgeframe.operators.traversal import diameter_bounds, hops_from, spanning_forest
@@ -107,6 +108,31 @@ def test_bow_tie_regions(spark):
     assert bag(bow_tie_regions(edge_frame(spark, pairs))) == bag(expected)
 
 
+def layers_of(arcs) -> Counter:
+    layers = Counter()
+    while behind := [(src, dst) for src, dst in arcs if layers[dst] <= layers[src]]:
+        layers |= Counter({dst: layers[src] + 1 for src, dst in behind})
+    return layers
+
+
+def test_dependency_layers_of_separate_graphs(spark):
+    graphs, expected = {1: KNOTTED, 2: random_edges(50, 70, 2), 3: [(1, 1)]}, []
+    for owner, pairs in graphs.items():
+        group = brute_force.strong_labels(pairs)
+        layers = layers_of(brute_force.proper((group.get(a), group.get(b)) for a, b in pairs))
+        expected += [(owner, node, name, layers[name]) for node, name in group.items()]
+    rows = [(owner, *pair) for owner, pairs in graphs.items() for pair in pairs]
+    edges = literal_table(spark, rows, "owner long, src long, dst long")
+    assert bag(dependency_layers(edges, by=["owner"])) == bag(expected)
+
+
+def test_longest_paths_across_regions(spark):
+    arcs = path(range(300)) + [(node, node + 3) for node in range(0, 300, 2)]
+    with session_settings(spark, {PIECE_ROWS: 300}):
+        lengths = longest_paths(edge_frame(spark, arcs))
+    assert bag(lengths) == bag([(0, 0), *layers_of(arcs).items()])
+
+
 def test_minimum_spanning_forest(spark, any_limits):
     draw = random.Random(1)
     pairs = dirty_graph() + random_edges(100, 200, 7)
