@@ -48,6 +48,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._tables: list[KeyedTable] = []
 
     @abstractmethod
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -66,9 +67,14 @@ class StreamJob(ABC):
         """Process all that has arrived, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders of superseded state, which the job's owner may remove."""
+        return [folder for table in self._tables for folder in table.obsolete_folders()]
+
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_checkpoints():
             self.apply_batch(batch, batch_id)
 
     def _table(self, name: str, schema: str, key: Sequence[str], **options) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, **options)
+        self._tables.append(KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, **options))
+        return self._tables[-1]

@@ -17,6 +17,7 @@ class RunningComponents(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._forest = StoredForest(spark, f"{folder}/forest")
+        self._tables.append(self._forest.table)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._forest.add_edges(added_links(batch), batch_id)
@@ -35,6 +36,7 @@ class DailyComponents(StreamJob):
         super().__init__(spark, folder)
         self._seen = self._table("seen", "event_id long", ["event_id"])
         self._forest = StoredForest(spark, f"{folder}/forest", by=["day"])
+        self._tables.append(self._forest.table)
         self._days = self._table(
             "days",
             "event_date date, component long, n_nodes long, n_events long",

@@ -26,11 +26,11 @@ class StoredForest:
     def __init__(self, spark: SparkSession, folder: str, by: Sequence[str] = ()):
         self._by, self._key = list(by), [*by, "node"]
         schema = ", ".join(f"{name} long" for name in [*self._key, "parent", *_TOTALS])
-        self._table = KeyedTable(spark, folder, schema, self._key)
+        self.table = KeyedTable(spark, folder, schema, self._key)
 
     def labels(self) -> DataFrame:
         """``(node, component)`` for every vertex, the component being its smallest vertex."""
-        trees = as_edges(self._table.read(), "node", "parent", *self._by)
+        trees = as_edges(self.table.read(), "node", "parent", *self._by)
         return label_vertices(trees, by=self._by)
 
     def add_edges(self, edges: DataFrame, version: int) -> DataFrame:
@@ -60,7 +60,7 @@ class StoredForest:
         after, is_top = lookup(before, trees, group, hot=giants), node == F.col("top")
         totals = {name: F.when(is_top, F.col(name)) for name in _TOTALS}
         changed = after.where(is_top | ~F.col("parent").eqNullSafe(F.col("top")))
-        self._table.merge(changed.withColumns({"parent": F.col("top"), **totals}), version)
+        self.table.merge(changed.withColumns({"parent": F.col("top"), **totals}), version)
 
         grown = trees.select(*by, *_TOTALS, F.lit(False).alias(DELETED))
         gone = after.where("was <> smallest").select(*by, "was", "n_nodes", "n_edges", F.lit(True))
@@ -70,7 +70,7 @@ class StoredForest:
         """The stored rows of the vertices and of all above them, as they were before a version."""
         climbed, is_below = [], F.col("parent") != F.col("node")
         while True:
-            rows = self._table.rows_for(vertices, version)
+            rows = self.table.rows_for(vertices, version)
             climbed.append(checkpoint(rows, below=F.count_if(is_below)))
             known = read_together(climbed)
             if not climbed[-1].metrics["below"]:
