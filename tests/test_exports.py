@@ -23,7 +23,7 @@ def test_shards_are_balanced_whole_and_never_crossed(spark, any_limits, tmp_path
     shard_of = {row.component: row.shard for row in assignment}
     written = read_published(spark, str(tmp_path)).select("src", "dst", "shard")
     assert bag(written) == bag((src, dst, shard_of[labels[dst]]) for src, dst in edges)
-    assert {path.name for path in tmp_path.glob("*/shard=*")} == {f"shard={n}" for n in loads}
+    assert {path.name for path in tmp_path.glob("shard=*")} == {f"shard={n}" for n in loads}
 
 
 def test_a_tie_for_the_giant_goes_to_the_smallest_id(spark, tmp_path):
