@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from edgeframe.functions.ends import is_proper
 from edgeframe.functions.times import utc_day_number
-from edgeframe.operators.components import label_ends, label_vertices, sizes_of
+from edgeframe.operators.components import label_ends, label_vertices, sizes_of, without_roots
 from edgeframe.operators.edges import as_edges, complete_edges
 from edgeframe.plans.checkpoints import checkpoint
 from edgeframe.sources.tables import literal_table
@@ -92,5 +92,9 @@ def _growth(edges: DataFrame, cutoffs: Sequence[int], labels: DataFrame | None)
 
 
 def _label_at_cutoffs(edges: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
-    copies = edges.where(is_proper()).withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
-    return label_vertices(copies.where(F.col("since") <= F.col("cutoff")), by=["cutoff"])
+    """Edges that arrive by the same cutoff are first contracted to one per vertex, then copied."""
+    later = F.filter(F.lit(list(cutoffs)), lambda cutoff: cutoff >= F.col("since"))
+    banded = edges.where(is_proper()).withColumn("since", F.array_min(later))
+    stars = without_roots(label_vertices(banded, by=["since"]))
+    copies = as_edges(stars, "node", "component", "since").withColumn("cutoff", F.explode(later))
+    return label_vertices(copies, by=["cutoff"])
