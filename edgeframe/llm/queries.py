@@ -44,7 +44,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of being good, from its text and its site, and the verdict."""
+    """Each document's probability of being good, from its text and site, and whether it stays."""
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
     scores = score_quality(docs, load_table(spark, data_dir, "labels"), *document_site())
     return scores.select("doc_id", "keep", "score", "text_score", "site_prior", "host_prior")
