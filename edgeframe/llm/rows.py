@@ -22,7 +22,9 @@ def row_key(docs: DataFrame) -> Column:
         for name, kind in docs.dtypes
         if not _UNHASHABLE_TYPE.search(kind)
     ]
-    return F.struct("doc_id", F.xxhash64(*content).alias("digest")).alias("key")
+    # With the very type of a stored key, a join needs no cast, and so no second shuffle.
+    key_type = f"struct<doc_id: {docs.schema['doc_id'].dataType.simpleString()}, digest: long>"
+    return F.struct("doc_id", F.xxhash64(*content)).cast(key_type).alias("key")
 
 
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
