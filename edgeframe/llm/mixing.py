@@ -89,7 +89,9 @@ def mix_sources(
     block_begin = F.col("block") * block_words
     begin = F.greatest("begin", block_begin)
     end = F.least(F.col("begin") + F.col("size"), block_begin + block_words, "quota")
-    spans = parts.join(_slots(targets, block_words), ["origin", "block"]).where(begin < end).select(
+    # Spark takes the slots to be as few as the sources they come from, and would broadcast them.
+    slots = _slots(targets, block_words).hint("merge")
+    spans = parts.join(slots, ["origin", "block"]).where(begin < end).select(
         "slot",
         (begin - block_begin).alias("offset"),
         "origin.source",
