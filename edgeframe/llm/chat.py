@@ -71,7 +71,7 @@ def expand_replies(
     keep_unanswered: bool = False,
     examples_per_task: int = 256,
 ) -> DataFrame:
-    """``(conv_id, n_turns, is_last, text, loss_start, loss_end)`` for each reply.
+    """``(conv_id, n_turns, is_last, text, loss_start, loss_end, is_spread)`` for each reply.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. An example holds the first
     ``n_turns`` turns; ``is_last`` says that these are all. The loss covers the reply's escaped text
@@ -81,7 +81,8 @@ def expand_replies(
     A null role or text is empty. Turns are ordered by ``turn``, null last, ties by role and text. A
     repeated row is a repeated turn. Rows without ``conv_id`` belong to no conversation and are left
     out, and further columns are ignored. A conversation's last example holds all of it in one row,
-    so nothing larger than that is gathered; the examples of a long one are shared among tasks.
+    so nothing larger than that is gathered. The examples of a long one are shared among tasks and
+    marked ``is_spread``; all others stay partitioned by conversation.
     """
     content = [or_empty(name).alias(name) for name in ("role", "text")]
     in_order = F.struct(F.col("turn").isNull(), "turn", *content)
@@ -115,6 +116,7 @@ def expand_replies(
         "text",
         (loss_end - F.zeroifnull("reply_chars")).alias("loss_start"),
         loss_end.alias("loss_end"),
+        "is_spread",
     )
 
 
@@ -131,7 +133,12 @@ def conversation_digests(examples: DataFrame, template: Template = Template()) -
     example that holds all turns. ``loss_chars`` and ``loss_sha256`` cover the trained texts in
     order. ``formatted_chars`` and ``n_examples`` measure all examples together.
     """
+    # Taken on their own, the examples that are not spread need no further shuffle.
+    together, spread = (examples.where(F.col("is_spread") == flag) for flag in (False, True))
+    return _digests(together, template).union(_digests(spread, template))
 
+
+def _digests(examples: DataFrame, template: Template) -> DataFrame:
     def spelled(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
@@ -169,4 +176,5 @@ def _spread(planned: DataFrame, size: int) -> DataFrame:
         .withColumn("endings", F.slice("endings", "first", size))
         .repartition(max_tasks(planned.sparkSession), "conv_id", "first")
     )
-    return planned.where(~is_long).unionByName(portions.drop("first"))
+    together = planned.where(~is_long).withColumn("is_spread", F.lit(False))
+    return together.unionByName(portions.drop("first").withColumn("is_spread", F.lit(True)))
