@@ -21,18 +21,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeframe.functions.blocks import in_blocks, smallest_connected
+from edgeframe.functions.blocks import distinct, in_blocks, smallest_connected
 from edgeframe.llm.binary_codes import Quantizer
 from edgeframe.llm.buckets import compare_in_buckets
 from edgeframe.llm.texts import cut_bytes, value_bytes
-from edgeframe.llm.vectors import as_lists, normalized, row_products, unit_rows, usable_vectors
+from edgeframe.llm.vectors import as_lists, normalized, row_products, scaled_rows, usable_vectors
 from edgeframe.operators.components import label_vertices
+from edgeframe.operators.edges import vertices
 from edgeframe.plans.checkpoints import checkpoint, keeps_only_result, materialize
 from edgeframe.plans.skew import HotKeys, find_hubs, lookup, lookup_ends
 
+# Vectors and centres keep the precision of the input.
 _BUNCH = (
-    "node long, members array<long>, units array<double>, centre array<double>, radius double, "
-    "code binary, buckets array<long>"
+    "node long, members array<long>, vectors array<{0}>, centre array<{0}>, norm double, "
+    "radius double, code binary, buckets array<long>"
 )
 _LINKS = "vec_id long, n_links long, anchor long"
 _ENDS = ("src", "dst")
@@ -124,23 +126,24 @@ class _Search:
 
 
 def _bunches(vectors: DataFrame, search: _Search) -> DataFrame:
-    dims = search.quantizer.dims
+    dims, is_single = search.quantizer.dims, dict(vectors.dtypes)["embedding"] == "array<float>"
+    precision, spark_type = (np.float32, "float") if is_single else (np.float64, "double")
 
     def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = search.cells(unit_rows(batch["embedding"], dims))
+            cells = search.cells(scaled_rows(batch["embedding"], dims))
             yield batch.append_column("cell", pa.array(cells))
 
     def tie(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches, search.bunch_rows):
-            units = unit_rows(block["embedding"], dims)
-            leader = _leaders(block["cell"].to_numpy(), units, search.angle)
-            yield _describe(block["vec_id"].to_numpy(), units, leader, search)
+            rows = scaled_rows(block["embedding"], dims)
+            leader = _leaders(block["cell"].to_numpy(), normalized(rows), search.angle)
+            yield _describe(block["vec_id"].to_numpy(), rows.astype(precision), leader, search)
 
     # Ranges, unlike hashes, spread a crowded cell over as many tasks as it needs.
     located = vectors.mapInArrow(locate, vectors.withColumn("cell", F.col("vec_id")).schema)
     by_cell = located.repartitionByRange("cell", "vec_id").sortWithinPartitions("cell", "vec_id")
-    return by_cell.mapInArrow(tie, _BUNCH)
+    return by_cell.mapInArrow(tie, _BUNCH.format(spark_type))
 
 
 def _leaders(cells: np.ndarray, units: np.ndarray, angle: float) -> np.ndarray:
@@ -163,26 +166,29 @@ def _leaders(cells: np.ndarray, units: np.ndarray, angle: float) -> np.ndarray:
 
 
 def _describe(
-    ids: np.ndarray, units: np.ndarray, leader: np.ndarray, search: _Search
+    ids: np.ndarray, rows: np.ndarray, leader: np.ndarray, search: _Search
 ) -> pa.RecordBatch:
-    """A row per bunch. A single vector is its own centre, and has no radius and no ``units``."""
+    """A row per bunch. A single vector is its own centre, and has no radius and no ``vectors``."""
     order = np.argsort(leader, kind="stable")
-    ids, units = ids[order], units[order]
+    ids, rows = ids[order], rows[order]
     _, firsts, bunch, sizes = np.unique_all(leader[order])
-    bounds, is_crowd = np.append(firsts, len(ids)), sizes > 1
-    centres = np.where(is_crowd[:, None], normalized(np.add.reduceat(units, firsts)), units[firsts])
-    angles = np.arccos(np.minimum(row_products(units, centres[bunch]), 1)) + _ANGLE_SLACK
-    codes = search.quantizer.encode(centres)
-    buckets = search.buckets(units)
+    bounds, is_crowd, units = np.append(firsts, len(ids)), sizes > 1, normalized(rows.astype(float))
+    centres = rows[firsts]
+    centres[is_crowd] = np.add.reduceat(units, firsts)[is_crowd]
+    norms = np.linalg.norm(centres.astype(float), axis=1)
+    directions = centres / norms[:, None]
+    angles = np.arccos(np.minimum(row_products(units, directions[bunch]), 1)) + _ANGLE_SLACK
+    codes, buckets = search.quantizer.encode(directions), search.buckets(units)
     base = buckets.max() + 1
-    owner, buckets = np.divmod(np.unique(bunch[:, None] * base + buckets), base)
-    unit_bounds = np.append(0, np.cumsum(sizes * is_crowd)) * units.shape[1]
+    owner, buckets = np.divmod(distinct((bunch[:, None] * base + buckets).ravel()), base)
+    crowd_bounds = np.append(0, np.cumsum(sizes * is_crowd)) * rows.shape[1]
     return pa.record_batch(
         {
             "node": ids[firsts],
             "members": pa.ListArray.from_arrays(bounds, ids),
-            "units": pa.ListArray.from_arrays(unit_bounds, units[is_crowd[bunch]].ravel()),
+            "vectors": pa.ListArray.from_arrays(crowd_bounds, rows[is_crowd[bunch]].ravel()),
             "centre": as_lists(centres),
+            "norm": norms,
             "radius": np.maximum.reduceat(angles, firsts) * is_crowd,
             "code": cut_bytes(codes, np.arange(len(bounds)) * codes.itemsize, pa.binary()),
             "buckets": pa.ListArray.from_arrays(np.append(0, np.bincount(owner).cumsum()), buckets),
@@ -219,8 +225,12 @@ def _verified_links(candidates: DataFrame, bunches: DataFrame, search: _Search)
     """``(vec_id, n_links, anchor)``: some of a vector's links, and an id it is connected to."""
     stored = checkpoint(candidates)
     hubs = find_hubs(stored.frame, stored.rows)
-    outlines = bunches.select("node", "centre", "radius", F.size("members").alias("size"))
-    products = F.zip_with("src_centre", "dst_centre", lambda left, right: left * right)
+    # Most vectors are in no pair, and are shuffled this once instead of for every join below.
+    involved = bunches.drop("code", "buckets").join(vertices(stored.frame), "node", "left_semi")
+    bunches = materialize(involved)
+    outlines = bunches.select("node", "centre", "norm", "radius", F.size("members").alias("size"))
+    terms = F.zip_with("src_centre", "dst_centre", lambda left, right: left.cast("double") * right)
+    product = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
     cosine, spread = F.col("cosine"), F.col("spread")
     pairs = materialize(
         lookup_ends(stored.frame, outlines, hubs=hubs).select(
@@ -228,7 +238,7 @@ def _verified_links(candidates: DataFrame, bunches: DataFrame, search: _Search)
             "dst",
             "src_size",
             "dst_size",
-            F.aggregate(products, F.lit(0.0), lambda total, term: total + term).alias("cosine"),
+            (product / (F.col("src_norm") * F.col("dst_norm"))).alias("cosine"),
             (F.col("src_radius") + F.col("dst_radius")).alias("spread"),
         )
     )
@@ -269,8 +279,8 @@ def _links_of_some(
     oriented = pairs.select(larger["id"], smaller["id"], smaller["size"]).toDF(*_ENDS, "size")
     n_loads = F.ceil(F.sum("size") / search.bunch_rows).alias("n_loads")
     load = F.when(F.col("src") != F.col("dst"), F.pmod(F.xxhash64("dst"), "n_loads"))
-    units = F.when(F.size("units") > 0, F.col("units")).otherwise(F.col("centre"))
-    contents = bunches.select("node", F.struct("members", units.alias("units")))
+    vectors = F.when(F.size("vectors") > 0, F.col("vectors")).otherwise(F.col("centre"))
+    contents = bunches.select("node", F.struct("members", vectors.alias("vectors")))
 
     counted = lookup(oriented, oriented.groupBy("src").agg(n_loads), "src", hot=hubs)
     loads = (
@@ -279,7 +289,7 @@ def _links_of_some(
         .agg(F.collect_list("partner").alias("partners"))
     )
     tiles = lookup(loads, contents.toDF("src", "own"), "src", hot=hubs).select(
-        "own.*", *[F.flatten(f"partners.{x}").alias(f"other_{x}") for x in ("members", "units")]
+        "own.*", *[F.flatten(f"partners.{x}").alias(f"other_{x}") for x in ("members", "vectors")]
     )
     return tiles.mapInArrow(partial(_compare_members, threshold=search.threshold), _LINKS)
 
@@ -289,12 +299,13 @@ def _compare_members(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for tile in zip(*batch.columns):
-            left, left_units, right, right_units = (column.values.to_numpy() for column in tile)
-            cosines = left_units.reshape(len(left), -1) @ right_units.reshape(len(right), -1).T
-            is_link = cosines >= threshold
+            left, own, right, other = (column.values.to_numpy() for column in tile)
+            ids = np.append(left, right)
+            units = normalized(np.append(own, other).reshape(len(ids), -1).astype(float))
+            is_link = units[: len(left)] @ units[len(left) :].T >= threshold
             i, j = np.nonzero(np.triu(is_link, 1) if left[0] == right[0] else is_link)
             if len(i):
-                ids, j = np.append(left, right), j + len(left)
+                j += len(left)
                 n_links = np.bincount(np.append(i, j), minlength=len(ids))
                 anchors = ids[smallest_connected(i, j, len(ids))]
                 links = pa.record_batch({"vec_id": ids, "n_links": n_links, "anchor": anchors})

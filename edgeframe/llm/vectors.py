@@ -22,13 +22,20 @@ def usable_vectors(embeddings: DataFrame) -> Checkpoint:
     return checkpoint(one_per_id.agg(F.min("embedding").alias("embedding")), dims=dims)
 
 
-def unit_rows(vectors: pa.Array | pa.ChunkedArray, dims: int) -> np.ndarray:
-    """Usable vectors as rows of length one in double precision, short ones padded with zeros."""
+def scaled_rows(vectors: pa.Array | pa.ChunkedArray, dims: int) -> np.ndarray:
+    """Usable vectors as rows in double precision, short ones padded with zeros.
+
+    Each is scaled by a power of two, which is exact and keeps its squares within range.
+    """
     lists = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
     rows = np.zeros((len(lists), dims))
     rows[np.arange(dims) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
-    # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
-    return normalized(np.ldexp(rows, -np.frexp(np.abs(rows).max(1, keepdims=True))[1]))
+    return np.ldexp(rows, -np.frexp(np.abs(rows).max(1, keepdims=True))[1])
+
+
+def unit_rows(vectors: pa.Array | pa.ChunkedArray, dims: int) -> np.ndarray:
+    """:func:`scaled_rows` of length one."""
+    return normalized(scaled_rows(vectors, dims))
 
 
 def normalized(rows: np.ndarray) -> np.ndarray:

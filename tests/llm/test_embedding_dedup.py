@@ -74,8 +74,9 @@ def test_a_crowd_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch, c
         return verify(candidates, *others)
 
     monkeypatch.setattr(embedding_dedup, "_verified_links", counting)
-    found = embedding_duplicates(vector_table(spark, enumerate(vectors)))
-    assert bag(found) == bag(brute_force(vectors, 0.9))
+    table = vector_table(spark, enumerate(vectors))
+    found = embedding_duplicates(table.withColumn("embedding", table[1].cast("array<float>")))
+    assert bag(found) == bag(brute_force(vectors.astype(np.float32).astype(float), 0.9))
     assert n_candidates[0] < 10 * 1500
 
 
