@@ -40,7 +40,7 @@ _IDS_AT_ONCE = 1 << 21
 def write_token_store(
     docs: DataFrame, folder: str, tokenizer: str, end_id: int, shard_tokens: int = 1 << 26
 ) -> None:
-    """Encode every whole ``text`` with the tokenizer file, and store it under its ``doc_id``.
+    """Store every whole ``text`` under its ``doc_id``, encoded as by :func:`~.tokens.tokenize`.
 
     ``folder`` must not exist yet. Every document ends with ``end_id``, which is all that a null or
     empty text has. Rows that share an id are all stored, in an order fixed by their texts, and rows
@@ -50,8 +50,9 @@ def write_token_store(
     width = 2 if max(vocabulary_size(tokenizer), end_id + 1) <= 1 << 16 else 4
     shards = new_folder(spark, f"{new_folder(spark, folder)}/shards")
     order = [F.asc_nulls_last("doc_id"), F.col("tie_break")]
+    text = F.make_valid_utf8("text").alias("text")
     ordered = (
-        docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie_break"))
+        docs.select(F.col("doc_id").cast("long"), text, F.xxhash64("text").alias("tie_break"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
     )

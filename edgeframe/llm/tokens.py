@@ -43,11 +43,13 @@ def vocabulary_size(path: str) -> int:
 def tokenize(docs: DataFrame, path: str, end_id: int) -> DataFrame:
     """``(doc_id, ids)`` for every row, in order: its text's ids and ``end_id``, as ``ID_TYPE``.
 
-    A null text is empty. No special tokens are added, and their strings in a text are ordinary
-    text. The file at ``path`` is read here and sent to the executors, which need no copy of it.
+    A null text is empty, and bytes that are not UTF-8 count as U+FFFD. No special tokens are added,
+    and their strings in a text are ordinary text. The file at ``path`` is read here and sent to the
+    executors, which need no copy of it.
     """
     encode = shared_encoder(docs.sparkSession, path, end_id)
-    return map_texts(docs.select("doc_id", "text"), encode, "ids binary")
+    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    return map_texts(texts, encode, "ids binary")
 
 
 def shared_encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[pa.Array], pa.Array]:

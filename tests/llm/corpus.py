@@ -22,8 +22,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "Two  Words",
-    "no\xa0break spaces 　here \x85now \x1c",
-    "ÉCOLE École İ ΣΟΦΟΣ é ́x 中文 \U0001f600 ﻿ \x00 end",
+    "no\xa0break\u2003spaces \u3000here \x85now \x1c",
+    "ÉCOLE École İ ΣΟΦΟΣ e\u0301 \u0301x 中文 \U0001f600 \ufeff \x00 end",
     "it's we'll 'quoted' <|endoftext|> a</w> b\n\n\nc \n d   e\r\nF.",
 ]
 

@@ -39,7 +39,8 @@ def drawn(rng: random.Random, alphabet: str, length: int) -> str:
 
 def leaky_rows() -> list[tuple]:
     rng = random.Random(0)
-    fixed = "Token|PASSWD|api_key|apikey|ſecret|AKIA|=| = |: |'|\"| |\n|\U0001f600|﻿".split("|")
+    fixed = "Token|PASSWD|api_key|apikey|ſecret|AKIA|=| = |: ".split("|")
+    fixed += "'\" \n\U0001f600\ufeff"
 
     def part() -> str:
         alphabet = rng.choice(["0123456789abcdef", *(c.alphabet for c in CHARACTER_CLASSES)])

@@ -7,10 +7,11 @@ import pytest
 from tokenizers import Tokenizer, pre_tokenizers
 
 from edgeframe.llm import tokens
-from edgeframe.llm.tokens import WordEncoder, tokenizer_file
+from edgeframe.llm.tokens import WordEncoder, tokenize, tokenizer_file
 from tests.llm.corpus import BYTE_BPE, ODD_TEXTS, WORD_BPE, library_ids, prose, unpacked
 
-PARTS = [*"ab sS'.,-_1\n\t\r\x0b\x1f\x7f\x85\xa0é×ΣİŊ̸́ 　中\U0001f600<", "'re", "  "]
+PARTS = [*"ab sS'.,-_1\n\t\r\x0b\x1f\x7f", "'re", "  "]
+PARTS += "\x85\xa0é×ΣİŊ\u0301\u0338\u2003\u3000中\U0001f600<"
 
 
 @cache
@@ -41,3 +42,10 @@ def test_a_tokenizer_that_minds_the_cuts_gets_whole_texts():
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
     text = prose(random.Random(1), 200)
     assert encoded(WordEncoder(tokenizer.to_str()), [text]) == [[*tokenizer.encode(text).ids, 7]]
+
+
+def test_bytes_that_are_not_utf8_do_not_fail_the_job(spark):
+    # A deliberately corrupted text, made up for the test.
+    docs = spark.sql("SELECT 1 AS doc_id, CAST(X'6120FF62' AS string) AS text")
+    (row,) = tokenize(docs, tokenizer_file(BYTE_BPE), 7).collect()
+    assert [unpacked(row.ids)] == library_ids(BYTE_BPE, ["a \ufffdb"], 7)
