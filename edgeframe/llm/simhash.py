@@ -53,7 +53,9 @@ def simhash_groups(
     rank = F.struct(F.col("key.doc_id").isNull().alias("is_unnamed"), "key")
     distinct = materialize(prints.frame.groupBy("print").agg(F.min(rank).alias("first")))
 
-    labels = label_vertices(_spanning_links(distinct, ring, bucket_rows)).toDF("print", "group")
+    # Stored, so that searching and labelling do not need two Python workers per task at once.
+    links = materialize(_spanning_links(distinct, ring, bucket_rows))
+    labels = label_vertices(links).toDF("print", "group")
     linked = checkpoint(distinct.join(labels, "print"))
     firsts = linked.frame.groupBy("group").agg(F.min("first").alias("group_first"))
     hot_groups = find_hot_keys(linked.frame, "group", n_rows=linked.rows)

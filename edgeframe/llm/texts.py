@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_BLOCK_BYTES = 4 * 1024 * 1024
+_BLOCK_BYTES = 2 * 1024 * 1024
 
 
 def or_empty(column: str | Column) -> Column:
@@ -36,6 +36,8 @@ def map_text_batches(
         texts, others = batch["text"].fill_null(""), batch.drop_columns("text")
         for first, last in size_bounded_ranges(value_bytes(texts)[1], _BLOCK_BYTES):
             yield others[first:last].append_column(name, compute(texts[first:last]))
+    # The worker outlives the task, and would idle on the memory of its largest batch.
+    pa.default_memory_pool().release_unused()
 
 
 def value_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
