@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from itertools import groupby
+from typing import Protocol
 
 import pyarrow as pa
 from pyarrow import fs
@@ -29,10 +30,18 @@ def open_file(address: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
+class RandomAccess(Protocol):
+    """Bytes that can be read at any offset, as those of an open file."""
+
+    def size(self) -> int: ...
+
+    def read_at(self, n_bytes: int, offset: int, /) -> bytes: ...
+
+
 class ReadAhead:
     """An open file that is sliced like bytes, with few large reads for many small slices."""
 
-    def __init__(self, file: pa.NativeFile):
+    def __init__(self, file: RandomAccess):
         self._file, self._size = file, file.size()
         self._start, self._held = 0, b""
 

@@ -37,6 +37,8 @@ _STRETCH = pa.schema(
         "fields": pa.map_(pa.string(), pa.string()),
         "http_head": pa.binary(),
         "payload": pa.binary(),
+        "inflated_offset": pa.int64(),
+        "inflated_length": pa.int64(),
     }
 )
 _BATCH_BYTES = 8 * 1024 * 1024
@@ -89,8 +91,12 @@ def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 1 << 2
     quarantined as one row whose ``damage`` names the first failure; in records it is null. So every
     byte of a file is accounted for, and damage never fails the job.
 
-    A task streams one file at a time. A record, or a gzip member when inflated, of more than
-    ``max_record_bytes`` is quarantined too.
+    A gzip member may hold many records, up to a whole archive. They share its ``offset`` and
+    ``length``, as do gaps between them, and ``inflated_offset`` and ``inflated_length`` place each
+    within it. If such a member is cut short or corrupt, its records up to the first failure are
+    recovered if they state a digest; as in a plain file, nothing then protects their headers.
+
+    A task streams one file at a time. A record of over ``max_record_bytes`` is quarantined too.
     """
     files = spark.read.format("binaryFile").load(path).select("path")
     read = partial(_read_files, max_record_bytes=max_record_bytes)
@@ -125,6 +131,20 @@ def archived_pages(stretches: DataFrame) -> DataFrame:
     )
 
 
+def restore_payloads(pages: DataFrame) -> DataFrame:
+    """Give the revisits among :func:`archived_pages` the payload of the response that they repeat.
+
+    They are matched by digest, so any surviving copy serves, in whichever file. A revisit without
+    one keeps its null payload. ``pages`` is read more than once, so pass a stored table.
+    """
+    is_revisit = F.col("record_type") == "revisit"
+    revisits, responses = pages.where(is_revisit).drop("payload"), pages.where(~is_revisit)
+    wanted = revisits.select("stated_digest").distinct()
+    copies = lookup(responses, wanted, "stated_digest", "left_semi")
+    payloads = copies.groupBy("stated_digest").agg(F.min("payload").alias("payload"))
+    return responses.unionByName(lookup(revisits, payloads, "stated_digest", "left"))
+
+
 def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     """``(page, payload, digest, original)``, the original being null unless the payload recurs."""
     payload = or_empty("html").cast("binary")

@@ -4,11 +4,14 @@ import base64
 import gzip
 import hashlib
 import re
-import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass, replace
+from itertools import chain, takewhile
+from typing import NamedTuple
 
 from edgeframe.llm.files import ReadAhead
+from edgeframe.llm.gzip_members import Member
 
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_START = b"\x1f\x8b\x08"
@@ -24,7 +27,11 @@ _MAX_HEADER_BYTES = 1024 * 1024
 
 @dataclass(frozen=True)
 class Stretch:
-    """Bytes of a file: a record with its ``fields`` by lower-case name, or a gap of ``damage``."""
+    """Bytes of a file: a record with its ``fields`` by lower-case name, or a gap of ``damage``.
+
+    All that a gzip member holds shares the member's place in the file. The ``inflated`` offset and
+    length say where in the member's content each lies.
+    """
 
     offset: int
     length: int
@@ -32,6 +39,16 @@ class Stretch:
     http_head: bytes | None = None
     payload: bytes | None = None
     damage: str | None = None
+    inflated_offset: int | None = None
+    inflated_length: int | None = None
+
+
+class _Found(NamedTuple):
+    """What could be read at one place, where it ends, and the damage that follows, if known."""
+
+    stretches: Iterable[Stretch]
+    end: int
+    damage: str | None = None
 
 
 class _Damage(Exception):
@@ -53,19 +70,24 @@ def salvage(data: bytes | ReadAhead, max_record_bytes: int) -> Iterator[Stretch]
     After a failed check the search goes on from the next byte, since a length that belongs to a
     damaged record cannot be trusted. Plain and gzipped records may be mixed.
     """
+    return _stretches(data, _member_or_plain, max_record_bytes)
+
+
+def _stretches(
+    data: bytes | ReadAhead, read: Callable[..., _Found], max_bytes: int
+) -> Iterator[Stretch]:
     at, size, gap = 0, len(data), None
     while at < size:
         try:
-            is_member = data[at : at + len(_GZIP_START)] == _GZIP_START
-            found = (_member if is_member else _plain)(data, at, max_record_bytes)
+            found = read(data, at, max_bytes)
         except _Damage as damage:
             gap = gap or Stretch(at, 0, damage=str(damage))
             at = _next_start(data, at + 1)
             continue
         if gap:
             yield replace(gap, length=at - gap.offset)
-        yield from found
-        at, gap = at + found[0].length, None
+        yield from found.stretches
+        at, gap = found.end, Stretch(found.end, 0, damage=found.damage) if found.damage else None
     if gap:
         yield replace(gap, length=size - gap.offset)
 
@@ -77,27 +99,47 @@ def _next_start(data: bytes | ReadAhead, at: int) -> int:
     return len(data)
 
 
-def _member(data: bytes | ReadAhead, at: int, max_bytes: int) -> list[Stretch]:
-    """The records of a gzip member. Each gets the member's place in the file."""
-    inflater, content, end = zlib.decompressobj(wbits=31), bytearray(), at
-    while not inflater.eof:
-        if not (more := data[end : end + _READ_BYTES]):
-            raise _Damage("truncated gzip member")
-        try:
-            content += inflater.decompress(more)
-        except zlib.error as error:
-            raise _Damage("corrupt gzip member") from error
-        if len(content) > max_bytes:
-            raise _Damage("oversized record")
-        end += len(more) - len(inflater.unused_data)
-    inflated, records, done = bytes(content), [], 0
-    while done < len(content) or not records:
-        records += _plain(inflated, done, max_bytes)
-        done += records[-1].length
-    return [replace(record, offset=at, length=end - at) for record in records]
-
-
-def _plain(data: bytes | ReadAhead, at: int, max_bytes: int) -> list[Stretch]:
+def _member_or_plain(data: bytes | ReadAhead, at: int, max_bytes: int) -> _Found:
+    is_member = data[at : at + len(_GZIP_START)] == _GZIP_START
+    return (_member if is_member else _plain)(data, at, max_bytes)
+
+
+def _member(data: bytes | ReadAhead, at: int, max_bytes: int) -> _Found:
+    """A sound member is salvaged like a plain file; a damaged one gives its first records."""
+    member = Member(data, at)
+    content = member.content()
+    n_bytes = _vouched_bytes(content, max_bytes) if member.damage else len(content)
+    if not n_bytes:
+        raise _Damage(member.damage or "no version line")
+    inside = takewhile(lambda one: one.offset < n_bytes, _stretches(content, _plain, max_bytes))
+    first = next(inside)
+    if first.damage and first.length == n_bytes:
+        raise _Damage(first.damage)
+    end = member.end_of(n_bytes) if member.damage else member.end
+
+    def placed(one: Stretch) -> Stretch:
+        return replace(
+            one, offset=at, length=end - at, inflated_offset=one.offset, inflated_length=one.length
+        )
+
+    return _Found(map(placed, chain([first], inside)), end, member.damage)
+
+
+def _vouched_bytes(content: bytes | ReadAhead, max_bytes: int) -> int:
+    """How far the records reach that have a digest of their own and are followed by another."""
+    n_bytes = 0
+    with suppress(_Damage):
+        while True:
+            (record,), end, _ = _plain(content, n_bytes, max_bytes)
+            digests = [record.fields.get(f"warc-{of}-digest", "") for of in ("block", "payload")]
+            has_digest = any(one.lower().partition(":")[0] in _DIGESTS for one in digests)
+            if not has_digest or not _VERSION_LINE.match(content[end : end + _LONGEST_START]):
+                break
+            n_bytes = end
+    return n_bytes
+
+
+def _plain(data: bytes | ReadAhead, at: int, max_bytes: int) -> _Found:
     fields, header_bytes = _header(data, at)
     length = int(fields["content-length"])
     if length > max_bytes:
@@ -116,7 +158,8 @@ def _plain(data: bytes | ReadAhead, at: int, max_bytes: int) -> list[Stretch]:
     is_partial = fields["warc-type"] == "revisit" or "warc-truncated" in fields
     if "warc-block-digest" not in fields and not is_partial:
         _check_digest(fields.get("warc-payload-digest"), payload)
-    return [Stretch(at, end + len(_BLANK_LINE) - at, fields, http_head, payload)]
+    end += len(_BLANK_LINE)
+    return _Found([Stretch(at, end - at, fields, http_head, payload)], end)
 
 
 def _header(data: bytes | ReadAhead, at: int) -> tuple[dict[str, str], int]:
