@@ -53,6 +53,18 @@ class Forest:
             previous.drop()
         return current.frame
 
+    def ancestors(self, nodes: DataFrame) -> DataFrame:
+        """``(start, node, rise)``: each of the distinct ``node`` rows and all vertices above."""
+        found = checkpoint(nodes.select("node", "node", F.lit(0)).toDF("start", "node", "rise"))
+        for power, (jump, _) in enumerate(self._jumps):
+            hot = find_hot_keys(found.frame, "node", n_rows=found.rows)
+            both = F.stack(F.lit(2), "node", "rise", "ancestor", F.col("rise") + 2**power)
+            jumped = lookup(found.frame, jump, "node", "left", hot)
+            higher = jumped.select("start", both.alias("node", "rise")).dropna(subset="node")
+            previous, found = found, checkpoint(higher)
+            previous.drop()
+        return found.frame
+
     def preorder(self) -> DataFrame:
         """``(node, first, size)``: a vertex's subtree holds the ``size`` numbers from ``first``.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeframe.operators import bow_tie, cores, cuts, layers, lightest, strong, traversal
+from edgeframe.operators import bow_tie, cores, cuts, layers, lightest, paths, strong, traversal
 from edgeframe.operators.communities import communities
 from edgeframe.operators.components import label_vertices
 from edgeframe.operators.labeling import giant_component_edges
@@ -47,6 +47,12 @@ SELECT node, origin AS component, hops, parent
 FROM ({_search_sql(FRIENDS, f"SELECT component AS node FROM ({mapping_sql(FRIENDS)})")})"""
 
 
+def connecting_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each requested pair of pages is connected, by a shortest chain of links."""
+    links, requests = (load_table(spark, data_dir, name) for name in ("web_links", "pair_requests"))
+    return paths.shortest_paths(links, requests)
+
+
 def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the groups of pages that all reach each other along link directions."""
     return strong.strong_components(load_table(spark, data_dir, "web_links"))
