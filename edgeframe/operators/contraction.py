@@ -25,7 +25,7 @@ from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, IntegralType, StructType
 
@@ -101,6 +101,13 @@ def named_by_smallest(labels: DataFrame) -> DataFrame:
     return lookup(labels, names, "component").select("node", F.col("smallest").alias("component"))
 
 
+def merging_tasks(spark: SparkSession, n_pairs: int) -> int:
+    """How many tasks should share the merging of so many pairs."""
+    block_rows = limit(spark, BLOCK_ROWS)
+    least_rows = max(1, int(block_rows * _LEAST_BLOCK_SHARE))
+    return tasks_for(spark, n_pairs, at_least=least_rows, at_most=block_rows)
+
+
 def _is_last(level: Level) -> bool:
     """Nothing is open, or one block held all that was left and so has merged all of it."""
     return level.metrics["open"] == 0 or level.metrics["blocks"] == 1
@@ -159,12 +166,7 @@ def _next_level(levels: Sequence[Level]) -> DataFrame:
     pairs = levels[-1].frame.where("is_open").select("member", "anchor")
     spark, id_type = pairs.sparkSession, pairs.schema["member"].dataType
     block_rows = limit(spark, BLOCK_ROWS)
-    n_tasks = tasks_for(
-        spark,
-        levels[-1].metrics["open"],
-        at_least=max(1, int(block_rows * _LEAST_BLOCK_SHARE)),
-        at_most=block_rows,
-    )
+    n_tasks = merging_tasks(spark, levels[-1].metrics["open"])
     # Rows only need to be adjacent by member, and a hash sorts faster than text or structs do.
     order = ["member"] if isinstance(id_type, IntegralType) else [F.xxhash64("member"), "member"]
     by_member = pairs.repartition(n_tasks, "member").sortWithinPartitions(*order)

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeframe.operators.components import label_vertices
+from edgeframe.operators.contraction import merging_tasks
 from edgeframe.operators.edges import as_edges
-from edgeframe.plans.checkpoints import checkpoint, read_together
+from edgeframe.plans.checkpoints import Checkpoint, checkpoint, read_together
 from edgeframe.plans.skew import find_hot_keys, lookup
 from edgeframe.sources.versioned import DELETED, KeyedTable
 
@@ -37,15 +38,17 @@ class StoredForest:
         """Take in complete edges, once per ``version``, and return the components that changed.
 
         Those are ``(component, n_nodes, n_edges)`` rows, with ``DELETED`` set where a component has
-        become part of another.
+        become part of another. ``edges`` is read more than once, so pass a scan of stored rows.
         """
         by, key, group = self._by, self._key, [*self._by, "component"]
         ends = F.stack(F.lit(2), "src", F.lit(1), "dst", F.lit(0)).alias("node", "n_new")
         touched = edges.select(*by, ends).groupBy(key).agg(F.sum("n_new").alias("n_new"))
-        known = self._with_ancestors(touched, version)
+        climbed = self._with_ancestors(touched, version)
+        known, n_known = read_together(climbed), sum(stored.rows for stored in climbed)
         ties = as_edges(known, "node", "parent", *by)
-        fused = label_vertices(edges.select(ties.columns).union(ties), by=by)
-        members = checkpoint(fused.join(known, key, "left").join(touched, key, "left"))
+        n_tasks = merging_tasks(edges.sparkSession, climbed[0].metrics["edges"] + n_known)
+        fused = label_vertices(edges.select(ties.columns).union(ties).coalesce(n_tasks), by=by)
+        members = checkpoint(fused.join(known, key))
 
         # Totals are null below the top of a tree, and a new vertex is a tree of its own.
         node, size = F.col("node"), F.when(F.isnull("parent"), 1).otherwise(F.col("n_nodes"))
@@ -66,14 +69,15 @@ class StoredForest:
         gone = after.where("was <> smallest").select(*by, "was", "n_nodes", "n_edges", F.lit(True))
         return grown.union(gone).withColumnRenamed("smallest", "component")
 
-    def _with_ancestors(self, vertices: DataFrame, version: int) -> DataFrame:
-        """The stored rows of the vertices and of all above them, as they were before a version."""
-        climbed, is_below = [], F.col("parent") != F.col("node")
+    def _with_ancestors(self, touched: DataFrame, version: int) -> list[Checkpoint]:
+        """The touched vertices and all above them, with their rows from before a version."""
+        key, climbed = self._key, []
+        rows = touched.join(self.table.rows_for(touched, version), key, "left")
         while True:
-            rows = self.table.rows_for(vertices, version)
-            climbed.append(checkpoint(rows, below=F.count_if(is_below)))
-            known = read_together(climbed)
+            below, edges = F.count_if(F.col("parent") != F.col("node")), F.sum("n_new")
+            climbed.append(checkpoint(rows, below=below, edges=F.zeroifnull(edges)))
             if not climbed[-1].metrics["below"]:
-                return known
+                return climbed
             parents = climbed[-1].frame.select(*self._by, F.col("parent").alias("node")).distinct()
-            vertices = parents.join(known, self._key, "left_anti")
+            above = parents.join(read_together(climbed), key, "left_anti")
+            rows = self.table.rows_for(above, version).withColumn("n_new", F.lit(0).cast("long"))
