@@ -22,9 +22,11 @@ _MAX_SCANS = 24
 _EDGES_PER_SCAN = 500_000
 # Up to this rank, Spark drops a hub's further neighbours before the shuffle.
 _MAX_NEIGHBORS_PER_SCAN = 1_000
-# How far apart unfinished searches may leave the bounds on the share, and on the count.
+# How far apart unfinished searches may leave the bounds on the share.
 _SHARE_SLACK = 0.036
-_COUNT_SLACK, _COUNT_SLACK_PER_VERTEX = 0.05, 0.0005
+# The error that the count may have: this share of itself, and this much per vertex.
+_COUNT_ERROR, _COUNT_ERROR_PER_VERTEX = 0.1, 0.001
+_STANDARD_ERRORS = 3.3
 _FIRST = np.iinfo(np.int64).min
 
 
@@ -71,8 +73,10 @@ def _explore(hashed: DataFrame, starts: np.ndarray) -> tuple[float, float] | Non
         giant = n_starts.argmax() if n_starts.max() > _SHARE_SLACK * len(starts) else -1
         undecided = np.mean(is_open[of_start] & (of_start != giant))
         least, most = np.mean(~is_open[of_start] / size[of_start]), np.mean(1 / size[of_start])
-        count_slack = _COUNT_SLACK * least + _COUNT_SLACK_PER_VERTEX
-        if undecided <= _SHARE_SLACK and most - least <= count_slack:
+        # Squares about zero, not about the mean, since the number of vertices is sampled too.
+        chance = _STANDARD_ERRORS * np.sqrt(np.mean(1 / size[of_start] ** 2) / len(starts))
+        allowed = _COUNT_ERROR * least + _COUNT_ERROR_PER_VERTEX
+        if undecided <= _SHARE_SLACK and chance + (most - least) / 2 <= allowed:
             return (least + most) / 2, min(1.0, n_starts.max() / len(starts) + undecided / 2)
 
         waiting = np.flatnonzero(~is_listed & (search != giant))
@@ -84,10 +88,10 @@ def _explore(hashed: DataFrame, starts: np.ndarray) -> tuple[float, float] | Non
         is_listed[frontier] = True
         is_listed[cut_off], cursor[cut_off] = False, nbr[rank == n_each]
 
-        new = np.setdiff1d(nbr, nodes)
-        at = np.searchsorted(nodes, new)
+        known = nodes
+        nodes, codes = np.unique_inverse(np.concatenate([known, node, known[search], nbr]))
+        at = np.searchsorted(known, np.delete(nodes, codes[: len(known)]))
         cursor, is_listed = np.insert(cursor, at, _FIRST), np.insert(is_listed, at, False)
-        nodes, codes = np.unique_inverse(np.concatenate([nodes, node, nodes[search], nbr]))
         search = smallest_connected(*np.split(codes, 2), len(nodes))
     return None
 
