@@ -16,7 +16,8 @@ from tests.tables import empty_tables, odd_tables, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        # As on a cluster, a task that fails gets another attempt.
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         # The tests run thousands of tiny jobs, so these cut the fixed cost of each.
