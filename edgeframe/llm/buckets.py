@@ -1,6 +1,7 @@
 """Bringing together the rows that share a bucket, in portions that a task can compare in memory."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,14 @@ def compare_in_buckets(
     return bounded.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, schema)
 
 
+def each_bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one bucket at a time, from a partition that is sorted by ``bucket``."""
+    for rows in _whole_buckets(batches):
+        buckets = rows["bucket"].to_numpy()
+        bounds = [0, *np.flatnonzero(buckets[1:] != buckets[:-1]) + 1, len(rows)]
+        yield from (rows[first:last] for first, last in pairwise(bounds))
+
+
 def _split_hot_buckets(rows: DataFrame, member: str, bucket_rows: int) -> DataFrame:
     one_in = max(1, bucket_rows // _SAMPLED_ROWS_PER_FULL_BUCKET)
     hot = checkpoint(

@@ -2,11 +2,15 @@
 
 Vectors are hashed into shards of bounded size, so even a crowd of near copies is spread evenly.
 Each task builds one shard's graph (:mod:`edgeframe.llm.hnsw`). The index is an ordinary table that
-can be written and read again. Queries go in bounded blocks to every shard, and the shards' best
-finds are scored exactly and merged.
+can be written and read again. A search task holds one bounded block of queries while shard after
+shard streams past. It scores their finds exactly and keeps only the best, so queries and results
+are shuffled once per task, however many shards there are.
 """
 
 import math
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from edgeframe.llm.buckets import each_bucket
 from edgeframe.llm.hnsw import BATCH, NO_NODE, Graph
 from edgeframe.llm.vectors import row_products, unit_rows, usable_vectors
 from edgeframe.plans.checkpoints import keeps_only_result
 from edgeframe.plans.settings import max_tasks
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+# The vector components in a block of queries: 64 MB in single precision.
+_BLOCK_COMPONENTS = 1 << 24
 
 
 @keeps_only_result
@@ -60,35 +67,66 @@ def search_index(
     *,
     skip_own_id: bool = False,
     beam_width: int = 128,
-    block_rows: int = 20_000,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest found for each usable query.
 
     ``queries`` has ``vec_id`` and ``embedding``, under the same rules as the index. Ranks count
     from 1, ties go to the smaller id, and a small index gives fewer than ``k``. ``score`` is the
     cosine of the original vectors in double precision. A wider beam is slower and finds more.
+    ``block_rows``, the queries that a task holds, follows from their length and changes no result.
     """
     if k < 1:
         raise ValueError(f"at least one neighbour must be asked for, not {k}")
     asked = usable_vectors(queries)
-    n_blocks = math.ceil(asked.rows / block_rows)
-    n_shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
+    block_rows = block_rows or math.ceil(_BLOCK_COMPONENTS / asked.metrics["dims"])
+    tiles = _tiles(index, asked.frame, max(1, math.ceil(asked.rows / block_rows)))
+    search = partial(_search_tiles, k=k, skip_own_id=skip_own_id, beam_width=max(beam_width, k + 1))
+    found = tiles.mapInArrow(search, "query_id long, vec_id long, score double")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
-    def grouped(rows: DataFrame, copied_to: str, n_copies: int):
-        copies = F.explode(F.sequence(F.lit(0), F.lit(max(n_copies, 1) - 1).cast("long")))
-        keys = ["shard", "block"]
-        spread = rows.withColumn(copied_to, copies).repartition(max_tasks(rows.sparkSession), *keys)
-        return spread.groupBy(*keys)
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard, block, k, skip_own_id, max(beam_width, k + 1))
+def _tiles(index: DataFrame, queries: DataFrame, n_blocks: int) -> DataFrame:
+    """Sorted partitions in which each ``tile`` is a block of queries and then a lane of shards.
 
-    blocks = grouped(asked.frame.withColumn("block", _part_of_id(n_blocks)), "shard", n_shards)
-    found = grouped(index, "block", n_blocks).cogroup(blocks).applyInArrow(
-        search, "query_id long, vec_id long, score double"
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    There are just enough lanes to keep all tasks busy. Queries are the rows without a ``shard``.
+    """
+    n_shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
+    n_tasks = min(max_tasks(index.sparkSession), n_shards * n_blocks)
+    n_lanes = math.ceil(n_tasks / n_blocks)
+
+    def each_of(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    in_lanes = index.withColumn("lane", F.col("shard") % n_lanes)
+    shards = in_lanes.withColumn("block", each_of(n_blocks))
+    blocks = queries.withColumn("block", _part_of_id(n_blocks)).withColumn("lane", each_of(n_lanes))
+    rows = shards.unionByName(blocks, allowMissingColumns=True)
+    tile = F.col("block") * n_lanes + F.col("lane")
+    bucket = tile * (n_shards + 1) + F.zeroifnull(F.col("shard") + 1)
+    placed = rows.withColumns({"tile": tile.cast("int"), "bucket": bucket}).drop("block", "lane")
+    return placed.repartitionById(n_tasks, "tile").sortWithinPartitions("bucket")
+
+
+def _search_tiles(
+    batches: Iterable[pa.RecordBatch], k: int, skip_own_id: bool, beam_width: int
+) -> Iterator[pa.RecordBatch]:
+    for _, tile in groupby(each_bucket(batches), lambda rows: rows["tile"][0].as_py()):
+        block, best = next(tile), _FOUND.empty_table()
+        if block["shard"].null_count:
+            for shard in tile:
+                found = _search_shard(shard, block, k, skip_own_id, beam_width)
+                best = _nearest(pa.concat_tables([best, found]), k)
+            yield from best.to_batches()
+
+
+def _nearest(found: pa.Table, k: int) -> pa.Table:
+    """Each query's ``k`` best finds."""
+    query, vec_id, score = (column.to_numpy() for column in found.columns)
+    order = np.lexsort((vec_id, -score, query))
+    place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+    return found.take(order[place < k])
 
 
 def _part_of_id(n_parts: int) -> Column:
@@ -123,8 +161,6 @@ def _build_shard(shard: pa.Table, degree: int, beam_width: int, seed: int) -> pa
 def _search_shard(
     shard: pa.Table, block: pa.Table, k: int, skip_own_id: bool, beam_width: int
 ) -> pa.Table:
-    if not len(shard) or not len(block):
-        return _FOUND.empty_table()
     dims = _dims(shard, block)
     shard = shard.sort_by([("node", "ascending"), ("vec_id", "ascending")])
     ids, units = shard["vec_id"].to_numpy(), unit_rows(shard["embedding"], dims)
@@ -151,7 +187,5 @@ def _search_shard(
             query, row = query[is_other], row[is_other]
         portions = np.array_split(np.arange(len(row)), len(row) // 4096 + 1)
         score = np.concatenate([row_products(queries[query[p]], units[row[p]]) for p in portions])
-        is_near = np.arange(len(query)) - np.searchsorted(query, query) < k
-        best = np.lexsort((ids[row], -score, query))[is_near]
-        found.append(pa.record_batch([query_ids[query[best]], ids[row[best]], score[best]], _FOUND))
-    return pa.Table.from_batches(found)
+        found.append(_nearest(pa.table([query_ids[query], ids[row], score], schema=_FOUND), k))
+    return pa.concat_tables(found)

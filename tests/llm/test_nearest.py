@@ -1,10 +1,12 @@
 import numpy as np
 import pytest
 
+from edgeframe.llm import nearest
 from edgeframe.llm.hnsw import NO_NODE, Graph
 from edgeframe.llm.nearest import build_index, search_index
 from edgeframe.llm.queries import nearest_neighbors
 from edgeframe.llm.vectors import normalized
+from edgeframe.plans.settings import max_tasks
 from edgeframe.sources.tables import load_table
 from tests.llm.corpus import cosines, unusable_vectors, vector_table, with_clashing_columns
 
@@ -55,6 +57,16 @@ def test_recall_over_many_shards_with_crowds_of_copies(spark, tmp_path):
     assert recall(found, vectors, range(0, len(vectors), 20), 5) >= 0.95
 
 
+def test_queries_travel_once_per_task_and_blocks_change_no_result(spark):
+    vectors = np.random.default_rng(2).standard_normal((1200, 8))
+    table = vector_table(spark, enumerate(vectors))
+    index, queries = build_index(table, shard_rows=10), table.where("vec_id % 200 = 0")
+    assert nearest._tiles(index, queries, 1).where("shard IS NULL").count() <= 6 * max_tasks(spark)
+    for block_rows in (None, 1):
+        found = search_index(index, queries, 5, skip_own_id=True, block_rows=block_rows)
+        assert recall(found, vectors, range(0, len(vectors), 200), 5) == 1
+
+
 def test_odd_rows_ties_and_fewer_candidates_than_asked_for(spark):
     rows = [(7, [1, 0, 0]), (-3, [2, 0]), (5, [1e200, 0, 0]), (5, [1e200, 0, 0]), (9, [0, -1, 0])]
     table = vector_table(spark, [*rows, (None, [1, 0, 0]), *unusable_vectors(10, 3)])
