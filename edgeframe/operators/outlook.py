@@ -30,7 +30,7 @@ _STANDARD_ERRORS = 3.3
 _FIRST = np.iinfo(np.int64).min
 
 
-def component_outlook(edges: DataFrame, n_starts: int = 20_000) -> DataFrame:
+def component_outlook(edges: DataFrame, n_starts: int = 40_000) -> DataFrame:
     """One row: about ``n_components`` of two or more vertices, and the ``giant_share`` of those.
 
     With the default sample, the count is within 10% plus a thousandth of the vertices and the share
