@@ -1,9 +1,9 @@
 """Finding and redacting credentials, by patterns and by the entropy of sliding windows.
 
 Patterns find what has a known shape. Beyond them, every long run of key-like characters is a
-candidate. A window slides along each stretch of it that belongs to one character class, and the
-candidate is a secret if some window is nearly as disordered as random characters of that class
-would be. An allow-list suppresses candidates that only look random.
+candidate. An allow-list blanks out the parts of it that only look random, such as identifiers. A
+window slides along each remaining stretch that belongs to one character class, and the candidate is
+a secret if some window is nearly as disordered as random characters of that class would be.
 
 Everything is a column expression: there is no Python on the executors and no shuffle.
 """
@@ -13,6 +13,7 @@ import re
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,10 @@ class CharacterClass:
     window: int
     min_entropy: float
 
+    def __post_init__(self) -> None:
+        if not 0 < self.window < 128:
+            raise ValueError(f"a window holds 1 to 127 characters, not {self.window}")
+
 
 RULES = (
     Rule(
@@ -59,18 +64,31 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_mixed", string.ascii_letters + string.digits + "+/_-", 20, 3.8),
 )
 
-# A candidate in which one of these is found is harmless.
+# In an identifier: a capitalised word, and the acronyms and numbers that may stand beside it.
+_WORD = r"(?:(?=[AEIOUY]|..?[aeiouy]|.[a-z]{3})[A-Z][a-z]{2,}+|A[st]|By|I[dfns]|No|O[fnr]|To|Up)"
+_ACRONYM = r"(?:[A-Z]{1,6}[a-z]?)?(?:[0-9]{1,4}(?:[a-z]|[A-Z]{1,4})?)?"
+_IDENTIFIER = rf"[a-z]*+(?:(?:[A-Z][a-z]++)++[0-9]*+|(?:{_ACRONYM}{_WORD})++{_ACRONYM})"
+_ALNUM = "[A-Za-z0-9]"
+
+# What one of these matches in a candidate is harmless. The rest of the candidate is still judged.
 ALLOW_LIST = (
-    # Words, identifiers and paths, with a number at most at the end of each part.
-    r"^(?:(?:[A-Z]?[a-z]++(?:[A-Z][a-z]++)*+|[A-Z]++)?+[0-9]*+(?:[+/_-]|$))++$",
-    # UUIDs.
-    r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     # Subresource integrity hashes.
-    r"^sha(?:256|384|512)-",
+    r"^sha(?:256|384|512)-.*",
+    # Keys from documentation, which by convention end like this.
+    r"^.*[A-Za-z0-9]EXAMPLE(?:KEY)?$",
+    # UUIDs.
+    r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
+    # A word or a number that is a whole part between separators.
+    rf"(?<!{_ALNUM})(?:(?:(?:v[0-9]|[A-Z])?[a-z]{{3,}}+|[A-Z]{{4,}}+)[0-9]*+|[0-9]{{3,}}+)(?!{_ALNUM})",
+    # An identifier that is a whole part. A shorter one could well be a piece of a key.
+    rf"(?<!{_ALNUM})(?={_ALNUM}{{13}}){_IDENTIFIER}(?!{_ALNUM})",
     # Placeholders and spelled-out alphabets.
-    r"(?i)example|placeholder|xxxxxx|abcdefgh|123456789",
+    r"(?i:example|placeholder|x{6,}|abcdefgh(?:ijklmnop(?:qrstuv(?:wxyz)?)?)?)|0?1234567(?:890?)?",
 )
 
+# Entropy terms are whole multiples of this, so that sliding ever so far gathers no rounding error.
+_ENTROPY_UNIT = 2.0**-48
+_ROUNDING = 1e-9
 _UTF32_MARK = b"\x00\x00\xfe\xff"
 
 
@@ -84,8 +102,10 @@ def secret_spans(
 
     Positions count code points from 0, and ``end`` is exclusive. Spans of different kinds may
     overlap. They are ordered by start, then as the rules are, with entropy last. An entropy span is
-    a whole candidate, named after the first class that suspects it. The allow-list applies to those
-    alone, never to a rule's matches.
+    named after the first class that suspects it. It is a whole candidate, since a piece of a key
+    may look like a word by chance. The allow-list never applies to a rule's matches.
+
+    The work is linear in the length of a text and of a candidate, and ends at its first hit.
     """
     text = or_empty(text)
     found = [_rule_spans(text, rule, rank) for rank, rule in enumerate(rules)]
@@ -127,37 +147,50 @@ def redact_secrets(
     return scanned.withColumn("redacted", replaced).select(row.alias("row")).select("row.*")
 
 
-def peak_entropy(run: Column, characters: CharacterClass) -> Column:
+def peak_entropy(run: Column, characters: CharacterClass, enough: float = math.inf) -> Column:
     """The highest Shannon entropy of any window of ``run``, in bits; null if it is too short.
 
     With the counts c of a window's w characters, the entropy is ``log w - sum(c log c) / w``. Each
-    step counts one character in and one out, and corrects the sum by those two terms.
+    step counts one character in and one out, and corrects the sum by those two terms. The window
+    starts out full of padding, and stops as soon as it has ``enough`` bits.
     """
     width = characters.window
-    terms = [count * math.log2(count or 1) for count in range(width + 2)]
-    growth = F.lit([after - before for before, after in zip(terms, terms[1:])])
+    terms = [round(n * math.log2(n or 1) / _ENTROPY_UNIT) for n in range(width + 1)]
+    growth = F.lit([after - before for before, after in pairwise(terms)])
 
-    def state(counts: Column, total: Column, least: Column) -> Column:
-        return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
+    def bits(total: Column) -> Column:
+        return math.log2(width) - total * (_ENTROPY_UNIT / width)
+
+    def state(counts: Column, total: Column, peak: Column) -> Column:
+        return F.struct(counts.alias("counts"), total.alias("total"), peak.alias("peak"))
 
     def slide(codes: Column) -> Column:
         def step(window: Column, at: Column) -> Column:
-            counts, enters, leaves = window["counts"], codes[at], F.get(codes, at - width)
-            change = growth[counts[enters]] - F.zeroifnull(growth[counts[leaves] - 1])
-            total = window["total"] + F.when(enters == leaves, 0.0).otherwise(change)
+            counts, total, peak = window["counts"], window["total"], window["peak"]
+            enters, leaves = codes[at + width], codes[at]
+            n_in, n_out = _count_of(counts, enters), _count_of(counts, leaves) - 1
+            recounted = _with_count(_with_count(counts, enters, n_in + 1), leaves, n_out)
+            counts = F.when(enters == leaves, counts).otherwise(recounted)
+            total = F.when(enters == leaves, total).otherwise(total + growth[n_in] - growth[n_out])
+            higher = F.when(at >= width - 1, F.greatest(peak, bits(total))).otherwise(peak)
+            return F.when(peak >= enough, window).otherwise(state(counts, total, higher))
+
+        padding = F.lit(bytes([width]) + bytes(len(characters.alphabet)))
+        start = state(padding, F.lit(terms[width]).cast("long"), F.lit(0.0))
+        return F.aggregate(F.sequence(F.lit(0), F.size(codes) - width - 1), start, step)["peak"]
+
+    codes = F.transform(F.split(run, ""), lambda one: F.instr(F.lit(characters.alphabet), one))
+    padded = F.concat(F.array_repeat(F.lit(0), width), codes)
+    return F.when(F.length(run) >= width, let(padded, slide))
 
-            def recount(count: Column, code: Column) -> Column:
-                return count + (code == enters).cast("int") - code.eqNullSafe(leaves).cast("int")
 
-            least = F.when(at >= width - 1, F.least(window["least"], total))
-            return state(F.transform(counts, recount), total, least)
+def _count_of(counts: Column, code: Column) -> Column:
+    """``counts`` has a byte for the padding, whose code is 0, and one per character of a class."""
+    return F.ascii(F.substring(counts, code + 1, F.lit(1)).cast("string"))
 
-        no_counts = F.array_repeat(F.lit(0), len(characters.alphabet))
-        empty = state(no_counts, F.lit(0.0), F.lit(None).cast("double"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), empty, step)["least"]
 
-    codes = F.transform(F.split(run, ""), lambda one: F.instr(F.lit(characters.alphabet), one) - 1)
-    return math.log2(width) - let(codes, slide) / width
+def _with_count(counts: Column, code: Column, count: Column) -> Column:
+    return F.overlay(counts, F.char(count).cast("binary"), code + 1)
 
 
 def _rule_spans(text: Column, rule: Rule, rank: int) -> Column:
@@ -171,17 +204,18 @@ def _rule_spans(text: Column, rule: Rule, rank: int) -> Column:
 def _entropy_spans(
     text: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str], rank: int
 ) -> Column:
-    def suspected_as(candidate: Column, characters: CharacterClass) -> Column:
-        runs = F.regexp_extract_all(candidate, F.lit(_runs_of([characters])), 0)
-        is_random = F.exists(
-            runs, lambda run: peak_entropy(run, characters) >= characters.min_entropy
-        )
+    def suspected_as(rest: Column, characters: CharacterClass) -> Column:
+        runs = F.regexp_extract_all(rest, F.lit(_runs_of([characters])), 0)
+        enough = characters.min_entropy - _ROUNDING
+        is_random = F.exists(runs, lambda run: peak_entropy(run, characters, enough) >= enough)
         return F.when(is_random, characters.kind)
 
+    def suspicion(rest: Column) -> Column:
+        return F.coalesce(*[suspected_as(rest, characters) for characters in classes])
+
     def kind(candidate: Column) -> Column:
-        suspicion = F.coalesce(*[suspected_as(candidate, characters) for characters in classes])
         allowed = "|".join(f"(?:{pattern})" for pattern in allow_list)
-        return F.when(~candidate.rlike(allowed), suspicion) if allowed else suspicion
+        return let(F.regexp_replace(candidate, allowed, "\n") if allowed else candidate, suspicion)
 
     return _spans(text, _runs_of(classes), rank, kind)
 

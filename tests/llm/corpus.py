@@ -7,6 +7,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from edgeframe.llm.tokens import tokenizer_file
+from edgeframe.plans.checkpoints import materialize
 from edgeframe.sources.tables import literal_table
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
@@ -65,8 +66,13 @@ def odd_rows() -> list[tuple]:
     ]
 
 
+def stored_table(spark, rows, schema: str):
+    """Rows read from Parquet. Spark folds literal tables early, which can hide a faulty plan."""
+    return materialize(literal_table(spark, rows, schema))
+
+
 def documents(spark, rows):
-    return literal_table(spark, rows, DOCUMENT)
+    return stored_table(spark, rows, DOCUMENT)
 
 
 def with_clashing_columns(frame):
@@ -90,7 +96,7 @@ def unpacked(ids: bytes) -> list[int]:
 def vector_table(spark, rows):
     """``(vec_id, embedding)`` in double precision."""
     listed = [(i, None if vector is None else list(vector)) for i, vector in rows]
-    return literal_table(spark, listed, "vec_id long, embedding array<double>")
+    return stored_table(spark, listed, "vec_id long, embedding array<double>")
 
 
 def unusable_vectors(first_id: int, dims: int) -> list[tuple]:

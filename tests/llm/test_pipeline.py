@@ -1,6 +1,7 @@
 """The junk and the credentials in these documents are made up."""
 
 import random
+import string
 from collections import Counter
 
 import corpus_pipeline
@@ -28,7 +29,9 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     rng, rows = random.Random(0), odd_rows()
     planted = {100 + i: "### ".join(prose(rng, 90).split()) for i in range(20)}
     planted |= {200: rows[30][1], 201: rows[8][1] + " Appended."}
-    planted |= {202: prose(rng, 300) + " password: hunter2222 " + prose(rng, 300)}
+    shapeless = "".join(rng.choices(string.ascii_letters + string.digits, k=40))
+    leak = f"password: hunter2222 or {shapeless}"
+    planted |= {202: f"{prose(rng, 300)} {leak} {prose(rng, 300)}"}
     rows += [(doc_id, text, "en", "web", len(text)) for doc_id, text in planted.items()]
     labels = [(i, 1) for i in range(8, 45)] + [(100 + i, 0) for i in range(12)]
     folder = write_tables(spark, tmp_path, rows, labels)
@@ -52,7 +55,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert {200, 201, 20} <= set(ids(good) - ids(unique)) and set(range(8, 49)) <= set(ids(unique))
     assert ids(redacted) == ids(unique)
     (changed,) = [row for row in redacted if row.text not in {before.text for before in unique}]
-    assert changed.text == planted[202].replace("password: hunter2222", "[REDACTED]")
+    assert changed.text == planted[202].replace(leak, "[REDACTED] or [REDACTED]")
     assert changed.n_chars == len(changed.text)
     assert ids(mixed) <= ids(redacted * 2) and words(redacted) < words(mixed) <= 2 * words(redacted)
     assert ids(piece for piece in pieces if piece.piece == 0) == ids(mixed)

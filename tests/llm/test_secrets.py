@@ -4,6 +4,7 @@ import math
 import random
 import re
 import string
+import time
 from collections import Counter
 from hashlib import sha256
 
@@ -11,11 +12,13 @@ import pytest
 
 from edgeframe.llm.queries import secret_findings
 from edgeframe.llm.secrets import (
+    ALLOW_LIST,
     CHARACTER_CLASSES,
     peak_entropy,
     redact_secrets,
     scan_secrets,
 )
+from edgeframe.sources.tables import load_table
 from tests.helpers import bag, physical_plan
 from tests.llm.corpus import document_rows, documents, odd_rows, prose, with_clashing_columns
 
@@ -23,14 +26,35 @@ ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']
 BASE = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
 
 
-def base_spans(text) -> list[str]:
-    found = [
-        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
+def base_spans(text) -> list[tuple]:
+    return [
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, least) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
     ]
-    return [span for *_, span in sorted(found)]
+
+
+def entropy(window: str) -> float:
+    return -sum(n / len(window) * math.log2(n / len(window)) for n in Counter(window).values())
+
+
+def windows(run: str, width: int) -> list[str]:
+    return [run[at : at + width] for at in range(len(run) - width + 1)]
+
+
+def entropy_spans(text):
+    for match in re.finditer("[A-Za-z0-9+/_-]{20,}", text or ""):
+        rest = re.sub("|".join(f"(?:{pattern})" for pattern in ALLOW_LIST), " ", match[0])
+        for c in CHARACTER_CLASSES:
+            own = (one for one in windows(rest, c.window) if not one.strip(c.alphabet))
+            if any(round(entropy(window), 9) >= c.min_entropy for window in own):
+                yield match.start(), len(BASE), c.kind, match.end()
+                break
+
+
+def listed(spans) -> str:
+    return ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in sorted(spans))
 
 
 def drawn(rng: random.Random, alphabet: str, length: int) -> str:
@@ -56,19 +80,28 @@ def scanned(spark, texts, **options) -> list[list[tuple]]:
     return [[(kind, texts[i][start:end]) for kind, start, end in spans] for i, spans in found]
 
 
-def test_rule_matches_against_plain_regular_expressions(spark, tmp_path):
+def test_all_spans_equal_a_plain_scan(spark, tmp_path):
     rows = leaky_rows()
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     found = secret_findings(spark, str(tmp_path)).collect()
 
-    def expected(doc_id, spans):
-        counts = [sum(span.startswith(kind) for span in spans) for kind, *_ in BASE]
-        return doc_id, *counts, sha256(",".join(spans).encode()).hexdigest(), spans
+    def expected(doc_id, text, *_):
+        base = base_spans(text)
+        counts = [sum(span[2] == kind for span in base) for kind, *_ in BASE]
+        digest = sha256(listed(base).encode()).hexdigest()
+        return doc_id, *counts, digest, listed([*base, *entropy_spans(text)])
+
+    assert bag(found) == bag(expected(*row) for row in rows)
+    for kind in [*(kind for kind, *_ in BASE), *(c.kind for c in CHARACTER_CLASSES)]:
+        assert sum(f",{kind}:" in f",{row.spans}" for row in found) > 20
 
-    of_rules = re.compile(r"\b(?:assign|access|hex):[\d:]+")
-    actual = bag((*row[:5], of_rules.findall(row.spans)) for row in found)
-    assert actual == bag(expected(row[0], base_spans(row[1])) for row in rows)
-    assert all(sum(row[column] > 0 for row in found) > 20 for column in (1, 2, 3))
+
+def test_the_sample_table_against_a_plain_scan(spark, data_root):
+    texts = load_table(spark, f"{data_root}/sf0.01", "documents").select("doc_id", "text").collect()
+    expected = {i: listed([*base_spans(text), *entropy_spans(text)]) for i, text in texts}
+    found = secret_findings(spark, f"{data_root}/sf0.01").select("doc_id", "spans")
+    assert dict(found.collect()) == expected
+    assert any("entropy" in spans for spans in expected.values())
 
 
 @pytest.mark.parametrize("characters", CHARACTER_CLASSES, ids=lambda characters: characters.kind)
@@ -77,9 +110,7 @@ def test_incremental_entropy_equals_counting_every_window(spark, characters):
     runs = [drawn(rng, characters.alphabet[-rng.randint(1, 70) :], n) for n in range(10, 150)]
 
     def peak(run):
-        windows = [Counter(run[i : i + width]).values() for i in range(len(run) - width + 1)]
-        bits = [-sum(n / width * math.log2(n / width) for n in counts) for counts in windows]
-        return max(bits, default=None)
+        return max(map(entropy, windows(run, width)), default=None)
 
     docs = documents(spark, document_rows(runs))
     found = dict(docs.select("text", peak_entropy(docs.text, characters)).collect())
@@ -101,6 +132,11 @@ def test_the_allow_list_suppresses_only_entropy_spans(spark):
     harmless = [
         "https://www.apache.org/licenses/LICENSE-2.0",
         "AbstractSingletonProxyFactoryBean",
+        "https://code.example/blob/master/common/unsafe/src/main/java/UTF8StringBuilder.java",
+        "https://code.example/k8s/apis/v1beta1/log4j/PBKDF2WithHmacSHA256",
+        "XMLHttpRequestUploadProgress2Handler",
+        "convertUTF16ToUTF8StringWithIPv6Support",
+        "id/0f8fad5b-d9cb-469f-a165-70867728950e/quickBrownJumps",
         "sha384-oqVuAfXRKap7fdgcCY5uykM6+R9GqQ8K",
         string.ascii_letters + string.digits,
     ]
@@ -109,6 +145,23 @@ def test_the_allow_list_suppresses_only_entropy_spans(spark):
     assert scanned(spark, ["token=example1"], allow_list=["."]) == [[("assign", "token=example1")]]
 
 
+def test_an_allowed_part_does_not_hide_the_key_beside_it(spark):
+    key = drawn(random.Random(4), string.ascii_letters + string.digits, 32)
+    around = ["/v1/example/{}", "{}/EXAMPLE", "example{}", "xxxxxx-{}", "UTF8StringBuilder_{}/docs"]
+    candidates = [pattern.format(key) for pattern in around]
+    assert scanned(spark, candidates) == [[("entropy_mixed", whole)] for whole in candidates]
+
+
+def test_candidates_of_a_megabyte_take_seconds(spark):
+    rng, size = random.Random(5), 1_000_000
+    encoded = drawn(rng, CHARACTER_CLASSES[2].alphabet, size)
+    late = drawn(rng, "gH7+", size) + encoded[:40]
+    texts = [encoded, late, "ReadableWord" * (size // 12), "word/" * (size // 5)]
+    started = time.monotonic()
+    assert [len(spans) for spans in scanned(spark, texts)] == [1, 1, 0, 0]
+    assert time.monotonic() - started < 20
+
+
 def test_redaction_replaces_exactly_the_spans(spark):
     rows = [(i, *row[1:]) for i, row in enumerate(leaky_rows())]
     docs = with_clashing_columns(documents(spark, rows))
