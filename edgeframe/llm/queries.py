@@ -38,7 +38,7 @@ def training_pieces(docs: DataFrame) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the training mix takes of each document, beside its source's target."""
+    """How many words the training mix takes of each document and where, beside its target."""
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text", "source")
     return training_mix(docs).usage()
 
@@ -56,10 +56,10 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the pages, and describe each page's record as it is read back."""
+    """Archive the pages, and describe each page's record as it is read back. Damage is an error."""
     folder = scratch_folder(spark, "archives")
     write_archives(load_table(spark, data_dir, "pages"), folder, min_revisit_bytes=100)
-    return archived_pages(read_archives(spark, folder)).select(
+    return archived_pages(read_archives(spark, folder, strict=True)).select(
         "page_id",
         F.coalesce(F.length("payload"), "stated_bytes").alias("payload_bytes"),
         F.coalesce(F.sha2("payload", 256), "stated_digest").alias("payload_digest"),

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from edgeframe.errors import InvalidInputError
 from edgeframe.llm.files import ReadAhead, in_files, in_portions, new_folder, open_file, whole_file
 from edgeframe.llm.texts import or_empty
 from edgeframe.llm.warc_records import Stretch, record_bytes, salvage
@@ -42,6 +43,7 @@ _STRETCH = pa.schema(
     }
 )
 _BATCH_BYTES = 8 * 1024 * 1024
+_LARGEST_SPARK_VALUE = 2**31 - 1
 
 
 def write_archives(
@@ -59,7 +61,8 @@ def write_archives(
     ``min_revisit_bytes``, the row with the smallest ``page_id`` is a response and the others
     revisit it. A null id counts as the largest, ties go to the smallest address, and exact repeats
     of the response are written again. A null address becomes ``about:blank``, and white space in
-    one is percent-encoded. Further columns are ignored, and no rows leave the folder empty.
+    one is percent-encoded. Addresses and payloads of any length are written whole. Further columns
+    are ignored, and no rows leave the folder empty.
 
     Each record is a gzip member, or plain if ``gzip_level`` is None. The default date is now.
     """
@@ -81,7 +84,13 @@ def write_archives(
         checkpoint(planned.mapInArrow(write, "name string"))
 
 
-def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 1 << 29) -> DataFrame:
+def read_archives(
+    spark: SparkSession,
+    path: str,
+    *,
+    strict: bool = False,
+    max_record_bytes: int = _LARGEST_SPARK_VALUE,
+) -> DataFrame:
     """Every stretch of the WARC files at ``path``: the records, and the gaps between them.
 
     The columns are ``file``, ``offset``, ``length``, ``damage``, ``fields`` (by lower-case name),
@@ -89,17 +98,18 @@ def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 1 << 2
     well-formed header, the stated length and the stated digest. Where one fails, reading resumes
     at the next gzip member or version line that begins a valid record. The bytes skipped are
     quarantined as one row whose ``damage`` names the first failure; in records it is null. So every
-    byte of a file is accounted for, and damage never fails the job.
+    byte of a file is accounted for. Damage fails the job only if ``strict`` is set.
 
     A gzip member may hold many records, up to a whole archive. They share its ``offset`` and
     ``length``, as do gaps between them, and ``inflated_offset`` and ``inflated_length`` place each
     within it. If such a member is cut short or corrupt, its records up to the first failure are
     recovered if they state a digest; as in a plain file, nothing then protects their headers.
 
-    A task streams one file at a time. A record of over ``max_record_bytes`` is quarantined too.
+    A task streams one file at a time. A header or block of over ``max_record_bytes`` is a gap too.
+    By default that is more than a row can hold, so all that :func:`write_archives` writes is read.
     """
     files = spark.read.format("binaryFile").load(path).select("path")
-    read = partial(_read_files, max_record_bytes=max_record_bytes)
+    read = partial(_read_files, strict=strict, max_record_bytes=max_record_bytes)
     return files.mapInArrow(read, from_arrow_schema(_STRETCH))
 
 
@@ -201,14 +211,18 @@ def _target(page: dict) -> str:
 
 
 def _read_files(
-    batches: Iterable[pa.RecordBatch], max_record_bytes: int
+    batches: Iterable[pa.RecordBatch], strict: bool, max_record_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     def size_of(stretch: Stretch) -> int:
-        return len(stretch.payload or b"") + 1024
+        return (stretch.inflated_length or stretch.length) + 1024
+
+    def as_row(stretch: Stretch, path: str) -> dict:
+        if strict and stretch.damage:
+            raise InvalidInputError(f"{stretch.damage} at byte {stretch.offset} of {path}")
+        return vars(stretch) | {"file": path}
 
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
         with open_file(path) as file:
             stretches = salvage(ReadAhead(file), max_record_bytes)
             for portion in in_portions(stretches, size_of, _BATCH_BYTES):
-                rows = [vars(stretch) | {"file": path} for stretch in portion]
-                yield pa.RecordBatch.from_pylist(rows, _STRETCH)
+                yield pa.RecordBatch.from_pylist([as_row(one, path) for one in portion], _STRETCH)

@@ -22,7 +22,6 @@ _FIELD = re.compile(r"([\w!#$%&'*+.^`|~-]+):[ \t]*([^\x00-\x08\x0a-\x1f]*)", re.
 _REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _READ_BYTES = 16 * 1024
-_MAX_HEADER_BYTES = 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -140,7 +139,7 @@ def _vouched_bytes(content: bytes | ReadAhead, max_bytes: int) -> int:
 
 
 def _plain(data: bytes | ReadAhead, at: int, max_bytes: int) -> _Found:
-    fields, header_bytes = _header(data, at)
+    fields, header_bytes = _header(data, at, max_bytes)
     length = int(fields["content-length"])
     if length > max_bytes:
         raise _Damage("oversized record")
@@ -162,18 +161,30 @@ def _plain(data: bytes | ReadAhead, at: int, max_bytes: int) -> _Found:
     return _Found([Stretch(at, end - at, fields, http_head, payload)], end)
 
 
-def _header(data: bytes | ReadAhead, at: int) -> tuple[dict[str, str], int]:
+def _header_end(data: bytes | ReadAhead, at: int) -> int:
+    """Where the blank line after the header at ``at`` is, however far away."""
+    for offset in range(at + 1, len(data), _READ_BYTES):
+        ahead = data[offset : offset + _READ_BYTES + _LONGEST_START]
+        before, blank_line, _ = ahead.partition(_BLANK_LINE)
+        # The start of another record means that this header breaks off.
+        if _GZIP_START in before or _VERSION_LINE.search(before):
+            break
+        if blank_line:
+            return offset + len(before)
+    raise _Damage("malformed header")
+
+
+def _header(data: bytes | ReadAhead, at: int, max_bytes: int) -> tuple[dict[str, str], int]:
     """The fields of the record at ``at``, and the bytes before its block."""
-    start = data[at : at + _READ_BYTES]
-    if not _VERSION_LINE.match(start):
+    if not _VERSION_LINE.match(data[at : at + _LONGEST_START]):
         raise _Damage("no version line")
-    if _BLANK_LINE not in start:
-        start = data[at : at + _MAX_HEADER_BYTES]
-    header, blank_line, _ = start.partition(_BLANK_LINE)
+    end = _header_end(data, at)
+    if end - at > max_bytes:
+        raise _Damage("oversized record")
+    header = data[at:end]
     unfolded = re.sub(r"\r\n[ \t]+", " ", header.decode(errors="replace"))
     lines = [_FIELD.fullmatch(line) for line in unfolded.split("\r\n")[1:]]
-    # A second version line means that this header breaks off and the next record follows.
-    if not blank_line or not all(lines) or _VERSION_LINE.search(header, 1):
+    if not all(lines):
         raise _Damage("malformed header")
     fields = {line[1].lower(): line[2].rstrip(" \t") for line in lines}
     if not all(name in fields for name in _REQUIRED_FIELDS):
