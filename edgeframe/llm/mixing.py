@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeframe.llm.rows import row_key, take_copies
+from edgeframe.llm.rows import row_key, take_copies, with_rows
 from edgeframe.llm.texts import or_empty
 from edgeframe.plans.checkpoints import Checkpoint, checkpoint, materialize
 from edgeframe.plans.ranking import repeat_rows, running_totals, slice_count, totals_by_slice
@@ -37,10 +37,13 @@ class Mix:
     _targets: DataFrame
 
     def usage(self) -> DataFrame:
-        """``(doc_id, size, source_size, target, taken, source)`` for every input row."""
+        """``(doc_id, size, source_size, target, taken, source, first_slot)`` for every input row.
+
+        ``first_slot`` is where the mix first reaches the document, and null if it never does.
+        """
         hot = find_hot_keys(self._sized.frame, "origin", n_rows=self._sized.rows)
         return lookup(self._taken(), self._targets, "origin", hot=hot).select(
-            "key.doc_id", "size", "source_size", "target", "taken", "origin.source"
+            "key.doc_id", "size", "source_size", "target", "taken", "origin.source", "first_slot"
         )
 
     def documents(self) -> DataFrame:
@@ -52,8 +55,19 @@ class Mix:
         used = self._taken().where(F.col("taken") > 0)
         return take_copies(self._docs, used.groupBy("key").agg(F.sum(times).alias("n_copies")))
 
+    def scheduled_documents(self) -> DataFrame:
+        """``(slot, offset, epoch, row)``: the :meth:`documents` as structs, each where it begins.
+
+        In the order of slot and offset, every stretch of them follows the weights.
+        """
+        begins = F.min(F.struct("slot", "offset")).alias("begins")
+        takes = self.spans.groupBy("row_no", "epoch").agg(begins, F.sum("n_words").alias("taken"))
+        placed = takes.join(self._sized.frame, "row_no").where(2 * F.col("taken") >= F.col("size"))
+        return with_rows(placed.select("key", "begins.*", "epoch"), self._docs)
+
     def _taken(self) -> DataFrame:
-        taken = self.spans.groupBy("row_no").agg(F.sum("n_words").alias("taken"))
+        first_slot = F.min("slot").alias("first_slot")
+        taken = self.spans.groupBy("row_no").agg(F.sum("n_words").alias("taken"), first_slot)
         return self._sized.frame.join(taken, "row_no", "left").fillna({"taken": 0})
 
 

@@ -34,9 +34,14 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 def take_copies(docs: DataFrame, copies: DataFrame) -> DataFrame:
     """Each distinct row of ``docs`` as often as ``(key, n_copies)`` says; others are left out."""
-    wanted = _keyed(docs).dropDuplicates(["key"]).join(copies, "key")
     each_copy = F.explode(F.array_repeat(F.lit(0), F.col("n_copies").cast("int")))
-    return wanted.select("row", each_copy).select("row.*")
+    return with_rows(copies, docs).select("row", each_copy).select("row.*")
+
+
+def with_rows(decisions: DataFrame, docs: DataFrame) -> DataFrame:
+    """Replace each decision's ``key`` by the ``row`` of ``docs`` that has it, as a struct."""
+    wanted = _keyed(docs).dropDuplicates(["key"]).join(decisions, "key")
+    return wanted.select(*decisions.drop("key").columns, "row")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from edgeframe.llm.mixing import mix_sources
-from edgeframe.llm.queries import training_mix
+from edgeframe.llm.queries import source_mix, training_mix
 from edgeframe.sources.tables import literal_table
 from tests.helpers import bag, session_settings
 from tests.llm.corpus import WORD, document_rows, documents, odd_rows, with_clashing_columns
@@ -95,6 +95,25 @@ def test_every_prefix_follows_the_weights_and_any_cluster_gives_the_same_mix(spa
         assert sorted(weighted_mix(spark, 5)[1].spans.drop("row_no").collect()) == spans
 
 
+def test_the_query_shows_sources_taking_turns(spark, tmp_path):
+    rows = document_rows(["w " * 1024] * 600, "aaabcc")
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    in_order = sorted(source_mix(spark, str(tmp_path)).select("first_slot", "source").collect())
+    assert [slot for slot, _ in in_order[:580]] == list(range(580))
+    served = Counter()
+    for n_slots, (_, source) in enumerate(in_order, 1):
+        served[source] += 1
+        assert all(abs(served[one] - n_slots * "aaabcc".count(one) / 6) < 5 for one in "abc")
+
+
+def test_scheduled_documents_begin_where_their_first_span_does(spark):
+    _, mix = weighted_mix(spark, 3)
+    scheduled = mix.scheduled_documents().collect()
+    assert bag(take.row for take in scheduled) == bag(mix.documents())
+    first_spans = mix.spans.where("first_word = 0").select("slot", "offset", "epoch", "doc_id")
+    assert bag((*take[:3], take.row.doc_id) for take in scheduled) <= bag(first_spans)
+
+
 def test_asking_for_more_than_there_is_fills_every_weighted_source(spark):
     _, mix = weighted_mix(spark, 2, total=50)
     for row in mix.usage().collect():
