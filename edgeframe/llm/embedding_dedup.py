@@ -11,6 +11,7 @@
 """
 
 import math
+import warnings
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -28,7 +29,7 @@ from edgeframe.llm.texts import cut_bytes, value_bytes
 from edgeframe.llm.vectors import as_lists, normalized, row_products, scaled_rows, usable_vectors
 from edgeframe.operators.components import label_vertices
 from edgeframe.operators.edges import vertices
-from edgeframe.plans.checkpoints import checkpoint, keeps_only_result, materialize
+from edgeframe.plans.checkpoints import Checkpoint, checkpoint, keeps_only_result, materialize
 from edgeframe.plans.skew import HotKeys, find_hubs, lookup, lookup_ends
 
 # Vectors and centres keep the precision of the input.
@@ -46,6 +47,7 @@ _EXTRA_CELL_BITS = 10
 _KINDS_OF_BUNCH = ((0.5, 8), (1.0, 24))
 # Added to the radius of a bunch, far above the rounding error of any angle.
 _ANGLE_SLACK = 1e-6
+_LONGEST_OVER_MEDIAN = 8
 
 
 @keeps_only_result
@@ -56,6 +58,7 @@ def embedding_duplicates(
     miss_rate: float = 1e-5,
     bucket_rows: int = 2048,
     bunch_rows: int = 1024,
+    max_dims: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every id of ``(vec_id, embedding)``.
@@ -68,15 +71,19 @@ def embedding_duplicates(
     zeros. Rows that share an id count once and rows without one not at all (see
     :func:`~.vectors.usable_vectors`). Further columns are ignored. ``bucket_rows`` and
     ``bunch_rows`` bound what a task compares at once; larger groups are split, and lose no pair.
+
+    All vectors are padded to the longest, and a rotation grows with the square of that length. So a
+    vector over eight times as long as the median is taken to be from another model: it keeps its
+    row, links with nothing, and is warned of. ``max_dims`` sets another bound in place of that one.
     """
     if not (0 < threshold < 1 and 0 < miss_rate < 1):
         raise ValueError("the threshold and the miss rate must lie strictly between 0 and 1")
     vectors = usable_vectors(embeddings)
     # On average a bucket is filled to a quarter, so that few need splitting.
     band_bits = max(_LEAST_BAND_BITS, (4 * vectors.rows // bucket_rows).bit_length())
-    quantizer = Quantizer(vectors.metrics["dims"], seed)
-    search = _Search(quantizer, threshold, miss_rate / 2, band_bits, bunch_rows)
-    bunches = materialize(_bunches(vectors.frame, search))
+    comparable, dims = _of_one_model(vectors, max_dims)
+    search = _Search(Quantizer(dims, seed), threshold, miss_rate / 2, band_bits, bunch_rows)
+    bunches = materialize(_bunches(comparable, search))
     entries = bunches.select("node", "radius", "code", F.explode("buckets").alias("bucket"))
     screen = partial(_screen, search=search)
     survivors = compare_in_buckets(entries, "node", screen, "src long, dst long", bucket_rows)
@@ -125,6 +132,17 @@ class _Search:
         return np.column_stack(sides) + (np.arange(n_bands) << n_bits)
 
 
+def _of_one_model(vectors: Checkpoint, max_dims: int | None) -> tuple[DataFrame, int]:
+    """The vectors that are short enough to be compared, and the length of the longest."""
+    max_dims = max_dims or _LONGEST_OVER_MEDIAN * vectors.metrics["median"]
+    if vectors.metrics["longest"] <= max_dims:
+        return vectors.frame, vectors.metrics["longest"]
+    comparable = vectors.frame.where(F.size("embedding") <= max_dims)
+    n_rows, dims = comparable.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    warnings.warn(f"{vectors.rows - n_rows} vectors of over {max_dims} components link with nothing")
+    return comparable, dims or 1
+
+
 def _bunches(vectors: DataFrame, search: _Search) -> DataFrame:
     dims, is_single = search.quantizer.dims, dict(vectors.dtypes)["embedding"] == "array<float>"
     precision, spark_type = (np.float32, "float") if is_single else (np.float64, "double")

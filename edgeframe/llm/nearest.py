@@ -5,11 +5,14 @@ Each task builds one shard's graph (:mod:`edgeframe.llm.hnsw`). The index is an
 can be written and read again. A search task holds one bounded block of queries while shard after
 shard streams past. It scores their finds exactly and keeps only the best, so queries and results
 are shuffled once per task, however many shards there are.
+
+How wide a beam must be depends on the vectors. So each shard's recall is first measured against an
+exact scan, for a fixed sample of the queries, and its beam is widened until that is good enough.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
+from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
@@ -27,6 +30,9 @@ from edgeframe.plans.settings import max_tasks
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 # The vector components in a block of queries: 64 MB in single precision.
 _BLOCK_COMPONENTS = 1 << 24
+_SCORED_COMPONENTS = 1 << 18
+# Scores this close may differ by rounding alone.
+_TIE = 1e-12
 
 
 @keeps_only_result
@@ -44,8 +50,9 @@ def build_index(
     a node, so that copies cannot crowd out other links; the row with the smallest id has the links.
 
     Vectors that are null, zero or not finite take no part, and short ones are padded with zeros.
-    Rows that share an id count once and rows without one not at all (see
-    :func:`~.vectors.usable_vectors`). Further columns are ignored.
+    Lengths within a shard differ by less than a factor of two, so an overlong vector is indexed
+    whole at no cost to the others. Rows that share an id count once and rows without one not at all
+    (see :func:`~.vectors.usable_vectors`). Further columns are ignored.
     """
     if degree < 2 or beam_width < 1 or shard_rows < 1:
         raise ValueError("the degree must be at least 2, and the beam and the shards not empty")
@@ -55,7 +62,9 @@ def build_index(
     def build(shard: pa.Table) -> pa.Table:
         return _build_shard(shard.sort_by("vec_id"), degree, beam_width, seed)
 
-    dealt = vectors.frame.withColumn("shard", _part_of_id(math.ceil(vectors.rows / shard_rows)))
+    n_shards = math.ceil(vectors.rows / shard_rows)
+    length_class = F.floor(F.log2(F.size("embedding") / vectors.metrics["shortest"]))
+    dealt = vectors.frame.withColumn("shard", length_class * n_shards + _part_of_id(n_shards))
     spread = dealt.repartition(max_tasks(dealt.sparkSession), "shard")
     return spread.groupBy("shard").applyInArrow(build, schema)
 
@@ -66,6 +75,9 @@ def search_index(
     k: int,
     *,
     skip_own_id: bool = False,
+    exact: bool = False,
+    min_recall: float = 0.95,
+    probe_rows: int = 128,
     beam_width: int = 128,
     block_rows: int | None = None,
 ) -> DataFrame:
@@ -73,16 +85,21 @@ def search_index(
 
     ``queries`` has ``vec_id`` and ``embedding``, under the same rules as the index. Ranks count
     from 1, ties go to the smaller id, and a small index gives fewer than ``k``. ``score`` is the
-    cosine of the original vectors in double precision. A wider beam is slower and finds more.
+    cosine of the original vectors in double precision.
+
+    In each shard the beam starts at ``beam_width``. It is doubled until ``probe_rows`` of the
+    queries find ``min_recall`` of their true nearest there, and a shard that it would by then cover
+    is scanned instead. With ``exact``, all shards are scanned and the result is the true one.
     ``block_rows``, the queries that a task holds, follows from their length and changes no result.
     """
-    if k < 1:
-        raise ValueError(f"at least one neighbour must be asked for, not {k}")
+    if k < 1 or probe_rows < 1:
+        raise ValueError("at least one neighbour must be asked for, and one query be a probe")
     asked = usable_vectors(queries)
-    block_rows = block_rows or math.ceil(_BLOCK_COMPONENTS / asked.metrics["dims"])
+    block_rows = block_rows or math.ceil(_BLOCK_COMPONENTS / asked.metrics["median"])
     tiles = _tiles(index, asked.frame, max(1, math.ceil(asked.rows / block_rows)))
-    search = partial(_search_tiles, k=k, skip_own_id=skip_own_id, beam_width=max(beam_width, k + 1))
-    found = tiles.mapInArrow(search, "query_id long, vec_id long, score double")
+    probes = asked.frame.orderBy(F.xxhash64("vec_id")).limit(probe_rows).toArrow()
+    search = _Search(k, skip_own_id, None if exact else max(beam_width, k + 1), min_recall, probes)
+    found = tiles.mapInArrow(search.in_tiles, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -109,16 +126,89 @@ def _tiles(index: DataFrame, queries: DataFrame, n_blocks: int) -> DataFrame:
     return placed.repartitionById(n_tasks, "tile").sortWithinPartitions("bucket")
 
 
-def _search_tiles(
-    batches: Iterable[pa.RecordBatch], k: int, skip_own_id: bool, beam_width: int
-) -> Iterator[pa.RecordBatch]:
-    for _, tile in groupby(each_bucket(batches), lambda rows: rows["tile"][0].as_py()):
-        block, best = next(tile), _FOUND.empty_table()
-        if block["shard"].null_count:
-            for shard in tile:
-                found = _search_shard(shard, block, k, skip_own_id, beam_width)
-                best = _nearest(pa.concat_tables([best, found]), k)
-            yield from best.to_batches()
+class _Shard:
+    """A shard's rows as arrays of the first ``dims`` components, which is all that queries have."""
+
+    def __init__(self, rows: pa.Table, dims: int):
+        rows = rows.sort_by([("node", "ascending"), ("vec_id", "ascending")])
+        self.dims = min(dims, _dims(rows))
+        self.ids, self.units = rows["vec_id"].to_numpy(), unit_rows(rows["embedding"], self.dims)
+        _, self._first_row, _, self._n_rows = np.unique_all(rows["node"].to_numpy())
+        links = rows["links"].take(self._first_row).combine_chunks()
+        self.graph = Graph(
+            self.units[self._first_row].astype(np.float32),
+            links.values.to_numpy(),
+            links.offsets.to_numpy(),
+            rows["degree"][0].as_py(),
+        )
+
+    def walk(self, queries: np.ndarray, count: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a query and a row that the graph offers for its ``count`` nearest."""
+        nodes = self.graph.search(queries.astype(np.float32), width)
+        query, place = np.nonzero(nodes != NO_NODE)
+        node = nodes[query, place]
+        # Copies tie, so only the smallest ids of a node can be among the nearest.
+        find, copy = np.nonzero(np.arange(count) < self._n_rows[node, None])
+        return query[find], self._first_row[node[find]] + copy
+
+    def scan(self, queries: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a query and a row that is among its ``count`` nearest, or ties with one."""
+        scores, last = queries @ self.units.T, -min(count, len(self.ids))
+        return np.nonzero(scores >= np.partition(scores, last)[:, last, None] - _TIE)
+
+
+@dataclass(frozen=True)
+class _Search:
+    """What tasks need to know of a search. A beam width of None stands for a scan."""
+
+    k: int
+    skip_own_id: bool
+    first_width: int | None
+    min_recall: float
+    probes: pa.Table
+
+    def in_tiles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, tile in groupby(each_bucket(batches), lambda rows: rows["tile"][0].as_py()):
+            block, best = next(tile), _FOUND.empty_table()
+            if block["shard"].null_count:
+                for rows in tile:
+                    shard = _Shard(rows, max(_dims(block), _dims(self.probes)))
+                    found = self._in_shard(shard, block, self._sufficient_width(shard))
+                    best = _nearest(pa.concat_tables([best, found]), self.k)
+                yield from best.to_batches()
+
+    def _sufficient_width(self, shard: _Shard) -> int | None:
+        if (width := self.first_width) is None:
+            return None
+        truth = self._in_shard(shard, self.probes, None)
+        while _recall(self._in_shard(shard, self.probes, width), truth) < self.min_recall:
+            width *= 2
+            if width * 2 * shard.graph.degree >= len(shard.graph.units):
+                return None
+        return width
+
+    def _in_shard(self, shard: _Shard, asked: pa.Table, width: int | None) -> pa.Table:
+        found, count = [], self.k + 1
+        batch_rows = min(BATCH, math.ceil(_BLOCK_COMPONENTS / 8 / shard.dims))
+        for batch in asked.combine_chunks().to_batches(batch_rows):
+            ids, queries = batch["vec_id"].to_numpy(), unit_rows(batch["embedding"], shard.dims)
+            query, row = shard.walk(queries, count, width) if width else shard.scan(queries, count)
+            if self.skip_own_id:
+                is_other = shard.ids[row] != ids[query]
+                query, row = query[is_other], row[is_other]
+            n_portions = len(row) * shard.dims // _SCORED_COMPONENTS + 1
+            portions = zip(np.array_split(query, n_portions), np.array_split(row, n_portions))
+            score = np.concatenate([row_products(queries[q], shard.units[r]) for q, r in portions])
+            scored = pa.table([ids[query], shard.ids[row], score], schema=_FOUND)
+            found.append(_nearest(scored, self.k))
+        return pa.concat_tables(found)
+
+
+def _recall(found: pa.Table, truth: pa.Table) -> float:
+    """The share of the true nearest that was found, any row of an equal score being as good."""
+    judged = found.join(truth.group_by("query_id").aggregate([("score", "min")]), "query_id")
+    n_hits = np.count_nonzero(judged["score"].to_numpy() >= judged["score_min"].to_numpy() - _TIE)
+    return n_hits / len(truth) if len(truth) else 1.0
 
 
 def _nearest(found: pa.Table, k: int) -> pa.Table:
@@ -133,8 +223,8 @@ def _part_of_id(n_parts: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(max(n_parts, 1)))
 
 
-def _dims(*tables: pa.Table) -> int:
-    return max(pc.max(pc.list_value_length(table["embedding"])).as_py() for table in tables)
+def _dims(vectors: pa.Table) -> int:
+    return pc.max(pc.list_value_length(vectors["embedding"])).as_py()
 
 
 def _build_shard(shard: pa.Table, degree: int, beam_width: int, seed: int) -> pa.Table:
@@ -156,36 +246,3 @@ def _build_shard(shard: pa.Table, degree: int, beam_width: int, seed: int) -> pa
             "links": links.take(pa.array(node, mask=is_copy)),
         }
     )
-
-
-def _search_shard(
-    shard: pa.Table, block: pa.Table, k: int, skip_own_id: bool, beam_width: int
-) -> pa.Table:
-    dims = _dims(shard, block)
-    shard = shard.sort_by([("node", "ascending"), ("vec_id", "ascending")])
-    ids, units = shard["vec_id"].to_numpy(), unit_rows(shard["embedding"], dims)
-    _, first_row, _, n_rows = np.unique_all(shard["node"].to_numpy())
-    links = shard["links"].take(first_row).combine_chunks()
-    graph = Graph(
-        units[first_row].astype(np.float32),
-        links.values.to_numpy(),
-        links.offsets.to_numpy(),
-        shard["degree"][0].as_py(),
-    )
-
-    found = []
-    for batch in block.combine_chunks().to_batches(BATCH):
-        query_ids, queries = batch["vec_id"].to_numpy(), unit_rows(batch["embedding"], dims)
-        nodes = graph.search(queries.astype(np.float32), beam_width)
-        query, place = np.nonzero(nodes != NO_NODE)
-        node = nodes[query, place]
-        # Copies tie, so only the smallest ids of a node can be among the nearest.
-        find, copy = np.nonzero(np.arange(k + 1) < n_rows[node, None])
-        query, row = query[find], first_row[node[find]] + copy
-        if skip_own_id:
-            is_other = ids[row] != query_ids[query]
-            query, row = query[is_other], row[is_other]
-        portions = np.array_split(np.arange(len(row)), len(row) // 4096 + 1)
-        score = np.concatenate([row_products(queries[query[p]], units[row[p]]) for p in portions])
-        found.append(_nearest(pa.table([query_ids[query], ids[row], score], schema=_FOUND), k))
-    return pa.concat_tables(found)

@@ -9,7 +9,9 @@ from edgeframe.plans.checkpoints import Checkpoint, checkpoint
 
 
 def usable_vectors(embeddings: DataFrame) -> Checkpoint:
-    """The stored ``(vec_id, embedding)`` that have a direction, and the metric ``dims``.
+    """The stored ``(vec_id, embedding)`` that have a direction.
+
+    The metrics ``shortest``, ``median`` and ``longest`` describe their lengths.
 
     A vector has none if it is null, empty or zero, or holds a null or non-finite component. Rows
     without an id are left out. Rows that share one count once, with their smallest usable vector.
@@ -18,8 +20,11 @@ def usable_vectors(embeddings: DataFrame) -> Checkpoint:
     is_usable = is_finite & F.exists("embedding", lambda component: component != 0)
     named = embeddings.where(F.col("vec_id").isNotNull() & is_usable)
     one_per_id = named.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    dims = F.coalesce(F.max(F.size("embedding")), F.lit(1))
-    return checkpoint(one_per_id.agg(F.min("embedding").alias("embedding")), dims=dims)
+    lengths = {
+        name: F.coalesce(F.ceil(aggregate(F.size("embedding"))), F.lit(1))
+        for name, aggregate in {"shortest": F.min, "median": F.median, "longest": F.max}.items()
+    }
+    return checkpoint(one_per_id.agg(F.min("embedding").alias("embedding")), **lengths)
 
 
 def scaled_rows(vectors: pa.Array | pa.ChunkedArray, dims: int) -> np.ndarray:
@@ -34,8 +39,17 @@ def scaled_rows(vectors: pa.Array | pa.ChunkedArray, dims: int) -> np.ndarray:
 
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray, dims: int) -> np.ndarray:
-    """:func:`scaled_rows` of length one."""
-    return normalized(scaled_rows(vectors, dims))
+    """The first ``dims`` components of usable vectors scaled to length one, padded with zeros.
+
+    The product of two such rows is the vectors' cosine if either has no further components.
+    """
+    lists = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+    lengths, rows = lists.value_lengths().to_numpy(), np.empty((len(lists), dims))
+    widths = np.maximum(lengths, dims)
+    for width in np.unique(widths):
+        own = widths == width
+        rows[own] = normalized(scaled_rows(lists.filter(own), width))[:, :dims]
+    return rows
 
 
 def normalized(rows: np.ndarray) -> np.ndarray:

@@ -1,11 +1,12 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from edgeframe.llm import nearest
 from edgeframe.llm.hnsw import NO_NODE, Graph
 from edgeframe.llm.nearest import build_index, search_index
 from edgeframe.llm.queries import nearest_neighbors
-from edgeframe.llm.vectors import normalized
+from edgeframe.llm.vectors import as_lists, normalized
 from edgeframe.plans.settings import max_tasks
 from edgeframe.sources.tables import load_table
 from tests.llm.corpus import cosines, unusable_vectors, vector_table, with_clashing_columns
@@ -57,6 +58,42 @@ def test_recall_over_many_shards_with_crowds_of_copies(spark, tmp_path):
     assert recall(found, vectors, range(0, len(vectors), 20), 5) >= 0.95
 
 
+@pytest.mark.parametrize("dims", [64, 256, pytest.param(768, marks=pytest.mark.slow)])
+def test_recall_holds_on_a_full_shard_of_any_width(spark, dims):
+    def as_table(rows: np.ndarray):
+        columns = {"vec_id": range(len(rows)), "embedding": as_lists(rows)}
+        return spark.createDataFrame(pa.table(columns))
+
+    # Queries from outside the shard are the hard ones: no node of their own leads the way.
+    vectors, queries = np.split(np.random.default_rng(0).standard_normal((10_400, dims)), [10_000])
+    found = search_index(build_index(as_table(vectors)), as_table(queries), 5).collect()
+    truth = np.argsort(-cosines(queries, vectors))[:, :5]
+    assert sum(row.vec_id in truth[row.query_id] for row in found) >= 0.92 * truth.size
+
+
+def test_a_narrow_beam_is_widened_and_the_exact_mode_finds_all(spark):
+    vectors = np.random.default_rng(3).standard_normal((3000, 48))
+    table, ids = vector_table(spark, enumerate(vectors)), range(0, 3000, 10)
+    index, queries = build_index(table, degree=6), table.where("vec_id % 10 = 0")
+
+    def recall_with(**options) -> float:
+        found = search_index(index, queries, 5, skip_own_id=True, beam_width=6, **options)
+        return recall(found, vectors, ids, 5)
+
+    assert recall_with(min_recall=0) < 0.85 and 0.92 <= recall_with() < 1
+    assert recall_with(min_recall=0, exact=True) == 1
+
+
+def test_overlong_vectors_are_searched_whole_and_pad_no_others(spark):
+    vectors = np.random.default_rng(4).standard_normal((300, 20_000))
+    vectors[2:, 8:], vectors[1], vectors[2, 8:] = 0, vectors[0] + 0.1, 1e-3
+    table = vector_table(spark, [(i, row if i < 3 else row[:8]) for i, row in enumerate(vectors)])
+    index = build_index(table)
+    assert sorted(index.groupBy("shard").count().select("count").collect()) == [(3,), (297,)]
+    found = search_index(index, table.where("vec_id < 40"), 5, skip_own_id=True)
+    assert recall(found, vectors, range(40), 5) == 1
+
+
 def test_queries_travel_once_per_task_and_blocks_change_no_result(spark):
     vectors = np.random.default_rng(2).standard_normal((1200, 8))
     table = vector_table(spark, enumerate(vectors))
