@@ -139,7 +139,7 @@ def _of_one_model(vectors: Checkpoint, max_dims: int | None) -> tuple[DataFrame,
         return vectors.frame, vectors.metrics["longest"]
     comparable = vectors.frame.where(F.size("embedding") <= max_dims)
     n_rows, dims = comparable.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    warnings.warn(f"{vectors.rows - n_rows} vectors of over {max_dims} components link with nothing")
+    warnings.warn(f"{vectors.rows - n_rows} vectors longer than {max_dims} link with nothing")
     return comparable, dims or 1
 
 

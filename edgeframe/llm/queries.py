@@ -3,22 +3,27 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeframe.llm.chat import conversation_digests, expand_replies
 from edgeframe.llm.embedding_dedup import embedding_duplicates
+from edgeframe.llm.manifest import audit, build_manifest
 from edgeframe.llm.mixing import Mix, cyclic_weights, mix_sources
 from edgeframe.llm.nearest import build_index, search_index
 from edgeframe.llm.packing import cut_into_pieces, pack
 from edgeframe.llm.quality import score_quality
+from edgeframe.llm.repeats import remove_repeats
 from edgeframe.llm.secrets import RULES, scan_secrets
 from edgeframe.llm.simhash import as_hex, simhash_groups
 from edgeframe.llm.token_store import read_token_store, write_token_store
 from edgeframe.llm.tokens import tokenize, tokenizer_file
 from edgeframe.llm.warc import archived_pages, read_archives, write_archives
-from edgeframe.plans.checkpoints import scratch_folder
+from edgeframe.llm.whitening import fit_whitening, identity_error, to_fixed_point
+from edgeframe.plans.checkpoints import materialize, scratch_folder
 from edgeframe.sources.tables import load_table
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 SEQUENCE_TOKENS = 2048
+MANIFEST_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 
 
 def document_site() -> tuple[Column, Column]:
@@ -83,6 +88,25 @@ SELECT page_id, payload_bytes, payload_digest,
 FROM originals"""
 
 
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Expand every reply into an example, and digest each conversation from those examples."""
+    return conversation_digests(expand_replies(turns, keep_unanswered=True))
+
+
+CHAT_DIGESTS_SQL = """
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text
+    FROM conversations),
+joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+           string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text) AS said,
+           string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn, role, text) AS loss
+    FROM turns GROUP BY conv_id)
+SELECT conv_id, n_turns, sha256(said) AS turns_sha256, length(loss) AS loss_chars,
+       sha256(loss) AS loss_sha256
+FROM joined"""
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequence and offset of every piece of every document."""
     pieces = training_pieces(load_table(spark, data_dir, "documents"))
@@ -128,3 +152,52 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def manifest_audit(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Commit to the documents, and prove of each whether ``copy`` still holds it unchanged."""
+    manifest = build_manifest(docs, MANIFEST_COLUMNS, arity=3)
+    siblings = F.transform("proof", lambda step: F.concat(step["before"], step["after"]))
+    return audit(manifest, copy).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        F.lit(manifest.root).cast("string").alias("root"),
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        "folded_root",
+        "verified",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector on the eight leading components, with what they explain and how white they are.
+
+    ``deviation`` is null where it exceeds a long, as it does for millions of vectors.
+    ``wide_deviation`` is the same number with 38 digits.
+    """
+    vectors = to_fixed_point(load_table(spark, data_dir, "embeddings"), 1024, zero_point=100_000)
+    model = fit_whitening(vectors, n_components=8)
+    projected = materialize(model.apply(vectors))
+    explained, place = F.lit(model.explained.tolist()).cast("array<double>"), F.col("place")
+    return projected.select("*", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id",
+        (place + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("value").alias("whitened"),
+        F.get(explained, place).alias("explained"),
+        F.lit(identity_error(projected, len(model.variances))).alias("identity_error"),
+        F.col("deviation").alias("wide_deviation"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to repeats of 400 bytes or more, and a digest of what it keeps."""
+    cleaned = remove_repeats(load_table(spark, data_dir, "documents"), min_bytes=400)
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

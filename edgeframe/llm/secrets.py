@@ -64,6 +64,7 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_mixed", string.ascii_letters + string.digits + "+/_-", 20, 3.8),
 )
 
+_PLAIN_WORD = r"(?:(?:v[0-9]|[A-Z])?[a-z]{3,}+|[A-Z]{4,}+)[0-9]*+"
 # In an identifier: a capitalised word, and the acronyms and numbers that may stand beside it.
 _WORD = r"(?:(?=[AEIOUY]|..?[aeiouy]|.[a-z]{3})[A-Z][a-z]{2,}+|A[st]|By|I[dfns]|No|O[fnr]|To|Up)"
 _ACRONYM = r"(?:[A-Z]{1,6}[a-z]?)?(?:[0-9]{1,4}(?:[a-z]|[A-Z]{1,4})?)?"
@@ -79,7 +80,7 @@ ALLOW_LIST = (
     # UUIDs.
     r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     # A word or a number that is a whole part between separators.
-    rf"(?<!{_ALNUM})(?:(?:(?:v[0-9]|[A-Z])?[a-z]{{3,}}+|[A-Z]{{4,}}+)[0-9]*+|[0-9]{{3,}}+)(?!{_ALNUM})",
+    rf"(?<!{_ALNUM})(?:{_PLAIN_WORD}|[0-9]{{3,}}+)(?!{_ALNUM})",
     # An identifier that is a whole part. A shorter one could well be a piece of a key.
     rf"(?<!{_ALNUM})(?={_ALNUM}{{13}}){_IDENTIFIER}(?!{_ALNUM})",
     # Placeholders and spelled-out alphabets.

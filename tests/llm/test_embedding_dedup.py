@@ -99,10 +99,10 @@ def test_odd_rows(spark, tiny_limits):
 def test_an_overlong_vector_keeps_its_row_and_can_be_admitted(spark):
     rows = [(0, [1, 0]), (1, [1, 0.1]), (2, [0, 1]), (3, [1] + [0] * 99), (4, [1] * 1_000_000)]
     table, alone = vector_table(spark, rows), [(2, 0, 2, True), (4, 0, 4, True)]
-    with pytest.warns(UserWarning, match="2 vectors of over 16 components"):
+    with pytest.warns(UserWarning, match="2 vectors longer than 16"):
         found = embedding_duplicates(table)
     assert bag(found) == bag([(0, 1, 0, True), (1, 1, 0, False), (3, 0, 3, True), *alone])
-    with pytest.warns(UserWarning, match="1 vectors of over 100 components"):
+    with pytest.warns(UserWarning, match="1 vectors longer than 100"):
         found = embedding_duplicates(table, max_dims=100)
     assert bag(found) == bag([(0, 2, 0, True), (1, 2, 0, False), (3, 2, 0, False), *alone])
 

@@ -1,4 +1,4 @@
-"""The checksums of the ready-made token queries, against the tokenizer library on odd rows."""
+"""The checksums of the ready-made queries, against the tokenizer library and against SQL."""
 
 from itertools import accumulate
 from zlib import crc32
@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from edgeframe.llm import queries
-from tests.helpers import bag
+from edgeframe.sources.tables import load_table
+from tests.helpers import assert_matches_sql, bag
 from tests.llm.corpus import BYTE_BPE, WORD_BPE, documents, library_ids, odd_rows
 
 ROWS = sorted({row[0]: row for row in odd_rows() if row[0] is not None}.values())
@@ -40,3 +41,10 @@ def test_token_store_round_trip(spark, data_dir):
     starts = accumulate(map(len, encoded), initial=0)
     expected = zip(DOC_IDS, starts, map(len, encoded), map(checksum, encoded))
     assert bag(queries.token_store_round_trip(spark, data_dir)) == bag(expected)
+
+
+def test_chat_digests(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    digests = queries.chat_digests(load_table(spark, folder, "conversations"))
+    stated = digests.drop("formatted_chars", "n_examples")
+    assert_matches_sql(stated, folder, queries.CHAT_DIGESTS_SQL)
