@@ -1,116 +1,117 @@
 """The number of components and the giant's share, estimated from searches around a sample.
 
-Every component adds up to one if each of its vertices counts ``1 / size``, so the mean of that over
-random vertices estimates the components per vertex (Chazelle et al., "Approximating the Minimum
-Spanning Tree Weight in Sublinear Time", 2005). Searches from all sampled vertices advance together,
-one scan of the edges per hop, and merge where they meet. Those that have joined the largest search
-stop. The edges are never shuffled, and what is kept of them does not grow with the graph.
+Every component adds up to one if each of its vertices counts ``1 / size``, so the sum of that over
+random vertices estimates the components (Chazelle et al., "Approximating the Minimum Spanning Tree
+Weight in Sublinear Time", 2005). Searches from all sampled vertices advance together, one scan of
+the edges per hop, and merge where they meet. The largest search rests, so a giant is never walked.
+
+The searches are a table of ``(node, search, is_open)``, of which the driver sees one row of totals
+per scan. The edges are not shuffled as long as the searches' frontier is small enough to broadcast.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from edgeframe.functions.blocks import smallest_connected
-from edgeframe.functions.ends import both_directions, each_end, is_proper
-from edgeframe.operators.components import component_sizes
+from edgeframe.functions.ends import both_directions, is_proper
+from edgeframe.operators.components import label_vertices
+from edgeframe.operators.contraction import merging_tasks
+from edgeframe.operators.edges import as_edges
+from edgeframe.plans.checkpoints import checkpoint, keeps_only_result, temporary_checkpoints
+from edgeframe.plans.skew import lookup_counted
 from edgeframe.sources.tables import literal_table
 
-# These bound all that the scans return, and so all that is held.
-_MAX_SCANS = 24
-_EDGES_PER_SCAN = 500_000
-# Up to this rank, Spark drops a hub's further neighbours before the shuffle.
-_MAX_NEIGHBORS_PER_SCAN = 1_000
-# How far apart unfinished searches may leave the bounds on the share.
-_SHARE_SLACK = 0.036
 # The error that the count may have: this share of itself, and this much per vertex.
 _COUNT_ERROR, _COUNT_ERROR_PER_VERTEX = 0.1, 0.001
+_SHARE_ERROR = 0.03
 _STANDARD_ERRORS = 3.3
-_FIRST = np.iinfo(np.int64).min
+# Searches that neither end nor meet in this many scans start again from a denser sample.
+_SCANS_PER_SAMPLE, _SAMPLE_GROWTH = 12, 16
 
 
 def component_outlook(edges: DataFrame, n_starts: int = 40_000) -> DataFrame:
     """One row: about ``n_components`` of two or more vertices, and the ``giant_share`` of those.
 
-    With the default sample, the count is within 10% plus a thousandth of the vertices and the share
-    within 0.03, each at three standard errors or more. The same edges give the same figures.
-
-    Where a sample cannot promise that, the components are counted exactly: if the graph is smaller
-    than the sample, or if searches neither end nor meet, as in several large components.
+    The searches go on until the count is within 10% plus a thousandth of the vertices and the share
+    within 0.03, each at three standard errors or more. They begin at about ``n_starts`` vertices.
+    On a smaller graph that is all of them, and the figures are exact after one scan. The same edges
+    give the same figures, and no edges give zeros.
     """
+    if n_starts < 1:
+        raise ValueError(f"the searches need at least one start, not {n_starts}")
     hashed = edges.where(is_proper()).select([F.xxhash64(end).alias(end) for end in ("src", "dst")])
-    starts = _smallest_vertices(hashed, n_starts, edges.count())
-    if len(starts) == n_starts and (estimates := _explore(hashed, starts)):
-        n_nodes = (n_starts - 1) / (int(starts[-1]) / 2**64 + 0.5)
-        row = max(1, round(estimates[0] * n_nodes)), estimates[1]
-        return literal_table(edges.sparkSession, [row], "n_components long, giant_share double")
-    share = F.zeroifnull(F.max("n_nodes") / F.sum("n_nodes")).alias("giant_share")
-    return component_sizes(edges).agg(F.count("*").alias("n_components"), share)
-
-
-def _smallest_vertices(hashed: DataFrame, count: int, n_edges: int) -> np.ndarray:
-    """The ``count`` smallest hashes, or all. Only those under a guessed bound are shuffled."""
-    share = 16 * count / max(n_edges, 1)
-    while True:
-        low = hashed.select(each_end()).where(F.col("node") / 2.0**64 + 0.5 <= share)
-        found = low.distinct().orderBy("node").limit(count).toArrow()["node"].to_numpy()
-        if len(found) == count or share >= 1:
-            return found
-        share *= 8
-
-
-def _explore(hashed: DataFrame, starts: np.ndarray) -> tuple[float, float] | None:
-    """The components per vertex and the giant's share, or None if they stay too uncertain."""
-    nodes, search = starts, np.arange(len(starts))
-    # Each vertex's neighbours are listed in ascending order, a few per scan, from a cursor on.
-    cursor, is_listed = np.full(len(nodes), _FIRST), np.zeros(len(nodes), bool)
-    for _ in range(_MAX_SCANS):
-        of_start = search[np.searchsorted(nodes, starts)]
-        n_starts, size = np.bincount(of_start), np.bincount(search)
-        is_open = np.bincount(search, ~is_listed) > 0
-        # A search that holds next to nothing is no giant yet, and has to go on like the others.
-        giant = n_starts.argmax() if n_starts.max() > _SHARE_SLACK * len(starts) else -1
-        undecided = np.mean(is_open[of_start] & (of_start != giant))
-        least, most = np.mean(~is_open[of_start] / size[of_start]), np.mean(1 / size[of_start])
-        # Squares about zero, not about the mean, since the number of vertices is sampled too.
-        chance = _STANDARD_ERRORS * np.sqrt(np.mean(1 / size[of_start] ** 2) / len(starts))
-        allowed = _COUNT_ERROR * least + _COUNT_ERROR_PER_VERTEX
-        if undecided <= _SHARE_SLACK and chance + (most - least) / 2 <= allowed:
-            return (least + most) / 2, min(1.0, n_starts.max() / len(starts) + undecided / 2)
-
-        waiting = np.flatnonzero(~is_listed & (search != giant))
-        if not len(frontier := _fair_share(waiting, search[waiting], len(starts))):
-            break
-        n_each = min(_MAX_NEIGHBORS_PER_SCAN, max(2, _EDGES_PER_SCAN // len(frontier)))
-        node, nbr, rank = _neighbors(hashed, nodes[frontier], cursor[frontier], n_each)
-        cut_off = np.searchsorted(nodes, node[rank == n_each])
-        is_listed[frontier] = True
-        is_listed[cut_off], cursor[cut_off] = False, nbr[rank == n_each]
-
-        known = nodes
-        nodes, codes = np.unique_inverse(np.concatenate([known, node, known[search], nbr]))
-        at = np.searchsorted(known, np.delete(nodes, codes[: len(known)]))
-        cursor, is_listed = np.insert(cursor, at, _FIRST), np.insert(is_listed, at, False)
-        search = smallest_connected(*np.split(codes, 2), len(nodes))
+    entries = hashed.select(both_directions())
+    (n_nodes,) = entries.agg(F.approx_count_distinct("node")).first()
+    rate = min(1.0, n_starts / max(n_nodes, 1))
+    while not (estimates := _explore(entries, rate)):
+        rate = min(1.0, rate * _SAMPLE_GROWTH)
+    return literal_table(edges.sparkSession, [estimates], "n_components long, giant_share double")
+
+
+def _explore(entries: DataFrame, rate: float) -> tuple[int, float] | None:
+    """The count and the share by searches from ``rate`` of the vertices, if those settle them."""
+    is_start = F.col("node") / 2.0**64 + 0.5 <= rate
+    starts = entries.where(is_start).select("node").distinct()
+    with temporary_checkpoints():
+        first = checkpoint(starts.withColumns({"search": F.col("node"), "is_open": F.lit(True)}))
+        visited, n_open, is_due = first.frame, first.rows, F.col("is_open")
+        for _ in range(_SCANS_PER_SAMPLE):
+            visited = _one_hop_further(visited, is_due, n_open, entries)
+            totals = _totals(visited, is_start)
+            if (estimates := _settled(totals, rate)) or totals.n_open == totals.n_resting:
+                return estimates
+            n_open = totals.n_open - totals.n_resting
+            is_due = F.col("is_open") & (F.col("search") != totals.largest)
     return None
 
 
-def _fair_share(waiting: np.ndarray, search: np.ndarray, count: int) -> np.ndarray:
-    """At most ``count`` of the waiting vertices, taken from the searches in turn."""
-    order = np.argsort(search, kind="stable")
-    turn = np.arange(len(order)) - np.searchsorted(search[order], search[order])
-    chosen = np.argsort(turn, kind="stable")[:count]
-    return waiting[order[chosen]]
-
-
-def _neighbors(
-    hashed: DataFrame, nodes: np.ndarray, cursors: np.ndarray, count: int
-) -> list[np.ndarray]:
-    """``node``, ``nbr`` and ``rank`` of each vertex's next ``count`` neighbours."""
-    wanted = hashed.sparkSession.createDataFrame(pa.table({"node": nodes, "cursor": cursors}))
-    rank = F.dense_rank().over(Window.partitionBy("node").orderBy("nbr")).alias("rank")
-    entries = hashed.select(both_directions()).join(F.broadcast(wanted), "node")
-    ranked = entries.where(F.col("nbr") >= F.col("cursor")).select("node", "nbr", rank)
-    listed = ranked.where(F.col("rank") <= count).distinct().toArrow()
-    return [column.to_numpy() for column in listed.columns]
+@keeps_only_result
+def _one_hop_further(
+    visited: DataFrame, is_due: Column, n_due: int, entries: DataFrame
+) -> DataFrame:
+    """List the neighbours of the due vertices, which closes them, and merge searches that meet."""
+    listed = lookup_counted(entries, visited.where(is_due).select("node", "search"), n_due, "node")
+    claims = checkpoint(as_edges(listed, "nbr", "search").union(visited.select("node", "search")))
+    merged = label_vertices(claims.frame.coalesce(merging_tasks(entries.sparkSession, claims.rows)))
+    known = visited.select("node", (F.col("is_open") & ~is_due).alias("is_open"))
+    searches = merged.withColumnRenamed("component", "search")
+    return searches.join(known, "node", "left").fillna({"is_open": True})
+
+
+def _totals(visited: DataFrame, is_start: Column) -> Row:
+    n_starts, size, is_open = F.col("n_starts"), F.col("size"), F.col("n_open") > 0
+    searches = visited.groupBy("search").agg(
+        F.count_if(is_start).alias("n_starts"),
+        F.count("*").alias("size"),
+        F.count_if("is_open").alias("n_open"),
+    )
+    largest = F.max(F.struct(n_starts, "search", "n_open"))
+    totals = {
+        "n_starts": F.sum(n_starts),
+        "n_open": F.sum("n_open"),
+        "largest": largest["search"],
+        "n_resting": largest["n_open"],
+        "starts_in_largest": largest["n_starts"],
+        "starts_in_open": F.sum(F.when(is_open, n_starts)),
+        "closed_weight": F.sum(F.when(~is_open, n_starts / size)),
+        "open_weight": F.sum(F.when(is_open, n_starts / size)),
+        "squared_weight": F.sum(n_starts / size / size),
+    }
+    return searches.agg(*[F.zeroifnull(x).alias(name) for name, x in totals.items()]).first()
+
+
+def _settled(totals: Row, rate: float) -> tuple[int, float] | None:
+    """The middle of what open searches leave possible, if that and chance are within the errors."""
+    n_starts = max(totals.n_starts, 1)
+    # An open search may lie in a component of any size, and all of them in the same one.
+    fewest, doubt = totals.closed_weight / rate, totals.open_weight / rate / 2
+    least_share = totals.starts_in_largest / n_starts
+    share_doubt = max(0, totals.starts_in_open / n_starts - least_share) / 2
+
+    chance = _STANDARD_ERRORS * math.sqrt((1 - rate) * totals.squared_weight) / rate
+    share_chance = _STANDARD_ERRORS * math.sqrt((1 - rate) / n_starts) / 2
+    allowed = _COUNT_ERROR * fewest + _COUNT_ERROR_PER_VERTEX * n_starts / rate
+    if doubt + chance > allowed or share_doubt + share_chance > _SHARE_ERROR:
+        return None
+    return max(round(fewest + doubt), min(totals.n_starts, 1)), least_share + share_doubt

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import BooleanType, NumericType
 
 from edgeframe.functions.ends import each_end
 from edgeframe.plans.settings import BROADCAST_ROWS, HOT_KEY_ROWS, limit, max_tasks
@@ -75,7 +75,7 @@ def _frequent(sample: DataFrame, *key: str) -> HotKeys:
 
 def fits_broadcast(table: DataFrame, n_rows: int) -> bool:
     """Whether a counted table is provably small: few rows, and only columns of fixed width."""
-    is_narrow = all(isinstance(field.dataType, NumericType) for field in table.schema)
+    is_narrow = all(isinstance(field.dataType, NumericType | BooleanType) for field in table.schema)
     return is_narrow and n_rows <= limit(table.sparkSession, BROADCAST_ROWS)
 
 
@@ -100,6 +100,15 @@ def lookup(
     return _join_salted(_salted(rows, key, hot), table, key, how, hot)
 
 
+def lookup_counted(
+    rows: DataFrame, table: DataFrame, n_table_rows: int, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """:func:`lookup` in a table of at most so many rows. If it is small, ``rows`` do not move."""
+    if fits_broadcast(table, n_table_rows):
+        return rows.join(F.broadcast(table), on, how)
+    return lookup(rows, table, on, how)
+
+
 def lookup_ends(
     edges: DataFrame, vertices: DataFrame, how: str = "inner", hubs: HotKeys | None = None
 ) -> DataFrame:

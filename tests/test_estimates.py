@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from edgeframe.operators import estimates
+from edgeframe.operators import estimates, outlook
 from edgeframe.operators.outlook import component_outlook
 from tests import brute_force
 from tests.graphs import ODD_ROWS, path
@@ -63,11 +63,9 @@ def test_heavy_vertices_among_more_vertices_than_the_sketch_tracks(spark):
     assert (node, estimate) == (-1, pytest.approx(1_000, abs=200))
 
 
-def test_component_outlook(edges):
+def test_a_small_graph_is_a_full_sample_and_its_outlook_exact(edges, any_limits):
     n_nodes, n_components, largest = brute_force.growth(PAIRS)
-    outlook = component_outlook(edges).first()
-    assert outlook.n_components == n_components
-    assert outlook.giant_share == pytest.approx(largest / n_nodes)
+    assert component_outlook(edges).first() == (n_components, pytest.approx(largest / n_nodes))
 
 
 def clusters(n_in_giant: int):
@@ -78,20 +76,36 @@ def clusters(n_in_giant: int):
     return giant + [edge for at in firsts for edge in path(range(at, at + draw.randint(2, 9)))]
 
 
+def assert_close(found, pairs):
+    n_nodes, n_components, largest = brute_force.growth(pairs)
+    assert abs(found.n_components - n_components) <= 0.1 * n_components + 0.001 * n_nodes
+    assert found.giant_share == pytest.approx(largest / n_nodes, abs=0.03)
+
+
+@pytest.fixture
+def sample_rates(monkeypatch):
+    """The share of the vertices in each sample that the outlook searches from."""
+    rates, explore = [], outlook._explore
+    monkeypatch.setattr(outlook, "_explore", lambda *args: rates.append(args[1]) or explore(*args))
+    return rates
+
+
 @pytest.mark.parametrize("n_in_giant", [0, 100_000])
-def test_the_outlook_on_a_large_graph_needs_no_component_run(spark, monkeypatch, n_in_giant):
-    monkeypatch.delattr("edgeframe.operators.outlook.component_sizes")
+def test_a_sample_settles_the_outlook_with_or_without_a_giant(spark, sample_rates, n_in_giant):
     pairs = clusters(n_in_giant)
-    n_nodes, n_components, largest = brute_force.growth(pairs)
-    outlook = component_outlook(edge_frame(spark, pairs)).first()
-    assert abs(outlook.n_components - n_components) <= 0.1 * n_components + 0.001 * n_nodes
-    assert outlook.giant_share == pytest.approx(largest / n_nodes, abs=0.03)
+    assert_close(component_outlook(edge_frame(spark, pairs), n_starts=10_000).first(), pairs)
+    assert max(sample_rates) < 0.25
 
 
-def test_an_outlook_that_the_sample_cannot_settle_is_exact(spark, monkeypatch):
-    monkeypatch.setattr("edgeframe.operators.outlook._MAX_SCANS", 3)
+def test_searches_that_neither_end_nor_meet_take_a_denser_sample(spark, monkeypatch, sample_rates):
+    monkeypatch.setattr(outlook, "_SCANS_PER_SAMPLE", 2)
     two_paths = path(range(1_500)) + path(range(2_000, 3_500))
-    assert component_outlook(edge_frame(spark, two_paths), n_starts=50).first() == (2, 0.5)
+    assert_close(component_outlook(edge_frame(spark, two_paths), n_starts=50).first(), two_paths)
+    assert len(sample_rates) > 1 and sample_rates == sorted(sample_rates)
+
+
+def test_the_outlook_on_nothing_but_self_loops(spark):
+    assert component_outlook(edge_frame(spark, [(1, 1), (None, 2)])).first() == (0, 0.0)
 
 
 def test_two_hop_reach(edges, any_limits):
