@@ -16,8 +16,3 @@ def period_number(timestamp: str, micros: int) -> Column:
 def utc_day_number(timestamp: str) -> Column:
     """Days since the epoch."""
     return period_number(timestamp, MICROS_PER_DAY).cast("int")
-
-
-def utc_hour_start(timestamp: str) -> Column:
-    """The first instant of the UTC hour that an instant falls in."""
-    return F.timestamp_micros(period_number(timestamp, MICROS_PER_HOUR) * MICROS_PER_HOUR)

@@ -129,7 +129,7 @@ class KeyedTable:
     A merge writes only the changed rows, as a layer over the earlier ones. After ``compact_after``
     layers, or once they hold many rows, the newest are combined, with older ones only if those are
     not much larger. So a row is rewritten a logarithmic number of times. Large layers are hashed
-    into buckets by ``found_by``, a part of the key or all of it, and a lookup opens only its own.
+    into buckets. A lookup opens only those of its keys, which for many keys is all of them.
 
     A caller that numbers its writes, such as a stream, gets exactly-once results: a version that is
     already there is not written again.
@@ -142,7 +142,6 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         *,
-        found_by: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         compact_after: int = 8,
     ):
@@ -150,7 +149,6 @@ class KeyedTable:
         self._schema = schema
         self._fields = StructType.fromDDL(schema)
         self._key = list(key)
-        self._found_by = list(found_by or key)
         self._values = [name for name in self._fields.names if name not in key]
         self._partition_by = partition_by
         self._compact_after = compact_after
@@ -167,9 +165,9 @@ class KeyedTable:
         return self._latest(live[1:]).unionByName(unchanged)
 
     def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows with the given distinct values of ``found_by``."""
+        """The rows with the given distinct keys."""
         live = self._live_commits(before)
-        keys = keys.to(StructType([self._fields[name] for name in self._found_by]))
+        keys = keys.to(StructType([self._fields[name] for name in self._key]))
         n_buckets = max((commit.notes.get("n_buckets", 1) for commit in live), default=1)
         if n_buckets == 1:
             return self._latest(live, keys)
@@ -274,7 +272,7 @@ class KeyedTable:
         """The last row or deletion that the commits hold for each key."""
         rows = self._history(commits, buckets)
         if keys is not None:
-            rows = rows.join(keys, self._found_by)
+            rows = rows.join(keys, self._key)
         if len(commits) == 1:
             return rows.drop("_version")
         latest = [F.max_by(name, "_version").alias(name) for name in [*self._values, DELETED]]
@@ -291,7 +289,7 @@ class KeyedTable:
         return rows.select(*[F.col(one.name).cast(one.dataType) for one in self._fields], *extra)
 
     def _bucket(self, n_buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*self._found_by), F.lit(n_buckets))
+        return F.pmod(F.xxhash64(*self._key), F.lit(n_buckets))
 
     def _bucket_count(self, n_rows: int) -> int:
         """A power of two, so that a key's bucket among many tells its bucket among fewer."""

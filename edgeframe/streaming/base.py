@@ -1,9 +1,10 @@
 """What the streaming jobs share: their sources, and exactly-once handling of batches.
 
-A link may matter however late it arrives, so no watermark could ever expire state. State therefore
-lives in keyed tables on shared storage, not in executor memory. Every batch reads those tables as
-they were before it and commits under its own batch id, so replaying it after a stop completes what
-was missing and repeats nothing.
+A job has two halves. The first is a streaming plan whose counts and seen-sets live in Spark's
+RocksDB state store, where a batch looks up its own keys and no others. It has no watermark, since a
+link may matter however late it arrives. The second writes the rows that changed to tables on shared
+storage, under the batch's id, so a replay after a stop completes what was missing and repeats
+nothing.
 """
 
 from abc import ABC, abstractmethod
@@ -12,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from edgeframe.plans.checkpoints import temporary_checkpoints
+from edgeframe.plans.checkpoints import Checkpoint, checkpoint, temporary_checkpoints
+from edgeframe.plans.settings import default_settings
 from edgeframe.sources.versioned import KeyedTable
 
 EDGE_SCHEMA = "src long, dst long"
@@ -20,6 +22,14 @@ EVENT_SCHEMA = (
     "event_id long, src long, dst long, kind string, event_time timestamp, logged_at timestamp"
 )
 
+# State lies on the executors' disks, and a batch uploads only its changes to it.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def event_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Link events from the Parquet files that land in a folder, ``max_files`` per batch."""
@@ -51,8 +61,12 @@ class StreamJob(ABC):
         self._tables: list[KeyedTable] = []
 
     @abstractmethod
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold one batch into the stored tables. Must be safe to repeat."""
+    def updates(self, stream: DataFrame) -> DataFrame:
+        """The streaming plan, which is run in update mode."""
+
+    @abstractmethod
+    def apply_batch(self, batch: Checkpoint, batch_id: int) -> None:
+        """Fold one batch of :meth:`updates` into the stored tables. Must be safe to repeat."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -60,8 +74,10 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Follow a stream; ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
-        writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/position")
-        return (writer.trigger(**trigger) if trigger else writer).foreachBatch(self._handle).start()
+        writer = self.updates(stream).writeStream.outputMode("update").foreachBatch(self._handle)
+        writer = writer.option("checkpointLocation", f"{self.folder}/position")
+        with default_settings(self.spark, _STATE_STORE):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived, then stop."""
@@ -73,7 +89,8 @@ class StreamJob(ABC):
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_checkpoints():
-            self.apply_batch(batch, batch_id)
+            # The state advances as the batch is computed, so that must happen once and in full.
+            self.apply_batch(checkpoint(batch), batch_id)
 
     def _table(self, name: str, schema: str, key: Sequence[str], **options) -> KeyedTable:
         self._tables.append(KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, **options))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from edgeframe.functions.ends import is_proper
 from edgeframe.functions.times import utc_day_number
 from edgeframe.operators.changes import added_links
-from edgeframe.plans.checkpoints import materialize
+from edgeframe.plans.checkpoints import Checkpoint
 from edgeframe.streaming.base import StreamJob
 from edgeframe.streaming.forest import StoredForest
 
@@ -17,10 +17,13 @@ class RunningComponents(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._forest = StoredForest(spark, f"{folder}/forest")
-        self._tables.append(self._forest.table)
+        self._tables += [self._forest.vertices, self._forest.groups]
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._forest.add_edges(added_links(batch), batch_id)
+    def updates(self, stream: DataFrame) -> DataFrame:
+        return added_links(stream).select("src", "dst")
+
+    def apply_batch(self, batch: Checkpoint, batch_id: int) -> None:
+        self._forest.add_edges(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self._forest.labels()
@@ -34,9 +37,8 @@ class DailyComponents(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._seen = self._table("seen", "event_id long", ["event_id"])
         self._forest = StoredForest(spark, f"{folder}/forest", by=["day"])
-        self._tables.append(self._forest.table)
+        self._tables += [self._forest.vertices, self._forest.groups]
         self._days = self._table(
             "days",
             "event_date date, component long, n_nodes long, n_events long",
@@ -44,13 +46,13 @@ class DailyComponents(StreamJob):
             partition_by=["event_date"],
         )
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        timed = added_links(batch).where(is_proper()).dropna(subset="event_time")
+    def updates(self, stream: DataFrame) -> DataFrame:
+        timed = added_links(stream).where(is_proper()).dropna(subset="event_time")
         day = utc_day_number("event_time").cast("long").alias("day")
-        links = materialize(timed.select("event_id", "src", "dst", day).distinct())
-        new = materialize(links.join(self._seen.rows_for(links, batch_id), "event_id", "left_anti"))
-        self._seen.merge(new, batch_id)
-        changes = self._forest.add_edges(new, batch_id).withColumnRenamed("n_edges", "n_events")
+        return timed.select("event_id", "src", "dst", day).dropDuplicates(["event_id"])
+
+    def apply_batch(self, batch: Checkpoint, batch_id: int) -> None:
+        changes = self._forest.add_edges(batch, batch_id).withColumnRenamed("n_edges", "n_events")
         event_date = F.date_from_unix_date(F.col("day").cast("int"))
         self._days.merge(changes.withColumn("event_date", event_date), batch_id)
 

@@ -1,12 +1,12 @@
-"""Streams that maintain edge and vertex tables."""
+"""Streams that maintain edge and vertex tables. A batch writes to them and never reads them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeframe.functions.ends import is_proper, ordered_ends
+from edgeframe.functions.ends import both_directions
 from edgeframe.operators.changes import added_links
 from edgeframe.operators.edges import orient_edges
-from edgeframe.plans.checkpoints import materialize
+from edgeframe.plans.checkpoints import Checkpoint
 from edgeframe.plans.settings import many_small_files
 from edgeframe.sources.edge_lines import parse_lines
 from edgeframe.streaming.base import EDGE_SCHEMA, StreamJob
@@ -25,10 +25,11 @@ class UndirectedEdges(StreamJob):
         with many_small_files(self.spark):
             super().catch_up(stream)
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        edges = orient_edges(parse_lines(batch))
-        counts = materialize(edges.groupBy(*_PAIR).agg(F.count("*").alias("n_lines")))
-        self._edges.merge(self._edges.combined_with(counts, batch_id, n_lines=F.sum), batch_id)
+    def updates(self, stream: DataFrame) -> DataFrame:
+        return orient_edges(parse_lines(stream)).groupBy(_PAIR).agg(F.count("*").alias("n_lines"))
+
+    def apply_batch(self, batch: Checkpoint, batch_id: int) -> None:
+        self._edges.merge(batch.frame, batch_id)
 
     def result(self) -> DataFrame:
         return self._edges.read()
@@ -37,40 +38,33 @@ class UndirectedEdges(StreamJob):
 class VertexNeighbors(StreamJob):
     """From link events: ``(node, n_neighbors, min_nbr, last_seen)`` over all added links.
 
-    The pairs seen so far are rows of their own table, so a hub's neighbours are never one value.
+    Each pair seen so far is a key of its own, so a hub's neighbours are never one value.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._pairs = self._table("pairs", EDGE_SCHEMA, _PAIR)
         self._vertices = self._table(
             "vertices", "node long, n_neighbors long, min_nbr long, last_seen timestamp", ["node"]
         )
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        pairs = materialize(
-            added_links(batch).groupBy(*ordered_ends()).agg(F.max("event_time").alias("last_seen"))
-        )
-        known = self._pairs.rows_for(pairs, batch_id).withColumn("is_new", F.lit(False))
-        flagged = materialize(pairs.join(known, _PAIR, "left").fillna({"is_new": True}))
-        self._pairs.merge(flagged.where("is_new"), batch_id)
-
+    def updates(self, stream: DataFrame) -> DataFrame:
+        adds = added_links(stream)
         # A self-loop adds one neighbour, not two.
-        new_at_dst = F.col("is_new") & is_proper()
-        entries = F.stack(F.lit(2), "src", "dst", "is_new", "dst", "src", new_at_dst)
-        news = (
-            flagged.select(entries.alias("node", "nbr", "is_new"), "last_seen")
+        different_ends = F.explode(F.array_distinct(F.array(*_PAIR))).alias("node")
+        gains = orient_edges(adds).dropDuplicates().select(different_ends, F.lit(1).alias("gain"))
+        return (
+            adds.select(both_directions(), "event_time")
+            .unionByName(gains, allowMissingColumns=True)
             .groupBy("node")
             .agg(
-                F.count_if("is_new").alias("n_neighbors"),
+                F.count("gain").alias("n_neighbors"),
                 F.min("nbr").alias("min_nbr"),
-                F.max("last_seen").alias("last_seen"),
+                F.max("event_time").alias("last_seen"),
             )
         )
-        updated = self._vertices.combined_with(
-            news, batch_id, n_neighbors=F.sum, min_nbr=F.min, last_seen=F.max
-        )
-        self._vertices.merge(updated, batch_id)
+
+    def apply_batch(self, batch: Checkpoint, batch_id: int) -> None:
+        self._vertices.merge(batch.frame, batch_id)
 
     def result(self) -> DataFrame:
         return self._vertices.read()

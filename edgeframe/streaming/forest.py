@@ -1,9 +1,13 @@
-"""Components as stored trees, so that a batch costs what it holds and not what came before it.
+"""Components as stored trees of two levels, so that fusing them rewrites no vertex.
 
-Every vertex points to a parent in its component, and only the top of a tree knows the component's
-smallest vertex and size. When components fuse, the tops of the smaller trees are pointed to the top
-of the largest, and their other vertices stay as they are. That keeps trees logarithmically shallow,
-and the paths that a batch climbs are flattened on the way.
+A vertex joins a *group* when it first appears, and its row is never written again. A group is
+founded by a component of nothing but new vertices, and named after one of them. Every group points
+to its component's *head*, the group with the smallest hash, which alone knows the component's
+smallest vertex and size. A group therefore changes its head a logarithmic number of times.
+
+What a batch writes depends on what it finds, which a streaming state store cannot feed back. So a
+batch scans the vertices once and the far fewer groups twice, and its cost has a part that grows
+with the graph. On a large graph, prefer few large batches to many small ones.
 """
 
 from collections.abc import Sequence
@@ -14,70 +18,85 @@ from pyspark.sql import functions as F
 from edgeframe.operators.components import label_vertices
 from edgeframe.operators.contraction import merging_tasks
 from edgeframe.operators.edges import as_edges
-from edgeframe.plans.checkpoints import Checkpoint, checkpoint, read_together
-from edgeframe.plans.skew import find_hot_keys, lookup
+from edgeframe.plans.checkpoints import Checkpoint, checkpoint, materialize
+from edgeframe.plans.skew import find_hot_keys, fits_broadcast, lookup, lookup_counted
 from edgeframe.sources.versioned import DELETED, KeyedTable
 
-_TOTALS = ["smallest", "n_nodes", "n_edges"]
+_TOTALS = ["component", "n_nodes", "n_edges"]
 
 
 class StoredForest:
     """The components of a growing graph, or of one graph per value of the long columns ``by``."""
 
     def __init__(self, spark: SparkSession, folder: str, by: Sequence[str] = ()):
-        self._by, self._key = list(by), [*by, "node"]
-        schema = ", ".join(f"{name} long" for name in [*self._key, "parent", *_TOTALS])
-        self.table = KeyedTable(spark, folder, schema, self._key)
+        def table(name: str, key: str, *values: str) -> KeyedTable:
+            schema = ", ".join(f"{column} long" for column in [*by, key, *values])
+            return KeyedTable(spark, f"{folder}/{name}", schema, [*by, key])
+
+        self._by = list(by)
+        self.vertices = table("vertices", "node", "group")
+        self.groups = table("groups", "group", "head", *_TOTALS)
 
     def labels(self) -> DataFrame:
         """``(node, component)`` for every vertex, the component being its smallest vertex."""
-        trees = as_edges(self.table.read(), "node", "parent", *self._by)
-        return label_vertices(trees, by=self._by)
+        by, groups = self._by, checkpoint(self.groups.read())
+        heads = groups.frame.select(*by, "head", "component").dropna()
+        named = lookup_counted(groups.frame.drop(*_TOTALS), heads, groups.rows, [*by, "head"])
+        labelled = lookup_counted(self.vertices.read(), named, groups.rows, [*by, "group"])
+        return labelled.select(*by, "node", "component")
 
-    def add_edges(self, edges: DataFrame, version: int) -> DataFrame:
+    def add_edges(self, edges: Checkpoint, version: int) -> DataFrame:
         """Take in complete edges, once per ``version``, and return the components that changed.
 
         Those are ``(component, n_nodes, n_edges)`` rows, with ``DELETED`` set where a component has
-        become part of another. ``edges`` is read more than once, so pass a scan of stored rows.
+        become part of another.
         """
-        by, key, group = self._by, self._key, [*self._by, "component"]
-        ends = F.stack(F.lit(2), "src", F.lit(1), "dst", F.lit(0)).alias("node", "n_new")
-        touched = edges.select(*by, ends).groupBy(key).agg(F.sum("n_new").alias("n_new"))
-        climbed = self._with_ancestors(touched, version)
-        known, n_known = read_together(climbed), sum(stored.rows for stored in climbed)
-        ties = as_edges(known, "node", "parent", *by)
-        n_tasks = merging_tasks(edges.sparkSession, climbed[0].metrics["edges"] + n_known)
-        fused = label_vertices(edges.select(ties.columns).union(ties).coalesce(n_tasks), by=by)
-        members = checkpoint(fused.join(known, key))
-
-        # Totals are null below the top of a tree, and a new vertex is a tree of its own.
-        node, size = F.col("node"), F.when(F.isnull("parent"), 1).otherwise(F.col("n_nodes"))
-        trees = members.frame.groupBy(group).agg(
-            F.max(F.struct(size, node))["node"].alias("top"),
-            F.min(F.least("smallest", node)).alias("smallest"),
-            F.sum(size).alias("n_nodes"),
-            F.sum(F.zeroifnull("n_edges") + F.zeroifnull("n_new")).alias("n_edges"),
+        by, is_new, new_head = self._by, F.isnull("head"), F.col("new_head")
+        touched = self._with_new_heads(self._with_heads(edges, version), edges)
+        self.vertices.merge(touched.frame.where(is_new).withColumn("group", new_head), version)
+
+        moves = touched.frame.select(*by, "head", new_head).dropna().distinct()
+        followed = lookup_counted(self.groups.read(version), moves, touched.rows, [*by, "head"])
+        was_head, has_moved = F.col("group") == F.col("head"), F.col("head") != new_head
+        concerned = materialize(followed.where(was_head | has_moved))
+        before = concerned.where(was_head).select(*by, new_head, *_TOTALS)
+        after = (
+            before.union(touched.frame.select(*by, new_head, "node", is_new.cast("long"), "n_new"))
+            .groupBy(*by, new_head)
+            .agg(F.min("component"), F.sum("n_nodes"), F.sum("n_edges"))
+            .toDF(*before.columns)
         )
-        before = members.frame.select(*group, "node", "parent", F.col("smallest").alias("was"))
-        giants = find_hot_keys(before, *group, n_rows=members.rows)
-        after, is_top = lookup(before, trees, group, hot=giants), node == F.col("top")
-        totals = {name: F.when(is_top, F.col(name)) for name in _TOTALS}
-        changed = after.where(is_top | ~F.col("parent").eqNullSafe(F.col("top")))
-        self.table.merge(changed.withColumns({"parent": F.col("top"), **totals}), version)
-
-        grown = trees.select(*by, *_TOTALS, F.lit(False).alias(DELETED))
-        gone = after.where("was <> smallest").select(*by, "was", "n_nodes", "n_edges", F.lit(True))
-        return grown.union(gone).withColumnRenamed("smallest", "component")
-
-    def _with_ancestors(self, touched: DataFrame, version: int) -> list[Checkpoint]:
-        """The touched vertices and all above them, with their rows from before a version."""
-        key, climbed = self._key, []
-        rows = touched.join(self.table.rows_for(touched, version), key, "left")
-        while True:
-            below, edges = F.count_if(F.col("parent") != F.col("node")), F.sum("n_new")
-            climbed.append(checkpoint(rows, below=below, edges=F.zeroifnull(edges)))
-            if not climbed[-1].metrics["below"]:
-                return climbed
-            parents = climbed[-1].frame.select(*self._by, F.col("parent").alias("node")).distinct()
-            above = parents.join(read_together(climbed), key, "left_anti")
-            rows = self.table.rows_for(above, version).withColumn("n_new", F.lit(0).cast("long"))
+        moved = concerned.where(has_moved).select(*by, "group", new_head)
+        changed = after.withColumn("group", new_head).unionByName(moved, allowMissingColumns=True)
+        self.groups.merge(changed.withColumn("head", new_head), version)
+
+        gone = before.join(after, [*by, "component"], "left_anti").withColumn(DELETED, F.lit(True))
+        return after.withColumn(DELETED, F.lit(False)).unionByName(gone).drop("new_head")
+
+    def _with_heads(self, edges: Checkpoint, version: int) -> Checkpoint:
+        """``(node, n_new, head)``: each end, the edges that leave it, and its head if it is old."""
+        vertex, group = [*self._by, "node"], [*self._by, "group"]
+
+        def stored_rows(table: KeyedTable, keys: DataFrame) -> DataFrame:
+            is_small = fits_broadcast(keys, 2 * edges.rows)
+            return table.rows_for(F.broadcast(keys) if is_small else keys, version)
+
+        ends = F.stack(F.lit(2), "src", F.lit(1), "dst", F.lit(0)).alias("node", "n_new")
+        counted = edges.frame.select(*self._by, ends).groupBy(vertex).agg(F.sum("n_new"))
+        found = stored_rows(self.vertices, counted.select(vertex))
+        known = checkpoint(counted.toDF(*vertex, "n_new").join(found, vertex, "left"))
+        heads = stored_rows(self.groups, known.frame.select(group).dropna().distinct())
+        large = find_hot_keys(known.frame, *group, n_rows=known.rows)
+        placed = lookup(known.frame, heads, group, "left", large)
+        return checkpoint(placed.select(*vertex, "n_new", "head"))
+
+    def _with_new_heads(self, touched: Checkpoint, edges: Checkpoint) -> Checkpoint:
+        by, component = self._by, [*self._by, "component"]
+        ties = as_edges(touched.frame, "node", "head", *by)
+        n_tasks = merging_tasks(ties.sparkSession, edges.rows + touched.rows)
+        graph = edges.frame.select(ties.columns).union(ties).coalesce(n_tasks)
+        members = touched.frame.join(label_vertices(graph, by=by), [*by, "node"])
+        draw = F.when(F.isnotnull("head"), F.xxhash64("head"))
+        new_head = F.coalesce(F.min_by("head", draw), "component").alias("new_head")
+        new_heads = members.groupBy(component).agg(new_head)
+        return checkpoint(lookup_counted(members, new_heads, touched.rows, component))

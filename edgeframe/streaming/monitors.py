@@ -1,20 +1,26 @@
-"""Streams that watch a growing graph: its symmetry, its novelty, and links left unanswered."""
+"""Streams that watch a growing graph: its symmetry, its novelty, and links left unanswered.
+
+A streaming aggregate tells what a key's value is now, but not what it was. So each plan here passes
+on what has just arrived beside the aggregate, and the batch works out the difference.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeframe.functions.ends import is_proper, ordered_ends, swapped_ends
-from edgeframe.functions.times import MICROS_PER_HOUR, period_number, utc_hour_start
+from edgeframe.functions.times import MICROS_PER_HOUR, period_number
 from edgeframe.operators.changes import added_links
 from edgeframe.operators.diagnosis import nature_from_shares, symmetry_shares
-from edgeframe.operators.edges import direction_counts, to_undirected
-from edgeframe.plans.checkpoints import checkpoint, materialize
+from edgeframe.operators.edges import complete_edges, direction_counts, orient_edges
+from edgeframe.plans.checkpoints import Checkpoint
 from edgeframe.plans.skew import find_hot_keys, lookup
 from edgeframe.sources.tables import literal_table
 from edgeframe.sources.versioned import DELETED, CommitLog
-from edgeframe.streaming.base import EDGE_SCHEMA, StreamJob
+from edgeframe.streaming.base import EDGE_SCHEMA, StreamJob, edge_stream
 
 _PAIR = ["src", "dst"]
+_SLOT = [*_PAIR, "hour"]
+_BEFORE_ALL_HOURS = -(2**62)
 
 
 class SymmetryMonitor(StreamJob):
@@ -25,20 +31,20 @@ class SymmetryMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._pairs = self._table("pairs", f"{EDGE_SCHEMA}, n_forward long, n_backward long", _PAIR)
         self._diagnoses = CommitLog(spark, f"{folder}/diagnosis")
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(direction_counts(batch))
-        after = self._pairs.combined_with(arrived, batch_id, n_forward=F.sum, n_backward=F.sum)
-        self._pairs.merge(after, batch_id)
-
-        was, now = (
-            self._pairs.rows_for(arrived, version).select(symmetry_shares())
-            for version in (batch_id, batch_id + 1)
-        )
-        withdrawn = was.select([-F.col(name) for name in was.columns])
-        shares = self._diagnosis(batch_id).drop("nature").union(now).union(withdrawn)
+    def updates(self, stream: DataFrame) -> DataFrame:
+        arrived = complete_edges(stream).select(_PAIR)
+        return direction_counts(stream).unionByName(arrived, allowMissingColumns=True)
+
+    def apply_batch(self, batch: Checkpoint, batch_id: int) -> None:
+        now, counts = batch.frame.dropna(), ["n_forward", "n_backward"]
+        arrived = direction_counts(batch.frame.where(F.isnull("n_forward")))
+        undone = now.union(arrived.select(*_PAIR, *[-F.col(name) for name in counts]))
+        was = undone.groupBy(_PAIR).agg(*[F.sum(name).alias(name) for name in counts])
+        withdrawn = was.select([-share for share in symmetry_shares()])
+        corrections = now.select(symmetry_shares()).union(withdrawn)
+        shares = self._diagnosis(batch_id).drop("nature").union(corrections)
         self._diagnoses.write(nature_from_shares(shares), version=batch_id)
 
     def result(self) -> DataFrame:
@@ -55,39 +61,41 @@ class NewEdgesPerHour(StreamJob):
     """From link events: ``(hour_start, n_new_edges)`` for unordered pairs that ``graph`` lacks.
 
     A pair counts once, in the UTC hour of its earliest add. A late add moves it to that hour. The
-    first batch stores the pairs of ``graph`` for lookup, and no later one reads it again.
+    state of a pair is the hours that have an add of it. The first batch enters the pairs of
+    ``graph`` as added before all hours, and no later one reads them again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, graph: DataFrame):
         super().__init__(spark, folder)
         self._graph = graph
-        self._stored = self._table("graph", EDGE_SCHEMA, _PAIR)
-        self._first_seen = self._table("pairs", f"{EDGE_SCHEMA}, hour_start timestamp", _PAIR)
         self._hours = self._table("hours", "hour_start timestamp, n_new_edges long", ["hour_start"])
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        timed = added_links(batch).dropna(subset="event_time")
-        earliest = F.min(utc_hour_start("event_time")).alias("hour_start")
-        pairs = materialize(timed.groupBy(*ordered_ends()).agg(earliest))
-        self._stored.merge(to_undirected(self._graph), version=0)
-        stored = self._stored.rows_for(pairs)
-        counted = self._first_seen.rows_for(pairs, batch_id).withColumnRenamed("hour_start", "was")
-        moved = materialize(
-            pairs.join(stored, _PAIR, "left_anti")
-            .join(counted, _PAIR, "left")
-            .where(F.col("was").isNull() | (F.col("hour_start") < F.col("was")))
+    def updates(self, stream: DataFrame) -> DataFrame:
+        hour = period_number("event_time", MICROS_PER_HOUR).alias("hour")
+        adds = added_links(stream).dropna(subset="event_time").select(*ordered_ends(), hour)
+        pairs = orient_edges(self._graph).select([F.col(end).cast("long") for end in _PAIR])
+        stored = CommitLog(self.spark, f"{self.folder}/graph").write(pairs, version=0)
+        old = edge_stream(self.spark, stored.folder).withColumn("hour", F.lit(_BEFORE_ALL_HOURS))
+        all_hours = adds.union(old).groupBy(_PAIR).agg(F.collect_set("hour").alias("hours"))
+        of_new_pairs = all_hours.where(~F.array_contains("hours", _BEFORE_ALL_HOURS))
+        return of_new_pairs.unionByName(adds.dropDuplicates(), allowMissingColumns=True)
+
+    def apply_batch(self, batch: Checkpoint, batch_id: int) -> None:
+        hours = F.max("hours")
+        pairs = batch.frame.groupBy(_PAIR).agg(
+            F.array_min(hours).alias("now"),
+            F.array_min(F.array_except(hours, F.collect_set("hour"))).alias("was"),
         )
-        self._first_seen.merge(moved, batch_id)
-
-        steps = F.stack(F.lit(2), "hour_start", F.lit(1), "was", F.lit(-1))
+        steps = F.stack(F.lit(2), "now", F.lit(1), "was", F.lit(-1)).alias("hour", "step")
         corrections = (
-            moved.select(steps.alias("hour_start", "step"))
+            pairs.select(steps)
             .dropna()
-            .groupBy("hour_start")
+            .groupBy(F.timestamp_micros(F.col("hour") * MICROS_PER_HOUR).alias("hour_start"))
             .agg(F.sum("step").alias("n_new_edges"))
+            .where("n_new_edges <> 0")
         )
-        hours = self._hours.combined_with(corrections, batch_id, n_new_edges=F.sum)
-        self._hours.merge(hours.withColumn(DELETED, F.col("n_new_edges") == 0), batch_id)
+        counts = self._hours.combined_with(corrections, batch_id, n_new_edges=F.sum)
+        self._hours.merge(counts.withColumn(DELETED, F.col("n_new_edges") == 0), batch_id)
 
     def result(self) -> DataFrame:
         return self._hours.read()
@@ -97,60 +105,52 @@ class UnansweredLinks(StreamJob):
     """From link events: the adds whose reverse is not added within an hour before or after.
 
     Adds are never paired with each other, which would be quadratic for a busy link. Instead each
-    link has one row per clock hour saying which times are answered: all up to ``until``, thanks to
-    the latest earlier reverse, and all from ``since``, thanks to the earliest later one.
+    link has one state per clock hour saying which times are answered: all up to ``until``, thanks
+    to the latest earlier reverse, and all from ``since``, thanks to the earliest later one. An add
+    outside those times is flagged. A late reverse takes back any number of flags with one row.
     """
 
-    _SLOT = [*_PAIR, "hour"]
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._cover = self._table(
-            "cover", f"{EDGE_SCHEMA}, hour long, until long, since long", self._SLOT
+        flag = f"event_id long, {EDGE_SCHEMA}, event_time timestamp, hour long"
+        answer = f"{EDGE_SCHEMA}, hour long, until long, since long"
+        self._flags = self._table("flags", flag, ["event_id"])
+        self._answers = self._table("answers", answer, _SLOT)
+
+    def updates(self, stream: DataFrame) -> DataFrame:
+        timed = added_links(stream).where(is_proper()).dropna(subset="event_time")
+        hour = period_number("event_time", MICROS_PER_HOUR).alias("hour")
+        adds = timed.select(*_PAIR, hour, "event_id", "event_time")
+        instant, shift = F.unix_micros("event_time"), F.col("shift")
+        # An add answers its reverse link in its own hour and in the two beside it.
+        answers = adds.withColumn("shift", F.explode(F.lit([-1, 0, 1]))).select(
+            *swapped_ends(),
+            (F.col("hour") + shift).alias("hour"),
+            F.when(shift >= 0, instant + MICROS_PER_HOUR).alias("until"),
+            F.when(shift <= 0, instant - MICROS_PER_HOUR).alias("since"),
         )
-        self._unanswered = self._table(
-            "unanswered",
-            f"event_id long, {EDGE_SCHEMA}, event_time timestamp, hour long",
-            [*self._SLOT, "event_id"],
-            found_by=self._SLOT,
+        slots = (
+            answers.unionByName(adds, allowMissingColumns=True)
+            .groupBy(_SLOT)
+            .agg(F.max("until"), F.min("since"), F.count("event_time"))
+            .toDF(*answers.columns, "n_adds")
         )
+        return slots.where("n_adds > 0").unionByName(adds, allowMissingColumns=True)
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        timed = added_links(batch).where(is_proper()).dropna(subset="event_time")
-        adds = checkpoint(timed.select("event_id", *_PAIR, "event_time").distinct())
-        new_cover = materialize(self._cover_of(adds.frame))
-        widened = self._cover.combined_with(new_cover, batch_id, until=F.max, since=F.min)
-        self._cover.merge(widened, batch_id)
-
-        arrived = self._in_slots(adds.frame)
-        cover = self._cover.rows_for(arrived.select(self._SLOT).distinct(), batch_id + 1)
-        busy = find_hot_keys(arrived, *self._SLOT, n_rows=adds.rows)
-        waiting = checkpoint(self._unanswered.rows_for(new_cover, batch_id))
-        crowded = find_hot_keys(waiting.frame, *self._SLOT, n_rows=waiting.rows)
-        instant = F.unix_micros("event_time")
-        is_answered = ((instant <= F.col("until")) | (instant >= F.col("since"))).eqNullSafe(True)
-        opened = lookup(arrived, cover, self._SLOT, "left", busy).where(~is_answered)
-        closed = lookup(waiting.frame, new_cover, self._SLOT, hot=crowded).where(is_answered)
-        changes = opened.unionByName(closed).withColumn(DELETED, is_answered)
-        self._unanswered.merge(changes, batch_id)
+    def apply_batch(self, batch: Checkpoint, batch_id: int) -> None:
+        is_add = F.isnull("n_adds")
+        adds = batch.frame.where(is_add).select(*_SLOT, "event_id", "event_time").distinct()
+        slots = batch.frame.where(~is_add).select(*_SLOT, "until", "since")
+        answers = slots.dropna(how="all", subset=["until", "since"])
+        self._flags.merge(_unanswered(adds, answers, batch.rows), batch_id)
+        self._answers.merge(answers, batch_id)
 
     def result(self) -> DataFrame:
-        return self._unanswered.read().drop("hour")
+        standing = _unanswered(self._flags.read(), self._answers.read())
+        return standing.select("event_id", *_PAIR, "event_time")
 
-    @staticmethod
-    def _in_slots(adds: DataFrame) -> DataFrame:
-        return adds.withColumn("hour", period_number("event_time", MICROS_PER_HOUR))
 
-    def _cover_of(self, adds: DataFrame) -> DataFrame:
-        """What ``adds`` answer of their reverse link, in their own hour and the two beside it."""
-        instant, shift = F.unix_micros("event_time"), F.col("shift")
-        return (
-            self._in_slots(adds)
-            .withColumn("shift", F.explode(F.lit([-1, 0, 1])))
-            .select(*swapped_ends(), (F.col("hour") + shift).alias("hour"), "shift", "event_time")
-            .groupBy(*self._SLOT)
-            .agg(
-                F.max(F.when(shift >= 0, instant + MICROS_PER_HOUR)).alias("until"),
-                F.min(F.when(shift <= 0, instant - MICROS_PER_HOUR)).alias("since"),
-            )
-        )
+def _unanswered(adds: DataFrame, answers: DataFrame, n_adds: int | None = None) -> DataFrame:
+    instant, busy = F.unix_micros("event_time"), find_hot_keys(adds, *_SLOT, n_rows=n_adds)
+    is_answered = (instant <= F.col("until")) | (instant >= F.col("since"))
+    return lookup(adds, answers, _SLOT, "left", busy).where(~is_answered.eqNullSafe(True))

@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from edgeframe.plans.checkpoints import checkpoint
 from edgeframe.sources.tables import literal_table
-from edgeframe.sources.versioned import CommitLog
+from edgeframe.sources.versioned import CommitLog, KeyedTable
 from edgeframe.streaming.base import (
     EDGE_SCHEMA,
     EVENT_SCHEMA,
@@ -20,7 +21,7 @@ from edgeframe.streaming.edges import UndirectedEdges, VertexNeighbors
 from edgeframe.streaming.forest import StoredForest
 from edgeframe.streaming.monitors import NewEdgesPerHour, SymmetryMonitor, UnansweredLinks
 from tests import brute_force
-from tests.graphs import dirty_graph, link_events, path
+from tests.graphs import dirty_graph, link_events, path, random_edges
 from tests.helpers import bag, edge_frame, session_settings
 
 A_MONTH_AGO = (datetime.now() - timedelta(days=30)).timestamp()
@@ -112,10 +113,10 @@ def count_against_stored(spark, folder):
 @pytest.mark.parametrize(
     ("make_job", "n_commits", "expected"),
     [
-        (RunningComponents, 1, running_components),
+        (RunningComponents, 2, running_components),
         (DailyComponents, 3, daily_components),
-        (VertexNeighbors, 2, vertex_neighbors),
-        (count_against_stored, 2, new_edges_per_hour),
+        (VertexNeighbors, 1, vertex_neighbors),
+        (count_against_stored, 1, new_edges_per_hour),
         (UnansweredLinks, 2, unanswered_links),
     ],
 )
@@ -128,7 +129,7 @@ def test_the_symmetry_monitor_survives_stops(spark, replay):
         return [brute_force.nature(edges)]
 
     deliver = as_parquet(spark, EDGE_SCHEMA)
-    replay(SymmetryMonitor, 2, edge_stream, deliver, dirty_graph(), diagnosis)
+    replay(SymmetryMonitor, 1, edge_stream, deliver, dirty_graph(), diagnosis)
 
 
 def test_the_file_stream_survives_stops(replay, tmp_path):
@@ -155,13 +156,86 @@ def test_one_run_takes_several_batches_in_any_order(spark, tiny_limits, tmp_path
     assert stored_result(job) == bag(unanswered_links(EVENTS))
 
 
-def test_fusing_large_components_rewrites_only_a_few_vertices(spark, tmp_path):
-    forest, log = StoredForest(spark, str(tmp_path)), CommitLog(spark, str(tmp_path))
+@pytest.fixture
+def table_reads(monkeypatch):
+    """The name and the rows of the stored layers behind every read of a keyed table."""
+    reads, history = [], KeyedTable._history
+
+    def recording(table, commits, *selection):
+        reads.append((Path(table._log.folder).name, sum(one.metrics["rows"] for one in commits)))
+        return history(table, commits, *selection)
+
+    monkeypatch.setattr(KeyedTable, "_history", recording)
+    return reads
+
+
+def deliver_chain(spark, inbox, ids, as_text=False):
+    """Add a link from each of a range of ids to the next, all in the same hour."""
+    events = spark.range(ids.start, ids.stop, ids.step, 1).selectExpr(
+        "id AS event_id",
+        "id AS src",
+        "id + 1 AS dst",
+        "'add' AS kind",
+        "timestamp_seconds(0) AS event_time",
+        "timestamp_seconds(0) AS logged_at",
+    )
+    if as_text:
+        events.selectExpr("concat(src, '\\t', dst)").write.mode("append").text(inbox)
+    else:
+        events.write.mode("append").parquet(inbox)
+
+
+@pytest.mark.parametrize(
+    ("make_job", "open_stream"),
+    [
+        (UndirectedEdges, line_stream),
+        (SymmetryMonitor, edge_stream),
+        (VertexNeighbors, event_stream),
+        (count_against_stored, event_stream),
+        (UnansweredLinks, event_stream),
+    ],
+)
+def test_scattered_keys_read_no_more_of_a_larger_state(
+    spark, tmp_path, table_reads, make_job, open_stream
+):
+    inbox, job = f"{tmp_path}/inbox", make_job(spark, f"{tmp_path}/job")
+
+    def keys_held_and_read(ids):
+        deliver_chain(spark, inbox, ids, as_text=open_stream is line_stream)
+        query = job.start(open_stream(spark, inbox), availableNow=True)
+        query.awaitTermination()
+        stores = query.lastProgress.stateOperators
+        metrics = sum((Counter(store.customMetrics) for store in stores), Counter())
+        assert not metrics["rocksdbTotalBytesReadThroughIterator"]
+        return sum(store.numRowsTotal for store in stores), metrics["rocksdbGetCount"]
+
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        keys_held_and_read(range(3_000))
+        few_held, reads_among_few = keys_held_and_read(range(0, 3_000, 3))
+        keys_held_and_read(range(3_000, 45_000))
+        many_held, reads_among_many = keys_held_and_read(range(0, 45_000, 45))
+    assert many_held > 10 * few_held
+    assert 1_000 <= reads_among_many <= reads_among_few <= 15_000
+    assert all(name == "hours" and n_rows < 5 for name, n_rows in table_reads)
+
+
+def test_fusing_components_scans_the_vertices_once_and_rewrites_none(spark, tmp_path, table_reads):
+    forest, log = StoredForest(spark, str(tmp_path)), CommitLog(spark, f"{tmp_path}/vertices")
     paths = [edge for first in range(0, 400, 100) for edge in path(range(first, first + 100))]
-    forest.add_edges(edge_frame(spark, paths), 0)
-    batches = [[(50, 150), (250, 350)], [(60, 260)], [(70, -1)]]
-    for version, batch in enumerate(batches, 1):
-        changes = forest.add_edges(edge_frame(spark, batch), version)
-        assert log.current().metrics["rows"] <= 6
-    assert bag(changes) == bag([(-1, 401, 400, False), (0, 401, 400, True)])
+    batches = [paths, [(50, 150), (250, 350)], [(60, 260)], [(70, -1)]]
+    for version, batch in enumerate(batches):
+        changes = forest.add_edges(checkpoint(edge_frame(spark, batch)), version)
+    assert [commit.metrics["rows"] for commit in log.commits()] == [400, 0, 0, 1]
+    assert [n_rows for name, n_rows in table_reads if name == "vertices"] == [400] * 3
+    assert max(n_rows for name, n_rows in table_reads if name == "groups") < 12
+    assert bag(changes) == bag([(-1, 401, 400, False), (0, 400, 399, True)])
     assert bag(forest.labels()) == bag((node, -1) for node in range(-1, 400))
+
+
+def test_a_forest_with_hot_keys_and_without_broadcasts(spark, tiny_limits, tmp_path):
+    forest, islands = StoredForest(spark, str(tmp_path)), random_edges(300, 110, seed=2)
+    spokes = [(src, 1_000) for src, _ in islands[::2]]
+    batches = [islands, spokes, brute_force.complete(dirty_graph())]
+    for version, batch in enumerate(batches):
+        forest.add_edges(checkpoint(edge_frame(spark, batch)), version)
+    assert bag(forest.labels()) == bag(brute_force.labels(sum(batches, [])).items())
