@@ -3,43 +3,40 @@
 One search from the best-connected vertex of each component gives a tree, and with it a path for
 every connected pair. That settles all pairs whose shortest path leads through that hub, so the hub
 is taken out of the graph, as is the *fringe* of dangling trees, which offer no choice of way. In
-the rest, each pair looks for a shortcut from both ends, always on the side with fewer edges to
-follow, and gives up when it can no longer beat its path in the tree.
+the rest, each pair looks for a path that beats the one in the tree (:mod:`.shortcuts`).
 
-The searches of all pairs advance together, with one step per hop of the longest shortcut. That
-suits graphs with a compact core, such as crawls and social networks, however deep their fringe. On
-wide meshes such as road maps the result is as exact, but slow.
+That takes a step per one or two hops of the longest shortcut. It suits graphs with a compact core,
+such as crawls and social networks, however deep their fringe. On wide meshes such as road maps the
+result is as exact, but slow.
 """
 
-from itertools import count
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeframe.functions.ends import each_end, is_proper, ordered_ends
 from edgeframe.operators.components import label_vertices
+from edgeframe.operators.shortcuts import find_shortcuts
 from edgeframe.operators.traversal import hops_from
 from edgeframe.operators.trees import Forest
-from edgeframe.plans.checkpoints import (
-    Checkpoint,
-    checkpoint,
-    keeps_only_result,
-    materialize,
-    read_together,
-)
-from edgeframe.plans.skew import HotKeys, RepeatedLookup, find_hot_keys, lookup, lookup_ends
+from edgeframe.plans.checkpoints import checkpoint, keeps_only_result, materialize
+from edgeframe.plans.settings import BLOCK_ROWS, limit, max_tasks
+from edgeframe.plans.skew import find_hot_keys, lookup, lookup_ends
 
 _ENDS = ("src", "dst")
 
 
 @keeps_only_result
-def shortest_paths(edges: DataFrame, requests: DataFrame) -> DataFrame:
+def shortest_paths(edges: DataFrame, requests: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``(request_id, hops, path)`` for every row of ``(request_id, src, dst)``.
 
     ``path`` lists the vertices of a shortest chain of edges from src to dst, ignoring direction.
     Equal ends are a path of no hops, even if they are on no edge. Both columns are null if an end
     is null or nothing connects the two.
+
+    A step of the searches handles at most ``max_rows`` rows, by default a block per task, however
+    many requests there are. Only a single search that needs more is allowed to exceed it.
     """
+    max_rows = max_rows or limit(edges.sparkSession, BLOCK_ROWS) * max_tasks(edges.sparkSession)
     simple = checkpoint(edges.where(is_proper()).select(ordered_ends()).distinct())
     degrees = materialize(
         simple.frame.select(each_end()).groupBy("node").agg(F.count("*").alias("degree"))
@@ -54,7 +51,9 @@ def shortest_paths(edges: DataFrame, requests: DataFrame) -> DataFrame:
     asked = requests.select("request_id", *_ENDS)
     climbs = _climbs(asked.where(is_proper()).select(each_end()).distinct(), forest, fringe)
     planned = checkpoint(_through_tree(lookup_ends(asked, climbs, "left")))
-    shortcuts = _shortcuts(core, planned.frame.select("search").dropna().distinct(), degrees)
+    searches = planned.frame.select("search.*", "to_beat").dropna().distinct()
+    found = find_shortcuts(core, searches, degrees, max_rows)
+    shortcuts = found.select(F.struct(*_ENDS).alias("search"), "shortcut")
     hot = find_hot_keys(planned.frame, "search", n_rows=planned.rows)
     shortened = F.concat("src_stem", "shortcut", F.reverse("dst_stem"))
     path = F.coalesce(F.when(~is_proper(), F.array("src")), shortened, "tree_path")
@@ -83,76 +82,12 @@ def _through_tree(climbing: DataFrame) -> DataFrame:
     up, down = F.slice("src_climb", 1, rise["src"] + 1), F.slice("dst_climb", 1, rise["dst"])
     in_core = [rise[end] - F.col(f"{end}_n_stem") for end in _ENDS]
     gates = [F.get(f"{end}_climb", f"{end}_n_stem").alias(end) for end in _ENDS]
-    search = F.struct(*gates, (in_core[0] + in_core[1]).alias("to_beat"))
     return climbing.select(
         "request_id",
         *_ENDS,
         *[F.slice(f"{end}_climb", 1, f"{end}_n_stem").alias(f"{end}_stem") for end in _ENDS],
         F.when(n_shared > 0, F.concat(up, F.reverse(down))).alias("tree_path"),
         # A path that only climbs, or only descends, in the core is a shortest one already.
-        F.when(F.least(n_shared, *in_core) > 0, search).alias("search"),
-    )
-
-
-def _shortcuts(core: DataFrame, searches: DataFrame, degrees: DataFrame) -> DataFrame:
-    """``(search, shortcut)`` where the core has a path of fewer hops than there are to beat."""
-    each_way = F.stack(F.lit(2), "src", "dst", "dst_degree", "dst", "src", "src_degree")
-    arcs = checkpoint(core.select(each_way.alias("node", "nbr", "nbr_degree")))
-    starts = searches.select("search", F.explode(F.array("search.src", "search.dst")).alias("node"))
-    trail = F.array("node")
-    first = {"trail": trail, "age": F.lit(0), "shortcut": F.when(F.lit(False), trail)}
-    visits, rounds = checkpoint(lookup(starts, degrees, "node").withColumns(first)), []
-
-    with RepeatedLookup(arcs.frame, "node", _hot(arcs, "node")) as by_node:
-        for hops in count(1):
-            rounds.append(checkpoint(_standings(visits.frame, hops), open=F.count("mover")))
-            if not rounds[-1].metrics["open"]:
-                return read_together(rounds).select("search", "shortcut").dropna()
-            movers = rounds[-1].frame.select("search", "mover").dropna()
-            going_on = lookup(visits.frame, movers, "search", hot=_hot(visits, "search"))
-            previous, visits = visits, checkpoint(_advanced(going_on, by_node, visits.rows))
-            previous.drop()
-
-
-def _standings(visits: DataFrame, hops: int) -> DataFrame:
-    """``(search, shortcut, mover)``: what was found, or the end whose side takes the next hop."""
-
-    def cost(end: str) -> Column:
-        is_frontier = (F.col("age") == 0) & (F.col("trail")[0] == F.col("search")[end])
-        return F.sum(F.when(is_frontier, F.col("degree")))
-
-    shortcut, src_cost, dst_cost = F.min("shortcut"), cost("src"), cost("dst")
-    # A side that has run out has no cost, so neither comparison holds and the search ends.
-    cheaper = F.when(src_cost <= dst_cost, F.col("search.src"))
-    cheaper = cheaper.when(dst_cost < src_cost, F.col("search.dst"))
-    mover = F.when(shortcut.isNull() & (F.col("search.to_beat") > hops), cheaper)
-    return visits.groupBy("search").agg(shortcut.alias("shortcut"), mover.alias("mover"))
-
-
-def _advanced(visits: DataFrame, by_node: RepeatedLookup, n_visits: int) -> DataFrame:
-    """The visits one hop later. A side remembers two layers: no edge leads further back."""
-    is_moving = F.col("trail")[0] == F.col("mover")
-    frontier = visits.where(is_moving & (F.col("age") == 0)).select("search", "node", "trail")
-    arrival = _visit(F.array_append("trail", F.col("nbr")), F.col("nbr_degree"), F.lit(0))
-    arrivals = by_node.join(frontier, n_visits).select("search", "nbr", arrival)
-    aged = _visit(F.col("trail"), F.col("degree"), F.col("age") + is_moving.cast("int"))
-    merged = (
-        visits.select("search", "node", aged.alias("old"))
-        .unionByName(arrivals.toDF("search", "node", "new"), allowMissingColumns=True)
-        .groupBy("search", "node")
-        .agg(F.min("old").alias("old"), F.min("new").alias("new"))
+        F.when(F.least(n_shared, *in_core) > 0, F.struct(*gates)).alias("search"),
+        (in_core[0] + in_core[1]).alias("to_beat"),
     )
-    old, new = F.col("old.trail"), F.col("new.trail")
-    joined = F.concat(F.slice(old, 1, F.array_size(old) - 1), F.reverse(new))
-    from_src = F.when(old[0] == F.col("search.src"), joined).otherwise(F.reverse(joined))
-    shortcut = F.when(old[0] != new[0], from_src).alias("shortcut")
-    kept = merged.withColumn("visit", F.coalesce("old", "new")).where("visit.age < 2")
-    return kept.select("search", "node", "visit.*", shortcut)
-
-
-def _visit(trail: Column, degree: Column, age: Column) -> Column:
-    return F.struct(trail.alias("trail"), degree.alias("degree"), age.alias("age"))
-
-
-def _hot(stored: Checkpoint, key: str) -> HotKeys:
-    return find_hot_keys(stored.frame, key, n_rows=stored.rows)

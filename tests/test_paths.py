@@ -4,8 +4,9 @@ from itertools import pairwise
 
 import pytest
 
-from edgeframe.operators import paths
+from edgeframe.operators import shortcuts
 from edgeframe.operators.paths import shortest_paths
+from edgeframe.plans.checkpoints import checkpoint
 from edgeframe.sources.tables import literal_table
 from tests import brute_force
 from tests.graphs import cycle, dirty_graph, grid, path, random_edges
@@ -22,10 +23,10 @@ TANGLED = (
 )
 
 
-def assert_shortest(spark, edges, pairs):
+def assert_shortest(spark, edges, pairs, max_rows=None):
     rows = [(number, *pair) for number, pair in enumerate(pairs)]
     requests = literal_table(spark, rows, "request_id long, src long, dst long")
-    answers = sorted(shortest_paths(edge_frame(spark, edges), requests).collect())
+    answers = sorted(shortest_paths(edge_frame(spark, edges), requests, max_rows).collect())
     assert [answer.request_id for answer in answers] == list(range(len(pairs)))
     neighbors = brute_force.neighbor_bags(edges)
     distances = cache(partial(brute_force.distances, neighbors))
@@ -50,14 +51,63 @@ def test_paths_are_real_and_shortest(spark):
 
 @pytest.mark.slow
 def test_paths_with_hot_keys_and_without_broadcasts(spark, tiny_limits):
-    assert_shortest(spark, TANGLED, odd_requests(TANGLED, 300))
+    assert_shortest(spark, TANGLED, odd_requests(TANGLED, 300), max_rows=100_000)
 
 
 def test_dangling_trees_are_not_searched(spark, monkeypatch):
-    monkeypatch.delattr(paths, "_advanced")
+    monkeypatch.delattr(shortcuts, "_advanced")
     edges = path(range(60)) + path([20, *range(100, 130)]) + [(0, spoke) for spoke in range(-5, 0)]
     assert_shortest(spark, edges, odd_requests(edges, 200))
 
 
 def test_no_edges(spark):
     assert_shortest(spark, [], [(1, 1), (1, 2), (None, 1)])
+
+
+@pytest.fixture
+def peak_visits(spark, monkeypatch):
+    """Search a dense graph for pairs, check the answers, and tell the most visits in any step."""
+    edges = sorted(brute_force.simple(random_edges(200, 2_500, seed=3)))
+    neighbors, n_visits = brute_force.neighbor_bags(edges), []
+    rows = [(src, dst, len(neighbors[src]), len(neighbors[dst])) for src, dst in edges]
+    graph = literal_table(spark, rows, "src long, dst long, src_degree long, dst_degree long")
+    counts = [(node, len(others)) for node, others in neighbors.items()]
+    degrees = literal_table(spark, counts, "node long, degree long")
+
+    def counting(frame, **metrics):
+        stored = checkpoint(frame, **metrics)
+        if "parent" in frame.columns:
+            assert not any(kind.startswith("array") for _, kind in frame.dtypes)
+            n_visits.append(stored.rows)
+        return stored
+
+    def search(places, max_rows):
+        nodes = sorted(neighbors)
+        pairs = [(nodes[src], nodes[dst], 99) for src, dst in places]
+        searches = literal_table(spark, pairs, "src long, dst long, to_beat long")
+        n_visits.clear()
+        answers = sorted(shortcuts.find_shortcuts(graph, searches, degrees, max_rows).collect())
+        assert [answer[:2] for answer in answers] == sorted(pair[:2] for pair in pairs)
+        for src, dst, chain in answers:
+            hops = brute_force.distances(neighbors, src)[dst]
+            assert (chain[0], chain[-1], len(chain)) == (src, dst, hops + 1)
+            assert all(ahead in neighbors[here] for here, ahead in pairwise(chain))
+        return max(n_visits)
+
+    monkeypatch.setattr(shortcuts, "checkpoint", counting)
+    return search
+
+
+def test_ten_times_the_searches_stay_under_the_same_budget(peak_visits):
+    places = [(at, at + 100) for at in range(100)]
+    assert peak_visits(places[:10], max_rows=4_000) <= 4_000
+    assert peak_visits(places, max_rows=4_000) <= 4_000 < peak_visits(places, max_rows=10**6)
+
+
+def test_a_search_beyond_the_budget_runs_alone(peak_visits):
+    assert 1 < peak_visits([(0, 1), (2, 3)], max_rows=1) <= 2 * 200
+
+
+def test_searches_share_the_ball_of_a_repeated_end(peak_visits):
+    all_pairs = [(src, dst) for src in range(20) for dst in range(20) if src != dst]
+    assert peak_visits(all_pairs, max_rows=10**6) <= 20 * 200
