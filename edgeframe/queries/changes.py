@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgeframe.jobs.edge_tables import LinkTable, SymmetricEdgeTable
 from edgeframe.jobs.mapping_table import MappingTable
+from edgeframe.jobs.registry import ComponentRegistry
 from edgeframe.operators import changes
 from edgeframe.operators.components import without_roots
 from edgeframe.operators.connections import connection_times
@@ -117,6 +118,33 @@ FULL JOIN (SELECT * FROM ({labels_sql(MERGE_LINK_CHANGES_SQL)}) WHERE n_nodes >
 GROUP BY was.component, now.component"""
 
 
+def stable_component_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the crawl's components, and carry their numbers over to the crawl as changed."""
+    links = load_table(spark, data_dir, "web_links")
+    registry = ComponentRegistry(spark, scratch_folder(spark, "registry"))
+    registry.update(links)
+    changed = materialize(changes.latest_changes(load_table(spark, data_dir, "link_events")))
+    return registry.update(changes.apply_changes(links, changed))
+
+
+STABLE_COMPONENT_IDS_SQL = f"""
+WITH was AS (SELECT node, dense_rank() OVER (ORDER BY component) AS previous_id
+             FROM ({LINK_LABELS}) WHERE n_nodes > 1),
+now AS (SELECT node, component FROM ({labels_sql(MERGE_LINK_CHANGES_SQL)}) WHERE n_nodes > 1),
+offers AS (
+  SELECT previous_id, component, count(*) AS n_shared FROM was JOIN now USING (node) GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY previous_id ORDER BY n_shared DESC, component) = 1),
+heirs AS (
+  SELECT component, first(previous_id ORDER BY n_shared DESC, previous_id) AS inherited
+  FROM (SELECT DISTINCT component FROM now) LEFT JOIN offers USING (component) GROUP BY component),
+numbers AS (
+  SELECT component, coalesce(inherited, (SELECT count(DISTINCT previous_id) FROM was)
+           + row_number() OVER (PARTITION BY inherited ORDER BY component)) AS stable_id
+  FROM heirs)
+SELECT node, previous_id, stable_id
+FROM was FULL JOIN now USING (node) LEFT JOIN numbers USING (component)"""
+
+
 def daily_component_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track day by day how new links grow the crawl and fuse its components."""
     return daily_growth(components_with_roots(spark, data_dir), _load_additions(spark, data_dir))
