@@ -3,12 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeframe.jobs.roads import simplify_network
 from edgeframe.operators import bow_tie, cores, cuts, layers, lightest, paths, strong, traversal
 from edgeframe.operators.communities import communities
 from edgeframe.operators.components import label_vertices
 from edgeframe.operators.labeling import giant_component_edges
+from edgeframe.plans.checkpoints import scratch_folder
 from edgeframe.queries.groupings import ACCEPTED_SCORE, load_record_pairs
-from edgeframe.queries.shared_sql import FRIENDS, LINKS, entries_sql, mapping_sql
+from edgeframe.queries.shared_sql import (
+    FRIENDS,
+    LINKS,
+    edges_sql,
+    entries_sql,
+    labels_sql,
+    mapping_sql,
+)
 from edgeframe.sources.tables import load_table
 
 
@@ -74,6 +83,27 @@ def minimum_spanning_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return lightest.minimum_spanning_forest(segments, weight="length_m", edge_id="segment_id")
 
 
+def simplify_road_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shrink the road map to its junctions, with one edge for each unbranched chain of segments."""
+    folders = scratch_folder(spark, "stretches"), scratch_folder(spark, "segments")
+    return simplify_network(load_table(spark, data_dir, "road_segments"), *folders)
+
+
+_JOINTS = "SELECT src, dst FROM joints UNION ALL SELECT segment_id, segment_id FROM segments"
+SIMPLIFY_ROAD_NETWORK_SQL = f"""
+WITH segments AS ({edges_sql("road_segments")}),
+ends AS (SELECT segment_id, length_m, unnest([src, dst]) AS point FROM segments),
+joints AS (SELECT point, min(segment_id) AS src, max(segment_id) AS dst
+           FROM ends GROUP BY point HAVING count(*) = 2)
+SELECT component AS stretch_id,
+       coalesce(min(point) FILTER (j.src IS NULL), min(point)) AS src,
+       coalesce(max(point) FILTER (j.src IS NULL), min(point)) AS dst,
+       count(*) // 2 AS n_segments,
+       CASE WHEN count(e.length_m) = count(*) THEN sum(e.length_m)::BIGINT // 2 END AS length_m
+FROM ends e LEFT JOIN joints j USING (point) JOIN ({labels_sql(_JOINTS)}) ON node = segment_id
+GROUP BY component"""
+
+
 def k_core_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the components of the social graph's 3-core."""
     return cores.k_core_components(load_table(spark, data_dir, "friendships"), k=3)
