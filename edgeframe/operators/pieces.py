@@ -50,10 +50,15 @@ def bin_count(edges: Checkpoint) -> int:
 def split_into_pieces(remainder: Checkpoint) -> Pieces:
     """Sort the stored edges of a remainder into bins of small pieces, and large pieces."""
     edges = remainder.frame
-    piece_rows = limit(edges.sparkSession, PIECE_ROWS)
     hubs = find_hot_keys(edges, "src", n_rows=remainder.rows)
     pieces = label_vertices(edges).toDF("src", "piece")
-    labelled = materialize(lookup(edges, pieces, "src", hot=hubs))
+    return sort_pieces(checkpoint(lookup(edges, pieces, "src", hot=hubs)))
+
+
+def sort_pieces(remainder: Checkpoint) -> Pieces:
+    """:func:`split_into_pieces` for edges that already name their ``piece``."""
+    labelled = remainder.frame
+    piece_rows = limit(labelled.sparkSession, PIECE_ROWS)
     oversized = checkpoint(labelled.groupBy("piece").count().where(F.col("count") > piece_rows))
     small, large = labelled, None
     if oversized.rows:

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeframe.jobs.entities import resolve_entities
 from edgeframe.operators import derived, records
 from edgeframe.operators.components import connected_components
 from edgeframe.operators.edges import as_edges
+from edgeframe.plans.checkpoints import scratch_folder
 from edgeframe.queries.shared_sql import edges_sql, entries_sql, labels_sql, mapping_sql
 from edgeframe.sources.tables import load_table
 
@@ -145,3 +147,9 @@ FROM ({labels_sql(f"{_RECORD_PAIRS} AND score >= {threshold}")})"""
 def split_oversized_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the weakest matches of each record cluster until no part has over 20 records."""
     return records.split_oversized(load_record_pairs(spark, data_dir), THRESHOLDS[0], 20)
+
+
+def enforce_review_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group records so that confirmed pairs stay together and rejected ones apart."""
+    folders = scratch_folder(spark, "entities"), scratch_folder(spark, "overruled")
+    return resolve_entities(load_record_pairs(spark, data_dir), ACCEPTED_SCORE, *folders)
