@@ -9,9 +9,12 @@ from pyspark.sql import SparkSession
 
 from edgeframe.errors import EdgeframeError
 from edgeframe.jobs import files, lines, stages
+from edgeframe.jobs.entities import resolve_entities
+from edgeframe.jobs.registry import ComponentRegistry
 from edgeframe.jobs.resume import resumable_components
+from edgeframe.jobs.roads import simplify_network
 from edgeframe.jobs.strategies import compare_strategies
-from edgeframe.operators.edges import to_undirected
+from edgeframe.operators.edges import as_edges, to_undirected
 from edgeframe.operators.propagation import STRATEGIES
 from edgeframe.plans.checkpoints import materialize
 from edgeframe.sources.edge_lines import parse_lines, scan_lines
@@ -25,6 +28,11 @@ _ARGUMENTS = {
     "output": "folder for the result, which replaces that of an earlier run",
     "store": "folder that keeps the loaded lines and the ledger of files",
     "progress": "folder that keeps the finished levels",
+    "registry": "folder that keeps the components' numbers from run to run",
+    "segments": "Parquet table with the columns segment_id, src, dst and length_m",
+    "membership": "folder for the stretch of every segment",
+    "matches": "Parquet table with the columns match_id, left_key, right_key, score and verdict",
+    "report": "folder for the rejections that confirmations overrule",
 }
 
 
@@ -104,6 +112,27 @@ def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
         publish(comparison.runs[0].mapping, args.output)
 
 
+def _register(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give an edge table's components numbers that last from one snapshot to the next."""
+    registry = ComponentRegistry(spark, args.registry)
+    registry.update(read_parquet(spark, args.edges))
+    publish(registry.ids(), args.output)
+    if args.forwarding:
+        publish(registry.forwarding(), args.forwarding)
+
+
+def _simplify(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace every unbranched chain of road segments by one edge with its total length."""
+    simplify_network(read_parquet(spark, args.segments), args.output, args.membership)
+
+
+def _resolve(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Group matched records so that confirmed pairs stay together and rejected ones apart."""
+    stored = read_parquet(spark, args.matches)
+    matches = as_edges(stored, "left_key", "right_key", "match_id", "score", "verdict")
+    resolve_entities(matches, args.least_score, args.output, args.report)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="edgeframe", description="Connected components on Spark.")
     jobs = parser.add_subparsers(required=True, metavar="job")
@@ -131,4 +160,9 @@ def _parser() -> argparse.ArgumentParser:
     compare.add_argument("--raw", action="store_true", help="keep repeated and two-way edges")
     compare.add_argument("--strategy", action="append", choices=STRATEGIES, help="default: both")
     compare.add_argument("--output", help="also write the mapping to this folder")
+    register = add(_register, "edges", "registry", "output")
+    register.add_argument("--forwarding", help="also write what became of each retired number")
+    add(_simplify, "segments", "output", "membership")
+    resolve = add(_resolve, "matches", "output", "report")
+    resolve.add_argument("--least-score", type=float, default=70, help="of an unreviewed match")
     return parser

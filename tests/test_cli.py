@@ -2,6 +2,7 @@ import pytest
 
 from edgeframe import read_lines, read_published
 from edgeframe.cli import main
+from edgeframe.sources.tables import literal_table
 from tests.helpers import bag, edge_frame
 
 MAPPING = [(2, 1), (3, 1)]
@@ -61,3 +62,39 @@ def test_resume(spark, tmp_path, capsys):
     assert "stopped" in capsys.readouterr().out
     assert main(command) == 0
     assert bag(read_published(spark, f"{tmp_path}/out")) == bag(MAPPING)
+
+
+def test_numbers_last_from_one_run_to_the_next(spark, tmp_path):
+    folders = [f"{tmp_path}/registry", f"{tmp_path}/ids", "--forwarding", f"{tmp_path}/retired"]
+    for day, edges in enumerate([[(1, 2), (5, 6)], [(0, 5), (5, 6)]]):
+        edge_frame(spark, edges).write.parquet(f"{tmp_path}/{day}")
+        assert main(["register", f"{tmp_path}/{day}", *folders]) == 0
+    assert bag(spark.read.parquet(f"{tmp_path}/ids")) == bag([(0, 2), (5, 2), (6, 2)])
+    assert bag(spark.read.parquet(f"{tmp_path}/retired")) == bag([(1, None)])
+
+
+@pytest.mark.parametrize(
+    ("job", "schema", "rows", "result", "second_result"),
+    [
+        (
+            "simplify",
+            "segment_id long, src long, dst long, length_m int",
+            [(7, 1, 2, 10), (8, 3, 2, 5)],
+            [(7, 1, 3, 2, 15)],
+            [(7, 7), (8, 7)],
+        ),
+        (
+            "resolve",
+            "match_id long, left_key string, right_key string, score int, verdict boolean",
+            [(7, "a", "b", 10, True), (8, "b", "a", 90, False)],
+            [("a", "a", "a", 2), ("b", "a", "a", 2)],
+            [(8, "b", "a", "a")],
+        ),
+    ],
+)
+def test_jobs_with_two_outputs(spark, tmp_path, job, schema, rows, result, second_result):
+    table, first, second = (f"{tmp_path}/{number}" for number in range(3))
+    literal_table(spark, rows, schema).write.parquet(table)
+    assert main([job, table, first, second]) == 0
+    assert bag(spark.read.parquet(first)) == bag(result)
+    assert bag(spark.read.parquet(second)) == bag(second_result)

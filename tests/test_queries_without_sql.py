@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from edgeframe.queries import changes, labeling, structure
+from edgeframe.queries import changes, labeling, lines, structure
 from tests import brute_force
 from tests.helpers import bag
 from tests.tables import odd_tables
@@ -57,6 +57,16 @@ def test_against_brute_force(spark, odd_dir, query, expected):
     assert bag(query(spark, odd_dir)) == bag(expected())
 
 
+def test_the_counts_of_each_stage(spark, odd_dir):
+    # The valid lines are the complete rows of the crawl.
+    parsed = brute_force.complete(ROWS["web_links"])
+    roots = brute_force.labels(parsed)
+    stages = [parsed, {(min(edge), max(edge)) for edge in parsed}, brute_force.proper(roots.items())]
+    counts = [Counter(roots[row[0]] for row in rows) for rows in stages]
+    expected = [(root, *(count[root] for count in counts)) for root in set(roots.values())]
+    assert bag(lines.components_in_stages(spark, odd_dir)) == bag(expected)
+
+
 def test_shards_hold_every_complete_segment(spark, odd_dir):
     edges = brute_force.complete(row[1:3] for row in ROWS["road_segments"])
     roots = brute_force.labels(edges)
