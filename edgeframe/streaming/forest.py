@@ -12,17 +12,19 @@ with the graph. On a large graph, prefer few large batches to many small ones.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeframe.functions.ends import each_end
 from edgeframe.operators.components import label_vertices
 from edgeframe.operators.contraction import merging_tasks
-from edgeframe.operators.edges import as_edges
 from edgeframe.plans.checkpoints import Checkpoint, checkpoint, materialize
-from edgeframe.plans.skew import find_hot_keys, fits_broadcast, lookup, lookup_counted
+from edgeframe.plans.skew import fits_broadcast, lookup, lookup_counted
 from edgeframe.sources.versioned import DELETED, KeyedTable
 
 _TOTALS = ["component", "n_nodes", "n_edges"]
+# In a batch's component run, every vertex ranks behind every head.
+_VERTEX_RANK = 2**62
 
 
 class StoredForest:
@@ -51,17 +53,21 @@ class StoredForest:
         Those are ``(component, n_nodes, n_edges)`` rows, with ``DELETED`` set where a component has
         become part of another.
         """
-        by, is_new, new_head = self._by, F.isnull("head"), F.col("new_head")
-        touched = self._with_new_heads(self._with_heads(edges, version), edges)
-        self.vertices.merge(touched.frame.where(is_new).withColumn("group", new_head), version)
+        by, new_head = self._by, F.col("new_head")
+        known = checkpoint(self._known_ends(edges, version).select(*by, "node", "head"))
+        ends, moves = self._with_new_heads(edges, known)
+        arrived = ends.join(known.frame, [*by, "node"], "left_anti")
+        self.vertices.merge(arrived.withColumn("group", new_head), version)
 
-        moves = touched.frame.select(*by, "head", new_head).dropna().distinct()
-        followed = lookup_counted(self.groups.read(version), moves, touched.rows, [*by, "head"])
+        followed = lookup_counted(self.groups.read(version), moves, known.rows, [*by, "head"])
         was_head, has_moved = F.col("group") == F.col("head"), F.col("head") != new_head
         concerned = materialize(followed.where(was_head | has_moved))
         before = concerned.where(was_head).select(*by, new_head, *_TOTALS)
+        leaving = edges.frame.groupBy(*by, F.col("src").alias("node")).count()
+        linked = ends.join(leaving, [*by, "node"])
         after = (
-            before.union(touched.frame.select(*by, new_head, "node", is_new.cast("long"), "n_new"))
+            before.union(arrived.select(*by, new_head, "node", F.lit(1), F.lit(0)))
+            .union(linked.select(*by, new_head, "node", F.lit(0), "count"))
             .groupBy(*by, new_head)
             .agg(F.min("component"), F.sum("n_nodes"), F.sum("n_edges"))
             .toDF(*before.columns)
@@ -73,30 +79,27 @@ class StoredForest:
         gone = before.join(after, [*by, "component"], "left_anti").withColumn(DELETED, F.lit(True))
         return after.withColumn(DELETED, F.lit(False)).unionByName(gone).drop("new_head")
 
-    def _with_heads(self, edges: Checkpoint, version: int) -> Checkpoint:
-        """``(node, n_new, head)``: each end, the edges that leave it, and its head if it is old."""
-        vertex, group = [*self._by, "node"], [*self._by, "group"]
-
-        def stored_rows(table: KeyedTable, keys: DataFrame) -> DataFrame:
-            is_small = fits_broadcast(keys, 2 * edges.rows)
-            return table.rows_for(F.broadcast(keys) if is_small else keys, version)
-
-        ends = F.stack(F.lit(2), "src", F.lit(1), "dst", F.lit(0)).alias("node", "n_new")
-        counted = edges.frame.select(*self._by, ends).groupBy(vertex).agg(F.sum("n_new"))
-        found = stored_rows(self.vertices, counted.select(vertex))
-        known = checkpoint(counted.toDF(*vertex, "n_new").join(found, vertex, "left"))
-        heads = stored_rows(self.groups, known.frame.select(group).dropna().distinct())
-        large = find_hot_keys(known.frame, *group, n_rows=known.rows)
-        placed = lookup(known.frame, heads, group, "left", large)
-        return checkpoint(placed.select(*vertex, "n_new", "head"))
-
-    def _with_new_heads(self, touched: Checkpoint, edges: Checkpoint) -> Checkpoint:
-        by, component = self._by, [*self._by, "component"]
-        ties = as_edges(touched.frame, "node", "head", *by)
-        n_tasks = merging_tasks(ties.sparkSession, edges.rows + touched.rows)
-        graph = edges.frame.select(ties.columns).union(ties).coalesce(n_tasks)
-        members = touched.frame.join(label_vertices(graph, by=by), [*by, "node"])
-        draw = F.when(F.isnotnull("head"), F.xxhash64("head"))
-        new_head = F.coalesce(F.min_by("head", draw), "component").alias("new_head")
-        new_heads = members.groupBy(component).agg(new_head)
-        return checkpoint(lookup_counted(members, new_heads, touched.rows, component))
+    def _known_ends(self, edges: Checkpoint, version: int) -> DataFrame:
+        """The ends that are stored already, with their heads. A small batch moves no vertex."""
+        ends, group = edges.frame.select(*self._by, each_end()).distinct(), [*self._by, "group"]
+        groups = self.groups.read(version)
+        if not fits_broadcast(ends, 2 * edges.rows):
+            return lookup(materialize(self.vertices.rows_for(ends, version)), groups, group)
+        return groups.join(F.broadcast(self.vertices.rows_for(F.broadcast(ends), version)), group)
+
+    def _with_new_heads(self, edges: Checkpoint, known: Checkpoint) -> tuple[DataFrame, DataFrame]:
+        """``(node, new_head)`` for all ends, and ``(head, new_head)`` for their heads."""
+
+        def vertex(name: str) -> Column:
+            return F.struct(F.lit(_VERTEX_RANK).alias("rank"), F.col(name).alias("id"))
+
+        by, rank = self._by, F.pmod(F.xxhash64("head"), F.lit(_VERTEX_RANK))
+        links = edges.frame.select(*by, vertex("src").alias("src"), vertex("dst").alias("dst"))
+        ties = known.frame.select(*by, vertex("node"), vertex("head").withField("rank", rank))
+        n_tasks = merging_tasks(links.sparkSession, edges.rows + known.rows)
+        fused = label_vertices(links.union(ties).coalesce(n_tasks), by=by)
+        is_vertex, new_head = F.col("node.rank") == _VERTEX_RANK, F.expr("component.id AS new_head")
+        return (
+            fused.where(is_vertex).select(*by, F.expr("node.id AS node"), new_head),
+            fused.where(~is_vertex).select(*by, F.expr("node.id AS head"), new_head),
+        )
