@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeframe.plans.checkpoints import checkpoint, materialize
+from edgeframe.plans.checkpoints import checkpoint, materialize, read_together
 from edgeframe.plans.ranking import running_totals
 from edgeframe.plans.skew import find_hot_keys, lookup
 
@@ -32,14 +32,17 @@ class Forest:
         """Aggregate columns of ``(node, ...)`` rows over each vertex and all its descendants.
 
         An aggregate must also combine its own results, as sum, min and max do. Every distance is
-        a sum of distinct jumps in exactly one way, so no value arrives twice.
+        a sum of distinct jumps in exactly one way, so no value arrives twice. A jump moves only the
+        rows that lie deep enough for it, and what has arrived is added up once at the end.
         """
         combined = [aggregate(name).alias(name) for name, aggregate in aggregates.items()]
-        here_and_above = F.explode(F.array("node", "ancestor")).alias("node")
-        for jump, _ in self._jumps:
-            sent = values.join(jump, "node", "left").select(here_and_above, *aggregates)
-            values = sent.dropna(subset="node").groupBy("node").agg(*combined)
-        return values
+        own = values.groupBy("node").agg(*combined)
+        parts = [checkpoint(own.join(self.rows.select("node", "hops"), "node", "left"))]
+        for power, (jump, _) in enumerate(self._jumps):
+            deep = read_together(parts).where(F.col("hops") >= 2**power)
+            above = F.col("ancestor").alias("node"), (F.col("hops") - 2**power).alias("hops")
+            parts.append(checkpoint(deep.join(jump, "node").groupBy(*above).agg(*combined)))
+        return read_together(parts).groupBy("node").agg(*combined)
 
     def sum_from_root(self, values: DataFrame, column: str) -> DataFrame:
         """Replace ``column`` of a table with a row per vertex by its sum along the root path."""
