@@ -1,4 +1,6 @@
 import random
+from collections import defaultdict
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +79,55 @@ def test_sites_decide_what_the_text_cannot_and_sparse_sites_are_shrunk(spark, ti
     assert 0.15 < score["sparse.example/a"] < score["new.example/a"] < 0.65
 
 
+def prior_strength(sites) -> float:
+    """By the correlation over all pairs of a site's documents; a site is its scores and prior."""
+    sites = [(scores, prior) for scores, prior in sites if len(scores) > 1]
+    shared = sum(
+        (one - prior) * (other - prior) / (len(scores) - 1)
+        for scores, prior in sites
+        for one, other in permutations(scores, 2)
+    )
+    return sum(len(scores) * prior * (1 - prior) for scores, prior in sites) / shared - 1
+
+
+def test_priors_and_scores_equal_a_plain_recomputation(spark):
+    rng, rows, labels = random.Random(5), [], []
+    for host in range(24):
+        host_share = rng.betavariate(2, 2)
+        for path in range(rng.randint(1, 4)):
+            share = rng.betavariate(6 * host_share, 6 - 6 * host_share)
+            for is_good in [rng.random() < share for _ in range(rng.choice([1, 4, 20]))]:
+                text = prose(rng, 80) if is_good else junk(rng)
+                labels.append((len(rows), int(is_good != (rng.random() < 0.1))))
+                rows.append((len(rows), text, f"path{path}", f"host{host}", 0))
+    docs, labelled = documents(spark, rows), literal_table(spark, labels, LABEL)
+    scored = sorted(score_quality(docs, labelled, *document_site()).drop("key").collect())
+
+    hosts, paths = defaultdict(list), defaultdict(list)
+    for (_, _, path, host, _), found in zip(rows, scored):
+        hosts[host].append(found.text_score)
+        paths[host, path].append(found.text_score)
+    overall = (sum(found.text_score for found in scored) + 1) / (len(scored) + 2)
+    host_strength = prior_strength((scores, overall) for scores in hosts.values())
+    priors = {
+        (host, path): (sum(hosts[host]) - sum(own) + host_strength * overall)
+        / (len(hosts[host]) - len(own) + host_strength)
+        for (host, path), own in paths.items()
+    }
+    path_strength = prior_strength((own, priors[site]) for site, own in paths.items())
+    assert 2 < host_strength < 100 and 2 < path_strength < 100
+
+    n_good = sum(label for _, label in labels)
+    base_odds = (n_good + 1) / (len(labels) - n_good + 1)
+    for (_, _, path, host, _), found in zip(rows, scored):
+        own, prior, text = paths[host, path], priors[host, path], found.text_score
+        site = (sum(own) - text + path_strength * prior) / (len(own) - 1 + path_strength)
+        score = site * text / (site * text + (1 - site) * (1 - text) * base_odds)
+        expected = pytest.approx((prior, site, score), abs=1e-4)
+        assert (found.host_prior, found.site_prior, found.score) == expected
+    assert any(found.keep != (found.text_score >= 0.5) for found in scored)
+
+
 def test_odd_rows_and_labels(spark):
     rng = random.Random(4)
     bad = [(1000 + i, junk(rng), "en", "web", 0) for i in range(20)]
