@@ -22,7 +22,13 @@ from edgeframe.plans.checkpoints import (
     materialize,
     read_together,
 )
-from edgeframe.plans.skew import RepeatedLookup, find_hot_keys, lookup, lookup_counted
+from edgeframe.plans.skew import (
+    RepeatedLookup,
+    find_hot_keys,
+    fits_broadcast,
+    lookup,
+    lookup_counted,
+)
 
 _ENDS = ["src", "dst"]
 _SEARCH = [*_ENDS, "to_beat", "turn"]
@@ -48,45 +54,50 @@ def find_shortcuts(
     each_way = F.stack(F.lit(2), "src", "dst", "dst_degree", "dst", "src", "src_degree")
     arcs = checkpoint(edges.select(each_way.alias("node", "nbr", "nbr_degree")))
     turn = F.col("turn")
-    waiting = checkpoint(searches.withColumn("turn", F.pmod(F.xxhash64(*_ENDS), F.lit(_N_TURNS))))
-    answers, first_turn, n_admitted = [], 0, max(1, max_rows // _LEAST_ROWS_PER_SEARCH)
+    queue = materialize(searches.withColumn("turn", F.pmod(F.xxhash64(*_ENDS), F.lit(_N_TURNS))))
+    most_admitted = max(1, max_rows // _LEAST_ROWS_PER_SEARCH)
+    waiting, n_admitted, answers = queue, most_admitted, []
     hubs = find_hot_keys(arcs.frame, "node", n_rows=arcs.rows)
     with RepeatedLookup(arcs.frame, "node", hubs) as by_node:
-        while not answers or waiting.rows:
-            width = (_N_TURNS - first_turn) * n_admitted // max(n_admitted, waiting.rows)
-            wave = waiting.frame.where(turn <= first_turn + width)
-            answers.append(checkpoint(_run_wave(wave, by_node, degrees, max_rows)))
-            if answers[-1].rows == waiting.rows:
-                break
-            unanswered = waiting.frame.join(answers[-1].frame, _ENDS, "left_anti")
-            earlier, waiting = waiting, checkpoint(unanswered, first=F.min(turn))
-            earlier.drop()
-            first_turn, n_admitted = waiting.metrics["first"], 2 * answers[-1].rows + 1
-    return read_together(answers)
+        while True:
+            n_waiting, first = waiting.agg(F.count("*"), F.zeroifnull(F.min(turn))).first()
+            width = (_N_TURNS - first) * n_admitted // max(n_admitted, n_waiting)
+            wave = _run_wave(waiting.where(turn <= first + width), by_node, degrees, max_rows)
+            answers.append(checkpoint(wave, last=F.max(turn)))
+            if answers[-1].rows == n_waiting:
+                return read_together(answers).drop("turn")
+            waiting = queue.where(turn > answers[-1].metrics["last"])
+            n_admitted = min(most_admitted, 2 * answers[-1].rows)
 
 
 @keeps_only_result
 def _run_wave(
     searches: DataFrame, by_node: RepeatedLookup, degrees: DataFrame, max_rows: int
 ) -> DataFrame:
-    """The answers of as many of the searches as the budget can carry to their end."""
-    origins = searches.select(each_end()).distinct().join(degrees, "node")
+    """The answers of the searches up to the last turn that the budget can carry to its end."""
+    admitted = checkpoint(searches)
+    origins = admitted.frame.select(each_end()).distinct().join(degrees, "node")
     start = {"origin": F.col("node"), "hops": F.lit(0), "age": F.lit(0), "parent": _no_vertex()}
-    rims, standings = [checkpoint(origins.withColumns(start))], []
-    undecided = checkpoint(searches)
-    searches, n_searches, n_balls = undecided.frame, undecided.rows, rims[0].rows
+    rims, standings, last_turn = [checkpoint(origins.withColumns(start))], [], _N_TURNS
+    searches, n_searches, n_balls = admitted.frame, admitted.rows, rims[0].rows
     while True:
-        standing = _standings(searches, n_searches, rims[-1].frame, n_balls)
+        standing = _standings(_up_to(searches, last_turn), n_searches, rims[-1].frame, n_balls)
         standings.append(checkpoint(standing, open=F.count_if("is_open"), met=F.count("meeting")))
-        if not (n_searches := standings[-1].metrics["open"]):
+        searches, n_searches = standings[-1].frame.where("is_open"), standings[-1].metrics["open"]
+        if not n_searches:
             break
-        searches, balls = _within_budget(standings[-1].frame.where("is_open"), max_rows)
+        last_turn, balls = _within_budget(searches, last_turn, max_rows)
         rims.append(checkpoint(_advanced(rims[-1], balls, by_node)))
         n_balls = balls.rows
 
-    ended = read_together(standings).where("NOT is_open").select(*_ENDS, "meeting")
+    ended = _up_to(read_together(standings).where("NOT is_open"), last_turn)
     n_met = sum(stored.metrics["met"] for stored in standings)
-    return ended.drop("meeting").join(_traced(ended.dropna(), n_met, rims[1:]), _ENDS, "left")
+    traced = _traced(ended.dropna(subset="meeting"), n_met, rims[1:])
+    return ended.select(*_ENDS, "turn").join(traced, _ENDS, "left")
+
+
+def _up_to(searches: DataFrame, last_turn: int) -> DataFrame:
+    return searches.where(F.col("turn") <= last_turn)
 
 
 def _standings(searches: DataFrame, n_searches: int, rims: DataFrame, n_balls: int) -> DataFrame:
@@ -108,7 +119,10 @@ def _standings(searches: DataFrame, n_searches: int, rims: DataFrame, n_balls: i
     sides = F.when(is_src_thinner, F.array(*_ENDS)).otherwise(F.array("dst", "src"))
     probing = measured.select(*_ENDS, sides[0].alias("origin"), sides[1].alias("other"))
     outer = rims.where(is_outer).select("origin", "node")
-    probes = lookup_counted(outer, probing, n_searches, "origin")
+    if fits_broadcast(probing, n_searches):
+        probes = outer.join(F.broadcast(probing), "origin")
+    else:
+        probes = lookup(probing, outer, "origin")
     hits = probes.join(rims.withColumnRenamed("origin", "other"), ["other", "node"])
     meetings = hits.groupBy(_ENDS).agg(F.min(F.struct("hops", "node"))["node"].alias("meeting"))
 
@@ -117,8 +131,8 @@ def _standings(searches: DataFrame, n_searches: int, rims: DataFrame, n_balls: i
     return measured.join(meetings, _ENDS, "left").withColumn("is_open", is_open)
 
 
-def _within_budget(searches: DataFrame, max_rows: int) -> tuple[DataFrame, Checkpoint]:
-    """The first searches whose next step fits, one at least, and ``(origin, grows)`` for them."""
+def _within_budget(searches: DataFrame, last_turn: int, max_rows: int) -> tuple[int, Checkpoint]:
+    """The last turn up to which the next step fits, and ``(origin, grows)`` for those searches."""
     least_cost = F.least("src_cost", "dst_cost")
 
     def side(end: str) -> Column:
@@ -130,8 +144,9 @@ def _within_budget(searches: DataFrame, max_rows: int) -> tuple[DataFrame, Check
     # A search probes with no more rows than its cheaper ball brings, half of them counted per end.
     n_probes = (least_cost / 2).alias("n_probes")
     n_own = F.col("n_rim") + F.when(F.col("grows"), F.col("cost")).otherwise(0)
+    each_side = F.inline(F.array(*map(side, _ENDS)))
     while True:
-        sides = searches.select("turn", n_probes, F.inline(F.array(*map(side, _ENDS))))
+        sides = _up_to(searches, last_turn).select("turn", n_probes, each_side)
         per_ball = sides.groupBy("origin").agg(
             F.bool_or("grows").alias("grows"),
             (F.max(n_own) + F.sum("n_probes")).alias("n_rows"),
@@ -141,9 +156,8 @@ def _within_budget(searches: DataFrame, max_rows: int) -> tuple[DataFrame, Check
         balls = checkpoint(per_ball, need=F.sum("n_rows"), first=F.min("first"), last=F.max("last"))
         need, first, last = (balls.metrics[name] for name in ("need", "first", "last"))
         if need <= max_rows or first == last:
-            return searches, balls
-        width = int((last - first) * _CUT_SHARE * max_rows / need)
-        searches = searches.where(F.col("turn") <= first + width)
+            return last_turn, balls
+        last_turn = first + int((last - first) * _CUT_SHARE * max_rows / need)
 
 
 def _advanced(rims: Checkpoint, balls: Checkpoint, by_node: RepeatedLookup) -> DataFrame:

@@ -61,7 +61,8 @@ def test_the_counts_of_each_stage(spark, odd_dir):
     # The valid lines are the complete rows of the crawl.
     parsed = brute_force.complete(ROWS["web_links"])
     roots = brute_force.labels(parsed)
-    stages = [parsed, {(min(edge), max(edge)) for edge in parsed}, brute_force.proper(roots.items())]
+    undirected = {(min(edge), max(edge)) for edge in parsed}
+    stages = [parsed, undirected, brute_force.proper(roots.items())]
     counts = [Counter(roots[row[0]] for row in rows) for rows in stages]
     expected = [(root, *(count[root] for count in counts)) for root in set(roots.values())]
     assert bag(lines.components_in_stages(spark, odd_dir)) == bag(expected)

@@ -4,7 +4,6 @@ import pytest
 
 from edgeframe.jobs.roads import simplify_network
 from edgeframe.sources.tables import literal_table
-from tests import brute_force
 from tests.graphs import cycle, dirty_graph, grid, path
 from tests.helpers import bag
 
@@ -22,7 +21,8 @@ def walk_stretches(segments):
     while unseen:
         ids = [min(unseen)]
         for one in ids:
-            ids += {x for point in rows[one][1:3] if len(at[point]) == 2 for x in at[point]} - {*ids}
+            through = [point for point in rows[one][1:3] if len(at[point]) == 2]
+            ids += {other for point in through for other in at[point]} - set(ids)
         unseen -= set(ids)
         points, lengths = [x for one in ids for x in rows[one][1:3]], [rows[one][3] for one in ids]
         ends = [point for point in points if len(at[point]) != 2] or [min(points)]
