@@ -29,8 +29,8 @@ from edgeframe.llm.rows import row_key
 from edgeframe.llm.suffix_array import sorted_suffixes
 from edgeframe.llm.texts import or_empty, size_bounded_ranges, value_bytes
 from edgeframe.plans.checkpoints import Checkpoint, checkpoint, keeps_only_result
-from edgeframe.plans.settings import default_settings, max_tasks
-from edgeframe.plans.skew import HotKeys, find_hot_keys, lookup
+from edgeframe.plans.settings import HOT_KEY_ROWS, default_settings, max_tasks
+from edgeframe.plans.skew import HotKeys, find_hot_keys, lookup, lookup_counted
 
 _SEGMENT = "first long, n_bytes long, anchor long, recurs boolean, digest binary"
 _CUT_BYTES = 2 * 1024 * 1024
@@ -72,16 +72,18 @@ def remove_repeats(docs: DataFrame, min_bytes: int, *, shard_bytes: int = 1 << 1
 @keeps_only_result
 def _spans_by_key(texts: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     long_enough = texts.where(F.length("text") >= window).withColumn("copies", F.lit(1))
-    with default_settings(texts.sparkSession, _FREE_SHUFFLES):
+    # An anchor with more segments than a shard can hold is a hot key.
+    settings = {**_FREE_SHUFFLES, HOT_KEY_ROWS: math.ceil(shard_bytes / window)}
+    with default_settings(texts.sparkSession, settings):
         return _repeated_spans(long_enough, window, math.ceil(window / _GRAM_STEP), shard_bytes)
 
 
 def _repeated_spans(texts: DataFrame, window: int, gram: int, shard_bytes: int) -> DataFrame:
     """``(key, spans)`` for those of the rows ``(key, text, copies)`` that hold a repeat."""
     places, hot_anchors = _segments_of_shared_anchors(texts, window, gram)
-    is_crowded = (F.col("anchor_bytes") > shard_bytes) & F.lit(gram < window)
+    is_crowded = F.col("is_crowded") & F.lit(gram < window)
     segments = checkpoint(
-        _distinct_segments(places.frame, texts, hot_anchors),
+        _distinct_segments(places.frame, texts, shard_bytes),
         crowded=F.count_if(is_crowded),
         to_sort=F.zeroifnull(F.sum(F.when(~is_crowded, F.length("text") * F.col("copies")))),
     )
@@ -138,14 +140,15 @@ def _cut(batches: Iterable[pa.RecordBatch], window: int, gram: int) -> Iterator[
     pa.default_memory_pool().release_unused()
 
 
-def _distinct_segments(places: DataFrame, texts: DataFrame, hot_anchors: HotKeys) -> DataFrame:
-    """``(key, anchor, anchor_bytes, copies, text)``. A third copy would make no further repeat."""
+def _distinct_segments(places: DataFrame, texts: DataFrame, shard_bytes: int) -> DataFrame:
+    """``(key, anchor, is_crowded, copies, text)``. A third copy would make no further repeat."""
     copies = F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies")
     place = F.min(F.struct("key", "first")).alias("place")
     kinds = checkpoint(places.groupBy("anchor", "digest", "n_bytes").agg(copies, place)).frame
-    anchor_bytes = F.sum(F.col("n_bytes") * F.col("copies")).alias("anchor_bytes")
-    sized = lookup(kinds, kinds.groupBy("anchor").agg(anchor_bytes), "anchor", hot=hot_anchors)
-    facts = ["anchor", "anchor_bytes", "copies"]
+    is_crowded = (F.sum(F.col("n_bytes") * F.col("copies")) > shard_bytes).alias("is_crowded")
+    crowded = checkpoint(kinds.groupBy("anchor").agg(is_crowded).where("is_crowded"))
+    sized = lookup_counted(kinds, crowded.frame, crowded.rows, "anchor", "left").fillna(False)
+    facts = ["anchor", "is_crowded", "copies"]
     wanted = F.collect_list(F.struct("place.first", "n_bytes", "digest", *facts)).alias("wanted")
 
     def cut_from(text: Column) -> Column:
