@@ -90,6 +90,7 @@ ALLOW_LIST = (
 # Entropy terms are whole multiples of this, so that sliding ever so far gathers no rounding error.
 _ENTROPY_UNIT = 2.0**-48
 _ROUNDING = 1e-9
+_SECTION_WINDOWS = 256
 _UTF32_MARK = b"\x00\x00\xfe\xff"
 
 
@@ -206,10 +207,15 @@ def _entropy_spans(
     text: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str], rank: int
 ) -> Column:
     def suspected_as(rest: Column, characters: CharacterClass) -> Column:
-        runs = F.regexp_extract_all(rest, F.lit(_runs_of([characters])), 0)
         enough = characters.min_entropy - _ROUNDING
-        is_random = F.exists(runs, lambda run: peak_entropy(run, characters, enough) >= enough)
-        return F.when(is_random, characters.kind)
+
+        def is_random(section: Column) -> Column:
+            # No window has more bits than the logarithm of the number of different characters.
+            is_varied = F.size(F.array_distinct(F.split(section, ""))) >= 2**enough
+            return is_varied & (peak_entropy(section, characters, enough) >= enough)
+
+        sections = F.regexp_extract_all(rest, F.lit(_sections_of(characters)), 1)
+        return F.when(F.exists(sections, is_random), characters.kind)
 
     def suspicion(rest: Column) -> Column:
         return F.coalesce(*[suspected_as(rest, characters) for characters in classes])
@@ -227,6 +233,13 @@ def _runs_of(classes: Sequence[CharacterClass]) -> str:
     return f"[{re.escape(members)}]{{{min(characters.window for characters in classes)},}}"
 
 
+def _sections_of(characters: CharacterClass) -> str:
+    """A pattern whose group cuts runs into sections that overlap, so each window lies in one."""
+    member, width = f"[{re.escape(characters.alphabet)}]", characters.window
+    section = f"{member}{{{width},{_SECTION_WINDOWS + width - 1}}}"
+    return f"(?=({section})){member}{{1,{_SECTION_WINDOWS}}}"
+
+
 def _spans(text: Column, pattern: str, rank: int, kind_of: Callable[[Column], Column]) -> Column:
     """``(start, rank, end, kind)`` for the matches to which ``kind_of`` gives a kind."""
 

@@ -152,6 +152,13 @@ def test_an_allowed_part_does_not_hide_the_key_beside_it(spark):
     assert scanned(spark, candidates) == [[("entropy_mixed", whole)] for whole in candidates]
 
 
+def test_a_single_random_window_is_found_anywhere_in_a_long_run(spark):
+    # A key made up for the test. With one character less of it, a window has too few bits.
+    key = "kZ+q+W+7+mRex/T4jB9v"
+    texts = ["+" * before + key + "+" * 300 for before in range(230, 280)]
+    assert [len(spans) for spans in scanned(spark, texts)] == [1] * len(texts)
+
+
 def test_candidates_of_a_megabyte_take_seconds(spark):
     rng, size = random.Random(5), 1_000_000
     encoded = drawn(rng, CHARACTER_CLASSES[2].alphabet, size)
