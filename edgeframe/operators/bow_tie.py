@@ -1,17 +1,41 @@
-"""The bow tie of a directed graph (Broder et al., "Graph Structure in the Web", 2000)."""
+"""The bow tie of a directed graph (Broder et al., "Graph Structure in the Web", 2000).
+
+With the core contracted to one vertex, the rest falls into pieces that meet only there. A way from
+one piece to another leads through the core, so it starts in ``in`` and ends in ``out``. A vertex's
+region therefore depends on its own piece alone: tasks settle the small pieces on arrays, all in one
+step, and only pieces too large for a task are searched across the cluster.
+"""
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgeframe.functions.blocks import ArcsBySource, distinct, encode, smallest_connected
 from edgeframe.functions.ends import is_proper
 from edgeframe.operators.components import label_vertices
-from edgeframe.operators.edges import reverse_edges
+from edgeframe.operators.edges import as_edges, reverse_edges
+from edgeframe.operators.pieces import cut_at, split_into_pieces
 from edgeframe.operators.strong import strong_components
 from edgeframe.operators.traversal import breadth_first
-from edgeframe.plans.checkpoints import keeps_only_result, materialize
-from edgeframe.plans.skew import find_hubs, lookup_ends
+from edgeframe.plans.checkpoints import checkpoint, keeps_only_result
+from edgeframe.plans.skew import lookup_ends
+
+# What may be known of a vertex, as the bits of its ``facts``.
+_CORE, _IN, _OUT, _FROM_IN, _TO_OUT, _ATTACHED = (1 << bit for bit in range(6))
+# A vertex lies in the first region whose facts all hold.
+_REGIONS = [
+    ("core", _CORE),
+    ("in", _IN),
+    ("out", _OUT),
+    ("tube", _FROM_IN | _TO_OUT),
+    ("tendril", _FROM_IN),
+    ("tendril", _TO_OUT),
+    ("attached", _ATTACHED),
+    ("disconnected", 0),
+]
 
 
 @keeps_only_result
@@ -27,37 +51,66 @@ def bow_tie_regions(edges: DataFrame) -> DataFrame:
     largest = strong.orderBy(F.desc("n_nodes"), "strong_component").first()
     if largest is None:
         return strong.select("node", F.lit("core").alias("region"))
-    name = F.lit(largest.strong_component).cast(strong.schema["node"].dataType)
+    core = largest.strong_component
+    name = F.lit(core).cast(strong.schema["node"].dataType)
     is_core = F.col("strong_component") == name
 
-    # With the core as one vertex, the searches see none of the many arcs inside it.
     stand_ins = strong.select("node", F.when(is_core, name).otherwise(F.col("node")).alias("as"))
-    renamed = lookup_ends(edges.where(is_proper()), stand_ins, hubs=find_hubs(edges))
-    arcs = materialize(
-        renamed.select("src_as", "dst_as").toDF("src", "dst").where(is_proper()).distinct()
-    )
-    core = strong.where(F.col("node") == name)
-    upstream, downstream = breadth_first(reverse_edges(arcs), core), breadth_first(arcs, core)
+    arcs = as_edges(lookup_ends(edges.where(is_proper()), stand_ins), "src_as", "dst_as")
+    pieces = split_into_pieces(checkpoint(cut_at(arcs.where(is_proper()).distinct(), core)))
+
+    def solve(bin_arcs: pa.Table) -> pa.Table:
+        return _facts_in_bin(bin_arcs, core)
+
+    listed = strong.select("node", F.when(is_core, _CORE).otherwise(0).alias("facts"))
+    stated = [listed, pieces.finish(pieces.small, solve, listed.schema).frame]
+    if pieces.large:
+        stated += _facts_by_search(as_edges(pieces.large.frame, "tail", "head"), name)
+    known = F.bit_or("facts")
+    fitting = [F.when(known.bitwiseAND(facts) == facts, region) for region, facts in _REGIONS]
+    return reduce(DataFrame.union, stated).groupBy("node").agg(F.coalesce(*fitting).alias("region"))
+
+
+def _facts_by_search(arcs: DataFrame, core: Column) -> list[DataFrame]:
+    """``(node, facts)`` frames for stored pieces of any size."""
     weak = label_vertices(arcs)
-    (around_core,) = weak.where(F.col("node") == name).agg(F.min("component")).first()
-    facts = {
-        "listed": strong,
-        "core": strong.where(is_core),
-        "in": upstream,
-        "out": downstream,
-        "from_in": breadth_first(arcs, upstream),
-        "to_out": breadth_first(reverse_edges(arcs), downstream),
-        "attached": weak.where(F.col("component") == F.lit(around_core)),
+    start = weak.where(F.col("node") == core)
+    if (around_core := start.first()) is None:
+        return []
+    upstream, downstream = breadth_first(reverse_edges(arcs), start), breadth_first(arcs, start)
+    holders = {
+        _IN: upstream,
+        _OUT: downstream,
+        _FROM_IN: breadth_first(arcs, upstream),
+        _TO_OUT: breadth_first(reverse_edges(arcs), downstream),
+        _ATTACHED: weak.where(F.col("component") == around_core.component),
     }
-    stated = [rows.select("node", F.lit(fact).alias("fact")) for fact, rows in facts.items()]
-    holds = {fact: F.bool_or(F.col("fact") == fact) for fact in facts}
-    region = (
-        F.when(holds["core"], "core")
-        .when(holds["in"], "in")
-        .when(holds["out"], "out")
-        .when(holds["from_in"] & holds["to_out"], "tube")
-        .when(holds["from_in"] | holds["to_out"], "tendril")
-        .when(holds["attached"], "attached")
-        .otherwise("disconnected")
-    )
-    return reduce(DataFrame.union, stated).groupBy("node").agg(region.alias("region"))
+    return [rows.select("node", F.lit(fact).alias("facts")) for fact, rows in holders.items()]
+
+
+def _facts_in_bin(arcs: pa.Table, core: int | str) -> pa.Table:
+    """``(node, facts)`` for the whole pieces of one bin."""
+    (tail, head), ids = encode(arcs["tail"], arcs["head"])
+    is_core = np.arange(len(ids)) == ids.index(core).as_py()
+    upstream, downstream = _reached(head, tail, is_core), _reached(tail, head, is_core)
+    weak = smallest_connected(tail, head, len(ids))
+    holders = {
+        _IN: upstream,
+        _OUT: downstream,
+        _FROM_IN: _reached(tail, head, upstream),
+        _TO_OUT: _reached(head, tail, downstream),
+        _ATTACHED: np.isin(weak, weak[is_core]),
+    }
+    facts = sum(fact * holds for fact, holds in holders.items())
+    return pa.table({"node": ids, "facts": facts.astype(np.int32)})
+
+
+def _reached(tail: np.ndarray, head: np.ndarray, is_start: np.ndarray) -> np.ndarray:
+    """For every code, whether it is a start or arcs lead to it from one."""
+    by_tail, is_reached = ArcsBySource(tail, len(is_start)), is_start.copy()
+    frontier = np.flatnonzero(is_start)
+    while len(frontier):
+        ahead = head[by_tail.leaving(frontier)]
+        frontier = distinct(ahead[~is_reached[ahead]])
+        is_reached[frontier] = True
+    return is_reached

@@ -47,6 +47,17 @@ def bin_count(edges: Checkpoint) -> int:
     return max(1, math.ceil(edges.rows / (_BIN_SHARE * piece_rows)))
 
 
+def cut_at(arcs: DataFrame, pivot: int | str) -> DataFrame:
+    """Keep the arcs as ``(tail, head)``, but let those at the pivot connect nothing as edges."""
+    src, dst = F.col("src"), F.col("dst")
+    return arcs.select(
+        F.when(src == pivot, dst).otherwise(src).alias("src"),
+        F.when(dst == pivot, src).otherwise(dst).alias("dst"),
+        src.alias("tail"),
+        dst.alias("head"),
+    )
+
+
 def split_into_pieces(remainder: Checkpoint) -> Pieces:
     """Sort the stored edges of a remainder into bins of small pieces, and large pieces."""
     edges = remainder.frame

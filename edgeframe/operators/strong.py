@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from edgeframe.functions.blocks import distinct, encode
 from edgeframe.functions.ends import is_proper
 from edgeframe.operators.edges import as_edges, complete_edges, reverse_edges, vertices
-from edgeframe.operators.pieces import split_into_pieces
-from edgeframe.operators.traversal import first_wave
+from edgeframe.operators.pieces import cut_at, split_into_pieces
+from edgeframe.operators.traversal import reached_both_ways
 from edgeframe.plans.checkpoints import checkpoint, keeps_only_result, materialize
 from edgeframe.plans.skew import HotKeys, find_hot_keys, find_hubs, lookup, lookup_ends
 
@@ -60,11 +60,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
 def _cyclic_groups(arcs: DataFrame, passable: DataFrame, pivot: int | str) -> DataFrame:
     """``(node, component)``, named after any member. A vertex without a row names its own."""
     hubs = find_hubs(arcs)
-    start = arcs.sparkSession.range(1, numPartitions=1).select(F.lit(pivot).alias("node"))
-    ahead, behind = (first_wave(way, start, hubs) for way in (arcs, reverse_edges(arcs)))
-    core = materialize(
-        ahead.join(behind, "node", "left_semi").select("node", F.col("origin").alias("component"))
-    )
+    core = materialize(reached_both_ways(arcs, pivot, hubs).toDF("node", "component"))
     name = F.coalesce("component", "node").alias("component")
     names = materialize(passable.join(core, "node", "left").select("node", name))
     contracted = as_edges(lookup_ends(arcs, names, hubs=hubs), "src_component", "dst_component")
@@ -74,7 +70,7 @@ def _cyclic_groups(arcs: DataFrame, passable: DataFrame, pivot: int | str) -> Da
 
     found, undecided = [core], contracted.where(is_proper()).distinct()
     for seed in count():
-        pieces = split_into_pieces(checkpoint(_cut_at(undecided, pivot)))
+        pieces = split_into_pieces(checkpoint(cut_at(undecided, pivot)))
         found.append(pieces.finish(pieces.small, solve, core.schema).frame)
         if pieces.large is None:
             break
@@ -85,17 +81,6 @@ def _cyclic_groups(arcs: DataFrame, passable: DataFrame, pivot: int | str) -> Da
     return reduce(DataFrame.unionByName, found).where(F.col("node") != pivot)
 
 
-def _cut_at(arcs: DataFrame, pivot: int | str) -> DataFrame:
-    """Keep the arcs as ``(tail, head)``, but let those at the pivot connect nothing as edges."""
-    src, dst = F.col("src"), F.col("dst")
-    return arcs.select(
-        F.when(src == pivot, dst).otherwise(src).alias("src"),
-        F.when(dst == pivot, src).otherwise(dst).alias("dst"),
-        src.alias("tail"),
-        dst.alias("head"),
-    )
-
-
 def _color(arcs: DataFrame, rank: Column) -> tuple[DataFrame, DataFrame]:
     """The ``(node, component)`` rows that one colouring settles, and the arcs still undecided.
 

@@ -20,6 +20,8 @@ from edgeframe.plans.skew import HotKeys, RepeatedLookup, find_hubs, lookup
 # The joins end when the frontier is down to this share of its peak, or after this many hops.
 _EBB_SHARE = 0.25
 _MAX_HOPS_PER_WAVE = 12
+# The bits that stand for following arcs, and for going against them.
+_WAYS = {"ahead": 1, "behind": 2}
 
 
 def hops_from(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -66,10 +68,31 @@ def breadth_first(arcs: DataFrame, sources: DataFrame) -> DataFrame:
     return read_together([*wave, _search_regions(remainder, wave[-1].frame, hubs)])
 
 
-def first_wave(arcs: DataFrame, sources: DataFrame, hubs: HotKeys) -> DataFrame:
-    """The start of :func:`breadth_first`: the bulk of what the sources reach, without the tails."""
-    with RepeatedLookup(arcs, "src", hubs) as by_src:
-        return read_together(_wave(by_src, _first_frontier(arcs, sources)))
+def reached_both_ways(arcs: DataFrame, start: int | str, hubs: HotKeys) -> DataFrame:
+    """``(node, origin)`` for the bulk of what ``start`` both reaches and is reached from.
+
+    One scan per hop serves both searches. They end when both have ebbed, and leave out the tails.
+    """
+    ahead, behind = (F.lit(bit) for bit in _WAYS.values())
+    each_way = F.stack(F.lit(2), "src", "dst", ahead, "dst", "src", behind)
+    origin, ways = F.lit(start).cast(arcs.schema["src"].dataType), F.col("ways")
+    sizes = {way: F.count_if(ways.bitwiseAND(bit) > 0) for way, bit in _WAYS.items()}
+    first = arcs.sparkSession.range(1, numPartitions=1).select(origin, ahead + behind)
+    wave = [checkpoint(first.toDF("node", "ways"), **sizes)]
+
+    def is_flowing(way: str) -> bool:
+        return wave[-1].metrics[way] > _EBB_SHARE * max(step.metrics[way] for step in wave)
+
+    fresh = F.bit_or("ways").bitwiseAND(F.bitwise_not(F.bit_or("before"))).alias("ways")
+    with RepeatedLookup(arcs.select(each_way.alias("src", "node", "way")), "src", hubs) as by_src:
+        while len(wave) <= _MAX_HOPS_PER_WAVE and any(map(is_flowing, _WAYS)):
+            followed = by_src.join(wave[-1].frame.toDF("src", "ways"), wave[-1].rows)
+            arrived = followed.where("(way & ways) > 0").select("node", "way", F.lit(0))
+            visited = read_together(wave).select("node", F.lit(0), ways)
+            visits = arrived.union(visited).toDF("node", "ways", "before")
+            wave.append(checkpoint(visits.groupBy("node").agg(fresh).where(ways > 0), **sizes))
+    reached = read_together(wave).groupBy("node").agg(F.bit_or(ways).alias("ways"))
+    return reached.where(ways == ahead + behind).select("node", origin.alias("origin"))
 
 
 def _first_frontier(arcs: DataFrame, sources: DataFrame) -> Checkpoint:

@@ -87,6 +87,30 @@ def strong_labels(edges):
     return found
 
 
+def bow_tie(edges):
+    def reached(starts, arcs):
+        successors = defaultdict(list, {None: list(starts)})
+        for src, dst in arcs:
+            successors[src].append(dst)
+        return distances(successors, None).keys() - {None}
+
+    arcs, strong = complete(edges), strong_labels(edges)
+    against, n_nodes = [(dst, src) for src, dst in arcs], Counter(strong.values())
+    name = min(n_nodes, key=lambda name: (-n_nodes[name], name))
+    upstream, downstream = reached([name], against), reached([name], arcs)
+    from_in, to_out = reached(upstream, arcs), reached(downstream, against)
+    regions = {
+        "core": upstream & downstream,
+        "in": upstream,
+        "out": downstream,
+        "tube": from_in & to_out,
+        "tendril": from_in | to_out,
+        "attached": reached([name], arcs + against),
+        "disconnected": strong.keys(),
+    }
+    return {node: next(one for one in regions if node in regions[one]) for node in strong}
+
+
 def bridges(edges):
     edges, found = simple(edges), []
     for low, high in edges:

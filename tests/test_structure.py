@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from edgeframe.operators import traversal
+from edgeframe.operators import bow_tie, traversal
 from edgeframe.operators.bow_tie import bow_tie_regions
 from edgeframe.operators.communities import communities
 from edgeframe.operators.cores import k_core_components
@@ -14,7 +14,7 @@ from edgeframe.operators.lightest import minimum_spanning_forest
 from edgeframe.operators.strong import strong_components
 from edgeframe.operators.traversal import diameter_bounds, hops_from, spanning_forest
 from edgeframe.plans.settings import BLOCK_ROWS, PIECE_ROWS
-from edgeframe.plans.skew import RepeatedLookup
+from edgeframe.plans.skew import HotKeys, RepeatedLookup
 from edgeframe.sources.tables import literal_table
 from tests import brute_force
 from tests.graphs import ODD_ROWS, as_text, clique, cycle, dirty_graph, grid, path, random_edges
@@ -92,9 +92,25 @@ def test_strong_components(spark, any_limits):
     assert bag(strong_components(edge_frame(spark, pairs))) == bag(expected)
 
 
+def test_both_ways_from_a_vertex_go_on_until_the_slower_one_has_ebbed(spark):
+    # Against the arcs, one hop finds all the spokes. Along them, that takes three.
+    spokes = range(10, 30)
+    pairs = path([0, 1, 2]) + [(2, spoke) for spoke in spokes] + [(spoke, 0) for spoke in spokes]
+    found = traversal.reached_both_ways(edge_frame(spark, pairs + [(0, 50), (51, 0)]), 0, HotKeys())
+    assert bag(found) == bag((node, 0) for node in [0, 1, 2, *spokes])
+
+
+BOW_TIE = (
+    cycle([1, 2, 3])
+    + cycle([60, 61, 62])
+    + path([10, 11, 1])
+    + path([3, 20, 21])
+    + path([10, 30, 31, 21])
+    + [(11, 40), (41, 20), (50, 40), (63, 63), (None, 64)]
+)
+
+
 def test_bow_tie_regions(spark):
-    pairs = cycle([1, 2, 3]) + cycle([60, 61, 62]) + path([10, 11, 1]) + path([3, 20, 21])
-    pairs += path([10, 30, 31, 21]) + [(11, 40), (41, 20), (50, 40), (63, 63), (None, 64)]
     regions = {
         "core": [1, 2, 3],
         "in": [10, 11],
@@ -105,7 +121,30 @@ def test_bow_tie_regions(spark):
         "disconnected": [60, 61, 62, 63],
     }
     expected = [(node, region) for region, nodes in regions.items() for node in nodes]
-    assert bag(bow_tie_regions(edge_frame(spark, pairs))) == bag(expected)
+    assert bag(bow_tie_regions(edge_frame(spark, BOW_TIE))) == bag(expected)
+
+
+def test_a_bow_tie_of_text_keys_with_long_tails_takes_no_search(spark, monkeypatch):
+    pairs = BOW_TIE + cycle([1, *range(400, 500)]) + random_edges(150, 170, 4) + ODD_ROWS
+    pairs += path([*range(1_000, 1_500), 1]) + path([1_200, *range(3_000, 3_500), 21])
+    expected = brute_force.bow_tie(as_text(pairs))
+    assert len(set(expected.values())) == 7
+    monkeypatch.delattr(bow_tie, "breadth_first")
+    assert bag(bow_tie_regions(edge_frame(spark, as_text(pairs)))) == bag(expected.items())
+
+
+@pytest.mark.parametrize("crowded", [10, 70], ids=["at_the_core", "disconnected"])
+def test_a_bow_tie_with_a_piece_too_large_for_a_task(spark, crowded):
+    pairs = BOW_TIE + [(80, 2), (2, 81), (82, 81)] + [(leaf, crowded) for leaf in range(100, 200)]
+    with session_settings(spark, {PIECE_ROWS: 80}):
+        regions = bow_tie_regions(edge_frame(spark, pairs))
+    assert bag(regions) == bag(brute_force.bow_tie(pairs).items())
+
+
+@pytest.mark.parametrize("others", [[], [(2, 3)]], ids=["alone", "beside_an_arc"])
+def test_a_bow_tie_whose_core_is_on_no_arc(spark, others):
+    pairs = [(1, 1), *others]
+    assert bag(bow_tie_regions(edge_frame(spark, pairs))) == bag(brute_force.bow_tie(pairs).items())
 
 
 def layers_of(arcs) -> Counter:
