@@ -70,13 +70,24 @@ def _explore(entries: DataFrame, rate: float) -> tuple[int, float] | None:
 def _one_hop_further(
     visited: DataFrame, is_due: Column, n_due: int, entries: DataFrame
 ) -> DataFrame:
-    """List the neighbours of the due vertices, which closes them, and merge searches that meet."""
-    listed = lookup_counted(entries, visited.where(is_due).select("node", "search"), n_due, "node")
-    claims = checkpoint(as_edges(listed, "nbr", "search").union(visited.select("node", "search")))
-    merged = label_vertices(claims.frame.coalesce(merging_tasks(entries.sparkSession, claims.rows)))
-    known = visited.select("node", (F.col("is_open") & ~is_due).alias("is_open"))
-    searches = merged.withColumnRenamed("component", "search")
-    return searches.join(known, "node", "left").fillna({"is_open": True})
+    """List the neighbours of the due vertices, which closes them, and merge searches that meet.
+
+    Only the listed vertices and the names of their searches enter the component run, so the many
+    vertices of a resting giant are renamed at most.
+    """
+    due = visited.where(is_due).select("node", "search")
+    listed = checkpoint(as_edges(lookup_counted(entries, due, n_due, "node"), "nbr", "search"))
+    owners = as_edges(visited, "node", "search")
+    met = lookup_counted(owners, listed.frame.select("src"), listed.rows, "src", "left_semi")
+    n_tasks = merging_tasks(entries.sparkSession, listed.rows)
+    merged = label_vertices(listed.frame.union(met).coalesce(n_tasks))
+
+    # A listed row names a vertex, the search that lists it, and the one that has it already.
+    names = merged.toDF("search", "merged")
+    renamed = lookup_counted(visited, names, 3 * listed.rows, "search", "left")
+    known = renamed.select("node", F.coalesce("merged", "search"), F.col("is_open") & ~is_due)
+    both = known.union(merged.select("*", F.lit(True))).toDF("node", "search", "is_open")
+    return both.groupBy("node", "search").agg(F.bool_and("is_open").alias("is_open"))
 
 
 def _totals(visited: DataFrame, is_start: Column) -> Row:

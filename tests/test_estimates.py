@@ -2,12 +2,15 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from edgeframe.functions.ends import both_directions
 from edgeframe.operators import estimates, outlook
 from edgeframe.operators.outlook import component_outlook
+from edgeframe.sources.tables import literal_table
 from tests import brute_force
 from tests.graphs import ODD_ROWS, path
-from tests.helpers import edge_frame
+from tests.helpers import bag, edge_frame
 
 
 def skewed_graph():
@@ -97,6 +100,22 @@ def test_a_sample_settles_the_outlook_with_or_without_a_giant(spark, sample_rate
     assert max(sample_rates) < 0.25
 
 
+def test_a_resting_giant_stays_out_of_the_merging(spark, monkeypatch):
+    label, n_merged = outlook.label_vertices, []
+    monkeypatch.setattr(
+        outlook, "label_vertices", lambda claims: n_merged.append(claims.count()) or label(claims)
+    )
+    # The due search meets the giant, and finds a new vertex after which both are named.
+    giant = [(node, 0, node % 2 == 1) for node in range(5_000)]
+    schema = "node long, search long, is_open boolean"
+    visited = literal_table(spark, [*giant, (-1, -1, True)], schema)
+    entries = edge_frame(spark, [(-1, 7), (-1, -9), (7, 9_000)]).select(both_directions())
+    after = outlook._one_hop_further(visited, F.col("search") == -1, 1, entries)
+    renamed = [(node, -9, is_open) for node, _, is_open in giant]
+    assert bag(after) == bag([*renamed, (-1, -9, False), (-9, -9, True)])
+    assert n_merged == [3]
+
+
 def test_searches_that_neither_end_nor_meet_take_a_denser_sample(spark, monkeypatch, sample_rates):
     monkeypatch.setattr(outlook, "_SCANS_PER_SAMPLE", 2)
     two_paths = path(range(1_500)) + path(range(2_000, 3_500))
