@@ -138,27 +138,33 @@ def _search_regions(arcs: Checkpoint, frontier: DataFrame, hubs: HotKeys) -> Che
     id_type = frontier.schema["node"].dataType.simpleString()
     schema = f"node {id_type}, hops long, origin {id_type}, parent {id_type}, found_in long"
     regions, found = Regions(arcs, hubs), []
-    entered = [checkpoint(lookup(regions.doors, frontier.drop("parent"), "node", hot=hubs))]
-    while not found or entered[-1].rows:
-        starts = entered[-1].frame
+    first = lookup(regions.doors, frontier.drop("parent"), "node", hot=hubs)
+    entered = checkpoint(first.withColumn("is_new", F.lit(True)))
+    while not found or entered.metrics["new"]:
+        starts = entered.frame.where("is_new")
         found.append(checkpoint(regions.run(_search_bin, schema, starts, due=starts)))
-        entered.append(checkpoint(_better_entries(found[-1].frame, regions.doors, entered, hubs)))
+        improved = _better_entries(found[-1].frame, regions.doors, entered.frame, hubs)
+        previous, entered = entered, checkpoint(improved, new=F.count_if("is_new"))
+        previous.drop()
 
     nearest = [F.min("hops").alias("hops"), _of_nearest("origin"), _of_nearest("parent")]
     return checkpoint(read_together(found).groupBy("node").agg(*nearest))
 
 
 def _better_entries(
-    found: DataFrame, doors: DataFrame, entered: list[Checkpoint], hubs: HotKeys
+    found: DataFrame, doors: DataFrame, entered: DataFrame, hubs: HotKeys
 ) -> DataFrame:
-    """``(node, bin, hops, origin)``: the finds that enter another bin better than any before."""
-    label = F.struct("hops", "origin")
+    """``(node, bin, hops, origin, is_new)``: the best entry so far through each door.
+
+    It is new if one of the finds enters another bin better than any before.
+    """
     best = found.groupBy("node").agg(F.min(F.struct("hops", "origin", "found_in")).alias("find"))
     offers = lookup(doors, best.select("node", "find.*"), "node", hot=hubs).where("bin <> found_in")
-    before = read_together(entered).groupBy("node", "bin").agg(F.min(label).alias("before"))
-    compared = offers.join(before, ["node", "bin"], "left")
-    is_better = F.col("before").isNull() | (label < F.col("before"))
-    return compared.where(is_better).select("node", "bin", "hops", "origin")
+    new = offers.drop("found_in").withColumn("is_new", F.lit(True))
+    entries = entered.withColumn("is_new", F.lit(False)).unionByName(new)
+    # Of two equally good entries, the earlier one sorts first.
+    winner = F.min(F.struct("hops", "origin", "is_new")).alias("winner")
+    return entries.groupBy("node", "bin").agg(winner).select("node", "bin", "winner.*")
 
 
 def _of_nearest(name: str) -> Column:
