@@ -86,6 +86,12 @@ def hash_joins_where_they_fit(spark: SparkSession) -> AbstractContextManager[Non
     return default_settings(spark, {f"spark.sql.adaptive.{name}": "24m" for name in names})
 
 
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Free an action's shuffle files when it ends. For jobs that store each of their steps."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return default_settings(spark, {name: "true"})
+
+
 def fine_splits(spark: SparkSession) -> AbstractContextManager[None]:
     """Spread even small files over the cores; at 4 bytes an edge, they hold more than it seems."""
     return default_settings(spark, {"spark.sql.files.openCostInBytes": "1m"})
