@@ -8,7 +8,7 @@ from edgeframe.operators.components import label_vertices
 from edgeframe.operators.edges import as_edges
 from edgeframe.operators.succession import hand_on_numbers
 from edgeframe.plans.checkpoints import checkpoint, keeps_only_result, temporary_checkpoints
-from edgeframe.plans.skew import lookup
+from edgeframe.plans.skew import lookup, lookup_counted
 from edgeframe.sources.tables import literal_table
 from edgeframe.sources.versioned import Commit, CommitLog
 
@@ -72,6 +72,19 @@ class ComponentRegistry:
         placed = retired.join(lines, "stable_id", "left")
         return lookup(placed, living, "line", "left").select("stable_id", "current_id")
 
+    def forwarded(self, rows: DataFrame, column: str = "stable_id") -> DataFrame:
+        """``rows`` with every retired number in ``column`` replaced as :meth:`forwarding` says.
+
+        The column becomes a long. Living, unknown and null numbers stay, as do all rows and their
+        other columns. The rows are shuffled only if the retired numbers are too many to broadcast.
+        """
+        news = checkpoint(self.forwarding().select("stable_id", F.struct("current_id").alias("to")))
+        held = F.col(column).cast("long").alias("stable_id")
+        keyed = rows.select(held, F.struct("*").alias("row"))
+        found = lookup_counted(keyed, news.frame, news.rows, "stable_id", "left")
+        number = F.when(F.isnull("to"), F.col("stable_id")).otherwise(F.col("to.current_id"))
+        return found.select(F.col("row").withField(column, number).alias("row")).select("row.*")
+
     def _read(self, commits: list[Commit], table: str, schema: str) -> DataFrame:
         if not commits:
             return literal_table(self._spark, [], schema)

@@ -5,6 +5,8 @@ and ``remove`` count, and rows with the same id are copies. ``labels`` is a ``(n
 table that includes the roots.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +42,25 @@ def apply_changes(edges: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.select("src", "dst").unionByName(added)
 
 
+def snapshots(edges: DataFrame, events: DataFrame, n_periods: int) -> Iterator[DataFrame]:
+    """The graph at the end of each of so many equal periods between the log's first and last time.
+
+    An event at a period's very end belongs to it, and one without a time to the first. So the last
+    snapshot has all events applied. Only the two outer times reach the driver.
+    """
+    if n_periods < 1:
+        raise ValueError(f"there must be at least one period, not {n_periods}")
+    time = F.unix_micros(F.col("event_time").cast("timestamp"))
+    first, last = events.agg(F.zeroifnull(F.min(time)), F.zeroifnull(F.max(time))).first()
+
+    def after(period: int) -> DataFrame:
+        end = first + (last - first) * period // n_periods
+        so_far = events.where(time.isNull() | (time <= end))
+        return apply_changes(edges, materialize(latest_changes(so_far)))
+
+    return map(after, range(1, n_periods + 1))
+
+
 def bridging_links(labels: DataFrame, additions: DataFrame) -> DataFrame:
     """The pairs of components that ``additions`` join directly.
 

@@ -22,6 +22,8 @@ from edgeframe.queries.shared_sql import (
 )
 from edgeframe.sources.tables import load_table
 
+_FORWARDING_PERIODS = 3
+
 
 def _load_additions(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.added_links(load_table(spark, data_dir, "link_events"))
@@ -50,15 +52,19 @@ def merge_link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.links()
 
 
-MERGE_LINK_CHANGES_SQL = f"""
+def _changed_links_sql(events: str) -> str:
+    return f"""
 SELECT src, dst, event_id AS last_event_id
-FROM (SELECT src, dst, kind, event_time, event_id FROM ({edges_sql("link_events")})
+FROM (SELECT src, dst, kind, event_time, event_id FROM ({edges_sql(events)})
       WHERE kind IN ('add', 'remove')
       UNION ALL SELECT src, dst, 'add', NULL, NULL FROM ({LINKS}))
 QUALIFY kind = 'add' AND 1 = row_number() OVER (
   PARTITION BY src, dst ORDER BY event_time DESC NULLS LAST, event_id DESC NULLS LAST)"""
 
 
+MERGE_LINK_CHANGES_SQL = _changed_links_sql("link_events")
+
+
 def component_bridging_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of the crawl's components that newer links would join."""
     labels = components_with_roots(spark, data_dir)
@@ -145,6 +151,55 @@ SELECT node, previous_id, stable_id
 FROM was FULL JOIN now USING (node) LEFT JOIN numbers USING (component)"""
 
 
+def component_id_forwarding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the crawl and three later snapshots, and tell what became of each retired number.
+
+    ``current_id`` is the number that tables holding ``stable_id`` should hold now, through any
+    chain of merges. It is null where the component has vanished.
+    """
+    links, events = (load_table(spark, data_dir, name) for name in ("web_links", "link_events"))
+    registry = ComponentRegistry(spark, scratch_folder(spark, "registry"))
+    registry.update(links)
+    for snapshot in changes.snapshots(links, events, _FORWARDING_PERIODS):
+        registry.update(snapshot)
+    return registry.forwarding()
+
+
+def _registry_update_sql(n: int) -> str:
+    """The tables of the nth update. ``held`` has every number given so far, and its current one."""
+    events = f"""(
+  SELECT * FROM link_events WHERE coalesce(epoch_us(event_time) <= (
+    SELECT min(t) + (max(t) - min(t)) * {n} // {_FORWARDING_PERIODS}
+    FROM (SELECT epoch_us(event_time) AS t FROM link_events)), true))"""
+    return f"""
+now{n} AS MATERIALIZED (
+  SELECT node, component FROM ({labels_sql(_changed_links_sql(events))}) WHERE n_nodes > 1),
+offers{n} AS MATERIALIZED (
+  SELECT stable_id AS offered, root, component, count(*) AS n_shared
+  FROM ids{n - 1} JOIN now{n} USING (node) GROUP BY 1, 2, 3
+  QUALIFY row_number() OVER (PARTITION BY offered ORDER BY n_shared DESC, component) = 1),
+heirs{n} AS MATERIALIZED (
+  SELECT component, first(offered ORDER BY n_shared DESC, root) AS inherited
+  FROM (SELECT DISTINCT component FROM now{n}) LEFT JOIN offers{n} USING (component) GROUP BY 1),
+ids{n} AS MATERIALIZED (
+  SELECT node, component AS root, coalesce(inherited, (SELECT count(*) FROM held{n - 1})
+           + dense_rank() OVER (PARTITION BY inherited ORDER BY component)) AS stable_id
+  FROM now{n} JOIN heirs{n} USING (component)),
+held{n} AS MATERIALIZED (
+  SELECT stable_id, inherited AS current_id
+  FROM held{n - 1} LEFT JOIN offers{n} ON offered = current_id LEFT JOIN heirs{n} USING (component)
+  UNION SELECT stable_id, stable_id FROM ids{n})"""
+
+
+COMPONENT_ID_FORWARDING_SQL = f"""
+WITH ids0 AS MATERIALIZED (
+  SELECT node, component AS root, dense_rank() OVER (ORDER BY component) AS stable_id
+  FROM ({LINK_LABELS}) WHERE n_nodes > 1),
+held0 AS (SELECT DISTINCT stable_id, stable_id AS current_id FROM ids0),
+{",".join(map(_registry_update_sql, range(1, _FORWARDING_PERIODS + 1)))}
+SELECT * FROM held{_FORWARDING_PERIODS} WHERE current_id IS DISTINCT FROM stable_id"""
+
+
 def daily_component_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track day by day how new links grow the crawl and fuse its components."""
     return daily_growth(components_with_roots(spark, data_dir), _load_additions(spark, data_dir))

@@ -3,9 +3,13 @@ from collections import Counter
 import pytest
 
 from edgeframe.jobs.registry import ComponentRegistry
+from edgeframe.operators.changes import snapshots
+from edgeframe.plans.checkpoints import materialize
+from edgeframe.plans.settings import BROADCAST_ROWS
+from edgeframe.sources.tables import literal_table
 from tests import brute_force
 from tests.graphs import dirty_graph, path, random_edges
-from tests.helpers import bag, edge_frame
+from tests.helpers import TINY_LIMITS, bag, edge_frame, session_settings
 
 
 def next_numbers(numbers, edges, last_id):
@@ -56,6 +60,37 @@ def test_retired_numbers_are_forwarded_and_never_given_again(spark, registry):
     assert bag(registry.retired()) == bag([(1, 2, 1), (4, None, 1), (2, 3, 2)])
     assert bag(registry.forwarding()) == bag([(1, 3), (2, 3), (4, None)])
 
+    current = {1: 3, 2: 3, 3: 3, 4: None, 5: 5, 99: 99, None: None}
+    rows = [(number, "row", "to", 4) for number in [*current, *[1] * 300]]
+    schema = "owner int, row string, to string, stable_id long"
+    table = materialize(literal_table(spark, rows, schema))
+    for limits in ({}, {**TINY_LIMITS, BROADCAST_ROWS: 1}):
+        with session_settings(spark, limits):
+            found = registry.forwarded(table, "owner")
+            assert found.columns == table.columns
+            assert bag(found) == bag((current[number], *rest) for number, *rest in rows)
+
+
+def test_snapshots_cut_a_log_into_equal_periods(spark):
+    rows = [
+        (0, 1, 2, "remove", 100),
+        (1, 3, 4, "add", None),
+        (2, 5, 6, "add", 110),
+        (3, 7, 8, "add", 111),
+        (3, 7, 8, "add", 111),
+        (4, 5, 6, "remove", 121),
+        (5, 1, 2, "add", 130),
+    ]
+    log = literal_table(spark, rows, "event_id long, src long, dst long, kind string, at long")
+    events = materialize(log.selectExpr("*", "timestamp_seconds(at) AS event_time"))
+    edges = edge_frame(spark, [(1, 2)])
+    expected = [[(3, 4), (5, 6)], [(3, 4), (5, 6), (7, 8)], [(1, 2), (3, 4), (7, 8)]]
+    assert list(map(bag, snapshots(edges, events, 3))) == list(map(bag, expected))
+    (timeless,) = snapshots(edges, events.where("event_time IS NULL"), 1)
+    assert bag(timeless) == bag([(1, 2), (3, 4)])
+    with pytest.raises(ValueError, match="at least one period"):
+        snapshots(edges, events, 0)
+
 
 def test_a_failed_or_repeated_update_changes_nothing(spark, registry, tmp_path, failing_commit):
     assert registry.update(edge_frame(spark, [(1, 1)])).collect() == []
