@@ -3,7 +3,8 @@
 1. Crowds of near copies are tied into *bunches* with a centre and an angular radius. Every other
    vector is a bunch of its own. From here on a crowd costs a row per bunch, not one per pair.
 2. A bunch enters every bucket that a member falls into, by bands of random hyperplanes. Only its
-   binary code travels there, never a vector.
+   binary code travels there, never a vector. Larger tables need more bands, so these are searched
+   in *passes* of a few each, and only one pass's shuffle is on disk at a time.
 3. In a bucket, the codes give unbiased estimates of the cosines (:mod:`.binary_codes`). A pair
    survives only if the confidence bound of its estimate leaves room for a link.
 4. The survivors' centres are compared exactly. That settles two single vectors, and by the triangle
@@ -30,12 +31,13 @@ from edgeframe.llm.vectors import as_lists, normalized, row_products, scaled_row
 from edgeframe.operators.components import label_vertices
 from edgeframe.operators.edges import vertices
 from edgeframe.plans.checkpoints import Checkpoint, checkpoint, keeps_only_result, materialize
+from edgeframe.plans.settings import short_lived_shuffles
 from edgeframe.plans.skew import HotKeys, find_hubs, lookup, lookup_ends
 
-# Vectors and centres keep the precision of the input.
+# Vectors and centres keep the precision of the input. The buckets have a field for each pass.
 _BUNCH = (
     "node long, members array<long>, vectors array<{0}>, centre array<{0}>, norm double, "
-    "radius double, code binary, buckets array<long>"
+    "radius double, code binary, buckets struct<{1}>"
 )
 _LINKS = "vec_id long, n_links long, anchor long"
 _ENDS = ("src", "dst")
@@ -58,6 +60,7 @@ def embedding_duplicates(
     miss_rate: float = 1e-5,
     bucket_rows: int = 2048,
     bunch_rows: int = 1024,
+    bands_per_pass: int = 16,
     max_dims: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
@@ -71,6 +74,7 @@ def embedding_duplicates(
     zeros. Rows that share an id count once and rows without one not at all (see
     :func:`~.vectors.usable_vectors`). Further columns are ignored. ``bucket_rows`` and
     ``bunch_rows`` bound what a task compares at once; larger groups are split, and lose no pair.
+    ``bands_per_pass`` bounds how many copies of a code are shuffled at once, and changes no result.
 
     All vectors are padded to the longest, and a rotation grows with the square of that length. So a
     vector over eight times as long as the median is taken to be from another model: it keeps its
@@ -78,17 +82,20 @@ def embedding_duplicates(
     """
     if not (0 < threshold < 1 and 0 < miss_rate < 1):
         raise ValueError("the threshold and the miss rate must lie strictly between 0 and 1")
+    if bands_per_pass < 1:
+        raise ValueError(f"a pass must have at least one band, not {bands_per_pass}")
     vectors = usable_vectors(embeddings)
     # On average a bucket is filled to a quarter, so that few need splitting.
     band_bits = max(_LEAST_BAND_BITS, (4 * vectors.rows // bucket_rows).bit_length())
     comparable, dims = _of_one_model(vectors, max_dims)
-    search = _Search(Quantizer(dims, seed), threshold, miss_rate / 2, band_bits, bunch_rows)
-    bunches = materialize(_bunches(comparable, search))
-    entries = bunches.select("node", "radius", "code", F.explode("buckets").alias("bucket"))
-    screen = partial(_screen, search=search)
-    survivors = compare_in_buckets(entries, "node", screen, "src long, dst long", bucket_rows)
-    crowds = bunches.where(F.size("members") > 1).select("node", "node")
-    links = materialize(_verified_links(survivors.distinct().union(crowds), bunches, search))
+    quantizer = Quantizer(dims, seed)
+    search = _Search(quantizer, threshold, miss_rate / 2, band_bits, bands_per_pass, bunch_rows)
+    with short_lived_shuffles(embeddings.sparkSession):
+        bunches = materialize(_bunches(comparable, search))
+        vectors.drop()
+        survivors = _surviving_pairs(bunches, search, bucket_rows)
+        crowds = bunches.where(F.size("members") > 1).select("node", "node")
+        links = materialize(_verified_links(survivors.union(crowds), bunches, search))
 
     labels = label_vertices(links.select("vec_id", "anchor").toDF("src", "dst"))
     ids = embeddings.select(F.col("vec_id").cast("long")).dropna()
@@ -110,16 +117,27 @@ class _Search:
     threshold: float
     risk: float
     band_bits: int
+    bands_per_pass: int
     bunch_rows: int
 
     @property
     def angle(self) -> float:
         return math.acos(self.threshold)
 
-    def buckets(self, units: np.ndarray) -> np.ndarray:
-        """A bucket per band for each vector, with enough bands that linked vectors share one."""
+    @property
+    def n_bands(self) -> int:
+        """Enough that linked vectors share a bucket in one of them."""
         agreeing = (1 - self.angle / math.pi) ** self.band_bits
-        return self._sides(units, math.ceil(math.log(self.risk, 1 - agreeing)), self.band_bits)
+        return math.ceil(math.log(self.risk, 1 - agreeing))
+
+    @property
+    def passes(self) -> list[str]:
+        """The names of the passes, which take the bands in turn."""
+        return [f"pass{number}" for number in range(math.ceil(self.n_bands / self.bands_per_pass))]
+
+    def buckets(self, units: np.ndarray) -> np.ndarray:
+        """A bucket per band for each vector. The bits above ``band_bits`` tell the band."""
+        return self._sides(units, self.n_bands, self.band_bits)
 
     def cells(self, units: np.ndarray) -> np.ndarray:
         """A region for each vector, so small that few share it other than near copies."""
@@ -161,7 +179,8 @@ def _bunches(vectors: DataFrame, search: _Search) -> DataFrame:
     # Ranges, unlike hashes, spread a crowded cell over as many tasks as it needs.
     located = vectors.mapInArrow(locate, vectors.withColumn("cell", F.col("vec_id")).schema)
     by_cell = located.repartitionByRange("cell", "vec_id").sortWithinPartitions("cell", "vec_id")
-    return by_cell.mapInArrow(tie, _BUNCH.format(spark_type))
+    passes = ", ".join(f"{name}: array<long>" for name in search.passes)
+    return by_cell.mapInArrow(tie, _BUNCH.format(spark_type, passes))
 
 
 def _leaders(cells: np.ndarray, units: np.ndarray, angle: float) -> np.ndarray:
@@ -209,11 +228,41 @@ def _describe(
             "norm": norms,
             "radius": np.maximum.reduceat(angles, firsts) * is_crowd,
             "code": cut_bytes(codes, np.arange(len(bounds)) * codes.itemsize, pa.binary()),
-            "buckets": pa.ListArray.from_arrays(np.append(0, np.bincount(owner).cumsum()), buckets),
+            "buckets": _listed_by_pass(owner, buckets, search),
         }
     )
 
 
+def _listed_by_pass(owner: np.ndarray, buckets: np.ndarray, search: _Search) -> pa.StructArray:
+    """Each bunch's buckets in a field per pass, so that a pass reads no other's from Parquet."""
+    turn = (buckets >> search.band_bits) % len(search.passes)
+
+    def listed(number: int) -> pa.ListArray:
+        is_due = turn == number
+        bounds = np.append(0, np.bincount(owner[is_due]).cumsum())
+        return pa.ListArray.from_arrays(bounds, buckets[is_due])
+
+    return pa.StructArray.from_arrays(list(map(listed, range(len(search.passes)))), search.passes)
+
+
+def _surviving_pairs(bunches: DataFrame, search: _Search, bucket_rows: int) -> DataFrame:
+    """``(src, dst)``, once each: the bunches that share a bucket and whose codes allow a link."""
+
+    def screened(name: str) -> DataFrame:
+        bucket = F.explode(F.col("buckets")[name]).alias("bucket")
+        entries = bunches.select("node", "radius", "code", bucket)
+        screen = partial(_screen, search=search)
+        return compare_in_buckets(entries, "node", screen, "src long, dst long", bucket_rows)
+
+    first, *others = search.passes
+    found = checkpoint(screened(first).distinct())
+    for name in others:
+        # Every pass finds the closest pairs again, so they are merged before they can pile up.
+        earlier, found = found, checkpoint(screened(name).union(found.frame).distinct())
+        earlier.drop()
+    return found.frame
+
+
 def _screen(block: pa.Table, search: _Search) -> pa.RecordBatch:
     """The pairs of bunches in a bucket between which the codes cannot rule out a link."""
     bucket, node, radius = (block[name].to_numpy() for name in ("bucket", "node", "radius"))

@@ -29,7 +29,7 @@ from edgeframe.llm.rows import row_key
 from edgeframe.llm.suffix_array import sorted_suffixes
 from edgeframe.llm.texts import or_empty, size_bounded_ranges, value_bytes
 from edgeframe.plans.checkpoints import Checkpoint, checkpoint, keeps_only_result
-from edgeframe.plans.settings import HOT_KEY_ROWS, default_settings, max_tasks
+from edgeframe.plans.settings import HOT_KEY_ROWS, default_settings, max_tasks, short_lived_shuffles
 from edgeframe.plans.skew import HotKeys, find_hot_keys, lookup, lookup_counted
 
 _SEGMENT = "first long, n_bytes long, anchor long, recurs boolean, digest binary"
@@ -38,8 +38,6 @@ _DIGEST_BYTES = 16
 # The first grams are this many times shorter than a window, and each split leaves a window this
 # many times fewer grams to choose from.
 _GRAM_STEP = 6
-# Every step is stored, so the shuffles that led to it need not wait for a garbage collection.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int, *, shard_bytes: int = 1 << 19) -> DataFrame:
@@ -73,8 +71,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int, *, shard_bytes: int = 1 << 1
 def _spans_by_key(texts: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     long_enough = texts.where(F.length("text") >= window).withColumn("copies", F.lit(1))
     # An anchor with more segments than a shard can hold is a hot key.
-    settings = {**_FREE_SHUFFLES, HOT_KEY_ROWS: math.ceil(shard_bytes / window)}
-    with default_settings(texts.sparkSession, settings):
+    spark, settings = texts.sparkSession, {HOT_KEY_ROWS: math.ceil(shard_bytes / window)}
+    with default_settings(spark, settings), short_lived_shuffles(spark):
         return _repeated_spans(long_enough, window, math.ceil(window / _GRAM_STEP), shard_bytes)
 
 

@@ -40,7 +40,7 @@ def test_estimates_are_unbiased_and_their_bounds_hold():
     assert margins.mean() < 0.15
 
 
-@pytest.mark.parametrize("sizes", [{}, {"bucket_rows": 16, "bunch_rows": 24}])
+@pytest.mark.parametrize("sizes", [{}, {"bucket_rows": 16, "bunch_rows": 24, "bands_per_pass": 9}])
 def test_against_brute_force(spark, sizes):
     rng = np.random.default_rng(1)
     spread = normalized(rng.standard_normal((300, DIMS)))
@@ -80,6 +80,24 @@ def test_a_crowd_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch, c
     assert n_candidates[0] < 10 * 1500
 
 
+def test_passes_share_out_the_bands_and_change_no_result(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    spread = normalized(rng.standard_normal((400, DIMS)))
+    vectors = np.vstack([spread, at_cosine(spread, 0.901, rng)])
+    compare, n_entries = embedding_dedup.compare_in_buckets, []
+
+    def counting(entries, *others):
+        n_entries.append(entries.count())
+        return compare(entries, *others)
+
+    monkeypatch.setattr(embedding_dedup, "compare_in_buckets", counting)
+    table = vector_table(spark, enumerate(vectors))
+    assert bag(embedding_duplicates(table, bands_per_pass=6)) == bag(brute_force(vectors, 0.9))
+    assert n_entries == [n_bands * len(vectors) for n_bands in (6, 5, 5)]
+    with pytest.raises(ValueError, match="at least one band"):
+        embedding_duplicates(table, bands_per_pass=0)
+
+
 def test_odd_rows(spark, tiny_limits):
     rows = [
         (-5, [1e200, 1e200, 0]),
