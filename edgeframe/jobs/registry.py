@@ -78,11 +78,11 @@ class ComponentRegistry:
         The column becomes a long. Living, unknown and null numbers stay, as do all rows and their
         other columns. The rows are shuffled only if the retired numbers are too many to broadcast.
         """
-        news = checkpoint(self.forwarding().select("stable_id", F.struct("current_id").alias("to")))
+        news = checkpoint(self.forwarding().withColumn("is_retired", F.lit(True)))
         held = F.col(column).cast("long").alias("stable_id")
         keyed = rows.select(held, F.struct("*").alias("row"))
         found = lookup_counted(keyed, news.frame, news.rows, "stable_id", "left")
-        number = F.when(F.isnull("to"), F.col("stable_id")).otherwise(F.col("to.current_id"))
+        number = F.when(F.col("is_retired"), F.col("current_id")).otherwise(F.col("stable_id"))
         return found.select(F.col("row").withField(column, number).alias("row")).select("row.*")
 
     def _read(self, commits: list[Commit], table: str, schema: str) -> DataFrame:

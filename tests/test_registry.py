@@ -47,7 +47,7 @@ def test_updates_agree_with_plain_python(spark, registry, any_limits):
     assert retired and bag(registry.retired()) == bag(retired)
 
 
-def test_retired_numbers_are_forwarded_and_never_given_again(spark, registry):
+def test_retired_numbers_are_forwarded_and_never_given_again(spark, registry, capsys):
     large = path(range(30, 40))
     snapshots = [
         [(1, 2), *path([10, 11, 12]), *large, (50, 51)],
@@ -61,13 +61,15 @@ def test_retired_numbers_are_forwarded_and_never_given_again(spark, registry):
     assert bag(registry.forwarding()) == bag([(1, 3), (2, 3), (4, None)])
 
     current = {1: 3, 2: 3, 3: 3, 4: None, 5: 5, 99: 99, None: None}
-    rows = [(number, "row", "to", 4) for number in [*current, *[1] * 300]]
-    schema = "owner int, row string, to string, stable_id long"
+    rows = [(number, "row", False, 4) for number in [*current, *[1] * 300]]
+    schema = "owner int, row string, is_retired boolean, stable_id long"
     table = materialize(literal_table(spark, rows, schema))
     for limits in ({}, {**TINY_LIMITS, BROADCAST_ROWS: 1}):
         with session_settings(spark, limits):
             found = registry.forwarded(table, "owner")
             assert found.columns == table.columns
+            found.explain("extended")
+            assert ("strategy=broadcast" in capsys.readouterr().out) == (not limits)
             assert bag(found) == bag((current[number], *rest) for number, *rest in rows)
 
 
