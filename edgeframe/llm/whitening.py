@@ -52,11 +52,11 @@ class Whitening:
 
     def _project(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches, _BLOCK_ROWS // 8):
-            rows = _matrix(block["x"])
             whole_mean, rest = (self.sums // self.n).astype(np.int64), self.sums % self.n
-            centred = (rows - whole_mean) - (rest / self.n).astype(float)
+            offsets = _matrix(block["x"]) - whole_mean
+            centred = offsets - (rest / self.n).astype(float)
             whitened = centred @ self.components / np.sqrt(self.variances)
-            squares = ((rows.astype(object) * self.n - self.sums) ** 2).sum(1)
+            squares = squared_deviations(offsets, self.n, rest)
             deviation = pa.array(np.where(squares < 10**_WHOLE.precision, squares, None), _WHOLE)
             columns = [block["vec_id"].combine_chunks(), as_lists(whitened), deviation]
             yield pa.record_batch(columns, names=["vec_id", "whitened", "deviation"])
@@ -116,6 +116,19 @@ def exact_moments(vectors: DataFrame) -> np.ndarray:
     return total
 
 
+def squared_deviations(offsets: np.ndarray, n: int, rest: np.ndarray) -> np.ndarray:
+    """Each row's sum of ``(n * offsets - rest)^2`` as a Python integer, for ``0 <= rest < n``.
+
+    Multiplied out, the factors of n stand outside the sums over the dimensions. Those sums are
+    taken in 64 bits wherever they provably fit, which leaves a few wide operations per row.
+    """
+    reach = int(np.abs(offsets).max())
+    kind = np.int64 if offsets.shape[1] * reach * max(reach, n) < 2**63 else object
+    offsets = offsets.astype(kind, copy=False)
+    own, across = (offsets * offsets).sum(1), offsets @ rest.astype(kind)
+    return n * (n * own.astype(object) - 2 * across.astype(object)) + rest @ rest
+
+
 def identity_error(whitened: DataFrame, n_components: int) -> float:
     """The largest absolute entry of the leading components' covariance minus the identity."""
     column = F.col("whitened")

@@ -6,7 +6,13 @@ import pytest
 
 from edgeframe.llm.bit_planes import moments
 from edgeframe.llm.queries import whitened_embeddings
-from edgeframe.llm.whitening import exact_moments, fit_whitening, identity_error, to_fixed_point
+from edgeframe.llm.whitening import (
+    exact_moments,
+    fit_whitening,
+    identity_error,
+    squared_deviations,
+    to_fixed_point,
+)
 from edgeframe.sources.tables import load_table
 from tests.helpers import bag
 from tests.llm.corpus import vector_table, with_clashing_columns
@@ -43,6 +49,15 @@ def test_bit_planes_give_exact_moments(n_rows, span):
     assert moments(rows).tolist() == plain_moments(rows).tolist()
 
 
+@pytest.mark.parametrize("n", [1, 1000, 2**30, 10**15])
+@pytest.mark.parametrize("reach", [0, 1024, 2**30 - 1, 2**30, 2**62])
+def test_deviations_are_exact_on_both_sides_of_64_bits(n, reach):
+    drawn = np.random.default_rng(0).integers(-reach, reach + 1, (20, 8))
+    offsets, rest = np.vstack([drawn, [reach] * 8, [-reach] * 8]), np.array([n - 1] * 8, object)
+    expected = [sum((n * offset - (n - 1)) ** 2 for offset in row) for row in offsets.tolist()]
+    assert squared_deviations(offsets, n, rest).tolist() == expected
+
+
 def test_the_sample_table_against_a_decomposition(spark, data_root):
     table = sorted(load_table(spark, f"{data_root}/sf0.01", "embeddings").collect())
     found = whitened_embeddings(spark, f"{data_root}/sf0.01")
