@@ -8,7 +8,7 @@ size depends on the dimensions alone, reaches the driver and is rounded for its
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -130,13 +130,31 @@ def squared_deviations(offsets: np.ndarray, n: int, rest: np.ndarray) -> np.ndar
 
 
 def identity_error(whitened: DataFrame, n_components: int) -> float:
-    """The largest absolute entry of the leading components' covariance minus the identity."""
-    column = F.col("whitened")
-    errors = [
-        F.abs(F.covar_pop(column[i], column[j]) - float(i == j))
-        for i, j in combinations_with_replacement(range(n_components), 2)
-    ]
-    return max(whitened.agg(*errors).first()) if errors else 0.0
+    """The largest absolute entry of the leading components' covariance minus the identity.
+
+    It is 0 without rows or components. ``whitened`` is read twice: for its mean, and for the
+    centred products, of which each task sends one matrix.
+    """
+    leading = whitened.select(F.slice("whitened", 1, n_components).alias("x"))
+    averages = [F.avg(F.col("x")[i]) for i in range(n_components)]
+    n, *mean = leading.agg(F.count("*"), *averages).first()
+    if not (n and mean):
+        return 0.0
+    scatter = partial(_scatter_of_task, mean=np.array(mean))
+    per_task = leading.mapInArrow(scatter, "i long, j long, product double")
+    error = F.abs(F.sum("product") / n - (F.col("i") == F.col("j")).cast("double")).alias("error")
+    return per_task.groupBy("i", "j").agg(error).agg(F.max("error")).first()[0]
+
+
+def _scatter_of_task(
+    batches: Iterable[pa.RecordBatch], mean: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    total = np.zeros((len(mean),) * 2)
+    for block in in_blocks(batches, _BLOCK_ROWS):
+        centred = _matrix(block["x"]) - mean
+        total += centred.T @ centred
+    i, j = np.triu_indices(len(total))
+    yield pa.record_batch({"i": i, "j": j, "product": total[i, j]})
 
 
 def _moments_of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -85,6 +85,14 @@ def test_a_huge_offset_cancels_no_digit(spark):
     assert identity_error(model.apply(far.where("vec_id = 1")), 6) > 0.01
 
 
+def test_the_identity_error_of_many_components(spark):
+    rows = np.random.default_rng(3).standard_normal((150, 130)) + 1e6
+    table = vector_table(spark, enumerate(rows)).toDF("vec_id", "whitened").repartition(3)
+    expected = np.abs(np.cov(rows[:, :128].T, bias=True) - np.eye(128)).max()
+    assert identity_error(table, 128) == pytest.approx(expected, rel=1e-8)
+    assert identity_error(table.where("vec_id < 0"), 128) == 0
+
+
 def test_a_deviation_beyond_a_long_is_kept_as_a_decimal(spark, tmp_path):
     vector_table(spark, [(0, [0]), (1, [2.0**30])]).write.parquet(f"{tmp_path}/embeddings.parquet")
     found = whitened_embeddings(spark, str(tmp_path))
