@@ -37,11 +37,13 @@ def shortest_paths(edges: DataFrame, requests: DataFrame, max_rows: int | None =
     many requests there are. Only a single search that needs more is allowed to exceed it.
     """
     max_rows = max_rows or limit(edges.sparkSession, BLOCK_ROWS) * max_tasks(edges.sparkSession)
-    simple = checkpoint(edges.where(is_proper()).select(ordered_ends()).distinct())
+    proper = edges.where(is_proper())
+    simple = checkpoint(proper.select(ordered_ends()).distinct())
     degrees = materialize(
         simple.frame.select(each_end()).groupBy("node").agg(F.count("*").alias("degree"))
     )
-    forest = Forest(hops_from(simple.frame, _best_connected(simple.frame, degrees)))
+    # Edges contract at least as well in the order that they came in as they do after a shuffle.
+    forest = Forest(hops_from(simple.frame, _best_connected(proper, degrees)))
     # The degrees in a subtree of k vertices add up to 2k - 1 if no edge but its own leaves it.
     surplus = degrees.select("node", (F.col("degree") - 2).alias("surplus"))
     fringe = materialize(forest.over_subtrees(surplus, surplus=F.sum).where("surplus = -1"))

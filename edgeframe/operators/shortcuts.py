@@ -5,10 +5,15 @@ share. A search lets the cheaper of its two balls grow until they touch. Only a
 last two layers, takes part in a step, since no edge leads further back. A visit keeps just the
 vertex that it came from, and paths are put together once, for the searches that succeed.
 
+Most searches fail, and their last layer would be by far their largest. So no ball grows for the
+last hop that could still win. That hop is a *bridge*, an edge between the two outer layers. It is
+looked for from its end of lower degree: a well-linked vertex does not list its many neighbours.
+
 The rows of a step are known beforehand from the degrees. Searches run in *waves*, in the order of a
 hashed ``turn``, and a wave that would outgrow the budget leaves its last searches to the next one.
 """
 
+import math
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +27,9 @@ from edgeframe.plans.checkpoints import (
     materialize,
     read_together,
 )
+from edgeframe.plans.sieve import KeySieve, lookup_sparse
 from edgeframe.plans.skew import (
+    HotKeys,
     RepeatedLookup,
     find_hot_keys,
     fits_broadcast,
@@ -39,6 +46,8 @@ _LEAST_ROWS_PER_SEARCH = 4
 _CUT_SHARE = 0.5
 # Both balls of a search grow at once if neither costs more than this many times the other.
 _EVEN_COSTS = 2
+# About how many of a vertex's neighbours have a higher degree than it has.
+_UPWARD_ARCS = 4
 _JOINS_PER_PLAN = 8
 
 
@@ -51,14 +60,16 @@ def find_shortcuts(
     there is none of fewer. ``edges`` are undirected and have a ``src_degree`` and a ``dst_degree``,
     which like those of ``degrees`` may be too high.
     """
-    each_way = F.stack(F.lit(2), "src", "dst", "dst_degree", "dst", "src", "src_degree")
-    arcs = checkpoint(edges.select(each_way.alias("node", "nbr", "nbr_degree")))
+    stored, rises = checkpoint(edges), F.col("src_degree") <= F.col("dst_degree")
+    there, back = ["src", "dst", "dst_degree", rises], ["dst", "src", "src_degree", ~rises]
+    each_way = F.stack(F.lit(2), *there, *back).alias("node", "nbr", "nbr_degree", "is_upward")
+    arcs = stored.frame.select(each_way)
     turn = F.col("turn")
     queue = materialize(searches.withColumn("turn", F.pmod(F.xxhash64(*_ENDS), F.lit(_N_TURNS))))
     most_admitted = max(1, max_rows // _LEAST_ROWS_PER_SEARCH)
     waiting, n_admitted, answers = queue, most_admitted, []
-    hubs = find_hot_keys(arcs.frame, "node", n_rows=arcs.rows)
-    with RepeatedLookup(arcs.frame, "node", hubs) as by_node:
+    hubs = find_hot_keys(arcs, "node", n_rows=2 * stored.rows)
+    with RepeatedLookup(arcs, "node", hubs) as by_node:
         while True:
             n_waiting, first = waiting.agg(F.count("*"), F.zeroifnull(F.min(turn))).first()
             width = (_N_TURNS - first) * n_admitted // max(n_admitted, n_waiting)
@@ -82,7 +93,7 @@ def _run_wave(
     searches, n_searches, n_balls = admitted.frame, admitted.rows, rims[0].rows
     while True:
         standing = _standings(_up_to(searches, last_turn), n_searches, rims[-1].frame, n_balls)
-        standings.append(checkpoint(standing, open=F.count_if("is_open"), met=F.count("meeting")))
+        standings.append(checkpoint(standing, **_standing_metrics()))
         searches, n_searches = standings[-1].frame.where("is_open"), standings[-1].metrics["open"]
         if not n_searches:
             break
@@ -91,9 +102,42 @@ def _run_wave(
         n_balls = balls.rows
 
     ended = _up_to(read_together(standings).where("NOT is_open"), last_turn)
-    n_met = sum(stored.metrics["met"] for stored in standings)
-    traced = _traced(ended.dropna(subset="meeting"), n_met, rims[1:])
-    return ended.select(*_ENDS, "turn").join(traced, _ENDS, "left")
+    met = ended.dropna(subset="meeting").select(*_ENDS, "meeting", "meeting")
+    met = met.toDF(*_ENDS, "src_last", "dst_last")
+    n_met, n_closing, n_listing, n_listed = (
+        sum(stored.metrics[name] for stored in standings)
+        for name in ("met", "closing", "listing", "listed")
+    )
+    n_passes = min(n_closing, max(1, math.ceil(n_listed / max_rows)))
+    for number in range(n_passes):
+        closing = ended.where(F.col("is_closing") & (F.col("turn") % n_passes == number))
+        bridged = checkpoint(_bridges(closing, n_closing, n_listing, rims, by_node))
+        met, n_met = met.union(bridged.frame), n_met + bridged.rows
+    return ended.select(*_ENDS, "turn").join(_traced(met, n_met, rims[1:]), _ENDS, "left")
+
+
+def _standing_metrics() -> dict[str, Column]:
+    """The searches by state, the vertices that will look for bridges, and about how many arcs."""
+    n_outer, least_cost = F.expr("src_n_outer + dst_n_outer"), F.least("src_cost", "dst_cost")
+    n_cheaper = F.expr("if(src_cost <= dst_cost, src_n_outer, dst_n_outer)")
+    of_closing = {
+        "listing": F.when(_is_one_sided(), n_cheaper).otherwise(n_outer),
+        "listed": F.least(least_cost, _UPWARD_ARCS * n_outer),
+    }
+    return {
+        "open": F.count_if("is_open"),
+        "met": F.count("meeting"),
+        "closing": F.count_if("is_closing"),
+        **{
+            name: F.zeroifnull(F.sum(F.when(F.col("is_closing"), n_rows)))
+            for name, n_rows in of_closing.items()
+        },
+    }
+
+
+def _is_one_sided() -> Column:
+    """Whether all arcs of the cheaper outer layer are fewer than the upward arcs of both."""
+    return F.least("src_cost", "dst_cost") <= _UPWARD_ARCS * F.expr("src_n_outer + dst_n_outer")
 
 
 def _up_to(searches: DataFrame, last_turn: int) -> DataFrame:
@@ -101,7 +145,10 @@ def _up_to(searches: DataFrame, last_turn: int) -> DataFrame:
 
 
 def _standings(searches: DataFrame, n_searches: int, rims: DataFrame, n_balls: int) -> DataFrame:
-    """Each search with the measures of its balls, their ``meeting``, and whether it ``is_open``."""
+    """Each search with the measures of its balls, their ``meeting``, and whether it ``is_open``.
+
+    One that only a bridge could still win is not open, but ``is_closing``.
+    """
     is_outer = F.col("age") == 0
     balls = rims.groupBy("origin").agg(
         F.max("hops").alias("radius"),
@@ -126,9 +173,11 @@ def _standings(searches: DataFrame, n_searches: int, rims: DataFrame, n_balls: i
     hits = probes.join(rims.withColumnRenamed("origin", "other"), ["other", "node"])
     meetings = hits.groupBy(_ENDS).agg(F.min(F.struct("hops", "node"))["node"].alias("meeting"))
 
-    can_win = F.col("src_radius") + F.col("dst_radius") + 1 < F.col("to_beat")
-    is_open = F.isnull("meeting") & can_win & (F.least("src_n_outer", "dst_n_outer") > 0)
-    return measured.join(meetings, _ENDS, "left").withColumn("is_open", is_open)
+    n_spare_hops = F.col("to_beat") - 1 - F.col("src_radius") - F.col("dst_radius")
+    is_apart = F.isnull("meeting") & (F.least("src_n_outer", "dst_n_outer") > 0)
+    return measured.join(meetings, _ENDS, "left").withColumns(
+        {"is_open": is_apart & (n_spare_hops > 1), "is_closing": is_apart & (n_spare_hops == 1)}
+    )
 
 
 def _within_budget(searches: DataFrame, last_turn: int, max_rows: int) -> tuple[int, Checkpoint]:
@@ -183,14 +232,57 @@ def _advanced(rims: Checkpoint, balls: Checkpoint, by_node: RepeatedLookup) -> D
     )
 
 
+def _bridges(
+    closing: DataFrame,
+    n_closing: int,
+    n_listing: int,
+    rims: list[Checkpoint],
+    by_node: RepeatedLookup,
+) -> DataFrame:
+    """``(src, dst, src_last, dst_last)``: an edge between a search's outer layers, if there is one.
+
+    A shared ball may have grown on since the search closed, so its layer is picked by ``hops``.
+    """
+    visits = rims[0].frame.select("origin", "hops", "node")
+    if len(rims) > 1:
+        later = read_together(rims[1:]).dropna(subset="parent")
+        visits = visits.union(later.select(visits.columns))
+
+    src, dst = (["src", "src_radius"], ["dst", "dst_radius"])
+    each_side = F.stack(F.lit(2), F.lit(True), *src, *dst, F.lit(False), *dst, *src)
+    sides = closing.select(
+        _is_one_sided().alias("is_one_sided"),
+        (F.col("src_cost") <= F.col("dst_cost")).alias("is_src_cheaper"),
+        each_side.alias("is_src", "origin", "hops", "other", "other_hops"),
+    )
+    sides = sides.where("NOT is_one_sided OR is_src = is_src_cheaper").drop("is_src_cheaper")
+    if fits_broadcast(sides, 2 * n_closing):
+        listing = visits.join(F.broadcast(sides), ["origin", "hops"])
+    else:
+        listing = lookup(sides, visits, ["origin", "hops"])
+    every_arc = by_node.join(listing.where("is_one_sided"), n_listing)
+    upward = by_node.join(listing.where("NOT is_one_sided"), n_listing, only="is_upward")
+
+    wanted, n_visits = visits.toDF("other", "other_hops", "nbr"), sum(rim.rows for rim in rims)
+    hits = lookup_sparse(every_arc.unionByName(upward), wanted, n_visits, hot=HotKeys())
+    as_asked = [("origin", "other"), ("other", "origin"), ("node", "nbr"), ("nbr", "node")]
+    bridges = hits.select([F.expr(f"if(is_src, {own}, {far})") for own, far in as_asked])
+    by_search = bridges.toDF(*_ENDS, "src_last", "dst_last").groupBy(_ENDS)
+    first = F.min(F.struct("src_last", "dst_last")).alias("bridge")
+    return by_search.agg(first).select(*_ENDS, "bridge.*")
+
+
 def _traced(met: DataFrame, n_met: int, rims: list[Checkpoint]) -> DataFrame:
-    """``(src, dst, shortcut)``, by following the parents from each meeting back to both ends."""
-    origin, trail = F.explode(F.array(*_ENDS)).alias("origin"), F.col("trail")
-    walks = met.select(*_ENDS, origin, F.array("meeting").alias("trail"))
+    """``(src, dst, shortcut)``, by following the parents back from each side's last vertex."""
+    each_side = F.stack(F.lit(2), "src", F.array("src_last"), "dst", F.array("dst_last"))
+    walks, trail = met.select(*_ENDS, each_side.alias("origin", "trail")), F.col("trail")
+    walked = KeySieve(met.select(each_end()), 2 * n_met)
     for steps in batched(reversed(rims), _JOINS_PER_PLAN):
         for step in steps:
             walks = walks.withColumn("node", trail[0])
             parents = step.frame.select("origin", "node", "parent").dropna()
+            if not fits_broadcast(parents, step.rows):
+                parents = walked.passing(parents, ["origin"])
             hot = find_hot_keys(walks, "origin", "node", n_rows=2 * n_met)
             longer = F.array_compact(F.array_prepend(trail, F.col("parent"))).alias("trail")
             walks = lookup(walks, parents, ["origin", "node"], "left", hot)

@@ -7,10 +7,11 @@ import pytest
 from edgeframe.operators import shortcuts
 from edgeframe.operators.paths import shortest_paths
 from edgeframe.plans.checkpoints import checkpoint
+from edgeframe.plans.settings import BROADCAST_ROWS
 from edgeframe.sources.tables import literal_table
 from tests import brute_force
 from tests.graphs import cycle, dirty_graph, grid, path, random_edges
-from tests.helpers import edge_frame
+from tests.helpers import edge_frame, session_settings
 
 # A hub, a mesh and a ring that it does not touch, and trees that dangle from them.
 TANGLED = (
@@ -111,3 +112,38 @@ def test_a_search_beyond_the_budget_runs_alone(peak_visits):
 def test_searches_share_the_ball_of_a_repeated_end(peak_visits):
     all_pairs = [(src, dst) for src in range(20) for dst in range(20) if src != dst]
     assert peak_visits(all_pairs, max_rows=10**6) <= 20 * 200
+
+
+@pytest.mark.parametrize("broadcast_rows", [750_000, 3])
+def test_the_last_hop_lists_no_neighbours_of_well_linked_vertices(
+    spark, monkeypatch, broadcast_rows
+):
+    # Three stars, of which only the first two have their centres joined.
+    edges = [(centre, centre + leaf) for centre in (0, 1_000, 2_000) for leaf in range(1, 300)]
+    edges += [(1_000, 0), *path([5, 3_000, 3_001, 3_002])]
+    degree = {node: len(others) for node, others in brute_force.neighbor_bags(edges).items()}
+    rows = [(src, dst, degree[src], degree[dst]) for src, dst in edges]
+    expected = {
+        (1, 1_001): [1, 0, 1_000, 1_001],
+        (1_002, 2): [1_002, 1_000, 0, 2],
+        (3_000, 7): [3_000, 5, 0, 7],
+        (3_002, 0): [3_002, 3_001, 3_000, 5, 0],
+        (1, 2_001): None,
+    }
+    searches, n_visits = [(*pair, len(chain or range(4))) for pair, chain in expected.items()], []
+
+    def counting(frame, **metrics):
+        stored = checkpoint(frame, **metrics)
+        n_visits.append(stored.rows if "parent" in frame.columns else 0)
+        return stored
+
+    monkeypatch.setattr(shortcuts, "checkpoint", counting)
+    with session_settings(spark, {BROADCAST_ROWS: broadcast_rows}):
+        found = shortcuts.find_shortcuts(
+            literal_table(spark, rows, "src long, dst long, src_degree long, dst_degree long"),
+            literal_table(spark, searches, "src long, dst long, to_beat long"),
+            literal_table(spark, degree.items(), "node long, degree long"),
+            max_rows=10**6,
+        )
+    assert {(src, dst): chain for src, dst, chain in found.collect()} == expected
+    assert max(n_visits) < 50
