@@ -14,6 +14,7 @@ from edgeframe.functions.ends import is_proper, ordered_ends
 from edgeframe.operators.components import label_ends, label_vertices, without_roots
 from edgeframe.operators.edges import as_edges, complete_edges, vertices
 from edgeframe.plans.checkpoints import checkpoint, materialize
+from edgeframe.plans.sieve import lookup_sparse
 from edgeframe.plans.skew import find_hot_keys, find_hubs, lookup
 
 
@@ -36,10 +37,13 @@ def latest_changes(events: DataFrame) -> DataFrame:
 
 
 def apply_changes(edges: DataFrame, changes: DataFrame) -> DataFrame:
-    """The edges that are present after ``latest_changes``; untouched repeats stay."""
-    untouched = lookup(complete_edges(edges), changes, ["src", "dst"], "left_anti")
-    added = changes.where("is_present").select("src", "dst")
-    return untouched.select("src", "dst").unionByName(added)
+    """The edges that are present after stored ``latest_changes``; untouched repeats stay.
+
+    Nearly all untouched edges keep their place, so neighbours that were stored together still are.
+    """
+    links, changed = complete_edges(edges).select("src", "dst"), changes.select("src", "dst")
+    untouched = lookup_sparse(links, changed, changes.count(), "left_anti")
+    return untouched.unionByName(changes.where("is_present").select("src", "dst"))
 
 
 def snapshots(edges: DataFrame, events: DataFrame, n_periods: int) -> Iterator[DataFrame]:

@@ -1,8 +1,11 @@
 import pytest
 
+from edgeframe.operators.changes import apply_changes
+from edgeframe.operators.contraction import contract
+from edgeframe.plans.settings import BROADCAST_ROWS
 from edgeframe.plans.sieve import KeySieve, lookup_sparse
 from edgeframe.sources.tables import literal_table
-from tests.helpers import bag
+from tests.helpers import bag, session_settings
 
 
 def test_all_keys_pass_and_few_others(spark):
@@ -19,3 +22,15 @@ def test_a_sparse_lookup_equals_a_join(spark, tiny_limits, how):
     keys = literal_table(spark, [(name,) for name in names[::7]], "key string")
     expected = rows.join(keys, "key", how).select(rows.columns)
     assert bag(lookup_sparse(rows, keys, len(names[::7]), how)) == bag(expected)
+
+
+def test_edges_that_no_change_touches_stay_with_their_neighbours(spark):
+    cliques = spark.range(40_000, numPartitions=4).selectExpr(
+        "id div 20 AS src", "id div 400 * 20 + id % 20 AS dst"
+    )
+    removals = cliques.where("src % 20 = 1 AND dst % 20 < 3").selectExpr("*", "false AS is_present")
+    shuffling = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1}
+    with session_settings(spark, shuffling | {BROADCAST_ROWS: 100}):
+        changed = apply_changes(cliques, removals)
+        assert changed.count() == 40_000 - 300
+        assert contract(changed)[0].rows < 2 * 2_000
