@@ -21,7 +21,14 @@ from edgeframe.operators.components import label_ends, label_vertices
 from edgeframe.operators.edges import as_edges
 from edgeframe.operators.pieces import bin_count
 from edgeframe.plans.checkpoints import Checkpoint, checkpoint, materialize
-from edgeframe.plans.settings import BLOCK_ROWS, PIECE_ROWS, limit, max_tasks, tasks_for
+from edgeframe.plans.settings import (
+    BLOCK_BYTES,
+    BLOCK_ROWS,
+    PIECE_ROWS,
+    limit,
+    max_tasks,
+    tasks_for,
+)
 from edgeframe.plans.skew import HotKeys, find_hot_keys, fits_broadcast, lookup
 
 # Regions stop looking for partners at this share of the limit, since mergers overshoot.
@@ -74,7 +81,8 @@ def _regions(links: DataFrame, n_links: int, n_light_before: float = np.inf) ->
     heaviest, block_rows = limit(spark, PIECE_ROWS), limit(spark, BLOCK_ROWS)
     n_tasks = tasks_for(spark, n_links, at_least=heaviest, at_most=block_rows)
     schema = f"{links.select('src', 'dst').schema.toDDL()}, weight long, is_light boolean"
-    grow = partial(_grow, heaviest=heaviest, block_rows=block_rows)
+    block_bytes = limit(spark, BLOCK_BYTES)
+    grow = partial(_grow, heaviest=heaviest, block_rows=block_rows, block_bytes=block_bytes)
     joins = checkpoint(
         links.repartition(n_tasks, "src").sortWithinPartitions("src").mapInArrow(grow, schema),
         light=F.count_if("is_light"),
@@ -102,10 +110,10 @@ def _regions(links: DataFrame, n_links: int, n_light_before: float = np.inf) ->
 
 
 def _grow(
-    batches: Iterable[pa.RecordBatch], heaviest: int, block_rows: int
+    batches: Iterable[pa.RecordBatch], heaviest: int, block_rows: int, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Join each vertex of a block to its region, and each region still light to one outside."""
-    for block in in_blocks(batches, block_rows):
+    for block in in_blocks(batches, block_rows, block_bytes):
         (src, dst), ids = encode(block["src"], block["dst"])
         weight = np.bincount(src, block["weight"].to_numpy(), len(ids)).astype(np.int64)
         random, region = np.random.default_rng(len(block)), np.arange(len(ids))

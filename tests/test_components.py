@@ -86,3 +86,12 @@ def test_ends_of_different_widths_are_one_id_space(spark):
 def test_an_unfinished_run_is_an_error(spark, tiny_limits):
     with pytest.raises(NotConvergedError):
         connected_components(edge_frame(spark, dirty_graph()), max_iterations=1)
+
+
+@pytest.mark.parametrize("pairs", [dirty_graph(), as_text(dirty_graph())], ids=["numbers", "text"])
+def test_a_task_merges_no_more_bytes_at_once_than_the_session_allows(spark, pairs):
+    small = {"spark.edgeframe.blockBytes": 800, "spark.sql.execution.arrow.maxBytesPerBatch": 100}
+    with session_settings(spark, small):
+        levels = contract(edge_frame(spark, brute_force.complete(pairs)).coalesce(1))
+        assert all(level.metrics["blocks"] >= 3 for level in levels[:2])
+        assert bag(vertex_labels(levels)) == bag(brute_force.labels(pairs).items())
