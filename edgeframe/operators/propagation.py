@@ -12,12 +12,15 @@ Two strategies emit the same pairs:
 ``sorted``
     Sorts the neighbour entries and finds m in the same pass. Repeats are adjacent and skipped.
 
+The shuffle that removes repeated pairs gathers them by their larger end, and so shows that end's
+next m. With m stored beside them, nearly half of the next iteration's entries need no shuffle.
+
 The pairs can grow quadratically on long paths of ascending ids. Where the history does not matter,
 :func:`propagated_components` avoids that by comparing the ids in hashed order.
 """
 
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -26,15 +29,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType
 
 from edgeframe.errors import NotConvergedError
-from edgeframe.operators.adjacency import active_vertices
 from edgeframe.operators.edges import complete_edges, symmetrize_edges
 from edgeframe.plans.checkpoints import Checkpoint, checkpoint
-from edgeframe.plans.skew import HotKeys, find_hubs, lookup
+from edgeframe.plans.grouping import grouping_tasks
+from edgeframe.plans.settings import dense_files, fine_splits
+from edgeframe.plans.skew import find_hubs, lookup
 from edgeframe.sources.tables import literal_table
 
 STRATEGIES = ("naive", "sorted")
 MAX_ITERATIONS = 100
 
+# What ids are compared by. Different ids must have different ranks.
+type Rank = Callable[[str], Column]
+
 
 @dataclass(frozen=True)
 class PropagationRun:
@@ -61,12 +68,15 @@ class PropagationRun:
 
 
 def propagate_labels(
-    edges: DataFrame, strategy: str = "sorted", max_iterations: int = MAX_ITERATIONS
+    edges: DataFrame,
+    strategy: str = "sorted",
+    max_iterations: int = MAX_ITERATIONS,
+    rank: Rank = F.col,
 ) -> PropagationRun:
     """Iterate until no new pair is emitted; raises ``NotConvergedError`` if that takes too long."""
     started = time.monotonic()
     new_pairs, latest = [], None
-    for pairs in _iterations(edges, strategy, max_iterations):
+    for pairs in _iterations(edges, strategy, max_iterations, rank):
         if latest is not None:
             latest.drop()
         latest = pairs
@@ -92,7 +102,7 @@ def propagated_components(edges: DataFrame, strategy: str = "sorted") -> DataFra
 
 def propagate_once(edges: DataFrame, strategy: str) -> DataFrame:
     """One iteration: the distinct pairs, and in ``new_pairs`` how often each was emitted as new."""
-    return _next_pairs(edges, strategy, find_hubs(edges), may_repeat=True)
+    return _Iteration(edges, edges.count(), strategy, F.col).over_edges().drop("min_nbr")
 
 
 def new_pair_counts(edges: DataFrame) -> DataFrame:
@@ -128,7 +138,7 @@ def settled_vertices(edges: DataFrame, max_iterations: int = MAX_ITERATIONS) ->
         reduce(DataFrame.unionByName, numbered)
         .groupBy("iteration", "src")
         .agg(F.max("dst").alias("dst"))
-        .join(iterations[-1].frame, ["src", "dst"], "left_semi")
+        .join(iterations[-1].frame.hint("merge"), ["src", "dst"], "left_semi")
         .groupBy("iteration")
         .count()
     )
@@ -161,50 +171,90 @@ def _mix_high_half(number: Column) -> Column:
     return number.bitwiseXOR(F.shiftleft(F.xxhash64(F.shiftleft(number, 32)), 32))
 
 
-def _iterations(edges: DataFrame, strategy: str, max_iterations: int) -> Iterator[Checkpoint]:
-    step = propagate_once(edges, strategy)
+def _iterations(
+    edges: DataFrame, strategy: str, max_iterations: int, rank: Rank = F.col
+) -> Iterator[Checkpoint]:
+    spark = edges.sparkSession
+    step = _Iteration(edges, edges.count(), strategy, rank).over_edges()
     for _ in range(max_iterations):
-        pairs = checkpoint(step, new_pairs=F.zeroifnull(F.sum("new_pairs")))
+        with dense_files(spark), fine_splits(spark):
+            pairs = checkpoint(step, new_pairs=F.zeroifnull(F.sum("new_pairs")))
         yield pairs
         if pairs.metrics["new_pairs"] == 0:
             return
-        # Hubs change as labels gather, and distinct descending pairs repeat no neighbour.
-        hubs = find_hubs(pairs.frame, pairs.rows)
-        step = _next_pairs(pairs.frame, strategy, hubs, may_repeat=False)
+        step = _Iteration(pairs.frame, pairs.rows, strategy, rank).over_pairs()
     raise NotConvergedError(f"labels are still spreading after {max_iterations} iterations")
 
 
-def _next_pairs(edges: DataFrame, strategy: str, hubs: HotKeys, may_repeat: bool) -> DataFrame:
-    """Each neighbour entry of an active vertex gives one pair; the minimum's entry gives (k, m)."""
-    entries = symmetrize_edges(edges)
-    if strategy == "naive":
-        active = lookup(entries, active_vertices(edges), "node", hot=hubs)
-    elif strategy == "sorted":
-        active = _with_minima(entries, hubs, may_repeat).where(F.col("min_nbr") < F.col("node"))
-    else:
-        raise ValueError(f"strategy must be one of {STRATEGIES}, not {strategy!r}")
-    is_new = F.col("nbr") != F.col("min_nbr")
-    return active.groupBy(
-        F.when(is_new, F.col("nbr")).otherwise(F.col("node")).alias("src"),
-        F.col("min_nbr").alias("dst"),
-    ).agg(F.count_if(is_new).alias("new_pairs"))
-
+class _Iteration:
+    """Plans the next ``(src, dst, new_pairs, min_nbr)`` from so many ``(src, dst)`` rows.
 
-def _with_minima(entries: DataFrame, hubs: HotKeys, may_repeat: bool) -> DataFrame:
-    """``(node, nbr, min_nbr)`` per distinct entry, by one shuffle and sort of the entries.
-
-    A hub's entries would all be sorted by one task, so its minimum is sent to them instead.
+    ``min_nbr`` is the smallest dst of the pair's src. It is null for a hub, whose pairs no task
+    holds together. Hubs change as labels gather, so every iteration looks for its own.
     """
-    ordinary, of_hubs = (entries.where(hubs.contains("node") == is_hub) for is_hub in (False, True))
-    of_vertex = Window.partitionBy("node")
-    if may_repeat:
-        previous = F.lag("nbr").over(of_vertex.orderBy("nbr"))
-        ordinary = ordinary.withColumn("previous", previous).where("NOT nbr <=> previous")
-    ordinary = ordinary.select("node", "nbr", F.min("nbr").over(of_vertex).alias("min_nbr"))
-    if not hubs:
-        return ordinary
-    # One row per hub, and the number of hubs is bounded. Most hubs are roots, which emit nothing,
-    # and if all are, Spark sees the empty table and does not read their entries again.
-    minima = of_hubs.where(F.col("nbr") < F.col("node")).groupBy("node").agg(F.min("nbr"))
-    active = of_hubs.join(F.broadcast(minima), "node")
-    return ordinary.union(active.distinct() if may_repeat else active)
+
+    def __init__(self, rows: DataFrame, n_rows: int, strategy: str, rank: Rank):
+        if strategy not in STRATEGIES:
+            raise ValueError(f"strategy must be one of {STRATEGIES}, not {strategy!r}")
+        self._rows, self._strategy, self._rank = rows, strategy, rank
+        self._hubs = find_hubs(rows, n_rows)
+        self._n_tasks = grouping_tasks(rows.sparkSession, 2 * n_rows)
+
+    def over_edges(self) -> DataFrame:
+        """The first iteration, in which a neighbour may be repeated."""
+        entries = symmetrize_edges(self._rows)
+        return self._pairs(self._active(entries, skip_repeats=self._strategy == "sorted"))
+
+    def over_pairs(self) -> DataFrame:
+        """A later iteration. Of a vertex's smaller neighbours, only the smallest has to be sent."""
+        is_passed_on = (F.col("dst") != F.col("min_nbr")).eqNullSafe(True)
+        known = self._rows.where(is_passed_on).select("src", "dst", "min_nbr")
+        downward = self._rows.where(~is_passed_on).select("src", "dst")
+        entries = downward.union(self._rows.select("dst", "src")).toDF("node", "nbr")
+        return self._pairs(self._active(entries, skip_repeats=False).union(known))
+
+    def _active(self, entries: DataFrame, skip_repeats: bool) -> DataFrame:
+        """``(node, nbr, min_nbr)`` per entry of an active vertex, by one shuffle of the entries.
+
+        A hub's entries would all meet in one task, so its minimum is sent to them instead.
+        """
+        is_hub, smallest = self._hubs.contains("node"), F.min_by("nbr", self._rank("nbr"))
+        is_active = self._rank("min_nbr") < self._rank("node")
+
+        def minima(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("node").agg(smallest.alias("min_nbr")).where(is_active)
+
+        ordinary = entries.where(~is_hub).repartition(self._n_tasks, "node")
+        if self._strategy == "naive":
+            ordinary = ordinary.join(minima(ordinary).hint("shuffle_hash"), "node")
+        else:
+            of_vertex = Window.partitionBy("node")
+            if skip_repeats:
+                previous = F.lag("nbr").over(of_vertex.orderBy("nbr"))
+                ordinary = ordinary.withColumn("previous", previous).where("NOT nbr <=> previous")
+            ordinary = ordinary.select("node", "nbr", smallest.over(of_vertex).alias("min_nbr"))
+            ordinary = ordinary.where(is_active)
+        if not self._hubs:
+            return ordinary
+        # One row per hub, and the number of hubs is bounded. Most hubs are roots, which emit
+        # nothing, and if all are, Spark sees the empty table and does not read their entries again.
+        of_hubs = entries.where(is_hub)
+        of_hubs = of_hubs.join(F.broadcast(minima(of_hubs)), "node")
+        return ordinary.union(of_hubs.distinct() if skip_repeats else of_hubs)
+
+    def _pairs(self, active: DataFrame) -> DataFrame:
+        """Each entry of an active vertex gives one pair; the minimum's entry gives (k, m)."""
+        is_new = F.col("nbr") != F.col("min_nbr")
+        src = F.when(is_new, F.col("nbr")).otherwise(F.col("node"))
+        emitted = active.select(src, "min_nbr", is_new).toDF("src", "dst", "is_new")
+
+        def counted(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("src", "dst").agg(F.count_if("is_new").alias("new_pairs"))
+
+        is_hub = self._hubs.contains("src")
+        smallest = F.min_by("dst", self._rank("dst")).over(Window.partitionBy("src"))
+        ordinary = counted(emitted.where(~is_hub).repartition(self._n_tasks, "src"))
+        ordinary = ordinary.withColumn("min_nbr", smallest)
+        if not self._hubs:
+            return ordinary
+        return ordinary.unionByName(counted(emitted.where(is_hub)), allowMissingColumns=True)

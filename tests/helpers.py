@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+from pyspark.sql import functions as F
 
 from edgeframe.plans.settings import (
     BLOCK_ROWS,
@@ -77,3 +78,8 @@ def assert_matches_sql(frame, data_dir, sql):
 def physical_plan(frame, capsys) -> str:
     frame.explain()
     return capsys.readouterr().out
+
+
+def largest_partition(frame) -> int:
+    """The most rows of a frame that one task produces."""
+    return max(bag(frame.select(F.spark_partition_id())).values())

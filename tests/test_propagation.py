@@ -11,10 +11,11 @@ from edgeframe.operators.propagation import (
     propagated_components,
     settled_vertices,
 )
+from edgeframe.plans.settings import BLOCK_ROWS
 from edgeframe.sources.tables import load_table
 from tests import brute_force
 from tests.graphs import ODD_ROWS, TOY, as_text, dirty_graph, path
-from tests.helpers import bag, edge_frame, physical_plan
+from tests.helpers import bag, edge_frame, largest_partition, physical_plan, session_settings
 
 
 def test_both_strategies_on_the_toy_graph(spark):
@@ -124,3 +125,10 @@ def test_hashed_order_with_text_ids(spark):
     pairs = as_text(TOY + ODD_ROWS)
     mapping = propagated_components(edge_frame(spark, pairs), "naive")
     assert bag(mapping) == bag(brute_force.mapping(pairs))
+
+
+@pytest.mark.parametrize("strategy", STRATEGIES)
+def test_more_edges_make_more_tasks_and_not_larger_ones(spark, strategy):
+    edges = spark.range(10_000).selectExpr("id AS src", "id + 1 AS dst")
+    with session_settings(spark, {BLOCK_ROWS: 2_000}):
+        assert largest_partition(propagate_once(edges, strategy)) < 1_500
