@@ -22,7 +22,7 @@ The pairs can grow quadratically on long paths of ascending ids. Where the histo
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,9 +88,9 @@ def propagate_labels(
 def propagated_components(edges: DataFrame, strategy: str = "sorted") -> DataFrame:
     """The mapping of :func:`propagate_labels`, with few pairs however the ids are arranged."""
     id_type = edges.select(F.coalesce("src", "dst")).schema[0].dataType
-    ends = [_scrambled(F.col(end).cast(id_type), id_type).alias(end) for end in ("src", "dst")]
-    found = propagate_labels(complete_edges(edges).select(ends), strategy).mapping
-    mapping = found.select([_restored(F.col(name), id_type).alias(name) for name in found.columns])
+    typed = complete_edges(edges).select([F.col(end).cast(id_type) for end in ("src", "dst")])
+    # Hashes do not compress, so they are computed for each comparison and never stored or shuffled.
+    mapping = propagate_labels(typed, strategy, rank=partial(_scrambled, id_type=id_type)).mapping
 
     # The smallest member becomes the root, and leaves its row to the root by hashed order.
     node, root, smallest = F.col("node"), F.col("component"), F.col("smallest")
@@ -150,19 +150,14 @@ def settled_vertices(edges: DataFrame, max_iterations: int = MAX_ITERATIONS) ->
     )
 
 
-def _scrambled(node: Column, id_type: DataType) -> Column:
+def _scrambled(name: str, id_type: DataType) -> Column:
     """An id that sorts at random. An integer stays one, each half mixed with the other's hash."""
+    node = F.col(name)
     if isinstance(id_type, IntegralType):
         return _mix_high_half(_mix_low_half(node.cast("long")))
     return F.struct(F.xxhash64(node).alias("hash"), node.alias("id"))
 
 
-def _restored(node: Column, id_type: DataType) -> Column:
-    if isinstance(id_type, IntegralType):
-        return _mix_low_half(_mix_high_half(node)).cast(id_type)
-    return node["id"]
-
-
 def _mix_low_half(number: Column) -> Column:
     return number.bitwiseXOR(F.shiftrightunsigned(F.xxhash64(F.shiftright(number, 32)), 32))
 

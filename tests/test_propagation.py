@@ -132,3 +132,16 @@ def test_more_edges_make_more_tasks_and_not_larger_ones(spark, strategy):
     edges = spark.range(10_000).selectExpr("id AS src", "id + 1 AS dst")
     with session_settings(spark, {BLOCK_ROWS: 2_000}):
         assert largest_partition(propagate_once(edges, strategy)) < 1_500
+
+
+def test_hashed_order_stores_the_ids_and_not_their_hashes(spark, monkeypatch):
+    iterations, stored = propagation._iterations, set()
+
+    def recorded(*arguments):
+        for pairs in iterations(*arguments):
+            stored.update(node for row in pairs.frame.collect() for node in (row.src, row.dst))
+            yield pairs
+
+    monkeypatch.setattr(propagation, "_iterations", recorded)
+    assert bag(propagated_components(edge_frame(spark, TOY))) == bag(brute_force.mapping(TOY))
+    assert stored == set(range(1, 9))
