@@ -1,3 +1,5 @@
+from itertools import islice
+
 import pytest
 
 from edgeframe.errors import NotConvergedError, StrategyMismatchError
@@ -14,7 +16,7 @@ from edgeframe.operators.propagation import (
 from edgeframe.plans.settings import BLOCK_ROWS
 from edgeframe.sources.tables import load_table
 from tests import brute_force
-from tests.graphs import ODD_ROWS, TOY, as_text, dirty_graph, path
+from tests.graphs import ODD_ROWS, TOY, as_text, dirty_graph, path, random_edges
 from tests.helpers import bag, edge_frame, largest_partition, physical_plan, session_settings
 
 
@@ -134,6 +136,23 @@ def test_more_edges_make_more_tasks_and_not_larger_ones(spark, strategy):
         assert largest_partition(propagate_once(edges, strategy)) < 1_500
 
 
+@pytest.mark.parametrize("strategy", STRATEGIES)
+def test_a_later_iteration_shuffles_one_entry_per_pair_and_vertex(spark, monkeypatch, strategy):
+    active, n_entries = propagation._Iteration._active, []
+
+    def counted(iteration, entries, **options):
+        n_entries.append(entries.count())
+        return active(iteration, entries, **options)
+
+    monkeypatch.setattr(propagation._Iteration, "_active", counted)
+    edges = random_edges(200, 800, seed=1)
+    first = brute_force.propagate(edges, strategy)
+    _, second = islice(propagation._iterations(edge_frame(spark, edges), strategy, 2), 2)
+    expected = [(*pair, count) for pair, count in brute_force.propagate(first, strategy).items()]
+    assert bag(second.frame.select("src", "dst", "new_pairs")) == bag(expected)
+    assert n_entries[1] == len(first) + len({src for src, _ in first}) < 1.3 * len(first)
+
+
 def test_hashed_order_stores_the_ids_and_not_their_hashes(spark, monkeypatch):
     iterations, stored = propagation._iterations, set()
 
