@@ -6,10 +6,12 @@ of rows. So the rows are first dealt to as many tasks as their number asks for.
 """
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from edgeframe.plans.settings import BLOCK_ROWS, limit, tasks_for
+from edgeframe.plans.skew import size_and_hot_keys
 
 # A task may hold its rows in several hash tables at once, so it gets this share of a block.
 _TASK_SHARE = 1 / 2
@@ -22,3 +24,20 @@ def grouping_tasks(spark: SparkSession, n_rows: int) -> int:
     block_rows = limit(spark, BLOCK_ROWS)
     least, most = (math.ceil(block_rows * share) for share in (_LEAST_TASK_SHARE, _TASK_SHARE))
     return max(tasks_for(spark, n_rows, at_least=least, at_most=most), math.ceil(n_rows / most))
+
+
+def per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per distinct ``key``, with the aggregates. Works on streams too.
+
+    A table is read once beforehand, for a sample. Its hot keys do combine on the map side.
+    """
+
+    def grouped(part: DataFrame) -> DataFrame:
+        return part.groupBy(*key).agg(*aggregates) if aggregates else part.select(*key).distinct()
+
+    if rows.isStreaming:
+        return grouped(rows)
+    n_rows, hot = size_and_hot_keys(rows, *key)
+    n_tasks, is_hot = grouping_tasks(rows.sparkSession, n_rows), hot.contains(*key)
+    ordinary = grouped(rows.where(~is_hot).repartition(n_tasks, *key))
+    return ordinary.union(grouped(rows.where(is_hot))) if hot else ordinary
