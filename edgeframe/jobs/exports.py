@@ -5,14 +5,16 @@ from pyspark.sql import DataFrame
 from edgeframe.operators.components import label_vertices, with_sizes
 from edgeframe.operators.edges import distinct_edges
 from edgeframe.operators.labeling import assign_shards, giant_component_edges, label_edges
-from edgeframe.plans.checkpoints import materialize
+from edgeframe.plans.checkpoints import materialize, temporary_checkpoints
 from edgeframe.plans.skew import lookup
 from edgeframe.sources.published import publish
 
 
 def export_giant_component(edges: DataFrame, output: str) -> DataFrame:
     """Publish the distinct directed edges of the largest component."""
-    return publish(distinct_edges(giant_component_edges(edges, label_vertices(edges))), output)
+    with temporary_checkpoints():
+        inside = giant_component_edges(edges.select("src", "dst"), label_vertices(edges))
+        return publish(distinct_edges(materialize(inside)), output)
 
 
 def export_labelled_edges(edges: DataFrame, output: str) -> DataFrame:

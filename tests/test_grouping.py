@@ -1,4 +1,4 @@
-from edgeframe.operators.edges import direction_counts
+from edgeframe.operators.edges import direction_counts, distinct_edges
 from edgeframe.plans.settings import BLOCK_ROWS, HOT_KEY_ROWS
 from tests.helpers import bag, largest_partition, session_settings
 
@@ -15,3 +15,10 @@ def test_directions_are_counted_in_tasks_of_bounded_size(spark):
         assert largest_partition(counts) < 1_500
         expected = [(src, src + 1, 1 if src < 20_000 else 10_000, 0) for src in range(20_001)]
         assert bag(counts) == bag(expected)
+
+
+def test_repeats_are_removed_in_tasks_of_bounded_size(spark):
+    with session_settings(spark, SMALL_TASKS):
+        edges = distinct_edges(path_with_a_repeated_edge(spark))
+        assert largest_partition(edges) < 1_500
+        assert bag(edges) == bag((src, src + 1) for src in range(20_001))
