@@ -17,11 +17,11 @@ from edgeframe.functions.blocks import ArcsBySource, distinct, encode, smallest_
 from edgeframe.functions.ends import is_proper
 from edgeframe.operators.components import label_vertices
 from edgeframe.operators.edges import as_edges, reverse_edges
-from edgeframe.operators.pieces import cut_at, split_into_pieces
+from edgeframe.operators.pieces import around_core, cut_at, split_into_pieces
 from edgeframe.operators.strong import strong_components
 from edgeframe.operators.traversal import breadth_first
 from edgeframe.plans.checkpoints import checkpoint, keeps_only_result
-from edgeframe.plans.skew import lookup_ends
+from edgeframe.plans.skew import find_hubs
 
 # What may be known of a vertex, as the bits of its ``facts``.
 _CORE, _IN, _OUT, _FROM_IN, _TO_OUT, _ATTACHED = (1 << bit for bit in range(6))
@@ -55,9 +55,10 @@ def bow_tie_regions(edges: DataFrame) -> DataFrame:
     name = F.lit(core).cast(strong.schema["node"].dataType)
     is_core = F.col("strong_component") == name
 
-    stand_ins = strong.select("node", F.when(is_core, name).otherwise(F.col("node")).alias("as"))
-    arcs = as_edges(lookup_ends(edges.where(is_proper()), stand_ins), "src_as", "dst_as")
-    pieces = split_into_pieces(checkpoint(cut_at(arcs.where(is_proper()).distinct(), core)))
+    arcs = edges.where(is_proper())
+    outside = checkpoint(strong.where(~is_core).select("node", F.lit(True).alias("is_kept")))
+    contracted = around_core(arcs, outside, name, find_hubs(arcs))
+    pieces = split_into_pieces(checkpoint(cut_at(contracted, core)))
 
     def solve(bin_arcs: pa.Table) -> pa.Table:
         return _facts_in_bin(bin_arcs, core)

@@ -11,14 +11,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from edgeframe.functions.ends import is_proper
 from edgeframe.operators.components import label_vertices
 from edgeframe.plans.checkpoints import Checkpoint, checkpoint
 from edgeframe.plans.settings import PIECE_ROWS, limit, max_tasks
-from edgeframe.plans.skew import find_hot_keys, lookup
+from edgeframe.plans.sieve import KeySieve
+from edgeframe.plans.skew import HotKeys, find_hot_keys, lookup, lookup_ends
 
 # Pieces are hashed into bins of about this share of the largest allowed piece.
 _BIN_SHARE = 0.25
@@ -47,6 +49,26 @@ def bin_count(edges: Checkpoint) -> int:
     return max(1, math.ceil(edges.rows / (_BIN_SHARE * piece_rows)))
 
 
+def around_core(arcs: DataFrame, outside: Checkpoint, core: Column, hubs: HotKeys) -> DataFrame:
+    """The distinct arcs that are left when all vertices not ``outside`` become the one ``core``.
+
+    ``outside`` is ``(node, is_kept)``, and a vertex that is not kept takes its arcs with it. Most
+    arcs lie within the core, and nearly all of those are dropped before any shuffle.
+    """
+    sieve = KeySieve(outside.frame.select("node"), outside.rows)
+    marked = arcs.select("src", "dst")
+    for end in ("src", "dst"):
+        marked = sieve.mark(marked, [end], f"{end}_passes")
+    near = marked.where("src_passes OR dst_passes").select("src", "dst")
+
+    def stand_in(end: str) -> Column:
+        is_kept = F.col(f"{end}_is_kept")
+        return F.when(is_kept.isNull(), core).when(is_kept, F.col(end)).alias(end)
+
+    found = lookup_ends(near, outside.frame, "left", hubs)
+    return found.select(stand_in("src"), stand_in("dst")).where(is_proper()).distinct()
+
+
 def cut_at(arcs: DataFrame, pivot: int | str) -> DataFrame:
     """Keep the arcs as ``(tail, head)``, but let those at the pivot connect nothing as edges."""
     src, dst = F.col("src"), F.col("dst")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from edgeframe.functions.blocks import distinct, encode
 from edgeframe.functions.ends import is_proper
 from edgeframe.operators.edges import as_edges, complete_edges, reverse_edges, vertices
-from edgeframe.operators.pieces import cut_at, split_into_pieces
+from edgeframe.operators.pieces import around_core, cut_at, split_into_pieces
 from edgeframe.operators.traversal import reached_both_ways
 from edgeframe.plans.checkpoints import checkpoint, keeps_only_result, materialize
 from edgeframe.plans.skew import HotKeys, find_hot_keys, find_hubs, lookup, lookup_ends
@@ -43,7 +43,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     groups = nodes.frame.select("node", F.col("node").alias("component"))
     if nodes.rows:
         arcs = edges.where(is_proper()).select("src", "dst")
-        passable = nodes.frame.where(F.col("n_through") > 0).select("node")
+        passable = nodes.frame.select("node", (F.col("n_through") > 0).alias("is_kept"))
         found = _cyclic_groups(arcs, passable, nodes.metrics["pivot"])
         groups = materialize(
             nodes.frame.join(found, "node", "left").select(
@@ -61,14 +61,13 @@ def _cyclic_groups(arcs: DataFrame, passable: DataFrame, pivot: int | str) -> Da
     """``(node, component)``, named after any member. A vertex without a row names its own."""
     hubs = find_hubs(arcs)
     core = materialize(reached_both_ways(arcs, pivot, hubs).toDF("node", "component"))
-    name = F.coalesce("component", "node").alias("component")
-    names = materialize(passable.join(core, "node", "left").select("node", name))
-    contracted = as_edges(lookup_ends(arcs, names, hubs=hubs), "src_component", "dst_component")
+    outside = checkpoint(passable.join(core, "node", "left_anti"))
+    contracted = around_core(arcs, outside, F.lit(pivot).cast(core.schema["node"].dataType), hubs)
 
     def solve(bin_arcs: pa.Table) -> pa.Table:
         return _components_in_bin(bin_arcs, pivot)
 
-    found, undecided = [core], contracted.where(is_proper()).distinct()
+    found, undecided = [core], contracted
     for seed in count():
         pieces = split_into_pieces(checkpoint(cut_at(undecided, pivot)))
         found.append(pieces.finish(pieces.small, solve, core.schema).frame)

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from edgeframe.operators import bow_tie, traversal
+from edgeframe.operators import bow_tie, pieces, traversal
 from edgeframe.operators.bow_tie import bow_tie_regions
 from edgeframe.operators.communities import communities
 from edgeframe.operators.cores import k_core_components
@@ -246,3 +246,17 @@ def test_communities_recover_planted_circles_despite_a_celebrity(spark, tiny_lim
     assert brute_force.labels(inside + [(node, node) for node in community_of]) == community_of
     assert community_of.keys() == brute_force.neighbor_bags(brute_force.proper(pairs)).keys()
     assert {row.community: row.n_nodes for row in rows} == Counter(community_of.values())
+
+
+def test_arcs_within_the_core_are_dropped_before_their_ends_are_looked_up(spark, monkeypatch):
+    looked_up, lookup_ends = [], pieces.lookup_ends
+
+    def counted(arcs, *arguments):
+        looked_up.append(arcs.count())
+        return lookup_ends(arcs, *arguments)
+
+    monkeypatch.setattr(pieces, "lookup_ends", counted)
+    core = [1, *range(100, 140)]
+    pairs = BOW_TIE + [(src, dst) for src in core for dst in core]
+    assert bag(bow_tie_regions(edge_frame(spark, pairs))) == bag(brute_force.bow_tie(pairs).items())
+    assert len(looked_up) == 2 and max(looked_up) < len(pairs) / 10
