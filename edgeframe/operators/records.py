@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from edgeframe.functions.ends import each_end, is_proper, ordered_ends
 from edgeframe.operators.components import label_vertices, with_isolated, with_sizes
-from edgeframe.operators.edges import simple_edges
+from edgeframe.operators.edges import as_edges, simple_edges
 from edgeframe.operators.growth import cumulative_growth
 from edgeframe.plans.checkpoints import checkpoint, keeps_only_result, materialize
 from edgeframe.plans.skew import find_hubs, lookup, lookup_ends
@@ -47,20 +47,40 @@ def split_oversized(pairs: DataFrame, least_score: int, max_records: int) -> Dat
     """``(record_key, threshold, cluster_key, n_records)`` with no cluster above ``max_records``.
 
     A key's ``threshold`` is the smallest whole number from ``least_score`` up at which the pairs of
-    at least that score leave it in a small enough cluster. All keys search for theirs at once, bit
-    by bit, so the number of component runs is logarithmic in the range of the scores.
+    at least that score leave it in a small enough cluster. Clusters that are small from the start
+    are done after one component run. The keys of the others are replaced by numbers for the search.
     """
     strong = pairs.where(is_proper() & (F.col("score") >= least_score))
-    edges = checkpoint(
-        strong.groupBy(*ordered_ends()).agg(F.max(F.floor("score")).alias("score")),
-        span=F.zeroifnull(F.max("score") - (least_score - 1)),
-    )
+    edges = checkpoint(strong.groupBy(*ordered_ends()).agg(F.max(F.floor("score")).alias("score")))
+    keys = pairs.select(each_end()).dropna()
+    clusters = materialize(with_sizes(label_vertices(with_isolated(strong, keys))))
+    is_small, least = F.col("n_nodes") <= max_records, F.lit(least_score).cast("long")
+    whole = clusters.where(is_small).select("node", least, "component", "n_nodes")
+
+    number = F.monotonically_increasing_id().alias("number")
+    crowded = materialize(clusters.where(~is_small).select("node", number))
+    numbered = lookup_ends(edges.frame, crowded, hubs=find_hubs(edges.frame, edges.rows))
+    numbered = as_edges(numbered, "src_number", "dst_number", "score")
+    starts = crowded.select("number", least).toDF("node", "threshold")
+    parts = _parts(numbered, starts, least_score, max_records)
+    parts = materialize(parts.join(crowded.toDF("key", "node"), "node").drop("node"))
+    names = parts.groupBy("component").agg(F.min("key").alias("name"), F.count("*").alias("size"))
+    split = lookup(parts, names, "component").select("key", "threshold", "name", "size")
+    return whole.union(split).toDF("record_key", "threshold", "cluster_key", "n_records")
+
+
+def _parts(scored: DataFrame, keys: DataFrame, least_score: int, max_records: int) -> DataFrame:
+    """``(node, threshold, component)``, from ``keys`` whose threshold is still ``least_score``.
+
+    All keys search for theirs at once, bit by bit, so the number of component runs is logarithmic
+    in the range of the scores.
+    """
+    edges = checkpoint(scored, span=F.zeroifnull(F.max("score") - (least_score - 1)))
     hubs, known = find_hubs(edges.frame, edges.rows), F.col("threshold")
-    keys = pairs.select(each_end()).dropna().distinct()
-    keys = materialize(keys.withColumn("threshold", F.lit(least_score).cast("long")))
     for bit in reversed(range(edges.metrics["span"].bit_length())):
         src, dst = F.col("src_threshold"), F.col("dst_threshold")
-        tried = lookup_ends(edges.frame, keys, hubs=hubs).where(
+        strong = edges.frame.where(F.col("score") >= least_score + (2**bit - 1))
+        tried = lookup_ends(strong, keys, hubs=hubs).where(
             F.col("score") >= F.least(src, dst) + (2**bit - 1)
         )
         raised = _still_oversized(materialize(tried), max_records).withColumn("step", F.lit(2**bit))
@@ -68,8 +88,8 @@ def split_oversized(pairs: DataFrame, least_score: int, max_records: int) -> Dat
         keys = materialize(keys.join(raised, "node", "left").select("node", threshold))
 
     kept = lookup(edges.frame, keys.toDF("src", "threshold"), "src", hot=hubs)
-    clusters = with_sizes(label_vertices(with_isolated(kept.where(F.col("score") >= known), keys)))
-    return keys.join(clusters, "node").toDF("record_key", "threshold", "cluster_key", "n_records")
+    labelled = keys.join(label_vertices(kept.where(F.col("score") >= known)), "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
 def _still_oversized(tried: DataFrame, max_records: int) -> DataFrame:

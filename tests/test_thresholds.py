@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+from edgeframe.operators import records
 from edgeframe.operators.changes import added_links
 from edgeframe.operators.components import label_vertices
 from edgeframe.operators.connections import connection_times
@@ -51,3 +52,20 @@ def test_the_add_that_first_connects_a_pair(spark):
     assert bag(row.values() for row in answers.toArrow().to_pylist()) == bag(
         (number, *expected.get(number, ("never", None, None))) for number, *_ in requests
     )
+
+
+def test_only_oversized_clusters_search_for_a_threshold(spark, monkeypatch):
+    still_oversized, n_tried = records._still_oversized, []
+
+    def counted(tried, max_records):
+        n_tried.append(tried.count())
+        return still_oversized(tried, max_records)
+
+    monkeypatch.setattr(records, "_still_oversized", counted)
+    couples = [(f"x{number}", f"y{number}", 51) for number in range(50)]
+    pairs = [*couples, ("a", "b", 51), ("b", "c", 50), ("d", "c", 51)]
+    frame = literal_table(spark, pairs, "src string, dst string, score int")
+    expected = [(key, 50, src, 2) for src, dst, _ in couples for key in (src, dst)]
+    expected += [(key, 51, root, 2) for key, root in zip("abcd", "aacc")]
+    assert bag(split_oversized(frame, least_score=50, max_records=3)) == bag(expected)
+    assert max(n_tried) <= 3
