@@ -2,13 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeframe.functions.ends import is_proper
-from edgeframe.operators.components import label_vertices, with_isolated, with_sizes
+from edgeframe.operators.components import (
+    component_sizes,
+    label_vertices,
+    with_isolated,
+    with_sizes,
+)
 from edgeframe.operators.edges import as_edges, mutual_edges
-from edgeframe.plans.skew import lookup_ends
+from edgeframe.plans.skew import (
+    HotKeys,
+    find_hot_keys,
+    find_hot_values,
+    find_hubs,
+    lookup,
+    lookup_ends,
+)
 
 
 def mutual_link_components(edges: DataFrame) -> DataFrame:
@@ -33,22 +45,44 @@ def group_fragmentation(edges: DataFrame, groups: DataFrame) -> DataFrame:
 
     ``groups`` is ``(node, group)`` with unique nodes.
     """
-    groups = groups.dropna(subset="group")
-    grouped = lookup_ends(edges.where(is_proper()), groups)
-    pieces = label_vertices(grouped.where(F.col("src_group") == F.col("dst_group")))
+    groups = groups.select("node", "group").dropna(subset="group")
+    pieces = component_sizes(_inner_edges(edges, groups)).toDF("node", "size")
+    size = F.col("size")
+    # Every vertex counts as a piece of its own, and a root takes that back for its other members.
     return (
         groups.join(pieces, "node", "left")
-        .groupBy("group", F.coalesce("component", "node"))
-        .count()
         .groupBy("group")
         .agg(
-            F.sum("count").alias("n_nodes"),
-            F.count("*").alias("n_pieces"),
-            F.max("count").alias("largest_piece"),
+            F.count("*").alias("n_nodes"),
+            (F.count("*") - F.zeroifnull(F.sum(size - 1))).alias("n_pieces"),
+            F.coalesce(F.max(size), F.lit(1)).alias("largest_piece"),
         )
     )
 
 
+def _inner_edges(edges: DataFrame, groups: DataFrame) -> DataFrame:
+    """The edges within a group. Those of one group lie together, so one task can contract them.
+
+    An edge is sent to the group of its src, and looks for its dst among the members there. Only
+    groups too large for a task look it up across the cluster.
+    """
+    edges = edges.where(is_proper()).select("src", "dst")
+    of_src, members = groups.toDF("src", "group"), groups.toDF("dst", "group")
+    hubs, busy = find_hubs(edges), find_hot_values(edges, of_src, "src", "group")
+    large = HotKeys(busy.hashes + find_hot_keys(groups, "group").hashes)
+    leaving, is_large = lookup(edges, of_src, "src", hot=hubs), large.contains("group")
+
+    together = leaving.unionByName(members, allowMissingColumns=True).where(~is_large)
+    is_inner = F.bool_or(F.isnull("src")).over(Window.partitionBy("group", "dst"))
+    inner = together.repartition("group").withColumn("is_inner", is_inner).where("is_inner")
+    inner = inner.select("src", "dst").dropna()
+    if not large:
+        return inner
+    of_dst = members.where(is_large).toDF("dst", "dst_group")
+    of_large = lookup(leaving.where(is_large), of_dst, "dst", hot=hubs)
+    return inner.union(of_large.where(F.col("group") == F.col("dst_group")).select("src", "dst"))
+
+
 def two_mode_components(edges: DataFrame) -> DataFrame:
     """``(min_src, n_src, n_dst)`` per component, where src and dst are different kinds of vertex.
 
