@@ -20,6 +20,8 @@ from pyspark.sql.types import StructType
 
 from edgeframe.plans.checkpoints import write_measured
 from edgeframe.plans.settings import BUCKET_ROWS, limit
+from edgeframe.plans.sieve import lookup_sparse
+from edgeframe.plans.skew import HotKeys
 from edgeframe.sources import filesystem
 from edgeframe.sources.tables import literal_table
 
@@ -130,6 +132,7 @@ class KeyedTable:
     layers, or once they hold many rows, the newest are combined, with older ones only if those are
     not much larger. So a row is rewritten a logarithmic number of times. Large layers are hashed
     into buckets. A lookup opens only those of its keys, which for many keys is all of them.
+    Neither a lookup nor a read shuffles the bulk of the rows, which no key or newer layer touches.
 
     A caller that numbers its writes, such as a stream, gets exactly-once results: a version that is
     already there is not written again.
@@ -161,7 +164,8 @@ class KeyedTable:
         if len(live) <= 1:
             return snapshot
         changed_keys = self._history(live[1:]).select(self._key)
-        unchanged = snapshot.join(changed_keys, self._key, "left_anti")
+        n_changed = sum(commit.metrics["rows"] for commit in live[1:])
+        unchanged = lookup_sparse(snapshot, changed_keys, n_changed, "left_anti", HotKeys())
         return self._latest(live[1:]).unionByName(unchanged)
 
     def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
@@ -171,8 +175,8 @@ class KeyedTable:
         n_buckets = max((commit.notes.get("n_buckets", 1) for commit in live), default=1)
         if n_buckets == 1:
             return self._latest(live, keys)
-        (buckets,) = keys.agg(F.collect_set(self._bucket(n_buckets))).first()
-        return self._latest(live, keys, buckets)
+        buckets, n_keys = keys.agg(F.collect_set(self._bucket(n_buckets)), F.count("*")).first()
+        return self._latest(live, keys, buckets, n_keys)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
@@ -268,10 +272,13 @@ class KeyedTable:
         commits: Sequence[Commit],
         keys: DataFrame | None = None,
         buckets: list[int] | None = None,
+        n_keys: int | None = None,
     ) -> DataFrame:
         """The last row or deletion that the commits hold for each key."""
         rows = self._history(commits, buckets)
-        if keys is not None:
+        if n_keys is not None:
+            rows = lookup_sparse(rows, keys, n_keys, hot=HotKeys())
+        elif keys is not None:
             rows = rows.join(keys, self._key)
         if len(commits) == 1:
             return rows.drop("_version")

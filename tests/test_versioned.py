@@ -1,6 +1,7 @@
 import random
 
-from edgeframe.plans.settings import BUCKET_ROWS
+from edgeframe.plans import sieve
+from edgeframe.plans.settings import BROADCAST_ROWS, BUCKET_ROWS
 from edgeframe.sources.tables import literal_table
 from edgeframe.sources.versioned import DELETED, KeyedTable
 from tests.helpers import bag, session_settings
@@ -66,3 +67,21 @@ def test_a_revision_writes_only_the_differences(spark, tmp_path):
     fresh = {1: "same", 2: "new", 5: None, 6: None}
     assert table.revise(table.read().where("key <> 4"), rows(spark, fresh)) == 3
     assert bag(table.read()) == bag((fresh | {4: "elsewhere"}).items())
+
+
+def test_rows_that_no_key_touches_are_not_shuffled(spark, tmp_path, monkeypatch):
+    lookup, n_shuffled = sieve.lookup, []
+
+    def counted(candidates, *arguments):
+        n_shuffled.append(candidates.count())
+        return lookup(candidates, *arguments)
+
+    monkeypatch.setattr(sieve, "lookup", counted)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    old, new = dict.fromkeys(range(5_000), "old"), dict.fromkeys(range(-50, 5_000, 25), "new")
+    with session_settings(spark, {BUCKET_ROWS: 2_000, BROADCAST_ROWS: 20}):
+        table.replace(rows(spark, old))
+        table.merge(rows(spark, new))
+        assert bag(table.read()) == bag((old | new).items())
+        assert bag(table.rows_for(rows(spark, new))) == bag(new.items())
+    assert len(n_shuffled) == 2 and max(n_shuffled) < 3 * len(new)
