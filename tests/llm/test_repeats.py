@@ -128,3 +128,16 @@ def test_the_sample_table_against_a_count_of_all_windows(spark, data_root):
 
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, []), 400).collect() == []
+
+
+def test_a_shared_passage_counts_by_its_bytes_and_not_by_its_words(spark):
+    # Made up for the test: two passages of 60 random words, of 299 and 479 bytes.
+    rng = random.Random(7)
+    short, long = (
+        " ".join("".join(rng.choices("abcdefgh", k=n_letters)) for _ in range(60))
+        for n_letters in (4, 7)
+    )
+    texts = [f"<{short}>", f"[{short}]", f"<{long}>", f"[{long}]", long[::-1]]
+    found = remove_repeats(documents(spark, document_rows(texts)), 400)
+    sizes = found.selectExpr("n_bytes", "n_bytes - length(kept)")
+    assert bag(sizes) == bag([(301, 0), (301, 0), (481, 479), (481, 479), (479, 0)])
