@@ -1,9 +1,12 @@
+from collections import deque
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
 from edgeframe.functions.blocks import encode, equals_next, in_blocks, smallest_connected
+from edgeframe.operators import contraction
 from tests import brute_force
 
 CODES = st.integers(0, 29)
@@ -45,3 +48,16 @@ def test_blocks_are_bounded_and_lose_nothing(batches, rows):
     blocks = list(in_blocks(arrow_batches, rows))
     assert all(0 < len(block) <= rows for block in blocks)
     assert [n for block in blocks for n in block["n"].to_pylist()] == sum(batches, [])
+
+
+def test_a_merged_block_is_freed_before_the_next_is_read():
+    n_rows, held = 100_000, []
+
+    def batches():
+        for start in range(0, 3 * n_rows, n_rows):
+            held.append(pa.total_allocated_bytes())
+            ids = np.arange(start, start + n_rows)
+            yield pa.record_batch({"member": ids, "anchor": ids}).take(np.arange(n_rows))
+
+    deque(contraction._merge_anchors(map(pa.table, batches())), maxlen=0)
+    assert max(held) - held[0] < 10_000
