@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import deque
 
 import numpy as np
@@ -61,3 +62,15 @@ def test_a_merged_block_is_freed_before_the_next_is_read():
 
     deque(contraction._merge_anchors(map(pa.table, batches())), maxlen=0)
     assert max(held) - held[0] < 10_000
+
+
+def test_numbering_repeated_ids_takes_little_more_memory_than_their_codes():
+    column = pa.chunked_array([np.arange(1_000_000) * 7 % 20_000])
+    tracemalloc.start()
+    try:
+        (codes,), ids = encode(column)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(codes, column) and np.array_equal(ids, np.arange(20_000))
+    assert peak < 2 * column.nbytes
