@@ -74,3 +74,20 @@ def test_numbering_repeated_ids_takes_little_more_memory_than_their_codes():
         tracemalloc.stop()
     assert np.array_equal(codes, column) and np.array_equal(ids, np.arange(20_000))
     assert peak < 2 * column.nbytes
+
+
+def test_a_large_batch_of_text_is_cut_at_the_byte_limit():
+    keys = [f"{number:0{10 if number < 900 else 500}}" for number in range(1_000)]
+    blocks = list(in_blocks([pa.record_batch({"key": keys})], 1_000, 4_000))
+    assert max(block.nbytes for block in blocks) < 4_600
+    assert [key for block in blocks for key in block["key"].to_pylist()] == keys
+
+
+def test_a_long_root_is_not_copied_for_a_whole_block_at_once():
+    root, spokes = " " * 10_000, sorted(map(str, range(3_000)))
+    block = pa.table({"src": [root, *spokes[1:]], "dst": [spokes[0]] * len(spokes)})
+    batches = list(contraction._merge_edges(block))
+    assert max(batch.nbytes for batch in batches) < 2_000_000
+    pairs = pa.Table.from_batches(batches).to_pydict()
+    assert pairs["member"] == [root, *spokes] and set(pairs["anchor"]) == {root}
+    assert pairs["starts_block"] == [True] + [False] * len(spokes)
