@@ -7,6 +7,7 @@ from itertools import count
 import pytest
 from pyspark.sql import SparkSession
 
+from edgeframe.operators import components
 from edgeframe.plans.checkpoints import CHECKPOINT_DIR
 from edgeframe.sources import filesystem
 from tests.helpers import TINY_LIMITS, session_settings
@@ -66,6 +67,20 @@ def any_limits(request):
         request.getfixturevalue("tiny_limits")
 
 
+@pytest.fixture
+def edge_blocks(monkeypatch) -> list[int]:
+    """For each component run of the test, the number of blocks in which it merged its edges."""
+    contract, counts = components.contract, []
+
+    def counted(*arguments, **options):
+        levels = contract(*arguments, **options)
+        counts.append(levels[0].metrics["blocks"])
+        return levels
+
+    monkeypatch.setattr(components, "contract", counted)
+    return counts
+
+
 @pytest.fixture
 def failing_commit(monkeypatch):
     """A context in which the nth commit dies after its data is written but before it counts."""

@@ -5,8 +5,9 @@ import pytest
 
 from edgeframe.jobs.edge_tables import LinkTable, SymmetricEdgeTable
 from edgeframe.jobs.mapping_table import MappingTable
-from edgeframe.operators.changes import added_links
+from edgeframe.operators.changes import added_links, component_lineage
 from edgeframe.operators.growth import CUTOFFS_PER_RUN, daily_growth
+from edgeframe.plans.settings import BLOCK_BYTES
 from edgeframe.sources.tables import literal_table
 from edgeframe.streaming.base import EVENT_SCHEMA
 from tests import brute_force
@@ -84,3 +85,11 @@ def test_daily_growth_over_more_days_than_one_run_takes(spark):
     additions = added_links(literal_table(spark, events, EVENT_SCHEMA))
     with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
         assert bag(daily_growth(labels, additions)) == bag(expected)
+
+
+def test_lineage_merges_a_larger_snapshot_in_more_blocks_and_not_larger_ones(spark, edge_blocks):
+    old, new = (spark.range(1, n, 1, 1).selectExpr("id src", "0L dst") for n in (501, 2_001))
+    with session_settings(spark, {BLOCK_BYTES: 4_200}):
+        lineage = component_lineage(old, new)
+    assert bag(lineage) == bag([(0, 0, 501, False, False), (None, 0, 1_500, False, False)])
+    assert edge_blocks == [2, 8]
