@@ -5,7 +5,7 @@ import pytest
 from edgeframe.jobs.registry import ComponentRegistry
 from edgeframe.operators.changes import snapshots
 from edgeframe.plans.checkpoints import materialize
-from edgeframe.plans.settings import BROADCAST_ROWS
+from edgeframe.plans.settings import BLOCK_BYTES, BROADCAST_ROWS
 from edgeframe.sources.tables import literal_table
 from tests import brute_force
 from tests.graphs import dirty_graph, path, random_edges
@@ -106,3 +106,11 @@ def test_a_failed_or_repeated_update_changes_nothing(spark, registry, tmp_path,
     files = set(tmp_path.rglob("*"))
     assert bag(registry.update(halves)) == bag([(0, 1, 1), (1, 1, 1), (2, 2, 2), (3, 2, 2)])
     assert set(tmp_path.rglob("*")) == files
+
+
+def test_a_grown_graph_is_merged_in_more_blocks_and_not_larger_ones(spark, registry, edge_blocks):
+    with session_settings(spark, {BLOCK_BYTES: 4_200}):
+        for n_nodes in (501, 2_001):
+            registry.update(spark.range(1, n_nodes, 1, 1).selectExpr("id src", "0L dst"))
+    assert bag(registry.ids()) == bag((node, 1) for node in range(2_001))
+    assert edge_blocks == [2, 8]
