@@ -13,7 +13,8 @@ Two strategies emit the same pairs:
     Sorts the neighbour entries and finds m in the same pass. Repeats are adjacent and skipped.
 
 The shuffle that removes repeated pairs gathers them by their larger end, and so shows that end's
-next m. With m stored beside them, nearly half of the next iteration's entries need no shuffle.
+next m. With m stored beside it, a pair travels only to its smaller end, which emits for both ends
+and combines the repeats. Once most vertices are leaves, a run goes on without them (:mod:`.leaves`).
 
 The pairs can grow quadratically on long paths of ascending ids. Where the history does not matter,
 :func:`propagated_components` avoids that by comparing the ids in hashed order.
@@ -23,6 +24,7 @@ import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,15 +32,20 @@ from pyspark.sql.types import DataType, IntegralType
 
 from edgeframe.errors import NotConvergedError
 from edgeframe.operators.edges import complete_edges, symmetrize_edges
+from edgeframe.operators.leaves import FoldedLeaves, fold_leaves, is_smallest_pair
 from edgeframe.plans.checkpoints import Checkpoint, checkpoint
 from edgeframe.plans.grouping import grouping_tasks
-from edgeframe.plans.settings import dense_files, fine_splits
+from edgeframe.plans.settings import PIECE_ROWS, dense_files, fine_splits, limit
 from edgeframe.plans.skew import find_hubs, lookup
 from edgeframe.sources.tables import literal_table
 
 STRATEGIES = ("naive", "sorted")
 MAX_ITERATIONS = 100
 
+# With this many vertices per pair, at least half of the pairs are the only one of their src.
+_FOLDING_SHARE = 0.75
+_EMITTED = ("src", "dst", "new_pairs", "weight")
+
 # What ids are compared by. Different ids must have different ranks.
 type Rank = Callable[[str], Column]
 
@@ -75,13 +82,14 @@ def propagate_labels(
 ) -> PropagationRun:
     """Iterate until no new pair is emitted; raises ``NotConvergedError`` if that takes too long."""
     started = time.monotonic()
-    new_pairs, latest = [], None
-    for pairs in _iterations(edges, strategy, max_iterations, rank):
+    new_pairs, latest, folded = [], None, []
+    for pairs in _iterations(edges, strategy, max_iterations, rank, folded):
         if latest is not None:
             latest.drop()
         latest = pairs
         new_pairs.append(pairs.metrics["new_pairs"])
     mapping = latest.frame.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    mapping = reduce(DataFrame.union, [leaves.labelled(mapping) for leaves in folded], mapping)
     return PropagationRun(strategy, mapping, new_pairs, time.monotonic() - started)
 
 
@@ -102,7 +110,8 @@ def propagated_components(edges: DataFrame, strategy: str = "sorted") -> DataFra
 
 def propagate_once(edges: DataFrame, strategy: str) -> DataFrame:
     """One iteration: the distinct pairs, and in ``new_pairs`` how often each was emitted as new."""
-    return _Iteration(edges, edges.count(), strategy, F.col).over_edges().drop("min_nbr")
+    pairs = _Iteration(edges, edges.count(), strategy, F.col).over_edges()
+    return pairs.select("src", "dst", "new_pairs")
 
 
 def new_pair_counts(edges: DataFrame) -> DataFrame:
@@ -167,25 +176,47 @@ def _mix_high_half(number: Column) -> Column:
 
 
 def _iterations(
-    edges: DataFrame, strategy: str, max_iterations: int, rank: Rank = F.col
+    edges: DataFrame,
+    strategy: str,
+    max_iterations: int,
+    rank: Rank = F.col,
+    folded: list[FoldedLeaves] | None = None,
 ) -> Iterator[Checkpoint]:
+    """The stored pairs of every iteration.
+
+    A caller that needs only each iteration's total of new pairs passes the list ``folded``. Leaves
+    then move from the pairs to that list, and an emission may be counted at another pair.
+    """
     spark = edges.sparkSession
     step = _Iteration(edges, edges.count(), strategy, rank).over_edges()
+    totals_only = folding_pays = folded is not None
+    staying = None
     for _ in range(max_iterations):
         with dense_files(spark), fine_splits(spark):
-            pairs = checkpoint(step, new_pairs=F.zeroifnull(F.sum("new_pairs")))
+            n_new, n_sources = F.zeroifnull(F.sum("new_pairs")), F.count_if(is_smallest_pair())
+            pairs = checkpoint(step, new_pairs=n_new, sources=n_sources)
+        if staying is not None:
+            staying.drop()
+            staying = None
         yield pairs
         if pairs.metrics["new_pairs"] == 0:
             return
-        step = _Iteration(pairs.frame, pairs.rows, strategy, rank).over_pairs()
+        is_sparse = pairs.metrics["sources"] >= _FOLDING_SHARE * pairs.rows
+        if folding_pays and is_sparse and pairs.rows > limit(spark, PIECE_ROWS):
+            with dense_files(spark), fine_splits(spark):
+                staying, leaves = fold_leaves(pairs.frame)
+            folded.append(leaves)
+            folding_pays, pairs = 2 * staying.rows <= pairs.rows, staying
+        step = _Iteration(pairs.frame, pairs.rows, strategy, rank).over_pairs(totals_only)
     raise NotConvergedError(f"labels are still spreading after {max_iterations} iterations")
 
 
 class _Iteration:
-    """Plans the next ``(src, dst, new_pairs, min_nbr)`` from so many ``(src, dst)`` rows.
+    """Plans the next ``(src, dst, new_pairs, weight, min_nbr)`` from so many ``(src, dst)`` rows.
 
-    ``min_nbr`` is the smallest dst of the pair's src. It is null for a hub, whose pairs no task
-    holds together. Hubs change as labels gather, so every iteration looks for its own.
+    ``weight`` is the number of vertices that the pair's src stands for. ``min_nbr`` is its smallest
+    dst, and null for a hub, whose pairs no task holds together. Hubs change as labels gather, so
+    every iteration looks for its own.
     """
 
     def __init__(self, rows: DataFrame, n_rows: int, strategy: str, rank: Rank):
@@ -198,58 +229,93 @@ class _Iteration:
     def over_edges(self) -> DataFrame:
         """The first iteration, in which a neighbour may be repeated."""
         entries = symmetrize_edges(self._rows)
-        return self._pairs(self._active(entries, skip_repeats=self._strategy == "sorted"))
+        is_new = F.col("nbr") != F.col("min_nbr")
+        src = F.when(is_new, F.col("nbr")).otherwise(F.col("node"))
+        pair = [src, "min_nbr", is_new.cast("long"), F.lit(1).cast("long")]
+        parts = self._active(entries, skip_repeats=self._strategy == "sorted")
+        return self._pairs([part.where("is_active").select("node", *pair) for part in parts])
 
-    def over_pairs(self) -> DataFrame:
-        """A later iteration. Of a vertex's smaller neighbours, only the smallest has to be sent."""
-        is_passed_on = (F.col("dst") != F.col("min_nbr")).eqNullSafe(True)
-        known = self._rows.where(is_passed_on).select("src", "dst", "min_nbr")
-        downward = self._rows.where(~is_passed_on).select("src", "dst")
-        entries = downward.union(self._rows.select("dst", "src")).toDF("node", "nbr")
-        return self._pairs(self._active(entries, skip_repeats=False).union(known))
+    def over_pairs(self, totals_only: bool) -> DataFrame:
+        """A later iteration. Of a vertex's smaller neighbours, only the smallest has to be sent.
 
-    def _active(self, entries: DataFrame, skip_repeats: bool) -> DataFrame:
-        """``(node, nbr, min_nbr)`` per entry of an active vertex, by one shuffle of the entries.
+        An entry's ``offer`` is the label that its neighbour passes on, or else the vertex itself.
+        """
+        downward = self._rows.where(is_smallest_pair() | F.isnull("min_nbr"))
+        entries = (
+            self._rows.select("dst", "src", F.coalesce("min_nbr", "dst"), "weight")
+            .union(downward.select("src", "dst", "src", "weight"))
+            .toDF("node", "nbr", "offer", "weight")
+        )
+        node, nbr, offer, weight, min_nbr = map(F.col, [*entries.columns, "min_nbr"])
+        is_new = goes_to_nbr = nbr != min_nbr
+        if totals_only:
+            # A neighbour with the same minimum emits that pair itself, so only the count is needed.
+            goes_to_nbr = is_new & (offer != min_nbr)
+        # The weight is that of the entry's larger end. The smaller is a label, and so no stand-in.
+        goes_to_larger = goes_to_nbr == (self._rank("nbr") > self._rank("node"))
+        sent = [
+            F.col("is_active"),
+            F.when(goes_to_nbr, nbr).otherwise(node),
+            min_nbr,
+            F.when(is_new, weight).otherwise(0),
+            F.when(goes_to_larger, weight).otherwise(1),
+        ]
+        received = [offer != node, node, offer, weight, F.lit(1).cast("long")]
+        both = F.stack(F.lit(2), *sent, *received).alias("is_emitted", *_EMITTED)
+        parts = self._active(entries, skip_repeats=False)
+        return self._pairs(
+            [part.select("node", both).where("is_emitted").drop("is_emitted") for part in parts]
+        )
 
-        A hub's entries would all meet in one task, so its minimum is sent to them instead.
+    def _active(self, entries: DataFrame, skip_repeats: bool) -> list[DataFrame]:
+        """The entries with their vertex's ``min_nbr`` and ``is_active``, by one shuffle.
+
+        A hub's entries would all meet in one task, so its minimum is sent to them instead. If there
+        are hubs, their entries are a second frame.
         """
         is_hub, smallest = self._hubs.contains("node"), F.min_by("nbr", self._rank("nbr"))
-        is_active = self._rank("min_nbr") < self._rank("node")
 
         def minima(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("node").agg(smallest.alias("min_nbr")).where(is_active)
+            return rows.groupBy("node").agg(smallest.alias("min_nbr"))
 
         ordinary = entries.where(~is_hub).repartition(self._n_tasks, "node")
         if self._strategy == "naive":
-            ordinary = ordinary.join(minima(ordinary).hint("shuffle_hash"), "node")
+            # A side that left a column unread would be pruned, and get a shuffle of its own.
+            is_whole = reduce(and_, map(F.isnotnull, entries.columns))
+            lowest = minima(ordinary.withColumn("nbr", F.when(is_whole, F.col("nbr"))))
+            ordinary = ordinary.join(lowest.hint("shuffle_hash"), "node")
         else:
             of_vertex = Window.partitionBy("node")
             if skip_repeats:
                 previous = F.lag("nbr").over(of_vertex.orderBy("nbr"))
                 ordinary = ordinary.withColumn("previous", previous).where("NOT nbr <=> previous")
-            ordinary = ordinary.select("node", "nbr", smallest.over(of_vertex).alias("min_nbr"))
-            ordinary = ordinary.where(is_active)
-        if not self._hubs:
-            return ordinary
-        # One row per hub, and the number of hubs is bounded. Most hubs are roots, which emit
-        # nothing, and if all are, Spark sees the empty table and does not read their entries again.
-        of_hubs = entries.where(is_hub)
-        of_hubs = of_hubs.join(F.broadcast(minima(of_hubs)), "node")
-        return ordinary.union(of_hubs.distinct() if skip_repeats else of_hubs)
-
-    def _pairs(self, active: DataFrame) -> DataFrame:
-        """Each entry of an active vertex gives one pair; the minimum's entry gives (k, m)."""
-        is_new = F.col("nbr") != F.col("min_nbr")
-        src = F.when(is_new, F.col("nbr")).otherwise(F.col("node"))
-        emitted = active.select(src, "min_nbr", is_new).toDF("src", "dst", "is_new")
+            ordinary = ordinary.select(*entries.columns, smallest.over(of_vertex).alias("min_nbr"))
+        parts = [ordinary]
+        if self._hubs:
+            # One row per hub, and the number of hubs is bounded.
+            of_hubs = entries.where(is_hub)
+            of_hubs = of_hubs.join(F.broadcast(minima(of_hubs)), "node")
+            parts.append(of_hubs.distinct() if skip_repeats else of_hubs)
+        is_active = self._rank("min_nbr") < self._rank("node")
+        return [part.withColumn("is_active", is_active) for part in parts]
+
+    def _pairs(self, parts: list[DataFrame]) -> DataFrame:
+        """The distinct pairs among those that each ``node`` of the frames of entries emits."""
+
+        def combined(rows: DataFrame, *by: str) -> DataFrame:
+            totals = F.sum("new_pairs").alias("new_pairs"), F.max("weight").alias("weight")
+            return rows.groupBy(*by, "src", "dst").agg(*totals).drop(*by)
 
-        def counted(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("src", "dst").agg(F.count_if("is_new").alias("new_pairs"))
+        of_ordinary, *of_hubs = (part.toDF("node", *_EMITTED) for part in parts)
+        # One task holds all that an ordinary vertex emits, so this needs no shuffle. Labels repeat,
+        # and compress better side by side.
+        of_ordinary = combined(of_ordinary, "node").sortWithinPartitions("dst")
+        emitted = reduce(DataFrame.union, [part.drop("node") for part in of_hubs], of_ordinary)
 
         is_hub = self._hubs.contains("src")
         smallest = F.min_by("dst", self._rank("dst")).over(Window.partitionBy("src"))
-        ordinary = counted(emitted.where(~is_hub).repartition(self._n_tasks, "src"))
+        ordinary = combined(emitted.where(~is_hub).repartition(self._n_tasks, "src"))
         ordinary = ordinary.withColumn("min_nbr", smallest)
         if not self._hubs:
             return ordinary
-        return ordinary.unionByName(counted(emitted.where(is_hub)), allowMissingColumns=True)
+        return ordinary.unionByName(combined(emitted.where(is_hub)), allowMissingColumns=True)

@@ -13,7 +13,7 @@ from edgeframe.operators.propagation import (
     propagated_components,
     settled_vertices,
 )
-from edgeframe.plans.settings import BLOCK_ROWS
+from edgeframe.plans.settings import BLOCK_ROWS, PIECE_ROWS
 from edgeframe.sources.tables import load_table
 from tests import brute_force
 from tests.graphs import ODD_ROWS, TOY, as_text, dirty_graph, path, random_edges
@@ -164,3 +164,37 @@ def test_hashed_order_stores_the_ids_and_not_their_hashes(spark, monkeypatch):
     monkeypatch.setattr(propagation, "_iterations", recorded)
     assert bag(propagated_components(edge_frame(spark, TOY))) == bag(brute_force.mapping(TOY))
     assert stored == set(range(1, 9))
+
+
+# Stars whose centres lie on a path, so that their leaves are relabelled until the very end.
+STARS = path([1, 9, 8, 7, 6, 5, 4, 3]) + [(leaf, 3 + leaf % 2) for leaf in range(100, 400)]
+
+
+def plain_history(pairs, strategy):
+    history = []
+    while not history or history[-1]:
+        pairs = brute_force.propagate(pairs, strategy)
+        history.append(sum(pairs.values()))
+    return history
+
+
+@pytest.fixture
+def stored_rows(spark, monkeypatch):
+    """How many pairs each iteration stores, with even a small graph counting as large."""
+    iterations, sizes = propagation._iterations, []
+
+    def measured(*arguments):
+        for pairs in iterations(*arguments):
+            sizes.append(pairs.rows)
+            yield pairs
+
+    monkeypatch.setattr(propagation, "_iterations", measured)
+    with session_settings(spark, {PIECE_ROWS: 10}):
+        yield sizes
+
+
+def test_leaves_are_counted_without_being_carried_along(spark, tiny_limits, stored_rows):
+    run = propagate_labels(edge_frame(spark, STARS + ODD_ROWS), "naive")
+    assert run.new_pairs == plain_history(STARS + ODD_ROWS, "naive")
+    assert bag(run.mapping) == bag(brute_force.mapping(STARS + ODD_ROWS))
+    assert max(stored_rows[2:]) < 40 < 300 < max(run.new_pairs[2:])
