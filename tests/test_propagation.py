@@ -198,3 +198,12 @@ def test_leaves_are_counted_without_being_carried_along(spark, tiny_limits, stor
     assert run.new_pairs == plain_history(STARS + ODD_ROWS, "naive")
     assert bag(run.mapping) == bag(brute_force.mapping(STARS + ODD_ROWS))
     assert max(stored_rows[2:]) < 40 < 300 < max(run.new_pairs[2:])
+
+
+def test_strategies_agree_on_a_graph_whose_leaves_left_the_run(spark, stored_rows):
+    pairs = STARS + [(500, leaf) for leaf in range(501, 510)] + [(600, 601)]
+    history = plain_history(pairs, "naive")
+    comparison = compare_strategies(edge_frame(spark, pairs))
+    assert bag(comparison.summary()) == bag((name, len(history), history, 3) for name in STRATEGIES)
+    assert bag(comparison.runs[0].mapping) == bag(brute_force.mapping(pairs))
+    assert stored_rows[len(history) - 1] == stored_rows[-1] < 20
