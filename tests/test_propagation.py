@@ -207,3 +207,11 @@ def test_strategies_agree_on_a_graph_whose_leaves_left_the_run(spark, stored_row
     assert bag(comparison.summary()) == bag((name, len(history), history, 3) for name in STRATEGIES)
     assert bag(comparison.runs[0].mapping) == bag(brute_force.mapping(pairs))
     assert stored_rows[len(history) - 1] == stored_rows[-1] < 20
+
+
+def test_repeated_and_reversed_links_of_leaves_count_as_each_strategy_says(spark, stored_rows):
+    pairs = STARS + STARS[::3] + [(dst, src) for src, dst in STARS[::2]] + [(100, 100), (4, 4)]
+    histories = {name: plain_history(pairs, name) for name in STRATEGIES}
+    expected = [(name, len(history), history, 1) for name, history in histories.items()]
+    assert bag(compare_strategies(edge_frame(spark, pairs)).summary()) == bag(expected)
+    assert histories["naive"] != histories["sorted"] and stored_rows[-1] < 20
