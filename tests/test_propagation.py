@@ -215,3 +215,9 @@ def test_repeated_and_reversed_links_of_leaves_count_as_each_strategy_says(spark
     expected = [(name, len(history), history, 1) for name, history in histories.items()]
     assert bag(compare_strategies(edge_frame(spark, pairs)).summary()) == bag(expected)
     assert histories["naive"] != histories["sorted"] and stored_rows[-1] < 20
+
+
+@pytest.mark.parametrize("pairs", [STARS, as_text(STARS)], ids=["numbers", "text"])
+def test_hashed_order_labels_the_leaves_that_left_the_run(spark, stored_rows, pairs):
+    assert bag(propagated_components(edge_frame(spark, pairs))) == bag(brute_force.mapping(pairs))
+    assert stored_rows[-1] < 40
