@@ -35,7 +35,7 @@ from edgeframe.operators.edges import complete_edges, symmetrize_edges
 from edgeframe.operators.leaves import FoldedLeaves, fold_leaves, is_smallest_pair
 from edgeframe.plans.checkpoints import Checkpoint, checkpoint
 from edgeframe.plans.grouping import grouping_tasks
-from edgeframe.plans.settings import PIECE_ROWS, dense_files, fine_splits, limit
+from edgeframe.plans.settings import PIECE_ROWS, dense_files, fine_splits, limit, sorted_shuffles
 from edgeframe.plans.skew import find_hubs, lookup
 from edgeframe.sources.tables import literal_table
 
@@ -192,7 +192,7 @@ def _iterations(
     totals_only = folding_pays = folded is not None
     staying = None
     for _ in range(max_iterations):
-        with dense_files(spark), fine_splits(spark):
+        with sorted_shuffles(spark), dense_files(spark), fine_splits(spark):
             n_new, n_sources = F.zeroifnull(F.sum("new_pairs")), F.count_if(is_smallest_pair())
             pairs = checkpoint(step, new_pairs=n_new, sources=n_sources)
         if staying is not None:
@@ -207,7 +207,8 @@ def _iterations(
                 staying, leaves = fold_leaves(pairs.frame)
             folded.append(leaves)
             folding_pays, pairs = 2 * staying.rows <= pairs.rows, staying
-        step = _Iteration(pairs.frame, pairs.rows, strategy, rank).over_pairs(totals_only)
+        iteration = _Iteration(pairs.frame, pairs.rows, strategy, rank, is_weighted=bool(folded))
+        step = iteration.over_pairs(totals_only)
     raise NotConvergedError(f"labels are still spreading after {max_iterations} iterations")
 
 
@@ -217,12 +218,18 @@ class _Iteration:
     ``weight`` is the number of vertices that the pair's src stands for. ``min_nbr`` is its smallest
     dst, and null for a hub, whose pairs no task holds together. Hubs change as labels gather, so
     every iteration looks for its own.
+
+    Shuffled rows compress best when each differs from the one before in little more than its last
+    column. So labels come first and are sorted on, and weights travel only if ``is_weighted``.
     """
 
-    def __init__(self, rows: DataFrame, n_rows: int, strategy: str, rank: Rank):
+    def __init__(
+        self, rows: DataFrame, n_rows: int, strategy: str, rank: Rank, is_weighted: bool = False
+    ):
         if strategy not in STRATEGIES:
             raise ValueError(f"strategy must be one of {STRATEGIES}, not {strategy!r}")
         self._rows, self._strategy, self._rank = rows, strategy, rank
+        self._is_weighted = is_weighted
         self._hubs = find_hubs(rows, n_rows)
         self._n_tasks = grouping_tasks(rows.sparkSession, 2 * n_rows)
 
@@ -242,11 +249,13 @@ class _Iteration:
         """
         downward = self._rows.where(is_smallest_pair() | F.isnull("min_nbr"))
         entries = (
-            self._rows.select("dst", "src", F.coalesce("min_nbr", "dst"), "weight")
-            .union(downward.select("src", "dst", "src", "weight"))
-            .toDF("node", "nbr", "offer", "weight")
+            self._rows.select("weight", "dst", F.coalesce("min_nbr", "dst"), "src")
+            .union(downward.select("weight", "src", "src", "dst"))
+            .toDF("weight", "node", "offer", "nbr")
         )
-        node, nbr, offer, weight, min_nbr = map(F.col, [*entries.columns, "min_nbr"])
+        weight, node, offer, nbr, min_nbr = map(F.col, [*entries.columns, "min_nbr"])
+        if not self._is_weighted:
+            entries, weight = entries.drop("weight"), F.lit(1).cast("long")
         is_new = goes_to_nbr = nbr != min_nbr
         if totals_only:
             # A neighbour with the same minimum emits that pair itself, so only the count is needed.
@@ -278,7 +287,9 @@ class _Iteration:
         def minima(rows: DataFrame) -> DataFrame:
             return rows.groupBy("node").agg(smallest.alias("min_nbr"))
 
-        ordinary = entries.where(~is_hub).repartition(self._n_tasks, "node")
+        order = [name for name in ("offer", "node", "nbr") if name in entries.columns]
+        ordinary = entries.where(~is_hub).sortWithinPartitions(*order)
+        ordinary = ordinary.repartition(self._n_tasks, "node")
         if self._strategy == "naive":
             # A side that left a column unread would be pruned, and get a shuffle of its own.
             is_whole = reduce(and_, map(F.isnotnull, entries.columns))
@@ -303,19 +314,24 @@ class _Iteration:
         """The distinct pairs among those that each ``node`` of the frames of entries emits."""
 
         def combined(rows: DataFrame, *by: str) -> DataFrame:
-            totals = F.sum("new_pairs").alias("new_pairs"), F.max("weight").alias("weight")
+            weight = F.max("weight") if self._is_weighted else F.lit(1).cast("long")
+            totals = F.sum("new_pairs").alias("new_pairs"), weight.alias("weight")
             return rows.groupBy(*by, "src", "dst").agg(*totals).drop(*by)
 
         of_ordinary, *of_hubs = (part.toDF("node", *_EMITTED) for part in parts)
-        # One task holds all that an ordinary vertex emits, so this needs no shuffle. Labels repeat,
-        # and compress better side by side.
-        of_ordinary = combined(of_ordinary, "node").sortWithinPartitions("dst")
+        # One task holds all that an ordinary vertex emits, so this needs no shuffle.
+        of_ordinary = combined(of_ordinary, "node")
         emitted = reduce(DataFrame.union, [part.drop("node") for part in of_hubs], of_ordinary)
 
         is_hub = self._hubs.contains("src")
         smallest = F.min_by("dst", self._rank("dst")).over(Window.partitionBy("src"))
-        ordinary = combined(emitted.where(~is_hub).repartition(self._n_tasks, "src"))
-        ordinary = ordinary.withColumn("min_nbr", smallest)
+        ordinary = (
+            emitted.where(~is_hub)
+            .select("weight", "dst", "new_pairs", "src")
+            .sortWithinPartitions("new_pairs", "dst", "src")
+            .repartition(self._n_tasks, "src")
+        )
+        ordinary = combined(ordinary).withColumn("min_nbr", smallest)
         if not self._hubs:
             return ordinary
         return ordinary.unionByName(combined(emitted.where(is_hub)), allowMissingColumns=True)

@@ -1,4 +1,4 @@
-from itertools import islice
+from itertools import islice, pairwise
 
 import pytest
 
@@ -221,3 +221,19 @@ def test_repeated_and_reversed_links_of_leaves_count_as_each_strategy_says(spark
 def test_hashed_order_labels_the_leaves_that_left_the_run(spark, stored_rows, pairs):
     assert bag(propagated_components(edge_frame(spark, pairs))) == bag(brute_force.mapping(pairs))
     assert stored_rows[-1] < 40
+
+
+@pytest.mark.parametrize("strategy", STRATEGIES)
+def test_rows_are_shuffled_sorted_and_without_unit_weights(spark, monkeypatch, capsys, strategy):
+    checkpoint, plans = propagation.checkpoint, []
+
+    def explained(frame, **metrics):
+        plans.append(physical_plan(frame, capsys).splitlines())
+        return checkpoint(frame, **metrics)
+
+    monkeypatch.setattr(propagation, "checkpoint", explained)
+    assert propagate_labels(edge_frame(spark, TOY), strategy).new_pairs == [4, 9, 4, 0]
+    for plan in plans:
+        shuffled = [below for line, below in pairwise(plan) if "REPARTITION_BY_NUM" in line]
+        assert len(shuffled) >= 2 and all("+- Sort [" in line for line in shuffled)
+        assert not any("weight" in line for line in plan if "FileScan" in line)
