@@ -14,7 +14,8 @@ Two strategies emit the same pairs:
 
 The shuffle that removes repeated pairs gathers them by their larger end, and so shows that end's
 next m. With m stored beside it, a pair travels only to its smaller end, which emits for both ends
-and combines the repeats. Once most vertices are leaves, a run goes on without them (:mod:`.leaves`).
+and combines the repeats. Once most pairs pass on only what is known, they are just counted
+(:mod:`.idle_pairs`). Once most vertices are leaves, a run goes on without them (:mod:`.leaves`).
 
 The pairs can grow quadratically on long paths of ascending ids. Where the history does not matter,
 :func:`propagated_components` avoids that by comparing the ids in hashed order.
@@ -32,6 +33,7 @@ from pyspark.sql.types import DataType, IntegralType
 
 from edgeframe.errors import NotConvergedError
 from edgeframe.operators.edges import complete_edges, symmetrize_edges
+from edgeframe.operators.idle_pairs import is_mostly_idle, without_idle_pairs
 from edgeframe.operators.leaves import FoldedLeaves, fold_leaves, is_smallest_pair
 from edgeframe.plans.checkpoints import Checkpoint, checkpoint
 from edgeframe.plans.grouping import grouping_tasks
@@ -190,23 +192,29 @@ def _iterations(
     spark = edges.sparkSession
     step = _Iteration(edges, edges.count(), strategy, rank).over_edges()
     totals_only = folding_pays = folded is not None
-    staying = None
+    reduced, n_skipped = [], 0
     for _ in range(max_iterations):
         with sorted_shuffles(spark), dense_files(spark), fine_splits(spark):
             n_new, n_sources = F.zeroifnull(F.sum("new_pairs")), F.count_if(is_smallest_pair())
-            pairs = checkpoint(step, new_pairs=n_new, sources=n_sources)
-        if staying is not None:
-            staying.drop()
-            staying = None
+            pairs = checkpoint(
+                step, new_pairs=n_new + n_skipped, sources=n_sources, weight=F.sum("weight")
+            )
+        while reduced:
+            reduced.pop().drop()
         yield pairs
         if pairs.metrics["new_pairs"] == 0:
             return
-        is_sparse = pairs.metrics["sources"] >= _FOLDING_SHARE * pairs.rows
-        if folding_pays and is_sparse and pairs.rows > limit(spark, PIECE_ROWS):
-            with dense_files(spark), fine_splits(spark):
+        sparse_rows, n_skipped = pairs.metrics["sources"] / _FOLDING_SHARE, 0
+        with dense_files(spark), fine_splits(spark):
+            is_large = totals_only and pairs.rows > limit(spark, PIECE_ROWS)
+            if is_large and pairs.rows > sparse_rows and is_mostly_idle(pairs):
+                pairs, n_skipped = without_idle_pairs(pairs)
+                reduced.append(pairs)
+            if is_large and folding_pays and pairs.rows <= sparse_rows:
                 staying, leaves = fold_leaves(pairs.frame)
-            folded.append(leaves)
-            folding_pays, pairs = 2 * staying.rows <= pairs.rows, staying
+                reduced.append(staying)
+                folded.append(leaves)
+                folding_pays, pairs = 2 * staying.rows <= pairs.rows, staying
         iteration = _Iteration(pairs.frame, pairs.rows, strategy, rank, is_weighted=bool(folded))
         step = iteration.over_pairs(totals_only)
     raise NotConvergedError(f"labels are still spreading after {max_iterations} iterations")

@@ -237,3 +237,31 @@ def test_rows_are_shuffled_sorted_and_without_unit_weights(spark, monkeypatch, c
         shuffled = [below for line, below in pairwise(plan) if "REPARTITION_BY_NUM" in line]
         assert len(shuffled) >= 2 and all("+- Sort [" in line for line in shuffled)
         assert not any("weight" in line for line in plan if "FileScan" in line)
+
+
+# Dense enough for many pairs per vertex, with a tail that is relabelled long after the rest.
+CROWD = random_edges(150, 900, seed=2) + path([149, *range(200, 212)])
+
+
+@pytest.mark.parametrize("strategy", STRATEGIES)
+def test_idle_pairs_are_counted_without_being_moved(spark, monkeypatch, stored_rows, strategy):
+    iteration, n_read = propagation._Iteration, []
+
+    def counted(rows, n_rows, *arguments, **options):
+        n_read.append(n_rows)
+        return iteration(rows, n_rows, *arguments, **options)
+
+    monkeypatch.setattr(propagation, "_Iteration", counted)
+    run = propagate_labels(edge_frame(spark, CROWD), strategy)
+    assert run.new_pairs == plain_history(CROWD, strategy)
+    assert bag(run.mapping) == bag(brute_force.mapping(CROWD))
+    assert n_read[2] < 300 < stored_rows[1]
+
+
+@pytest.mark.parametrize("pairs", [STARS, as_text(dirty_graph())], ids=["stand-ins", "text"])
+def test_leaving_out_idle_pairs_never_changes_a_run(spark, monkeypatch, tiny_limits, pairs):
+    monkeypatch.setattr(propagation, "is_mostly_idle", lambda pairs: True)
+    with session_settings(spark, {PIECE_ROWS: 1}):
+        run = propagate_labels(edge_frame(spark, pairs), "naive")
+    assert run.new_pairs == plain_history(pairs, "naive")
+    assert bag(run.mapping) == bag(brute_force.mapping(pairs))
