@@ -35,7 +35,7 @@ from edgeframe.errors import NotConvergedError
 from edgeframe.operators.edges import complete_edges, symmetrize_edges
 from edgeframe.operators.idle_pairs import is_mostly_idle, without_idle_pairs
 from edgeframe.operators.leaves import FoldedLeaves, fold_leaves, is_smallest_pair
-from edgeframe.plans.checkpoints import Checkpoint, checkpoint
+from edgeframe.plans.checkpoints import Checkpoint, checkpoint, materialize
 from edgeframe.plans.grouping import grouping_tasks
 from edgeframe.plans.settings import PIECE_ROWS, dense_files, fine_splits, limit, sorted_shuffles
 from edgeframe.plans.skew import find_hubs, lookup
@@ -101,6 +101,9 @@ def propagated_components(edges: DataFrame, strategy: str = "sorted") -> DataFra
     typed = complete_edges(edges).select([F.col(end).cast(id_type) for end in ("src", "dst")])
     # Hashes do not compress, so they are computed for each comparison and never stored or shuffled.
     mapping = propagate_labels(typed, strategy, rank=partial(_scrambled, id_type=id_type)).mapping
+    # The mapping is read three times, and each reading would look up all the leaves again.
+    with dense_files(edges.sparkSession):
+        mapping = materialize(mapping)
 
     # The smallest member becomes the root, and leaves its row to the root by hashed order.
     node, root, smallest = F.col("node"), F.col("component"), F.col("smallest")

@@ -265,3 +265,9 @@ def test_leaving_out_idle_pairs_never_changes_a_run(spark, monkeypatch, tiny_lim
         run = propagate_labels(edge_frame(spark, pairs), "naive")
     assert run.new_pairs == plain_history(pairs, "naive")
     assert bag(run.mapping) == bag(brute_force.mapping(pairs))
+
+
+def test_hashed_order_looks_up_the_leaves_only_once(spark, stored_rows, capsys):
+    mapping = propagated_components(edge_frame(spark, STARS))
+    assert stored_rows[-1] < 40 and "stand_in" not in physical_plan(mapping, capsys)
+    assert bag(mapping) == bag(brute_force.mapping(STARS))
